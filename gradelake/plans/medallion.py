@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -26,52 +27,65 @@ logger = logging.getLogger(__name__)
 
 def run_medallion(
     lake: Lake,
-    deliveries: Sequence[Delivery],
-    before_load: Callable[[Delivery], None] | None = None,
+    deliveries: Sequence[Delivery] = (),
+    before_load: Callable[[RunReport], None] | None = None,
 ) -> list[RunReport]:
     """Take the deliveries to gold in order of arrival, and report on each.
 
     Every load replaces the facts. A delivery that is unreadable, empty or refused leaves gold as
     it was and does not stop later ones. A missing warehouse, model or file raises
-    ``FileNotFoundError`` before anything is written.
+    ``FileNotFoundError`` before any rows are written.
 
-    Progress is journalled, so calling this again with the same deliveries resumes a stopped job.
-    ``before_load`` is called when a delivery is in silver and about to be loaded.
+    Progress is journalled. Finished runs are not repeated, and runs that a stopped job left in
+    silver are taken up again, even if no delivery is given. ``before_load`` is called for each run
+    that is in silver and about to be loaded.
     """
-    lake.warehouse.snapshot()
-    ordered = sorted(deliveries, key=lambda delivery: (delivery.received_at, delivery.batch_id))
+    if not lake.warehouse.versions():
+        raise FileNotFoundError(f"No warehouse at {lake.warehouse.root}; create one first")
     reports = []
-    for delivery, report in zip(ordered, bronze_to_silver(lake, ordered)):
+    for report in bronze_to_silver(lake, deliveries):
         if report.outcome == Outcome.IN_SILVER:
             if before_load:
-                before_load(delivery)
-            report = _load_run(lake, delivery, report)
+                before_load(report)
+            report = _load_run(lake, report)
             lake.journal.record([report])
-        logger.log(logging.INFO if report.outcome == Outcome.LOADED else logging.WARNING, "%s", report)
+        logger.log(logging.WARNING if report.reason else logging.INFO, "%s", report)
         reports.append(report)
     return reports
 
 
 def bronze_to_silver(lake: Lake, deliveries: Sequence[Delivery]) -> list[RunReport]:
-    """Archive, clean and score the deliveries that the journal does not know; report on all.
+    """Archive, clean and score the deliveries that the journal does not know yet.
 
-    They share each scan and one write, so many small files cost no more than one large one.
+    They share each scan and one write, so many small files cost no more than one large one. The
+    result reports, in order of arrival, on every delivery and any other run that waits in silver.
     """
-    reports = lake.journal.reports([delivery.batch_id for delivery in deliveries])
-    pending = [delivery for delivery in deliveries if delivery.batch_id not in reports]
-    if pending:
+    known = lake.journal.reports([delivery.batch_id for delivery in deliveries])
+    reports = list(known.values())
+    if pending := [delivery for delivery in deliveries if delivery.batch_id not in known]:
         fresh = _refine(lake, pending)
         lake.journal.record(fresh)
-        reports.update({report.batch_id: report for report in fresh})
-    return [reports[delivery.batch_id] for delivery in deliveries]
+        reports += fresh
+    return sorted(reports, key=lambda report: (report.received_at, report.batch_id))
 
 
 def silver_to_gold(
-    warehouse: Warehouse, staging: StagingTable, silver: DataFrame, lineage: Lineage
+    warehouse: Warehouse,
+    staging: StagingTable,
+    silver: DataFrame,
+    lineage: Lineage,
+    expected_rows: int | None = None,
 ) -> LoadResult:
-    """Stage the silver rows of the lineage's batch, and of no other, and load them."""
+    """Stage the silver rows of the lineage's batch, and of no other, and load them.
+
+    If silver no longer holds the ``expected_rows``, the load is refused rather than replacing the
+    facts with what is left.
+    """
     run = silver.where(F.col("batch_id") == lineage.batch_id)
-    return load_star_schema(warehouse, staging.replace(run.select(*CATEGORIES, *MEASURES)), lineage)
+    staged = staging.replace(run.select(*CATEGORIES, *MEASURES))
+    if expected_rows not in (None, staged.count):
+        raise LoadRefused({"lost or added in silver": abs(expected_rows - staged.count)})
+    return load_star_schema(warehouse, staged, lineage)
 
 
 def _refine(lake: Lake, deliveries: Sequence[Delivery]) -> list[RunReport]:
@@ -97,16 +111,15 @@ def _refine(lake: Lake, deliveries: Sequence[Delivery]) -> list[RunReport]:
 def _silver_report(
     delivery: Delivery, ingested: Ingested, stored: Row | None, model_version: str
 ) -> RunReport:
-    batch_id, source_file = delivery.batch_id, delivery.source_file
+    batch_id = delivery.batch_id
+    report = partial(RunReport, batch_id, delivery.received_at, delivery.source_file)
     if batch_id in ingested.refused:
-        return RunReport(batch_id, source_file, Outcome.UNREADABLE, reason=ingested.refused[batch_id])
+        return report(Outcome.UNREADABLE, reason=ingested.refused[batch_id])
     records = ingested.record_counts[batch_id]
     if stored is None:
-        reason = f"{source_file} has no record with all three scores"
-        return RunReport(batch_id, source_file, Outcome.EMPTY, records, records, reason=reason)
-    return RunReport(
-        batch_id,
-        source_file,
+        reason = f"{delivery.source_file} has no record with all three scores"
+        return report(Outcome.EMPTY, rows_ingested=records, rows_dropped=records, reason=reason)
+    return report(
         Outcome.IN_SILVER,
         rows_ingested=records,
         rows_dropped=records - stored.rows,
@@ -116,11 +129,11 @@ def _silver_report(
     )
 
 
-def _load_run(lake: Lake, delivery: Delivery, report: RunReport) -> RunReport:
-    lineage = Lineage(delivery.batch_id, delivery.received_at, delivery.source_file, report.model_version)
-    silver = lake.silver.read_run(delivery.run_date, delivery.batch_id)
+def _load_run(lake: Lake, run: RunReport) -> RunReport:
+    lineage = Lineage(run.batch_id, run.received_at, run.source_file, run.model_version)
+    silver = lake.silver.read_run(run.received_at.date(), run.batch_id)
     try:
-        silver_to_gold(lake.warehouse, lake.staging, silver, lineage)
+        silver_to_gold(lake.warehouse, lake.staging, silver, lineage, run.silver_rows)
     except LoadRefused as refusal:
-        return replace(report, outcome=Outcome.LOAD_FAILED, reason=str(refusal))
-    return replace(report, outcome=Outcome.LOADED)
+        return replace(run, outcome=Outcome.LOAD_FAILED, reason=str(refusal))
+    return replace(run, outcome=Outcome.LOADED)

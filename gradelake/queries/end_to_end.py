@@ -18,8 +18,8 @@ from gradelake.plans import medallion
 from gradelake.plans.install import install
 from gradelake.queries import common
 from gradelake.schema import AT_RISK_LOG, CATEGORIES, DEMOGRAPHICS, DIMENSIONS, FACTS, MEASURES
-from gradelake.sources.csv_files import Delivery
 from gradelake.sources.dataset import read_table, read_tables
+from gradelake.sources.journal import RunReport
 from gradelake.sources.scratch import new_workspace
 from gradelake.sources.staging import StagingTable
 from gradelake.sources.warehouse import Warehouse
@@ -71,8 +71,8 @@ def medallion_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     good = batch_verdicts(lake.silver.read()).where(F.col("unloadable_rows") == 0)
     last_good = latest_run(read_table(spark, data_dir, "deliveries"), good)
 
-    def stop_at_last_good(delivery: Delivery) -> None:
-        if last_good and delivery.batch_id == last_good.batch_id:
+    def stop_at_last_good(run: RunReport) -> None:
+        if last_good and run.batch_id == last_good.batch_id:
             raise _JobStopped
 
     try:

@@ -5,19 +5,21 @@ from __future__ import annotations
 import threading
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from gradelake.concurrency import run_together
+from gradelake.functions.columns import any_of
 from gradelake.functions.risk import is_at_risk
 from gradelake.operators import cleaning
 from gradelake.operators.lineage import Lineage
-from gradelake.operators.members import match_key
+from gradelake.operators.members import with_member_texts
+from gradelake.operators.quality import check_natural_key
 from gradelake.operators.reports import performance_by_education
 from gradelake.plans import backfill, catalog, quarantine, star_load
 from gradelake.plans.install import import_tables
 from gradelake.queries import common
-from gradelake.schema import DEMOGRAPHICS, DIMENSIONS, FACTS, GOLD_TABLES, INTERVENTIONS, Table
+from gradelake.schema import CATEGORIES, DEMOGRAPHICS, DIMENSIONS, FACTS, GOLD_TABLES, INTERVENTIONS
 from gradelake.sources.dataset import read_table, read_tables
 from gradelake.sources.literals import literal_frame
 from gradelake.sources.scratch import materialize, new_workspace
@@ -114,9 +116,10 @@ def concurrent_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     Both loads finish writing on top of the same version before either may publish, so one has to
     lose the race and repeat its work. Each row describes the version that its load published:
     ``foreign_rows`` counts facts of any other batch, ``orphaned_rows`` facts without a member, and
-    ``duplicate_members`` members that repeat another. All three are 0 whichever load wins.
+    ``duplicate_members`` new members that repeat another. All three are 0 whichever load wins.
     """
     warehouse = common.working_warehouse(spark, data_dir, *DIMENSIONS, FACTS)
+    old_duplicates = _duplicate_members(warehouse.snapshot())
     sources = ["staging_scores", "silver_scores"]
     written = {source: threading.Event() for source in sources}
 
@@ -134,7 +137,9 @@ def concurrent_loads(spark: SparkSession, data_dir: str) -> DataFrame:
             star_load.load_star_schema(writer, rows, lineage, before_publish=wait_for_the_other)
         finally:
             written[source].set()
-        return source, rows.count(), *_integrity(published[-1], lineage)
+        version = published[-1]
+        duplicates = _duplicate_members(version) - old_duplicates
+        return source, rows.count(), *_fact_integrity(version, lineage), duplicates
 
     return literal_frame(
         spark,
@@ -187,14 +192,15 @@ def _table_sizes(snapshot: Snapshot) -> DataFrame:
     )
 
 
-def _integrity(snapshot: Snapshot, lineage: Lineage) -> tuple[int, ...]:
-    """A version's facts, those of other batches, those without members, and repeated members."""
+def _fact_integrity(snapshot: Snapshot, lineage: Lineage) -> Row:
+    """A version's facts, those of other batches, and those that lack a member."""
+    dimensions = {dimension: snapshot.read(dimension) for dimension in DIMENSIONS}
+    facts = with_member_texts(snapshot.read(FACTS), dimensions, "left")
+    foreign = F.col("batch_id") != lineage.batch_id
+    orphaned = any_of(F.isnull(name) for name in CATEGORIES)
+    return facts.agg(F.count("*"), F.count_if(foreign), F.count_if(orphaned)).first()
 
-    def repeats(dimension: Table) -> int:
-        surplus = F.count("*") - F.count_distinct("_member")
-        return snapshot.read(dimension).select(match_key(dimension)).agg(surplus).first()[0]
 
-    foreign = F.count_if(F.col("batch_id") != lineage.batch_id)
-    fact_rows, foreign_rows = snapshot.read(FACTS).agg(F.count("*"), foreign).first()
-    orphaned_rows = fact_rows - common.facts_with_categories(snapshot).count()
-    return fact_rows, foreign_rows, orphaned_rows, sum(map(repeats, DIMENSIONS))
+def _duplicate_members(snapshot: Snapshot) -> int:
+    checks = [check_natural_key(snapshot.read(dimension), dimension) for dimension in DIMENSIONS]
+    return sum(check.surplus_rows for check in reduce(DataFrame.union, checks).collect())

@@ -1,0 +1,10 @@
+-- Rows read, dropped, kept and predicted at risk for each silver batch.
+WITH scored AS (
+    SELECT *, math_score + reading_score + writing_score IS NOT NULL AS kept FROM silver_scores
+)
+SELECT batch_id, count(*) AS rows_ingested, count(*) FILTER (NOT kept) AS rows_dropped,
+    count(*) FILTER (kept) AS rows_kept,
+    count(*) FILTER (kept AND predicted_risk = 1) AS predicted_at_risk,
+    100 * predicted_at_risk / greatest(rows_kept, 1) AS predicted_percent
+FROM scored
+GROUP BY batch_id

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from datetime import datetime
 from enum import StrEnum
 
 from pyspark.sql import DataFrame
@@ -29,6 +30,7 @@ class RunReport:
     """The outcome and row counts of one delivery; ``reason`` explains a failure."""
 
     batch_id: str
+    received_at: datetime
     source_file: str
     outcome: str
     rows_ingested: int = 0
@@ -40,9 +42,9 @@ class RunReport:
 
 
 _SCHEMA = (
-    "batch_id string, source_file string, outcome string, rows_ingested bigint, "
-    "rows_dropped bigint, silver_rows bigint, predicted_at_risk bigint, model_version string, "
-    "reason string"
+    "batch_id string, received_at timestamp_ntz, source_file string, outcome string, "
+    "rows_ingested bigint, rows_dropped bigint, silver_rows bigint, predicted_at_risk bigint, "
+    "model_version string, reason string"
 )
 
 
@@ -54,7 +56,7 @@ class RunJournal:
 
     def record(self, reports: Sequence[RunReport]) -> None:
         """Add the reports as one entry."""
-        text = "".join(json.dumps(asdict(report)) + "\n" for report in reports)
+        text = "\n".join(json.dumps(asdict(each), default=datetime.isoformat) for each in reports)
         entry = len(self.root.names())
         while not self.root.publish_text(f"entry={entry}", "runs.json", text):
             entry += 1
@@ -69,6 +71,6 @@ class RunJournal:
         return latest.select("report.*").drop("entry")
 
     def reports(self, batch_ids: Sequence[str]) -> dict[str, RunReport]:
-        """The latest reports of those of the batches that have one."""
-        found = self.read().where(F.col("batch_id").isin(list(batch_ids))).collect()
-        return {row.batch_id: RunReport(**row.asDict()) for row in found}
+        """By batch id, the latest reports of these batches and of all that still wait in silver."""
+        wanted = F.col("batch_id").isin(list(batch_ids)) | (F.col("outcome") == Outcome.IN_SILVER)
+        return {row.batch_id: RunReport(*row) for row in self.read().where(wanted).collect()}

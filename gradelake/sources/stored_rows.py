@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
@@ -36,9 +37,21 @@ class StoredRows:
         """Store the rows in a new folder, by default in the scratch space."""
         return cls(materialize(rows, folder))
 
+    @property
+    def count(self) -> int:
+        """The number of rows."""
+        return sum(file.size for file in self._files)
+
     def numbered(self, id_column: str, first_id: int = 1) -> DataFrame:
         """The rows with consecutive ids in front, in the order in which they were written."""
-        offsets = self._file_offsets(first_id)
+        starts = accumulate((file.size for file in self._files), initial=first_id)
+        offsets = literal_frame(
+            self.rows.sparkSession,
+            zip((file.key for file in self._files), starts),
+            "_file bigint, _offset bigint",
+        )
+        if len(self._files) <= MAX_BROADCAST_FILES:
+            offsets = F.broadcast(offsets)
         located = self.rows.select(
             "*",
             F.xxhash64("_metadata.file_path").alias("_file"),
@@ -48,8 +61,9 @@ class StoredRows:
             (F.col("_offset") + F.col("_index")).alias(id_column), *self.rows.columns
         )
 
-    def _file_offsets(self, first_id: int) -> DataFrame:
-        """The first id of each file. One row per file is collected, as for Spark's own listing."""
+    @cached_property
+    def _files(self) -> list[Row]:
+        """Each file's row count: one entry per file, like the listing that Spark itself holds."""
         files = (
             self.rows.groupBy(F.col("_metadata.file_path").alias("path"))
             .agg(F.count("*").alias("size"))
@@ -57,11 +71,4 @@ class StoredRows:
             .collect()
         )
         # Part numbers outgrow their zero padding, so a longer name comes later.
-        files.sort(key=lambda file: (len(file.path), file.path))
-        starts = accumulate((file.size for file in files), initial=first_id)
-        offsets = literal_frame(
-            self.rows.sparkSession,
-            zip((file.key for file in files), starts),
-            "_file bigint, _offset bigint",
-        )
-        return F.broadcast(offsets) if len(files) <= MAX_BROADCAST_FILES else offsets
+        return sorted(files, key=lambda file: (len(file.path), file.path))
