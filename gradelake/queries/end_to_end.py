@@ -38,7 +38,7 @@ def medallion_run(spark: SparkSession, data_dir: str) -> DataFrame:
     facts = lake.warehouse.snapshot().read(FACTS)
     return (
         lake.journal.read()
-        .drop("source_file", "model_version", "reason")
+        .drop("received_at", "source_file", "model_version", "reason")
         .join(facts.groupBy("batch_id").agg(F.count("*").alias("fact_rows")), "batch_id", "left")
         .fillna(0, ["fact_rows"])
     )

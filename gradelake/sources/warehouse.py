@@ -41,6 +41,13 @@ class TableFiles:
     folders: list[str] = field(default_factory=list)
     highest_id: int | None = 0
 
+    @classmethod
+    def adopted(cls, location: SharedPath) -> TableFiles:
+        """Existing Parquet files, which the warehouse reads in place and never changes."""
+        if not location.exists():
+            raise FileNotFoundError(f"No table to adopt at {location}")
+        return cls([str(location)], highest_id=None)
+
 
 @dataclass(frozen=True)
 class Manifest:
@@ -117,13 +124,6 @@ class Draft(Snapshot):
         self.changes[table.name] = TableFiles()
         return self._write(table, rows, TableFiles(), measures)
 
-    def adopt(self, table: Table, path: str) -> None:
-        """Make existing Parquet files the whole table, without copying or ever changing them."""
-        location = SharedPath(self.root.spark, path)
-        if not location.exists():
-            raise FileNotFoundError(f"No files for {table.name} at {location}")
-        self.changes[table.name] = TableFiles([str(location)], highest_id=None)
-
     def is_outdated_by(self, latest: Manifest) -> bool:
         """Whether a table that this draft read or wrote has changed since it was begun."""
         involved = self._consulted | set(self.changes)
@@ -167,17 +167,12 @@ class Warehouse:
 
         A warehouse that is already there raises ``FileExistsError``.
         """
+        tables = {table.name: TableFiles() for table in GOLD_TABLES}
+        for table, path in (adopted or {}).items():
+            tables[table.name] = TableFiles.adopted(SharedPath(root.spark, path))
         warehouse = cls(root)
-        empty = {table.name: TableFiles() for table in GOLD_TABLES}
-        if not warehouse._claim(Manifest(0, "create", empty, {})):
+        if not warehouse._claim(Manifest(0, "create", tables, {})):
             raise FileExistsError(f"There is a warehouse at {root} already")
-
-        def adopt(draft: Draft) -> None:
-            for table, path in adopted.items():
-                draft.adopt(table, path)
-
-        if adopted:
-            warehouse.change("adopt existing tables", adopt)
         return warehouse
 
     def versions(self) -> list[int]:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from gradelake.ml.forest import ForestSettings
-from gradelake.schema import RECORD_SCHEMA, SCORED_SCHEMA
+from gradelake.schema import CATEGORIES, MAX_LENGTH, RECORD_SCHEMA, SCORED_SCHEMA, SCORES
 from gradelake.sources.csv_files import Delivery
 from gradelake.sources.dataset import TABLE_SCHEMAS, table_path
 from gradelake.sources.literals import literal_frame
@@ -36,6 +36,16 @@ STUDENT = {
 }
 SMALL_FOREST = ForestSettings(trees=20)
 
+# DuckDB expressions: whether gold accepts a record, and its data columns as a fact shows them.
+LOADABLE = " AND ".join(
+    [f"coalesce(length(trim({name}, ' ')) <= {MAX_LENGTH[name]}, false)" for name in CATEGORIES]
+    + [f"coalesce(trunc({name}), 0) BETWEEN -2147483648 AND 2147483647" for name in SCORES]
+)
+AS_FACT = ", ".join(
+    [f"lower(trim({name}, ' ')) AS {name}" for name in CATEGORIES]
+    + [f"trunc({name}) AS {name}" for name in SCORES]
+)
+
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[dict]) -> DataFrame:
     """Rows of the schema; what a row leaves out is taken from ``STUDENT``, or null."""
