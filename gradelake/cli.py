@@ -3,133 +3,206 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 import time
+from argparse import Namespace
 from collections.abc import Callable, Sequence
 
+from pyspark.sql import DataFrame, SparkSession
+
 from gradelake.errors import GradelakeError, InvalidSource
 from gradelake.functions.risk import MATH_OR_READING, RULES
 from gradelake.lake import Lake
 from gradelake.ml.forest import ForestSettings
 from gradelake.ml.training import train_and_save
+from gradelake.operators import lineage
 from gradelake.plans import catalog
 from gradelake.plans.at_risk_job import log_at_risk_students
+from gradelake.plans.backfill import replay_silver
+from gradelake.plans.install import install
 from gradelake.plans.medallion import run_medallion
 from gradelake.plans.migration import migrate
-from gradelake.schema import GOLD_TABLES
+from gradelake.queries import all_queries
+from gradelake.schema import FACTS, GOLD_TABLES
 from gradelake.session import build_session
-from gradelake.sources.csv_files import Delivery, ingest
+from gradelake.sources import csv_files
+from gradelake.sources.csv_files import Delivery
 from gradelake.sources.journal import Outcome
 from gradelake.sources.paths import SharedPath
 from gradelake.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-Command = Callable[[Lake, argparse.Namespace], bool]
+# A command returns False if it ran to its end and found something wrong.
+Command = Callable[[SparkSession, Namespace], bool | None]
+
+LOG_FORMAT = "%(asctime)s %(levelname)s %(message)s"
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit code."""
     options = _parser().parse_args(arguments)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("gradelake").setLevel(logging.INFO)
+    _configure_logging(options.log_file)
     started = time.monotonic()
     try:
-        succeeded = options.command(Lake(build_session(options.master), options.lake), options)
+        failed = options.command(build_session(options.master), options) is False
     except (GradelakeError, OSError) as error:
         logger.error("%s", error)
-        succeeded = False
-    logger.info("%s after %.1f s", "Done" if succeeded else "Failed", time.monotonic() - started)
-    return 0 if succeeded else 1
+        failed = True
+    logger.info("%s after %.1f s", "Failed" if failed else "Done", time.monotonic() - started)
+    return int(failed)
 
 
-def _init(lake: Lake, options: argparse.Namespace) -> bool:
+def _init(spark: SparkSession, options: Namespace) -> None:
     """Create the warehouse, empty or on top of existing Parquet tables."""
     adopted = {table: path for table in GOLD_TABLES if (path := getattr(options, table.name))}
-    Warehouse.create(lake.warehouse.root, adopted)
-    return True
+    Warehouse.create(Lake(spark, options.lake).warehouse.root, adopted)
+
+
+def _install(spark: SparkSession, options: Namespace) -> None:
+    """Create the warehouse, train on CSV files, load them and start the support log."""
+    install(Lake(spark, options.lake), _read_history(spark, options.files))
 
 
-def _train(lake: Lake, options: argparse.Namespace) -> bool:
+def _train(spark: SparkSession, options: Namespace) -> None:
     """Train, evaluate and save the at-risk model from CSV files."""
-    history = ingest(lake.spark, _deliveries(lake, options.files))
-    if history.refused:
-        raise InvalidSource("; ".join(history.refused.values()))
     settings = ForestSettings(trees=options.trees, max_depth=options.max_depth)
-    train_and_save(history.records, lake.models, RULES[options.rule], settings)
-    return True
+    history = _read_history(spark, options.files)
+    train_and_save(history, Lake(spark, options.lake).models, RULES[options.rule], settings)
 
 
-def _run(lake: Lake, options: argparse.Namespace) -> bool:
+def _inspect(spark: SparkSession, options: Namespace) -> bool:
+    """Check CSV files for a wrong width and malformed lines, without loading anything."""
+    checks = csv_files.inspect(spark, _deliveries(spark, options.files)).drop("batch_id").collect()
+    for check in checks:
+        print(", ".join(f"{name}={value}" for name, value in check.asDict().items()))
+    return all(check.readable for check in checks)
+
+
+def _run(spark: SparkSession, options: Namespace) -> bool:
     """Take CSV files to the warehouse, one batch each; without files, resume a stopped run."""
-    reports = run_medallion(lake, _deliveries(lake, options.files))
+    reports = run_medallion(Lake(spark, options.lake), _deliveries(spark, options.files))
     return all(report.outcome == Outcome.LOADED for report in reports)
 
 
-def _log_at_risk(lake: Lake, _: argparse.Namespace) -> bool:
+def _replay(spark: SparkSession, options: Namespace) -> None:
+    """Load all runs that silver keeps again, in their original order."""
+    lake = Lake(spark, options.lake)
+    runs = lake.journal.read().select("batch_id", "received_at", "source_file", "model_version")
+    _emit(replay_silver(lake.warehouse, lake.silver.read(), runs), options)
+
+
+def _log_at_risk(spark: SparkSession, options: Namespace) -> None:
     """Append the students whose scores are failing to the support log."""
-    log_at_risk_students(lake.warehouse)
-    return True
+    log_at_risk_students(Lake(spark, options.lake).warehouse)
 
 
-def _migrate(lake: Lake, _: argparse.Namespace) -> bool:
+def _migrate(spark: SparkSession, options: Namespace) -> None:
     """Merge duplicate members and add missing lineage columns."""
-    migrate(lake.warehouse)
-    return True
+    migrate(Lake(spark, options.lake).warehouse)
 
 
-def _verify(lake: Lake, _: argparse.Namespace) -> bool:
+def _verify(spark: SparkSession, options: Namespace) -> bool:
     """Check all primary, natural and foreign keys of the warehouse."""
-    checks = catalog.verify_keys(lake.warehouse.snapshot()).collect()
+    checks = catalog.verify_keys(Lake(spark, options.lake).warehouse.snapshot()).collect()
     for check in checks:
         print(f"{check.table_name} ({check.key_name}): {check.violations} violations")
     return all(check.passed for check in checks)
 
 
-def _sql(lake: Lake, options: argparse.Namespace) -> bool:
-    """Query the gold_* views; by default, the report by parental education."""
+def _batch(spark: SparkSession, options: Namespace) -> None:
+    """Show the facts of one batch, by default the newest, with their members and lineage."""
+    gold = Lake(spark, options.lake).warehouse.snapshot(options.version)
+    batch_id = options.batch_id or lineage.newest_batch_id(gold.read(FACTS))
+    _emit(lineage.batch_facts(gold.read(FACTS), gold.dimensions(), batch_id), options)
+
+
+def _sql(spark: SparkSession, options: Namespace) -> None:
+    """Query the views gold_*, silver, runs and models; by default, the education report."""
+    lake = Lake(spark, options.lake)
     catalog.register_views(lake.warehouse.snapshot(options.version))
-    result = lake.spark.sql(options.statement)
+    lake.silver.read().createOrReplaceTempView("silver")
+    lake.journal.read().createOrReplaceTempView("runs")
+    lake.models.training_records().createOrReplaceTempView("models")
+    _emit(spark.sql(options.statement), options)
+
+
+def _query(spark: SparkSession, options: Namespace) -> None:
+    """Run a ready-made query on a folder of Parquet tables."""
+    _emit(options.query(spark, options.data_dir), options)
+
+
+def _deliveries(spark: SparkSession, files: Sequence[str]) -> list[Delivery]:
+    return [Delivery.received_now(SharedPath(spark, file)) for file in files]
+
+
+def _read_history(spark: SparkSession, files: Sequence[str]) -> DataFrame:
+    history = csv_files.ingest(spark, _deliveries(spark, files))
+    if history.refused:
+        raise InvalidSource("; ".join(history.refused.values()))
+    return history.records
+
+
+def _emit(result: DataFrame, options: Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
         result.show(options.rows, truncate=False)
-    return True
 
 
-def _deliveries(lake: Lake, files: Sequence[str]) -> list[Delivery]:
-    return [Delivery.received_now(SharedPath(lake.spark, file)) for file in files]
+def _configure_logging(log_file: str | None) -> None:
+    logging.basicConfig(format=LOG_FORMAT)
+    library = logging.getLogger("gradelake")
+    library.setLevel(logging.INFO)
+    if log_file:
+        handler = logging.FileHandler(log_file, encoding="utf-8")
+        handler.setFormatter(logging.Formatter(LOG_FORMAT))
+        library.addHandler(handler)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="gradelake", description="Exam results on Spark.")
     parser.add_argument("--master", help="Spark master, unless spark-submit provides one")
+    parser.add_argument("--log-file", metavar="PATH", help="append the log to this file too")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, command: Command) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
-        subparser.add_argument("lake", help="root folder of the installation")
-        subparser.set_defaults(command=command)
-        return subparser
+    lake, files, version, output = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    lake.add_argument("lake", help="root folder of the installation")
+    files.add_argument("files", nargs="+", help="CSV files or folders of CSV parts")
+    version.add_argument("--version", type=int, help="an earlier version of the warehouse")
+    output.add_argument("--rows", type=int, default=50, help="rows to show")
+    output.add_argument("--output", metavar="PATH", help="write the whole result here as Parquet")
 
-    init = add("init", _init)
+    def add(name: str, run: Command, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, parents=shared, help=run.__doc__, description=run.__doc__)
+        added.set_defaults(command=run)
+        return added
+
+    add("install", _install, lake, files)
+    init = add("init", _init, lake)
     for table in GOLD_TABLES:
         init.add_argument(f"--{table.name.replace('_', '-')}", metavar="PATH")
 
-    train = add("train", _train)
-    train.add_argument("files", nargs="+", help="CSV files or folders of CSV parts")
+    train = add("train", _train, lake, files)
     train.add_argument("--rule", choices=RULES, default=MATH_OR_READING.name)
     train.add_argument("--trees", type=int, default=ForestSettings.trees)
     train.add_argument("--max-depth", type=int, default=ForestSettings.max_depth)
 
-    add("run", _run).add_argument("files", nargs="*", help="CSV files or folders of CSV parts")
-    add("log-at-risk", _log_at_risk)
-    add("migrate", _migrate)
-    add("verify", _verify)
-
-    sql = add("sql", _sql)
+    add("inspect", _inspect, files)
+    add("run", _run, lake).add_argument("files", nargs="*", help="CSV files or folders of parts")
+    add("replay", _replay, lake, output)
+    add("log-at-risk", _log_at_risk, lake)
+    add("migrate", _migrate, lake)
+    add("verify", _verify, lake)
+    add("batch", _batch, lake, version, output).add_argument("batch_id", nargs="?")
+    sql = add("sql", _sql, lake, version, output)
     sql.add_argument("statement", nargs="?", default=f"TABLE {catalog.EDUCATION_VIEW}")
-    sql.add_argument("--version", type=int, help="an earlier version of the warehouse")
-    sql.add_argument("--rows", type=int, default=50, help="rows to show")
-    sql.add_argument("--output", metavar="PATH", help="write the whole result here as Parquet")
+
+    names = add("query", _query).add_subparsers(required=True, metavar="name")
+    for name, query in all_queries().items():
+        purpose = inspect.getdoc(query).splitlines()[0].replace("%", "%%")
+        chosen = names.add_parser(name, parents=[output], help=purpose)
+        chosen.add_argument("data_dir", help="folder of Parquet tables")
+        chosen.set_defaults(query=query)
     return parser

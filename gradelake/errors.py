@@ -20,6 +20,12 @@ class LoadRefused(GradelakeError):
         self.violations = dict(violations)
         super().__init__("; ".join(f"{rule}: {rows} rows" for rule, rows in violations.items()))
 
+    @classmethod
+    def raise_if_any(cls, counts: Mapping[str, int | None]) -> None:
+        """Given the number of offending rows per rule, raise for those rules that have any."""
+        if violations := {rule: rows for rule, rows in counts.items() if rows}:
+            raise cls(violations)
+
 
 class WriteConflict(GradelakeError):
     """Other writers kept changing the same tables, and every attempt lost the race."""

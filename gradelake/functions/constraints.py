@@ -24,17 +24,19 @@ class Defect(NamedTuple):
 
 def lacks_score() -> Column:
     """Whether any of the three scores is missing."""
-    return any_of(F.isnull(score) for score in SCORES)
+    return F.expr(" OR ".join(f"{score} IS NULL" for score in SCORES))
 
 
 def is_too_long(column: str) -> Column:
     """Whether the trimmed text has more characters than its warehouse column holds."""
-    return F.isnotnull(column) & (F.length(F.trim(column)) > MAX_LENGTH[column])
+    limit = MAX_LENGTH[column]
+    # The size in bytes is known without reading the text, and settles nearly every row.
+    return F.expr(f"if(octet_length({column}) > {limit}, length(trim({column})) > {limit}, false)")
 
 
 def overflows_int(column: str) -> Column:
     """Whether the number, cut toward zero, lies outside the 32-bit integers."""
-    return F.isnotnull(column) & F.col(column).try_cast("int").isNull()
+    return F.expr(f"{column} IS NOT NULL AND try_cast({column} AS int) IS NULL")
 
 
 def is_malformed_uuid(column: str) -> Column:

@@ -39,24 +39,43 @@ MISSING_MARKERS = (
     "nan",
     "null",
 )
+_MARKER_LIST = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
 
 # Stricter than Spark's cast, which also accepts "Infinity", "7d" and hexadecimal numbers.
 DECIMAL_PATTERN = r"\A *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)? *\z"
 
+# A quote only has a meaning at the start of a field.
+_ANY_FIELD = r'(?:"[^"]*+")*+[^,]*+'
+_TEXT_FIELD = r'(?:[^,"]*+|(?:"[^"]*+")++)'
+_SHORT_NUMBER = r" *+-?+\d{1,9}+(?:\.\d*+)?+ *+"
+_SCORE_FIELD = rf'(?:{_SHORT_NUMBER}|"{_SHORT_NUMBER}")'
+_ORDINARY_PATTERN = ",".join([_TEXT_FIELD] * len(CATEGORIES) + [_SCORE_FIELD] * len(SCORES))
+
 
 def is_blank(line: str) -> Column:
     """Whether the line is empty or only spaces, and therefore no record."""
     return F.trim(line) == ""
 
 
+def is_ordinary(line: str) -> Column:
+    """Whether the line is five texts and three plain numbers, and so needs no closer look.
+
+    Nearly all lines are, and this test costs a fraction of parsing them.
+    """
+    return F.col(line).rlike(rf"\A{_ORDINARY_PATTERN}\z")
+
+
 def field_count(line: str) -> Column:
     """The number of fields; commas inside quotes do not count, a trailing comma does."""
-    text = F.col(line)
-    unquoted = F.when(text.contains('"'), F.regexp_replace(text, '"[^"]*"', "")).otherwise(text)
-    return F.octet_length(unquoted) - F.octet_length(F.replace(unquoted, F.lit(","))) + 1
+    return F.expr(f"regexp_count({line} || ',', r'{_ANY_FIELD},')")
+
+
+def cut_to_width(line: str) -> Column:
+    """The line without any fields after the eighth, of which there may be too many to parse."""
+    return F.regexp_extract(line, rf"\A{_ANY_FIELD}(?:,{_ANY_FIELD}){{0,{FIELD_COUNT - 1}}}", 0)
 
 
-def raw_fields(line: str) -> Column:
+def raw_fields(line: Column | str) -> Column:
     """Expands to the line's first eight fields as text; missing trailing fields are null.
 
     Being a generator, it parses each line once: Spark cannot copy it into later filters.
@@ -66,13 +85,13 @@ def raw_fields(line: str) -> Column:
 
 def is_missing(field: str) -> Column:
     """Whether the raw field is absent or a missing-value marker."""
-    return F.isnull(field) | F.col(field).isin(*MISSING_MARKERS)
+    return F.expr(f"{field} IS NULL OR {field} IN ({_MARKER_LIST})")
 
 
 def is_numeric(field: str) -> Column:
     """Whether the raw field is a finite decimal number, outer spaces allowed."""
-    text = F.col(field)
-    return text.rlike(DECIMAL_PATTERN) & (F.abs(text.try_cast("double")) < float("inf"))
+    is_finite = f"abs(try_cast({field} AS double)) < double('inf')"
+    return F.expr(f"{field} RLIKE r'{DECIMAL_PATTERN}' AND {is_finite}")
 
 
 def has_bad_score() -> Column:
@@ -80,10 +99,10 @@ def has_bad_score() -> Column:
     return any_of(~(is_missing(score) | is_numeric(score)) for score in SCORES)
 
 
-def typed_fields() -> dict[str, Column]:
+def typed_fields() -> list[Column]:
     """The raw fields of a well-formed record as values: markers null, scores double."""
-    present = {name: F.when(~is_missing(name), F.col(name)) for name in DATA_COLUMNS}
-    return {
-        **{name: present[name] for name in CATEGORIES},
-        **{name: present[name].try_cast("double") for name in SCORES},
-    }
+    present = {name: f"if({name} IN ({_MARKER_LIST}), NULL, {name})" for name in DATA_COLUMNS}
+    return [
+        *(F.expr(f"{present[name]} AS {name}") for name in CATEGORIES),
+        *(F.expr(f"try_cast({present[name]} AS double) AS {name}") for name in SCORES),
+    ]

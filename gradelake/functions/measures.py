@@ -24,9 +24,8 @@ def score_totals() -> list[Column]:
     Both are integers, so they can be added up again at any coarser grain, in any order, and the
     means taken from them do not depend on how the rows were partitioned.
     """
-    first, *others = (F.col(name).cast("bigint") for name in SCORES)
-    points = sum(others, first)
-    return [F.sum(points).alias("score_sum"), F.count(points).alias("scored")]
+    points = " + ".join(f"bigint({name})" for name in SCORES)
+    return [F.expr(f"sum({points}) AS score_sum"), F.expr(f"count({points}) AS scored")]
 
 
 def mean_overall(score_sum: Column, scored: Column) -> Column:

@@ -7,7 +7,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gradelake.functions.columns import any_of
 from gradelake.schema import SCORES
 
 PASS_MARK = 50
@@ -31,16 +30,16 @@ WITH_WRITING = RiskRule("with_writing", SCORES)
 RULES = {rule.name: rule for rule in (MATH_OR_READING, WITH_WRITING)}
 
 
-def is_failing(score: str, pass_mark: float = PASS_MARK) -> Column:
-    """Whether the score is below the mark. Never null, and a Parquet scan can apply it."""
-    return F.col(score).isNotNull() & (F.col(score) < pass_mark)
+def is_failing(*scores: str, pass_mark: float = PASS_MARK) -> Column:
+    """Whether any of the scores is below the mark. Never null, and a Parquet scan can apply it."""
+    return F.expr(" OR ".join(f"({name} IS NOT NULL AND {name} < {pass_mark})" for name in scores))
 
 
 def is_at_risk(rule: RiskRule = MATH_OR_READING) -> Column:
     """Whether the actual scores meet the rule; a missing score is not a failing one."""
-    return any_of(is_failing(score, rule.pass_mark) for score in rule.scores)
+    return is_failing(*rule.scores, pass_mark=rule.pass_mark)
 
 
 def is_flagged(flag: str = "predicted_risk") -> Column:
     """Whether a model predicted risk; a missing or invalid flag is no prediction of it."""
-    return F.col(flag).eqNullSafe(1)
+    return F.expr(f"{flag} <=> 1")

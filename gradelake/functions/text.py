@@ -8,16 +8,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def folded(text: Column | str) -> Column:
-    """The text without outer spaces, in lower case. Tabs, no-break spaces and accents stay."""
-    return F.lower(F.trim(text))
+def folded(column: str) -> Column:
+    """The text without outer spaces and in lower case, under the same name.
+
+    Tabs, no-break spaces and accents stay.
+    """
+    return F.expr(f"lower(trim({column})) AS {column}")
 
 
 def folded_columns(names: Iterable[str]) -> list[Column]:
-    """Each named column folded, under its own name."""
-    return [folded(name).alias(name) for name in names]
+    """Each named column ``folded``."""
+    return [folded(name) for name in names]
 
 
 def trimmed_columns(names: Iterable[str]) -> list[Column]:
     """Each named column without outer spaces, under its own name."""
-    return [F.trim(name).alias(name) for name in names]
+    return [F.expr(f"trim({name}) AS {name}") for name in names]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gradelake.errors import InvalidSource
 from gradelake.functions.measures import total
 from gradelake.functions.text import folded
-from gradelake.ml.encoding import INDICATORS, indicator_encoder, term_counts
+from gradelake.ml.encoding import INDICATORS, indicator_encoder, with_terms
 from gradelake.ml.labels import LABEL, profile_counts, split_by_class, with_label
 from gradelake.schema import CATEGORIES
 from gradelake.sources.scratch import materialize
@@ -40,7 +40,8 @@ def logistic_baseline(history: DataFrame, max_newton_terms: int = MAX_NEWTON_TER
     cleaned = with_label(history).withColumns({name: folded(name) for name in CATEGORIES})
     profiles = materialize(profile_counts(cleaned))
     positives, negatives = profiles.agg(total("positives"), total("negatives")).first()
-    terms = sorted(row.term for row in term_counts(profiles).take(MAX_TERMS + 1))
+    vocabulary = with_terms(profiles).select("term").distinct()
+    terms = sorted(row.term for row in vocabulary.take(MAX_TERMS + 1))
     if len(terms) > MAX_TERMS:
         raise InvalidSource(f"The categories have more than {MAX_TERMS} different values")
 
@@ -87,7 +88,9 @@ def _fit_newton(encoded: DataFrame, terms: int, positives: int, negatives: int)
     raise ArithmeticError(f"The regression did not converge in {MAX_NEWTON_STEPS} steps")
 
 
-def _loss_derivatives(encoded: DataFrame, coefficients: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _loss_derivatives(
+    encoded: DataFrame, coefficients: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Gradient and Hessian of the summed log loss. A profile sets six slots, so 36 entries."""
     rows, probability = F.col("positives") + F.col("negatives"), F.col("probability")
     entries = (

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradelake.functions.risk import is_at_risk
@@ -42,11 +42,12 @@ def score_clusters(
     unmoved = literal_frame(
         facts.sparkSession, current.items(), "cluster_id int, unmoved array<double>"
     )
+    final_centre = {
+        name: F.coalesce(name, F.col("unmoved")[axis]) for axis, name in enumerate(_CENTRE_COLUMNS)
+    }
     return (
         unmoved.join(_reassign(points, current), "cluster_id", "left")
-        .withColumns(
-            {name: F.coalesce(name, F.col("unmoved")[axis]) for axis, name in enumerate(_CENTRE_COLUMNS)}
-        )
+        .withColumns(final_centre)
         .fillna(0, ["students", "at_risk"])
         .drop("unmoved")
     )
@@ -54,24 +55,22 @@ def score_clusters(
 
 def _reassign(points: DataFrame, centres: dict[int, Centre]) -> DataFrame:
     """Give each point to its nearest centre, the lowest among equals, and take the new means."""
-    students = F.col("students")
-    distances = F.array(*map(_squared_distance, centres.values()))
-    nearest = F.array_position("distances", F.array_min("distances")).cast("int")
+    distances = ", ".join(map(_squared_distance, centres.values()))
     means = [
-        (F.sum(F.col(score) * students) / F.sum(students)).alias(name)
+        F.expr(f"sum({score} * students) / sum(students) AS {name}")
         for score, name in zip(SCORES, _CENTRE_COLUMNS)
     ]
     return (
-        points.withColumn("distances", distances)
-        .groupBy(nearest.alias("cluster_id"))
+        points.withColumn("distances", F.expr(f"array({distances})"))
+        .groupBy(F.expr("int(array_position(distances, array_min(distances))) AS cluster_id"))
         .agg(
             *means,
-            F.sum(students).alias("students"),
-            F.sum(F.when(is_at_risk(), students)).alias("at_risk"),
+            F.sum("students").alias("students"),
+            F.sum(F.when(is_at_risk(), F.col("students"))).alias("at_risk"),
         )
     )
 
 
-def _squared_distance(centre: Centre) -> Column:
-    gaps = [F.col(score) - coordinate for score, coordinate in zip(SCORES, centre)]
-    return sum(gap * gap for gap in gaps)
+def _squared_distance(centre: Centre) -> str:
+    gaps = [f"({score} - {coordinate!r}D)" for score, coordinate in zip(SCORES, centre)]
+    return " + ".join(f"{gap} * {gap}" for gap in gaps)

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradelake.schema import CATEGORIES
-from gradelake.sources.scratch import materialize, scratch_root
-from gradelake.sources.stored_rows import StoredRows
+from gradelake.sources.scratch import materialize
+from gradelake.sources.stored_rows import stored
 
 TERMS = "_terms"
 INDICATORS = "_indicators"
@@ -28,13 +28,9 @@ def split_term(term: str) -> tuple[str, str | None]:
     return column, value if has_value else None
 
 
-def term_counts(profiles: DataFrame) -> DataFrame:
-    """The number of ``rows`` that set each ``term``, from ``profile_counts``."""
-    return (
-        profiles.select("positives", "negatives", F.explode(F.expr(_TERMS_SQL)).alias("term"))
-        .groupBy("term")
-        .agg(F.sum(F.col("positives") + F.col("negatives")).alias("rows"))
-    )
+def with_terms(rows: DataFrame) -> DataFrame:
+    """Each row five times, once with every ``term`` that it sets."""
+    return rows.withColumn("term", F.explode(F.expr(_TERMS_SQL)))
 
 
 def indicator_encoder(terms: Sequence[str]) -> PipelineModel:
@@ -52,10 +48,10 @@ def learn_slots(records: DataFrame) -> DataFrame:
 
     Unlike a model's encoder this stays a table, so free text may make it as large as it likes.
     """
-    values = records.select(F.posexplode(F.array(*CATEGORIES)).alias("position", "value")).distinct()
-    with scratch_root(records.sparkSession).temporary_folder() as scratch:
-        ordered = StoredRows.write(values.orderBy("position", F.asc_nulls_last("value")), scratch / "values")
-        return materialize(ordered.numbered("slot", 0).withColumn("slot", F.col("slot").cast("int")))
+    values = records.select(F.posexplode(F.array(*CATEGORIES)).alias("position", "value"))
+    with stored(values.distinct().orderBy("position", F.asc_nulls_last("value"))) as ordered:
+        slots = ordered.numbered("slot", first_id=0)
+        return materialize(slots.withColumn("slot", F.col("slot").cast("int")))
 
 
 def with_slots(rows: DataFrame, slots: DataFrame) -> DataFrame:

@@ -26,9 +26,11 @@ def feature_importance(model: RiskModel, profiles: DataFrame) -> DataFrame:
         "column_name string, category_value string, importance double",
     )
     rows = F.col("positives") + F.col("negatives")
+    term = F.struct("column_name", "category_value")
+    scored = model.score_profiles(profiles)
     observed = (
-        category_values(model.score_each(profiles), ["positives", "negatives", "risk_probability"])
-        .groupBy(F.struct("column_name", "category_value").alias("term"))
+        category_values(scored, ["positives", "negatives", "risk_probability"])
+        .groupBy(term.alias("term"))
         .agg(
             F.sum(rows).alias("students"),
             F.sum("positives").alias("at_risk"),
@@ -41,9 +43,9 @@ def feature_importance(model: RiskModel, profiles: DataFrame) -> DataFrame:
             {"level": F.lit("value"), "shown_value": F.col("category_value")},
         ]
     )
-    ranking = Window.partitionBy("level").orderBy(F.desc("importance"), "column_name", "category_value")
+    ranking = Window.partitionBy("level").orderBy(F.desc("importance"), term)
     return (
-        indicators.join(observed, F.struct("column_name", "category_value") == F.col("term"), "left")
+        indicators.join(observed, term == F.col("term"), "left")
         .fillna(0, ["students"])
         .select("*", F.inline(levels))
         .groupBy("level", "column_name", F.col("shown_value").alias("category_value"))
@@ -60,8 +62,9 @@ def feature_importance(model: RiskModel, profiles: DataFrame) -> DataFrame:
 def tree_shapes(nodes: DataFrame) -> DataFrame:
     """Per tree of a saved forest: its nodes, its leaves and the indicators that it uses."""
     is_leaf = F.col("nodeData.leftChild") < 0
+    split_indicator = F.when(~is_leaf, F.col("nodeData.split.featureIndex"))
     return nodes.groupBy(F.col("treeID").alias("tree_id")).agg(
         F.count("*").alias("nodes"),
         F.count_if(is_leaf).alias("leaves"),
-        F.count_distinct(F.when(~is_leaf, F.col("nodeData.split.featureIndex"))).alias("indicators"),
+        F.count_distinct(split_indicator).alias("indicators"),
     )

@@ -8,27 +8,40 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradelake.errors import InvalidSource
 from gradelake.functions.measures import total
-from gradelake.ml.encoding import INDICATORS, indicator_encoder, term_counts
+from gradelake.ml.encoding import INDICATORS, indicator_encoder, with_terms
 from gradelake.ml.labels import LABEL, split_by_class, with_class_weights
 from gradelake.ml.model import PROBABILITIES, RiskModel
 from gradelake.ml.split import SEED
 from gradelake.schema import CATEGORIES
+from gradelake.sources.scratch import checkpointed, materialize_measured
 
 logger = logging.getLogger(__name__)
 
-# MLlib seeds its sampling per partition, so their number must follow from the data alone.
-SAMPLES_PER_PARTITION = 50_000
+# MLlib seeds its sampling per partition, so their number must follow from the data alone. It
+# keeps an integer per indicator and two per tree for every sample.
+PARTITION_BYTES = 256 * 2**20
 MIN_PARTITIONS = 8
 
+# Each tree sees the share of the samples that a bootstrap would contain, but each of them once.
+# MLlib counts repeated draws toward the leaf minimum, which would let fewer rows fill a leaf.
+IN_BAG_SHARE = 0.632
+
+# No sample stands for more of the rows than this, so that no single draw sways a tree.
+MAX_SAMPLE_SHARE = 1 / 2000
+
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The forest's hyperparameters. Classes are always weighted to balance."""
+    """The forest's hyperparameters. Classes are always weighted to balance.
+
+    If more than ``max_indicators`` values are common enough to fill a leaf, as free text in a
+    category can be, the leaves are made so large that no more than that many values can fill one.
+    """
 
     trees: int = 300
     max_depth: int = 6
@@ -40,19 +53,12 @@ class ForestSettings:
 def fit_forest(profiles: DataFrame, settings: ForestSettings = ForestSettings()) -> RiskModel:
     """Fit encoder, class weights and forest on ``profile_counts``, which are read several times.
 
-    The same counts give the same model, on any cluster and in any order.
+    Every row counts. The same counts give the same model, on any cluster and in any order.
     """
-    terms = _usable_terms(profiles, settings)
+    cells = split_by_class(profiles)
+    terms, leaf_share = _usable_terms(cells, settings)
     encoder = indicator_encoder(terms)
-    # Declaring both columns as binary spares MLlib a scan for classes and a sample for thresholds.
-    binary_slots = [{"idx": slot} for slot in range(len(terms))]
-    samples = (
-        encoder.transform(_weighted_samples(profiles, settings.min_leaf_rows))
-        .withMetadata(LABEL, {"ml_attr": {"type": "nominal", "num_vals": 2}})
-        .withMetadata(
-            INDICATORS, {"ml_attr": {"attrs": {"binary": binary_slots}, "num_attrs": len(terms)}}
-        )
-    )
+    samples = _weighted_samples(encoder.transform(cells), len(terms), settings)
     classifier = RandomForestClassifier(
         featuresCol=INDICATORS,
         labelCol=LABEL,
@@ -60,53 +66,81 @@ def fit_forest(profiles: DataFrame, settings: ForestSettings = ForestSettings())
         numTrees=settings.trees,
         maxDepth=settings.max_depth,
         minInstancesPerNode=settings.min_leaf_rows,
+        minWeightFractionPerNode=leaf_share,
+        bootstrap=False,
+        subsamplingRate=IN_BAG_SHARE,
         featureSubsetStrategy="sqrt",
         maxBins=2,
         seed=settings.seed,
         cacheNodeIds=True,
     )
     # The copy leaves out the training summary, which would drag the session into scoring tasks.
-    forest = classifier.fit(samples).copy()
+    forest = classifier.fit(checkpointed(_declared_binary(samples, len(terms)))).copy()
     forest.setProbabilityCol(PROBABILITIES).setRawPredictionCol("").setPredictionCol("")
     return RiskModel(PipelineModel([*encoder.stages, forest]))
 
 
-def _usable_terms(profiles: DataFrame, settings: ForestSettings) -> list[str]:
-    """The values that get an indicator: all with enough rows to fill a leaf.
+def _usable_terms(cells: DataFrame, settings: ForestSettings) -> tuple[list[str], float]:
+    """The values that could fill a leaf, and the share of all weight that a leaf must hold.
 
-    No tree could split on a rarer one, so leaving those out keeps stray free text from the model
-    without taking anything from it.
+    No tree could split on a rarer value, so giving those no indicator keeps stray free text from
+    the model without taking anything from it.
     """
-    usable = term_counts(profiles).where(F.col("rows") >= settings.min_leaf_rows)
-    commonest = usable.orderBy(F.desc("rows"), "term").take(settings.max_indicators + 1)
-    if len(commonest) > settings.max_indicators:
+    usable = _terms_with(cells, F.col("rows"), settings.min_leaf_rows)
+    found, leaf_share = usable.take(settings.max_indicators + 1), 0.0
+    if len(found) > settings.max_indicators:
+        leaf_share = len(CATEGORIES) / settings.max_indicators
+        leaf_weight = leaf_share * cells.agg(total("rows")).first()[0]
+        weighted = with_class_weights(cells, F.col("rows"))
+        found = _terms_with(weighted, F.col("rows") * F.col("weight"), leaf_weight).collect()
         logger.warning(
-            "More than %d category values; those with at most %d rows may count as unseen",
+            "More than %d category values; a leaf now needs %.2f%% of the weight",
             settings.max_indicators,
-            commonest.pop().rows,
+            100 * leaf_share,
         )
     # MLlib needs at least one indicator, even if it can only fit a constant with it.
-    return sorted(row.term for row in commonest) or [CATEGORIES[0]]
+    return sorted(row.term for row in found) or [CATEGORIES[0]], leaf_share
 
 
-def _weighted_samples(profiles: DataFrame, min_leaf_rows: int) -> DataFrame:
-    """Stand-ins for the rows: per profile and class, up to ``min_leaf_rows`` weighted samples.
+def _terms_with(cells: DataFrame, amount: Column, at_least: float) -> DataFrame:
+    totals = with_terms(cells).groupBy("term").agg(F.sum(amount).alias("amount"))
+    return totals.where(F.col("amount") >= at_least)
 
-    MLlib's leaf minimum counts samples, not weight. Cut up like this, any set of profiles has
-    enough samples exactly when it has enough rows.
+
+def _weighted_samples(encoded: DataFrame, indicators: int, settings: ForestSettings) -> DataFrame:
+    """Stand-ins for the rows: per indicator vector and class, a few samples that share its weight.
+
+    MLlib's leaf minimum counts samples, not weight. With a sample per row up to that minimum, any
+    set of vectors has enough samples exactly when it has enough rows.
     """
-    cells = split_by_class(profiles).withColumn("samples", F.least("rows", F.lit(min_leaf_rows)))
-    rows, samples = cells.agg(total("rows"), total("samples")).first()
-    if rows < 2:
-        raise InvalidSource(f"A forest cannot be trained on {rows} rows")
+    leaf_rows = F.least("rows", F.lit(settings.min_leaf_rows))
+    cells, totals = materialize_measured(
+        encoded.groupBy(INDICATORS, LABEL).agg(F.sum("rows").alias("rows")),
+        {"rows": total("rows"), "samples": total(leaf_rows)},
+    )
+    if totals["rows"] < 2:
+        raise InvalidSource(f"A forest cannot be trained on {totals['rows']} rows")
+
+    sample_bytes = totals["samples"] * 4 * (indicators + 2 * settings.trees)
+    partitions = MIN_PARTITIONS * math.ceil(sample_bytes / (MIN_PARTITIONS * PARTITION_BYTES))
+    by_share = F.ceil(F.col("rows") / max(totals["rows"] * MAX_SAMPLE_SHARE, 1))
     # On this grid every sum of weights is exact, so the order in which tasks finish cannot show.
-    grid = 2.0 ** (rows.bit_length() - 46)
+    grid = 2.0 ** (totals["rows"].bit_length() - 46)
     weight = F.rint(F.col("weight") * F.col("rows") / F.col("samples") / grid) * grid
-    identity = [*CATEGORIES, LABEL, "sample"]
     return (
         with_class_weights(cells, F.col("rows"))
+        .repartition(partitions, INDICATORS)
+        .sortWithinPartitions(INDICATORS, LABEL)
+        .withColumn("samples", F.greatest(leaf_rows, by_share))
         .withColumn("sample", F.explode(F.sequence(F.lit(1), "samples")))
-        .select(*identity, weight.alias("weight"))
-        .repartition(max(MIN_PARTITIONS, math.ceil(samples / SAMPLES_PER_PARTITION)), *identity)
-        .sortWithinPartitions(*identity)
+        .select(LABEL, INDICATORS, weight.alias("weight"))
     )
+
+
+def _declared_binary(samples: DataFrame, indicators: int) -> DataFrame:
+    """Mark label and indicators as binary, so MLlib need not look for classes or thresholds."""
+    label = {"type": "nominal", "num_vals": 2}
+    slots = [{"idx": slot} for slot in range(indicators)]
+    vector = {"attrs": {"binary": slots}, "num_attrs": indicators}
+    labelled = samples.withMetadata(LABEL, {"ml_attr": label})
+    return labelled.withMetadata(INDICATORS, {"ml_attr": vector})

@@ -15,6 +15,7 @@ from gradelake.functions.text import folded
 from gradelake.ml.split import SEED
 from gradelake.operators.profiling import category_values
 from gradelake.sources.literals import literal_frame
+from gradelake.sources.scratch import materialize
 
 CELLS = ("tp", "fp", "fn", "tn")
 BOOTSTRAP_RESAMPLES = 200
@@ -75,7 +76,8 @@ def classification_report(counts: DataFrame) -> DataFrame:
         rate: share_or_zero(safe[rate] * safe["support"] + at_risk[rate] * at_risk["support"], rows)
         for rate in rates
     }
-    accuracy = dict.fromkeys(rates, F.lit(None).cast("double")) | {"f1": share_or_zero(tp + tn, rows)}
+    undefined = F.lit(None).cast("double")
+    accuracy = {"precision": undefined, "recall": undefined, "f1": share_or_zero(tp + tn, rows)}
     lines = {
         "Not at risk": safe,
         "At risk": at_risk,
@@ -132,10 +134,10 @@ def subgroup_error_rates(outcomes: DataFrame) -> DataFrame:
     """Per folded category value: how often its students are missed or wrongly flagged."""
     tp, fp, fn, tn = (F.sum(cell) for cell in CELLS)
     values = category_values(outcomes, ["predicted_risk", "positives", "negatives"])
-    spellings = confusion_counts(values, ["column_name", "category_value"])
+    spellings = materialize(confusion_counts(values, ["column_name", "category_value"]))
     overall = spellings.groupBy("column_name").agg(F.try_divide(fn, tp + fn).alias("overall"))
     return (
-        spellings.groupBy("column_name", folded("category_value").alias("category_value"))
+        spellings.groupBy("column_name", folded("category_value"))
         .agg(
             (tp + fp + fn + tn).alias("row_count"),
             (tp + fn).alias("at_risk"),

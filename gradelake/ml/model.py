@@ -3,23 +3,30 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gradelake.functions.measures import total
 from gradelake.functions.model_metadata import UNKNOWN_VERSION
 from gradelake.schema import CATEGORIES
+from gradelake.sources.scratch import materialize_measured
 
 PROBABILITIES = "_probabilities"
 FLAG_ABOVE = 0.5
 
-# The lookup of common profiles is broadcast. These bound its texts at 64 MB.
-LOOKUP_PROFILES = 250_000
-LOOKUP_PROFILE_BYTES = 256
-LOOKUP_TASKS = 8
+# The most that the broadcast lookup of profiles may hold, and what an entry takes besides its text.
+LOOKUP_BYTES = 64 * 2**20
+ENTRY_BYTES = 128
+
+# PySpark 4 evaluates a cached property whenever it creates a model, so every fit and load would
+# spend seconds on wrapping each tree in a Python object. A plain property waits until it is used.
+if isinstance(RandomForestClassificationModel.trees, cached_property):
+    RandomForestClassificationModel.trees = property(RandomForestClassificationModel.trees.func)
 
 
 @dataclass(frozen=True)
@@ -38,36 +45,51 @@ class RiskModel:
     def forest(self) -> RandomForestClassificationModel:
         return self.pipeline.stages[-1]
 
-    def score(self, rows: DataFrame, lookup_profiles: int = LOOKUP_PROFILES) -> DataFrame:
+    def score(self, rows: DataFrame, lookup_bytes: int = LOOKUP_BYTES) -> DataFrame:
         """Set ``risk_probability``, ``predicted_risk`` and ``model_version`` on every row.
 
         Walking hundreds of trees costs far more than reading a row, and most rows repeat a few
-        profiles. The commonest are scored once and looked up; only the other rows reach the
-        forest. The result is that of ``score_each``, and the rows are not shuffled.
+        profiles. So the profiles are scored first, and the rows look theirs up without a shuffle.
+        If they do not all fit in ``lookup_bytes``, rows with a rare one go through the forest.
         """
-        common = (
-            rows.groupBy(*CATEGORIES)
-            .count()
-            .where(F.octet_length(F.concat_ws("", *CATEGORIES)) <= LOOKUP_PROFILE_BYTES)
-            .orderBy(F.desc("count"), *CATEGORIES)
-            .limit(lookup_profiles)
-            .repartition(LOOKUP_TASKS, *CATEGORIES)
+        size = F.octet_length(F.concat_ws("", *CATEGORIES)) + ENTRY_BYTES
+        profiles, totals = materialize_measured(
+            self.score_profiles(rows.groupBy(*CATEGORIES).count()),
+            {"rows": total("count"), "bytes": total(size)},
         )
-        profile = F.struct(*CATEGORIES).alias("_profile")
-        lookup = self.score_each(common).select(profile, F.col("risk_probability").alias("_known"))
-        matched = rows.select("*", profile).join(F.broadcast(lookup), "_profile", "left")
-        probability = F.coalesce("_known", vector_to_array(F.col(PROBABILITIES))[1])
-        return self._finish(self.pipeline.transform(matched).withColumn("_risk", probability), rows.columns)
+        if totals["bytes"] <= lookup_bytes:
+            return self._finish(_look_up(rows, profiles), F.col("_known"), rows.columns)
+
+        # A profile may take no larger a share of the lookup than it has of the rows.
+        common = profiles.where(size <= F.col("count") / totals["rows"] * lookup_bytes)
+        scored = self.pipeline.transform(_look_up(rows, common))
+        return self._finish(scored, F.coalesce("_known", _forest_probability()), rows.columns)
+
+    def score_profiles(self, profiles: DataFrame) -> DataFrame:
+        """``score_each`` on all cores, which the few bytes of distinct profiles would not fill."""
+        cores = profiles.sparkSession.sparkContext.defaultParallelism
+        return self.score_each(profiles.repartition(cores, F.xxhash64(*CATEGORIES)))
 
     def score_each(self, rows: DataFrame) -> DataFrame:
-        """Like ``score``, by running the forest on every row. For streams and distinct profiles."""
-        probability = vector_to_array(F.col(PROBABILITIES))[1]
-        return self._finish(self.pipeline.transform(rows).withColumn("_risk", probability), rows.columns)
+        """The result of ``score``, by running the forest on every row."""
+        return self._finish(self.pipeline.transform(rows), _forest_probability(), rows.columns)
 
-    def _finish(self, scored: DataFrame, columns: list[str]) -> DataFrame:
+    def _finish(self, scored: DataFrame, probability: Column, columns: list[str]) -> DataFrame:
         outputs = {
             "risk_probability": F.col("_risk"),
             "predicted_risk": (F.col("_risk") > FLAG_ABOVE).cast("int"),
             "model_version": F.lit(self.version),
         }
-        return scored.select(*columns, "_risk").withColumns(outputs).drop("_risk")
+        with_risk = scored.select(*columns, probability.alias("_risk"))
+        return with_risk.withColumns(outputs).drop("_risk")
+
+
+def _forest_probability() -> Column:
+    return vector_to_array(F.col(PROBABILITIES))[1]
+
+
+def _look_up(rows: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Add ``_known``, the probability of the row's profile if that is among the scored ones."""
+    profile = F.struct(*CATEGORIES).alias("_profile")
+    lookup = profiles.select(profile, F.col("risk_probability").alias("_known"))
+    return rows.select("*", profile).join(F.broadcast(lookup), "_profile", "left")

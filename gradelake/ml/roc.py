@@ -25,14 +25,7 @@ def roc_auc(outcomes: DataFrame, score: str, groups: Sequence[str] = ()) -> Data
     Rows without a score do not count. The scores are cut into ranges that are ranked in parallel,
     so neither a dominant group nor billions of distinct scores end up in one task.
     """
-    scored = F.isnotnull(score)
-    steps = outcomes.groupBy(*groups, score).agg(
-        total(F.when(scored, F.col("positives"))).alias("positives"),
-        total(F.when(scored, F.col("negatives"))).alias("negatives"),
-    )
-    steps = with_range(steps, score, range_bounds(outcomes, score)).withColumn("points", _pairs())
-    ranges = _merge_steps(steps, [*groups, "_range"], score)
-    return _merge_steps(ranges, groups, "_range").withColumn("roc_auc", _area("points")).drop("points")
+    return _rank_sum(outcomes, score, groups, range_bounds(outcomes, score))
 
 
 def roc_auc_by_batch(outcomes: DataFrame, score: str) -> DataFrame:
@@ -46,7 +39,8 @@ def roc_auc_by_batch(outcomes: DataFrame, score: str) -> DataFrame:
     scoped = outcomes.select(F.inline(scopes), score, "positives", "negatives")
     # A row without a score, so that the overall line appears even if there is no batch.
     overall = literal_frame(outcomes.sparkSession, [("all", "")], "scope string, batch_id string")
-    return roc_auc(scoped.unionByName(overall, allowMissingColumns=True), score, ["scope", "batch_id"])
+    scoped = scoped.unionByName(overall, allowMissingColumns=True)
+    return _rank_sum(scoped, score, ["scope", "batch_id"], range_bounds(outcomes, score))
 
 
 def estimate_roc_auc(
@@ -82,16 +76,31 @@ def estimate_roc_auc(
     coarse = estimates.where("too_coarse")
     if coarse.isEmpty():
         return good
-    return good.unionByName(roc_auc(scored.join(coarse, list(groups), "left_semi"), probability, groups))
+    crowded = scored.join(coarse, list(groups), "left_semi")
+    return good.unionByName(roc_auc(crowded, probability, groups))
+
+
+def _rank_sum(
+    outcomes: DataFrame, score: str, groups: Sequence[str], bounds: Sequence[float]
+) -> DataFrame:
+    scored = F.isnotnull(score)
+    steps = outcomes.groupBy(*groups, score).agg(
+        total(F.when(scored, F.col("positives"))).alias("positives"),
+        total(F.when(scored, F.col("negatives"))).alias("negatives"),
+    )
+    steps = with_range(steps, score, bounds).withColumn("points", _pairs())
+    ranges = _merge_steps(steps, [*groups, "_range"], score)
+    ranked = _merge_steps(ranges, groups, "_range")
+    return ranked.withColumn("roc_auc", _area("points")).drop("points")
 
 
 def _pairs(negatives: str = "negatives") -> Column:
     # A few billion rows on each side have more pairs than a long can count.
-    return F.col("positives").cast("decimal(18,0)") * F.col(negatives).cast("decimal(18,0)")
+    return F.expr(f"double(positives) * {negatives}")
 
 
 def _area(points: str) -> Column:
-    return F.try_divide(F.col(points).cast("double"), _pairs().cast("double") * 2)
+    return F.try_divide(points, _pairs() * 2)
 
 
 def _merge_steps(steps: DataFrame, groups: Sequence[str], order: str, *extra: Column) -> DataFrame:

@@ -91,5 +91,8 @@ def _find_cutoffs(labelled: DataFrame, draw: Column, test_share: Fraction) -> li
 
 
 def _histograms(labelled: DataFrame, draw: Column, shift: int) -> list[Histogram]:
-    counts = sorted(labelled.groupBy(LABEL, F.shiftright(draw, shift)).count().collect())
-    return [[(bucket, rows) for found, bucket, rows in counts if found == label] for label in (0, 1)]
+    counts = labelled.groupBy(LABEL, F.shiftright(draw, shift)).count().collect()
+    histograms: list[Histogram] = [[], []]
+    for label, bucket, rows in sorted(counts):
+        histograms[label].append((bucket, rows))
+    return histograms

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from gradelake.functions.model_metadata import UNKNOWN_VERSION, content_version
 from gradelake.ml.model import RiskModel
+from gradelake.sources.literals import literal_frame
 from gradelake.sources.paths import SharedPath
 
 logger = logging.getLogger(__name__)
@@ -49,23 +50,15 @@ class ModelStore:
         return replace(model, version=version)
 
     def load(self, version: str | None = None) -> RiskModel:
-        """The model of that version, by default the newest; ``FileNotFoundError`` without one.
-
-        The version is the one in the metadata, or the content hash if that is missing or corrupt.
-        """
-        folder = self.folder(version)
-        model = RiskModel(PipelineModel.load(str(folder / PIPELINE_FOLDER)))
-        metadata = _read_metadata(folder)
-        if metadata is None:
-            logger.warning("No usable metadata in %s; hashing the model instead", folder)
-            return replace(model, version=_hash_content(model, folder))
-        return replace(model, version=metadata.get("model_version") or UNKNOWN_VERSION)
+        """The model of that version, by default the newest."""
+        return load_model(self.folder(version))
 
     def folder(self, version: str | None = None) -> SharedPath:
-        """Where the model of that version, by default the newest, is stored."""
+        """Where that version, by default the newest, lies; ``FileNotFoundError`` without it."""
         names = [name for name in self.root.names() if version in (None, name.rpartition("_")[2])]
         if not names:
-            raise FileNotFoundError(f"No model {version or 'at all'} in {self.root}; train one first")
+            wanted = f"model {version}" if version else "model"
+            raise FileNotFoundError(f"No {wanted} in {self.root}; train one first")
         return self.root / names[-1]
 
     def tree_nodes(self, version: str | None = None) -> DataFrame:
@@ -74,10 +67,25 @@ class ModelStore:
 
     def training_records(self) -> DataFrame:
         """One row per saved model: what it was trained on and how it did on held-out rows."""
+        if not self.root.names():
+            return literal_frame(self.root.spark, [], RECORD_SCHEMA)
         reader = self.root.spark.read.schema(RECORD_SCHEMA).option("multiLine", True)
         return reader.json(f"{self.root.pattern}/[0-9]*/{METADATA_FILE}")
 
 
+def load_model(folder: SharedPath) -> RiskModel:
+    """The model that was saved in the folder.
+
+    Its version is the one in the metadata, or the content hash if that is missing or corrupt.
+    """
+    model = RiskModel(PipelineModel.load(str(folder / PIPELINE_FOLDER)))
+    metadata = _read_metadata(folder)
+    if metadata is None:
+        logger.warning("No usable metadata in %s; hashing the model instead", folder)
+        return replace(model, version=_hash_content(model, folder))
+    return replace(model, version=metadata.get("model_version") or UNKNOWN_VERSION)
+
+
 def _read_metadata(folder: SharedPath) -> dict[str, Any] | None:
     file = folder / METADATA_FILE
     try:
@@ -93,7 +101,10 @@ def _read_nodes(folder: SharedPath) -> DataFrame:
 
 
 def _hash_content(model: RiskModel, folder: SharedPath) -> str:
-    """Hash the terms and the saved tree nodes; the files themselves differ with every save."""
+    """Hash the terms and the saved tree nodes; the files themselves differ with every save.
+
+    The number of nodes is bounded by the forest's settings, not by the data.
+    """
     node_hashes = F.sort_array(F.collect_list(F.xxhash64("treeID", "nodeData")))
     content = F.concat(F.lit(json.dumps(model.terms)), F.to_json(node_hashes))
     return _read_nodes(folder).agg(content_version(content)).first()[0]

@@ -10,6 +10,8 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gradelake.concurrency import run_together
+from gradelake.functions.risk import MATH_OR_READING, RiskRule
 from gradelake.ml import metrics
 from gradelake.ml.forest import ForestSettings, fit_forest
 from gradelake.ml.labels import profile_counts, with_label
@@ -17,7 +19,6 @@ from gradelake.ml.model import RiskModel
 from gradelake.ml.roc import roc_auc
 from gradelake.ml.split import with_split
 from gradelake.ml.store import ModelStore
-from gradelake.functions.risk import MATH_OR_READING, RiskRule
 from gradelake.operators.cleaning import require_data_columns
 from gradelake.schema import CATEGORIES
 from gradelake.sources.scratch import materialize
@@ -49,7 +50,9 @@ class Training:
 
 
 def train(
-    history: DataFrame, rule: RiskRule = MATH_OR_READING, settings: ForestSettings = ForestSettings()
+    history: DataFrame,
+    rule: RiskRule = MATH_OR_READING,
+    settings: ForestSettings = ForestSettings(),
 ) -> Training:
     """Label the uncleaned history, hold out a fifth, and fit the forest on the rest.
 
@@ -66,12 +69,19 @@ def train(
 
 def evaluate(training: Training) -> dict[str, Any]:
     """The training record: class balance, split sizes, settings and held-out metrics."""
-    scored = materialize(training.model.score_each(training.held_out))
+    scored = materialize(training.model.score_profiles(training.held_out))
     counts = metrics.confusion_counts(scored)
-    confusion = counts.first().asDict()
-    report = {line.class_name: line.asDict() for line in metrics.classification_report(counts).collect()}
-    at_risk, not_at_risk = training.profiles.agg(F.sum("positives"), F.sum("negatives")).first()
-    test_rows = sum(confusion.values())
+    confusion, lines, ranking, (at_risk, not_at_risk) = run_together(
+        scored.sparkSession,
+        [
+            counts.first,
+            lambda: metrics.classification_report(counts).collect(),
+            lambda: roc_auc(scored, "risk_probability").first(),
+            training.profiles.agg(F.sum("positives"), F.sum("negatives")).first,
+        ],
+    )
+    report = {line.class_name: line.asDict() for line in lines}
+    test_rows = sum(confusion)
     return {
         "trained_at_utc": datetime.now(UTC).isoformat(),
         "library_version": scored.sparkSession.version,
@@ -83,10 +93,10 @@ def evaluate(training: Training) -> dict[str, Any]:
         "at_risk_label_definition": training.rule.definition,
         "features": list(CATEGORIES),
         "settings": asdict(training.settings),
-        "confusion": confusion,
+        "confusion": confusion.asDict(),
         "classification_report": list(report.values()),
         "metrics": {
-            "roc_auc": roc_auc(scored, "risk_probability").first().roc_auc,
+            "roc_auc": ranking.roc_auc,
             "at_risk_precision": report["At risk"]["precision"],
             "at_risk_recall": report["At risk"]["recall"],
         },
@@ -105,8 +115,5 @@ def train_and_save(
     logger.info("Class balance: %(at_risk_rows)d at risk, %(not_at_risk_rows)d not", record)
     logger.info("Held-out confusion counts: %(confusion)s; metrics: %(metrics)s", record)
     for line in record["classification_report"]:
-        logger.info(
-            "%(class_name)s: precision %(precision)s, recall %(recall)s, F1 %(f1)s, %(support)d rows",
-            line,
-        )
+        logger.info("%(class_name)s: precision %(precision)s, recall %(recall)s, F1 %(f1)s", line)
     return store.save(training.model, record)

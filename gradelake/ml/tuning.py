@@ -34,11 +34,11 @@ def cross_validate_depth(
     profiles = materialize(profile_counts(with_folds(labelled, RECORD_KEY, folds), "fold"))
 
     def score_fold(depth: int, fold: int) -> DataFrame:
-        model = fit_forest(profiles.where(F.col("fold") != fold), replace(settings, max_depth=depth))
-        scored = model.score_each(profiles.where(F.col("fold") == fold))
-        return materialize(
-            scored.select(F.lit(depth).alias("max_depth"), "fold", "positives", "negatives", "risk_probability")
-        )
+        held_out = F.col("fold") == fold
+        model = fit_forest(profiles.where(~held_out), replace(settings, max_depth=depth))
+        scored = model.score_each(profiles.where(held_out))
+        outcomes = scored.select("fold", "positives", "negatives", "risk_probability")
+        return materialize(outcomes.withColumn("max_depth", F.lit(depth)))
 
     trials = [(depth, fold) for depth in sorted(depths, reverse=True) for fold in range(folds)]
     fits = [partial(score_fold, *trial) for trial in trials]

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradelake.functions import csv_format
-from gradelake.functions.columns import any_of, named, struct_array
-from gradelake.functions.csv_format import FIELD_COUNT
+from gradelake.functions.columns import any_of, struct_array
+from gradelake.functions.csv_format import FIELD_COUNT, field_count
 from gradelake.schema import SCORES
 
 LINE_COUNTS = ("blank_lines", "records", "short_lines", "wide_lines", "bad_score_lines")
@@ -23,23 +23,37 @@ def waiting_files(deliveries: DataFrame) -> DataFrame:
 
 
 def split_fields(lines: DataFrame) -> DataFrame:
-    """Add each line's number of ``fields`` and its first eight as text, named by position."""
-    return lines.select("*", csv_format.raw_fields("line_text")).withColumn(
-        "fields", csv_format.field_count("line_text")
+    """Add each line's first eight fields as text, named by position."""
+    return lines.select("*", csv_format.raw_fields("line_text"))
+
+
+def examine_lines(lines: DataFrame) -> DataFrame:
+    """Add each line's number of ``fields``, and whether it has a ``bad_score`` or ``no_score``."""
+    ordinary = F.col("_ordinary")
+    unusual_fields = csv_format.raw_fields(F.when(~ordinary, csv_format.cut_to_width("line_text")))
+    return (
+        lines.withColumn("_ordinary", csv_format.is_ordinary("line_text"))
+        .select("*", unusual_fields)
+        .select(
+            *lines.columns,
+            F.when(ordinary, FIELD_COUNT).otherwise(field_count("line_text")).alias("fields"),
+            csv_format.has_bad_score().alias("bad_score"),
+            (~ordinary & any_of(map(csv_format.is_missing, SCORES))).alias("no_score"),
+        )
     )
 
 
 def flag_lines(lines: DataFrame) -> DataFrame:
-    """Add one 0/1 column per name in ``LINE_COUNTS``; a line may count in several."""
+    """Add ``fields``, and a 0/1 column per name in ``LINE_COUNTS``; a line may count in several."""
     blank = csv_format.is_blank("line_text")
     flags = {
         "blank_lines": blank,
         "records": ~blank,
         "short_lines": ~blank & (F.col("fields") < FIELD_COUNT),
         "wide_lines": F.col("fields") > FIELD_COUNT,
-        "bad_score_lines": csv_format.has_bad_score(),
+        "bad_score_lines": F.col("bad_score"),
     }
-    return split_fields(lines).select(
+    return examine_lines(lines).select(
         *lines.columns, "fields", *(flags[name].cast("int").alias(name) for name in LINE_COUNTS)
     )
 
@@ -55,10 +69,9 @@ def is_readable() -> Column:
 
 def validate_files(deliveries: DataFrame, lines: DataFrame) -> DataFrame:
     """Per waiting file: its header's width, its malformed lines, and whether it is readable."""
-    counts = (
-        flag_lines(lines).groupBy("batch_id").agg(*(F.sum(name).alias(name) for name in LINE_COUNTS))
-    )
-    header_fields = csv_format.field_count("header_line").alias("header_fields")
+    sums = [F.sum(name).alias(name) for name in LINE_COUNTS]
+    counts = flag_lines(lines).groupBy("batch_id").agg(*sums)
+    header_fields = field_count("header_line").alias("header_fields")
     return (
         waiting_files(deliveries)
         .select("batch_id", "source_file", header_fields)
@@ -71,43 +84,43 @@ def validate_files(deliveries: DataFrame, lines: DataFrame) -> DataFrame:
 def record_widths(lines: DataFrame) -> DataFrame:
     """Per batch and number of fields: the records of that width, and whether it is right."""
     return (
-        lines.where(~csv_format.is_blank("line_text"))
-        .groupBy("batch_id", csv_format.field_count("line_text").alias("fields"))
+        examine_lines(lines.where(~csv_format.is_blank("line_text")))
+        .groupBy("batch_id", "fields")
         .agg(F.count("*").alias("records"))
         .withColumn("passed", F.col("fields") == FIELD_COUNT)
     )
 
 
 def judge_lines(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Give each non-blank line a ``status`` of its own, whatever the rest of its file holds.
+    """Give each non-blank line its run date and a ``status``, whatever the rest of its file holds.
 
     A line is ``rejected`` if it is malformed or its delivery lacks an eight-field header,
-    ``dropped`` if a score is missing, and else ``kept``. Only kept lines carry typed values.
+    ``dropped`` if a score is missing, and else ``kept``.
     """
     files = deliveries.select(
         "batch_id",
         F.to_date("received_at").alias("dt"),
-        csv_format.field_count("header_line").alias("header_fields"),
+        field_count("header_line").alias("header_fields"),
     )
     malformed = (
         ~F.col("header_fields").eqNullSafe(FIELD_COUNT)
         | (F.col("fields") > FIELD_COUNT)
-        | csv_format.has_bad_score()
+        | F.col("bad_score")
     )
-    incomplete = any_of(csv_format.is_missing(score) for score in SCORES)
-    status = F.when(malformed, "rejected").when(incomplete, "dropped").otherwise("kept")
-    values = {
-        name: F.when(F.col("status") == "kept", value)
-        for name, value in csv_format.typed_fields().items()
-    }
+    status = F.when(malformed, "rejected").when(F.col("no_score"), "dropped").otherwise("kept")
     return (
-        split_fields(lines.where(~csv_format.is_blank("line_text")))
+        examine_lines(lines.where(~csv_format.is_blank("line_text")))
         .join(files, "batch_id", "left")
-        .withColumn("status", status)
-        .select("line_id", "batch_id", "dt", "status", "line_text", *named(values))
+        .select("line_id", "batch_id", "dt", status.alias("status"), "line_text")
     )
 
 
+def kept_records(judged: DataFrame) -> DataFrame:
+    """The lines that ``judge_lines`` keeps, as typed records."""
+    kept = split_fields(judged.where(F.col("status") == "kept"))
+    return kept.select("line_id", "batch_id", "dt", *csv_format.typed_fields())
+
+
 def diff_with_previous(deliveries: DataFrame, lines: DataFrame) -> DataFrame:
     """Compare each waiting file, as a multiset of lines, with the last one of the same name."""
     same_name = Window.partitionBy("source_file").orderBy("received_at", "batch_id")

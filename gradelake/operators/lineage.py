@@ -76,7 +76,9 @@ def with_model_version(runs: DataFrame, model_files: DataFrame) -> DataFrame:
     )
 
 
-def batch_model_versions(silver: DataFrame, deliveries: DataFrame, model_files: DataFrame) -> DataFrame:
+def batch_model_versions(
+    silver: DataFrame, deliveries: DataFrame, model_files: DataFrame
+) -> DataFrame:
     """Per silver batch: the version of the model that scored it, its rows and its flags."""
     batches = (
         silver.groupBy("batch_id")

@@ -61,32 +61,26 @@ def fold_members(dimensions: Dimensions) -> dict[Table, DataFrame]:
     }
 
 
-def distinct_members(rows: DataFrame, dimension: Table, first_by: str | None = None) -> DataFrame:
-    """One row per member that the rows name, in its smallest trimmed spelling.
+def distinct_members(
+    spellings: DataFrame, dimension: Table, first_by: str | None = None
+) -> DataFrame:
+    """One row per member that the raw spellings name, in the smallest of them, trimmed.
 
     With ``first_by``, the lowest value of that column is kept too, and decides the spelling.
     """
     order = [first_by] if first_by else []
     spelling = F.struct(*order, *trimmed_columns(dimension.natural_key))
-    return (
-        rows.select(*order, *dimension.natural_key)
-        .distinct()
-        .groupBy(match_key(dimension))
-        .agg(F.min(spelling).alias("spelling"))
-        .select("spelling.*")
-    )
+    smallest = spellings.groupBy(match_key(dimension)).agg(F.min(spelling).alias("spelling"))
+    return smallest.select("spelling.*")
 
 
 def missing_members(
-    rows: DataFrame, members: DataFrame, dimension: Table, first_by: str | None = None
+    spellings: DataFrame, members: DataFrame, dimension: Table, first_by: str | None = None
 ) -> DataFrame:
-    """The ``distinct_members`` of the rows that the dimension lacks."""
-    return (
-        distinct_members(rows, dimension, first_by)
-        .select("*", match_key(dimension))
-        .join(members.select(match_key(dimension)), "_member", "left_anti")
-        .drop("_member")
-    )
+    """The ``distinct_members`` of the spellings that the dimension lacks."""
+    present = members.select(match_key(dimension))
+    unmatched = spellings.select("*", match_key(dimension)).join(present, "_member", "left_anti")
+    return distinct_members(unmatched.drop("_member"), dimension, first_by)
 
 
 def with_new_ids(new_members: DataFrame, dimension: Table, highest_id: int) -> DataFrame:
@@ -109,7 +103,9 @@ def look_up_spellings(rows: DataFrame, members: DataFrame, dimension: Table) ->
     )
 
 
-def with_fact_counts(members: DataFrame, facts: DataFrame, dimension: Table, name: str) -> DataFrame:
+def with_fact_counts(
+    members: DataFrame, facts: DataFrame, dimension: Table, name: str
+) -> DataFrame:
     """Add the number of facts that refer to each member, as column ``name``."""
     counts = facts.groupBy(dimension.primary_key).agg(F.count("*").alias(name))
     return members.join(counts, dimension.primary_key, "left").fillna(0, [name])

@@ -13,20 +13,32 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-RANGES_PER_SHUFFLE_PARTITION = 4
-MAX_RANGES = 20_000
+from gradelake.sources.literals import literal_frame
+
+# Every core gets a range, as far as that leaves ranges within these sizes.
+MIN_RANGE_ROWS = 50_000
+MAX_RANGE_ROWS = 4_000_000
 
+# A quantile sketch of this size tells about this many ranges apart; beyond that they grow.
+SKETCH_SIZE = 50_000
+MAX_RANGES = 20_000
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The number of tasks that the session uses after a shuffle."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
+def range_bounds(rows: DataFrame, column: str) -> list[float]:
+    """Values that cut a numeric column into about equally full ranges, from one scan of it.
 
-def range_bounds(rows: DataFrame, column: str, ranges: int | None = None) -> list[float]:
-    """Values that cut a numeric column into about equally full ranges, from one scan of it."""
-    ranges = min(ranges or RANGES_PER_SHUFFLE_PARTITION * shuffle_partitions(rows), MAX_RANGES)
-    quantiles = [index / ranges for index in range(1, ranges)]
-    bounds = rows.approxQuantile(column, quantiles, 0.25 / ranges)
+    They are estimates, which decide how work is spread and never what it returns.
+    """
+    spark = rows.sparkSession
+    sketch = F.kll_sketch_agg_double(F.col(column).cast("double"), SKETCH_SIZE)
+    count, summary = rows.agg(F.count(column), sketch).first()
+    ranges = min(spark.sparkContext.defaultParallelism, count // MIN_RANGE_ROWS)
+    ranges = min(max(ranges, math.ceil(count / MAX_RANGE_ROWS)), MAX_RANGES)
+    if ranges < 2:
+        return []
+    ranks = ", ".join(f"{index / ranges}D" for index in range(1, ranges))
+    quantiles = f"kll_sketch_get_quantile_double(sketch, array({ranks}))"
+    [bounds] = literal_frame(spark, [(summary,)], "sketch binary").selectExpr(quantiles).first()
     return sorted({bound for bound in bounds if math.isfinite(bound)})
 
 

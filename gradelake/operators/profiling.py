@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gradelake.concurrency import run_together
 from gradelake.functions.columns import struct_array
 from gradelake.functions.measures import share_or_zero, total
 from gradelake.functions.text import folded
 from gradelake.schema import CATEGORIES, DATA_COLUMNS, SCORES, SUBJECTS
+from gradelake.sources.scratch import materialize
 
 PERCENTILES = (10, 25, 50, 75, 90)
 
@@ -55,9 +58,8 @@ def category_spellings(records: DataFrame) -> DataFrame:
 def unseen_categories(batch: DataFrame, history: DataFrame) -> DataFrame:
     """The batch's raw values that the history never shows, and whether folding would help."""
     keys = ["column_name", "category_value"]
-    counts = value_counts(batch)
+    counts, known = _stored_together(value_counts(batch), value_counts(history).select(*keys))
     totals = counts.groupBy("column_name").agg(F.sum("row_count").alias("batch_rows"))
-    known = value_counts(history).select(*keys)
     known_folded = known.select(
         "column_name", folded("category_value").alias("folded"), F.lit(True).alias("is_known")
     ).distinct()
@@ -84,13 +86,16 @@ def category_drift(batches: DataFrame, history: DataFrame) -> DataFrame:
     """
     group = ["batch_id", "column_name"]
     value = F.struct("category_value").alias("value")
-    now = value_counts(batches, ["batch_id"]).select(*group, value, "row_count")
-    then = value_counts(history).select("column_name", value, F.col("row_count").alias("seen"))
+    now, then = _stored_together(
+        value_counts(batches, ["batch_id"]).select(*group, value, "row_count"),
+        value_counts(history).select("column_name", value, F.col("row_count").alias("seen")),
+    )
     batch_totals = now.groupBy(*group).agg(F.sum("row_count").alias("batch_rows"))
     history_totals = then.groupBy("column_name").agg(F.sum("seen").alias("history_rows"))
 
     history_rows = F.col("history_rows")
-    gap = F.abs(F.col("row_count") / F.col("batch_rows") - share_or_zero(F.col("seen"), history_rows))
+    batch_share = F.col("row_count") / F.col("batch_rows")
+    gap = F.abs(batch_share - share_or_zero(F.col("seen"), history_rows))
     history_only = share_or_zero(history_rows - total("seen"), history_rows)
     unseen_rows = total(F.when(F.isnull("seen"), F.col("row_count")))
     return (
@@ -120,7 +125,7 @@ def score_percentiles(records: DataFrame, category: str) -> DataFrame:
     by_percentile = F.map_from_arrays(F.lit(list(PERCENTILES)), "scores")
     return (
         records.where(F.isnotnull(category))
-        .groupBy(folded(category).alias(category))
+        .groupBy(folded(category))
         .agg(subjects.alias("subjects"))
         .select(category, F.inline("subjects"))
         .select("*", F.explode(by_percentile).alias("percentile", "score"))
@@ -135,13 +140,12 @@ def distinct_profiles(records: DataFrame) -> DataFrame:
     sketches are shuffled, and the overall figures are the union of the batches' sketches.
     """
     counted = {"profiles": CATEGORIES, "distinct_records": DATA_COLUMNS}
-    batches = records.groupBy("batch_id").agg(
-        F.count("*").alias("row_count"),
-        *(
-            F.hll_sketch_agg(_fingerprint(columns), SKETCH_BITS).alias(name)
-            for name, columns in counted.items()
-        ),
-    )
+    sketches = [
+        F.hll_sketch_agg(_fingerprint(columns), SKETCH_BITS).alias(name)
+        for name, columns in counted.items()
+    ]
+    row_count = F.count("*").alias("row_count")
+    batches = materialize(records.groupBy("batch_id").agg(row_count, *sketches))
     overall = batches.select(
         F.lit("all").alias("scope"),
         F.lit("").alias("batch_id"),
@@ -153,6 +157,11 @@ def distinct_profiles(records: DataFrame) -> DataFrame:
     )
 
 
+def _stored_together(*counts: DataFrame) -> list[DataFrame]:
+    """Store counts that a plan uses several times, so that their source is scanned only once."""
+    return run_together(counts[0].sparkSession, [partial(materialize, each) for each in counts])
+
+
 def _fingerprint(columns: Sequence[str]) -> Column:
     # The hash skips nulls, so without the flags (null, "a") would equal ("a", null).
     return F.xxhash64(*columns, *(F.isnull(name) for name in columns))

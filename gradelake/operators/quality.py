@@ -7,7 +7,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradelake.errors import LoadRefused
 from gradelake.functions import constraints
 from gradelake.functions.columns import struct_array
 from gradelake.functions.measures import total
@@ -21,19 +20,6 @@ LOWEST_SCORE, HIGHEST_SCORE = 0, 100
 LOWEST_FLAG_RATE, HIGHEST_FLAG_RATE = 0.01, 0.60
 
 
-def require_loadable(rows: DataFrame, columns: Sequence[str] = DATA_COLUMNS) -> None:
-    """Raise ``LoadRefused``, naming every broken rule, if any row has a defect in ``columns``."""
-    defects = constraints.defects(columns)
-    counts = rows.agg(*(F.count_if(defect.found) for defect in defects)).first()
-    violations = {
-        f"{defect.reason} in {defect.column}": count
-        for defect, count in zip(defects, counts)
-        if count
-    }
-    if violations:
-        raise LoadRefused(violations)
-
-
 def batch_verdicts(rows: DataFrame) -> DataFrame:
     """Per batch: its ``staged_rows``, and the ``unloadable_rows`` that would fail its load."""
     return rows.groupBy("batch_id").agg(
@@ -58,11 +44,11 @@ def check_not_null(records: DataFrame) -> DataFrame:
 def check_column_types(rows: DataFrame) -> DataFrame:
     """Per batch and column: the values that do not fit the warehouse's type for it."""
     misfits = {
-        "batch_id": constraints.is_malformed_uuid("batch_id"),
-        **{name: constraints.is_too_long(name) for name in CATEGORIES},
-        **{name: constraints.overflows_int(name) for name in SCORES},
+        "batch_id": F.when(constraints.is_malformed_uuid("batch_id"), F.count("*")).otherwise(0),
+        **{name: F.count_if(constraints.is_too_long(name)) for name in CATEGORIES},
+        **{name: F.count_if(constraints.overflows_int(name)) for name in SCORES},
     }
-    measures = {name: {"violations": F.count_if(misfit)} for name, misfit in misfits.items()}
+    measures = {name: {"violations": count} for name, count in misfits.items()}
     return _per_batch_and_column(rows, measures).withColumn("passed", F.col("violations") == 0)
 
 
@@ -154,7 +140,9 @@ def _check_key(rows: DataFrame, table: Table, kind: str, key: Sequence[Column])
     )
 
 
-def _per_batch_and_column(rows: DataFrame, measures: Mapping[str, Mapping[str, Column]]) -> DataFrame:
+def _per_batch_and_column(
+    rows: DataFrame, measures: Mapping[str, Mapping[str, Column]]
+) -> DataFrame:
     """Aggregate all columns in one pass, and only then turn them into one row each."""
     per_column = struct_array(
         {"column_name": F.lit(name), **aggregates} for name, aggregates in measures.items()

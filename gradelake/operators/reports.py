@@ -32,7 +32,9 @@ def member_totals(facts: DataFrame, dimensions: Dimensions, *measures: Column) -
     return with_member_texts(totals, fold_members(dimensions))
 
 
-def performance_by_education(facts: DataFrame, demographics: DataFrame, **counts: Column) -> DataFrame:
+def performance_by_education(
+    facts: DataFrame, demographics: DataFrame, **counts: Column
+) -> DataFrame:
     """Students and their mean overall score per level of parental education.
 
     A fact that lacks a score counts as a student but not toward the mean. Each of ``counts`` is a
@@ -90,7 +92,9 @@ def dashboard_measures(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
     )
     values = {"overall": F.lit(ALL_VALUES)}
     values.update({name: F.coalesce(name, F.lit(NO_MEMBER)) for name in CATEGORIES})
-    tiles = struct_array({"breakdown": F.lit(name), "segment": value} for name, value in values.items())
+    tiles = struct_array(
+        {"breakdown": F.lit(name), "segment": value} for name, value in values.items()
+    )
     subject_means = [
         F.try_divide(F.sum(f"{score}_sum"), F.sum(f"{score}_count")).alias(f"{subject}_mean")
         for subject, score in zip(SUBJECTS, SCORES)

@@ -15,7 +15,8 @@ ARRIVAL_ORDER = ("received_at", "batch_id")
 
 def with_run_date(rows: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Add ``dt``, the day on which the row's batch arrived; rows without a delivery drop out."""
-    return rows.join(deliveries.select("batch_id", F.to_date("received_at").alias("dt")), "batch_id")
+    run_dates = deliveries.select("batch_id", F.to_date("received_at").alias("dt"))
+    return rows.join(run_dates, "batch_id")
 
 
 def latest_run(deliveries: DataFrame, rows: DataFrame) -> Row | None:
@@ -62,7 +63,9 @@ def compare_with_previous_run(silver: DataFrame, deliveries: DataFrame) -> DataF
         "at_risk_percent": F.count_if(is_at_risk()) * 100 / F.count("*"),
     }
     same_file = Window.partitionBy("source_file").orderBy(*ARRIVAL_ORDER)
-    previous = [F.lag(name).over(same_file).alias(f"previous_{name}") for name in ("batch_id", *figures)]
+    previous = [
+        F.lag(name).over(same_file).alias(f"previous_{name}") for name in ("batch_id", *figures)
+    ]
     return (
         silver.groupBy("batch_id")
         .agg(*(figure.alias(name) for name, figure in figures.items()))

@@ -34,8 +34,9 @@ def collapse_reruns(log: DataFrame) -> DataFrame:
     """
     stands_alone = F.when(F.isnull("log_date") | F.isnull("student_id"), F.col("log_id"))
     first_entry = F.min(F.struct("log_date", "log_id", "intervention_needed"))
+    day = F.to_date("log_date")
     return (
-        log.groupBy("student_id", F.to_date("log_date"), "math_score", "reading_score", stands_alone)
+        log.groupBy("student_id", day, "math_score", "reading_score", stands_alone)
         .agg(first_entry.alias("first"), F.count("*").alias("copies"))
         .select("*", "first.*")
         .select(*log.columns, "copies")
@@ -62,8 +63,8 @@ def daily_trend(log: DataFrame) -> DataFrame:
         )
     )
     # This window sees one row per calendar day, whatever the size of the log.
-    day_before = F.lag("students").over(Window.orderBy("log_day"))
-    return runs.join(students, "log_day").withColumn("students_change", F.col("students") - day_before)
+    change = F.col("students") - F.lag("students").over(Window.orderBy("log_day"))
+    return runs.join(students, "log_day").withColumn("students_change", change)
 
 
 def entry_staleness(log: DataFrame, facts: DataFrame) -> DataFrame:
@@ -79,7 +80,7 @@ def entry_staleness(log: DataFrame, facts: DataFrame) -> DataFrame:
         F.col("batch_id").alias("current_batch_id"),
         is_at_risk().alias("at_risk_now"),
     )
-    same_scores = F.equal_null("math_score", "math_now") & F.equal_null("reading_score", "reading_now")
+    same_scores = F.expr("math_score <=> math_now AND reading_score <=> reading_now")
     status = (
         F.when(F.isnull("student_id"), "no_id")
         .when(F.isnull("at_risk_now"), "missing")

@@ -8,8 +8,7 @@ from datetime import datetime
 from gradelake.functions.columns import wall_clock
 from gradelake.operators.support_log import support_entries
 from gradelake.schema import AT_RISK_LOG, FACTS
-from gradelake.sources.scratch import scratch_root
-from gradelake.sources.stored_rows import StoredRows
+from gradelake.sources.stored_rows import stored
 from gradelake.sources.warehouse import Draft, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -24,9 +23,9 @@ def log_at_risk_students(warehouse: Warehouse, run_time: datetime | None = None)
     log_date = wall_clock(run_time or datetime.now())
 
     def build(draft: Draft) -> int:
-        with scratch_root(warehouse.root.spark).temporary_folder() as scratch:
-            entries = StoredRows.write(support_entries(draft.read(FACTS), log_date), scratch / "entries")
-            numbered = entries.numbered(AT_RISK_LOG.primary_key, draft.highest_id(AT_RISK_LOG) + 1)
+        first_id = draft.highest_id(AT_RISK_LOG) + 1
+        with stored(support_entries(draft.read(FACTS), log_date)) as entries:
+            numbered = entries.numbered(AT_RISK_LOG.primary_key, first_id)
             return draft.append(AT_RISK_LOG, numbered)["rows"]
 
     logged = warehouse.change("log at-risk students", build)

@@ -13,9 +13,10 @@ from gradelake.operators.lineage import Lineage
 from gradelake.operators.members import missing_members
 from gradelake.operators.quality import batch_verdicts
 from gradelake.operators.runs import ARRIVAL_ORDER
-from gradelake.plans.star_load import add_batch, checked_batch, insert_members, write_facts
-from gradelake.schema import DEMOGRAPHICS, FACTS, INTERVENTIONS, LINEAGE_COLUMNS, Table
+from gradelake.plans.star_load import add_batch, checked_profiles, insert_members, write_facts
+from gradelake.schema import CATEGORIES, DEMOGRAPHICS, FACTS, INTERVENTIONS, MEASURES, Table
 from gradelake.sources.scratch import materialize
+from gradelake.sources.stored_rows import StoredRows, stored
 from gradelake.sources.warehouse import Draft, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -38,17 +39,22 @@ def replay_silver(warehouse: Warehouse, silver: DataFrame, deliveries: DataFrame
         .withColumn("run_number", F.row_number().over(in_order))
         .withColumn("loads", F.col("unloadable_rows") == 0)
     )
-    good_rows = silver.join(runs.where("loads").select("batch_id", "run_number"), "batch_id")
+    first_seen = materialize(
+        silver.join(runs.where("loads").select("batch_id", "run_number"), "batch_id")
+        .groupBy(*CATEGORIES)
+        .agg(F.min("run_number").alias("run_number"))
+    )
     last_good = runs.where("loads").orderBy(F.desc("run_number")).first()
 
     def build(draft: Draft) -> DataFrame:
         facts_before = draft.read(FACTS).count()
-        inserts = [partial(_insert_by_run, draft, each, good_rows) for each in _MEMBER_COUNTS]
+        inserts = [partial(_insert_by_run, draft, each, first_seen) for each in _MEMBER_COUNTS]
         report = runs
         for member_counts in run_together(silver.sparkSession, inserts):
             report = report.join(member_counts, "run_number", "left")
         if last_good:
-            with checked_batch(silver.where(F.col("batch_id") == last_good.batch_id)) as batch:
+            last_rows = silver.where(F.col("batch_id") == last_good.batch_id)
+            with stored(last_rows.select(*CATEGORIES, *MEASURES)) as batch:
                 write_facts(draft, batch, Lineage.of_run(last_good).columns(), keep_history=False)
         latest_size = F.last(F.when(F.col("loads"), F.col("staged_rows")), ignorenulls=True)
         return report.fillna(0, list(_MEMBER_COUNTS.values())).select(
@@ -63,32 +69,39 @@ def replay_silver(warehouse: Warehouse, silver: DataFrame, deliveries: DataFrame
     return warehouse.change("replay silver", build)
 
 
-def append_missing_batches(warehouse: Warehouse, silver: DataFrame) -> DataFrame:
+def append_missing_batches(warehouse: Warehouse, silver: DataFrame | StoredRows) -> DataFrame:
     """Append every silver batch that the facts lack, keeping the history; a rerun adds nothing.
 
     Returns those batches with ``staged_rows`` and ``unloadable_rows``. A batch that has any of the
     latter is refused whole. Lineage columns that ``silver`` has are passed on.
     """
-    carried = [name for name in LINEAGE_COLUMNS if name in silver.columns]
-    lineage = {name: value for name, value in Lineage().columns().items() if name not in carried}
+    with stored(silver) as source:
+        verdicts = warehouse.change("append missing batches", partial(_append, silver=source.rows))
+    for batch in verdicts.where(F.col("unloadable_rows") > 0).toLocalIterator():
+        logger.warning("Refused batch %(batch_id)s: %(unloadable_rows)d bad rows", batch.asDict())
+    return verdicts
 
-    def build(draft: Draft) -> DataFrame:
-        present = draft.read(FACTS).select("batch_id").distinct()
-        verdicts = materialize(batch_verdicts(silver).join(present, "batch_id", "left_anti"))
-        accepted = verdicts.where(F.col("unloadable_rows") == 0)
-        if not accepted.isEmpty():
-            with checked_batch(silver.join(accepted, "batch_id", "left_semi"), *carried) as batch:
-                add_batch(draft, batch, lineage, keep_history=True)
-        return verdicts
-
-    verdicts = warehouse.change("append missing batches", build)
-    for refused in verdicts.where(F.col("unloadable_rows") > 0).toLocalIterator():
-        logger.warning("Refused batch %s: %d unloadable rows", refused.batch_id, refused.unloadable_rows)
+
+def _append(draft: Draft, silver: DataFrame) -> DataFrame:
+    present = draft.read(FACTS).select("batch_id").distinct()
+    lacking = materialize(silver.select("batch_id").distinct().join(present, "batch_id", "anti"))
+    verdicts = materialize(batch_verdicts(_of_batches(silver, lacking)))
+    accepted = verdicts.where(F.col("unloadable_rows") == 0)
+    if not accepted.isEmpty():
+        batch = StoredRows(_of_batches(silver, accepted))
+        defaults = Lineage().columns().items()
+        lineage = {name: value for name, value in defaults if name not in silver.columns}
+        with checked_profiles(batch.rows) as profiles:
+            add_batch(draft, batch, profiles, lineage, keep_history=True)
     return verdicts
 
 
-def _insert_by_run(draft: Draft, dimension: Table, rows: DataFrame) -> DataFrame:
-    """Insert the rows' missing members, and count them per ``run_number`` that brought them."""
-    new = materialize(missing_members(rows, draft.read(dimension), dimension, "run_number"))
+def _of_batches(silver: DataFrame, batches: DataFrame) -> DataFrame:
+    return silver.where(F.col("batch_id").isin(batches.select("batch_id")))
+
+
+def _insert_by_run(draft: Draft, dimension: Table, profiles: DataFrame) -> DataFrame:
+    """Insert the missing members, and count them per ``run_number`` that brought them."""
+    new = materialize(missing_members(profiles, draft.read(dimension), dimension, "run_number"))
     insert_members(draft, dimension, new)
     return new.groupBy("run_number").agg(F.count("*").alias(_MEMBER_COUNTS[dimension]))

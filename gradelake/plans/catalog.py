@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradelake.functions.columns import struct_array
+from gradelake.functions.risk import is_at_risk
 from gradelake.operators import quality
 from gradelake.operators.reports import performance_by_education
-from gradelake.schema import DEMOGRAPHICS, FACTS, GOLD_TABLES, Table
+from gradelake.schema import DEMOGRAPHICS, FACTS, GOLD_TABLES, INTERVENTIONS, Table
 from gradelake.sources.warehouse import Snapshot, Warehouse
 
 EDUCATION_VIEW = "gold_performance_by_education"
@@ -37,6 +38,20 @@ def describe_tables(snapshot: Snapshot) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
+def table_sizes(snapshot: Snapshot) -> DataFrame:
+    """One row: the members of each dimension, the facts, and the facts at risk."""
+    rows = F.count("*")
+    sizes = [
+        snapshot.read(DEMOGRAPHICS).agg(rows.alias("demographic_members")),
+        snapshot.read(INTERVENTIONS).agg(rows.alias("intervention_members")),
+        snapshot.read(FACTS).agg(
+            rows.alias("fact_rows"), F.count_if(is_at_risk()).alias("at_risk_facts")
+        ),
+    ]
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), sizes)
+    return stacked.agg(*(F.max(name).alias(name) for name in stacked.columns))
+
+
 def verify_keys(snapshot: Snapshot) -> DataFrame:
     """One row per declared primary, natural and foreign key, with the rows that violate it."""
     checks = []

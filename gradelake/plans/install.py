@@ -17,6 +17,7 @@ from gradelake.plans.at_risk_job import log_at_risk_students
 from gradelake.plans.catalog import serve_views
 from gradelake.plans.quarantine import load_with_quarantine
 from gradelake.schema import Table
+from gradelake.sources.stored_rows import StoredRows
 from gradelake.sources.warehouse import Draft, Warehouse
 
 
@@ -45,7 +46,7 @@ def install(lake: Lake, history: DataFrame, source_file: str | None = None) -> L
     scored = model.score(drop_null_scores(history))
     lake.silver.write(scored.withColumns({"dt": F.lit(day), "batch_id": F.lit(lineage.batch_id)}))
 
-    silver = lake.silver.read_run(day, lineage.batch_id)
+    silver = StoredRows(lake.silver.read_run(day, lineage.batch_id))
     load_with_quarantine(lake.warehouse, silver, lake.quarantine, lineage)
     log_at_risk_students(lake.warehouse)
     return lineage

@@ -10,9 +10,11 @@ from functools import partial
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from gradelake.concurrency import run_together
 from gradelake.errors import LoadRefused
 from gradelake.functions.risk import is_flagged
 from gradelake.lake import Lake
+from gradelake.ml.store import load_model
 from gradelake.operators.cleaning import drop_null_scores
 from gradelake.operators.lineage import Lineage
 from gradelake.plans.star_load import LoadResult, load_star_schema
@@ -20,7 +22,7 @@ from gradelake.schema import CATEGORIES, MEASURES
 from gradelake.sources.csv_files import Delivery, Ingested, ingest
 from gradelake.sources.journal import Outcome, RunReport
 from gradelake.sources.staging import StagingTable
-from gradelake.sources.warehouse import Warehouse
+from gradelake.sources.warehouse import Draft, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -83,15 +85,21 @@ def silver_to_gold(
     """
     run = silver.where(F.col("batch_id") == lineage.batch_id)
     staged = staging.replace(run.select(*CATEGORIES, *MEASURES))
-    if expected_rows not in (None, staged.count):
-        raise LoadRefused({"lost or added in silver": abs(expected_rows - staged.count)})
-    return load_star_schema(warehouse, staged, lineage)
+
+    def require_all_rows(_: Draft) -> None:
+        if expected_rows not in (None, staged.count()):
+            raise LoadRefused({"lost or added in silver": abs(expected_rows - staged.count())})
+
+    return load_star_schema(warehouse, staged, lineage, before_publish=require_all_rows)
 
 
 def _refine(lake: Lake, deliveries: Sequence[Delivery]) -> list[RunReport]:
-    model = lake.models.load()
-    lake.archive.store(deliveries)
-    ingested = ingest(lake.spark, deliveries)
+    steps = [
+        partial(load_model, lake.models.folder()),
+        partial(ingest, lake.spark, deliveries),
+        partial(lake.archive.store, deliveries),
+    ]
+    model, ingested, _ = run_together(lake.spark, steps)
     # The model sees the categories raw, as it did in training; only gold trims them.
     lake.silver.write(model.score(drop_null_scores(ingested.records)))
     stored = (

@@ -50,7 +50,9 @@ def migrate(
     return result
 
 
-def merge_duplicate_members(warehouse: Warehouse, merge: Sequence[Table] = DIMENSIONS) -> dict[str, int]:
+def merge_duplicate_members(
+    warehouse: Warehouse, merge: Sequence[Table] = DIMENSIONS
+) -> dict[str, int]:
     """Merge duplicate members only, and return by dimension name how many were removed.
 
     The facts keep the columns they have.

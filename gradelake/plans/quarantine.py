@@ -9,27 +9,33 @@ from gradelake.operators.cleaning import drop_null_scores, loadable_rows, unload
 from gradelake.operators.lineage import Lineage
 from gradelake.plans.star_load import LoadResult, load_star_schema
 from gradelake.sources.paths import SharedPath
+from gradelake.sources.stored_rows import StoredRows, stored
 from gradelake.sources.warehouse import Warehouse
 
 
 def load_with_quarantine(
-    warehouse: Warehouse, records: DataFrame, quarantine: SharedPath, lineage: Lineage | None = None
+    warehouse: Warehouse,
+    records: DataFrame | StoredRows,
+    quarantine: SharedPath,
+    lineage: Lineage | None = None,
 ) -> LoadResult:
     """Replace the facts with the loadable records that have all scores.
 
     Unloadable ones go to ``quarantine`` unchanged, with their reason, in a ``load_id`` partition
-    named after the load's batch id. Unscored records are loaded without a prediction.
+    named after the load's batch id. Unscored records are loaded without a prediction. Student ids
+    follow the records' places in the batch, so those that are left out leave gaps.
     """
     lineage = lineage or Lineage()
-    cleaned = drop_null_scores(records)
-    (
-        unloadable_rows(cleaned)
-        .withColumn("load_id", F.lit(lineage.batch_id))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("load_id")
-        .parquet(str(quarantine))
-    )
-    if "predicted_risk" not in cleaned.columns:
-        cleaned = cleaned.withColumn("predicted_risk", F.lit(None).cast("int"))
-    return load_star_schema(warehouse, loadable_rows(cleaned), lineage)
+    with stored(records) as batch:
+        cleaned = drop_null_scores(batch.rows)
+        (
+            unloadable_rows(cleaned)
+            .withColumn("load_id", F.lit(lineage.batch_id))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("load_id")
+            .parquet(str(quarantine))
+        )
+        if "predicted_risk" not in cleaned.columns:
+            cleaned = cleaned.withColumn("predicted_risk", F.lit(None).cast("int"))
+        return load_star_schema(warehouse, StoredRows(loadable_rows(cleaned)), lineage)

@@ -1,9 +1,13 @@
-"""Loading a staged batch into the star schema, all or nothing."""
+"""Loading a staged batch into the star schema, all or nothing.
+
+A load reads the batch's columns twice and never shuffles its rows. The first pass checks them and
+reduces them to their distinct profiles, which give the new members. The second writes the facts.
+"""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
@@ -13,13 +17,13 @@ from pyspark.sql import functions as F
 
 from gradelake.concurrency import run_together
 from gradelake.errors import LoadRefused
-from gradelake.functions.constraints import is_too_long
+from gradelake.functions.columns import named
+from gradelake.functions.constraints import defects, is_too_long
 from gradelake.operators import members
 from gradelake.operators.lineage import Lineage
-from gradelake.operators.quality import require_loadable
-from gradelake.schema import CATEGORIES, DIMENSIONS, FACTS, MEASURES, Table
-from gradelake.sources.scratch import scratch_root
-from gradelake.sources.stored_rows import StoredRows
+from gradelake.schema import CATEGORIES, DATA_COLUMNS, DIMENSIONS, FACTS, Table
+from gradelake.sources.scratch import materialize_measured, scratch_root
+from gradelake.sources.stored_rows import StoredRows, stored
 from gradelake.sources.warehouse import Draft, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -50,10 +54,10 @@ def load_star_schema(
     One unloadable row raises ``LoadRefused``. After any error the warehouse is as it was.
     """
     lineage = lineage or Lineage()
-    with checked_batch(staged) as batch:
+    with stored(staged) as batch, checked_profiles(batch.rows) as profiles:
 
         def build(draft: Draft) -> LoadResult:
-            result = add_batch(draft, batch, lineage.columns(), keep_history=keep_history)
+            result = add_batch(draft, batch, profiles, lineage.columns(), keep_history=keep_history)
             if before_publish:
                 before_publish(draft)
             return result
@@ -68,36 +72,46 @@ def upsert_dimension(warehouse: Warehouse, dimension: Table, staged: DataFrame)
 
     A null or over-long text raises ``LoadRefused``, and nothing is inserted.
     """
-    require_loadable(staged, dimension.natural_key)
-    build = partial(_insert_missing, dimension=dimension, rows=staged)
-    return warehouse.change(f"upsert {dimension.name}", build)
+    with checked_profiles(staged, dimension.natural_key) as profiles:
+        build = partial(_insert_missing, dimension=dimension, spellings=profiles)
+        return warehouse.change(f"upsert {dimension.name}", build)
 
 
 @contextmanager
-def checked_batch(staged: DataFrame | StoredRows, *carried: str) -> Iterator[StoredRows]:
-    """Yield the batch as stored and loadable rows, so that every pass sees the same ones.
+def checked_profiles(rows: DataFrame, columns: Sequence[str] = DATA_COLUMNS) -> Iterator[DataFrame]:
+    """Yield the distinct raw combinations of the categories among ``columns``, stored meanwhile.
 
-    A DataFrame is stored for the duration, with the ``carried`` columns besides the usual nine.
+    If any row has a defect in ``columns``, this raises ``LoadRefused`` with every broken rule.
     """
-    if isinstance(staged, StoredRows):
-        require_loadable(staged.rows)
-        yield staged
-        return
-    with scratch_root(staged.sparkSession).temporary_folder() as scratch:
-        stored = StoredRows.write(staged.select(*CATEGORIES, *MEASURES, *carried), scratch / "batch")
-        require_loadable(stored.rows)
-        yield stored
+    texts = [name for name in columns if name in CATEGORIES]
+    broken_rows = {
+        f"{reason} in {column}": (
+            F.when(found, F.count("*")) if column in texts else F.count_if(found)
+        )
+        for reason, column, found in defects(columns)
+    }
+    with scratch_root(rows.sparkSession).temporary_folder() as scratch:
+        profiles, violations = materialize_measured(
+            rows.groupBy(*texts).agg(*named(broken_rows)),
+            {rule: F.sum(rule) for rule in broken_rows},
+            scratch / "profiles",
+        )
+        LoadRefused.raise_if_any(violations)
+        yield profiles.select(*texts)
 
 
 def add_batch(
-    draft: Draft, batch: StoredRows, lineage: Mapping[str, Column], *, keep_history: bool
+    draft: Draft,
+    batch: StoredRows,
+    profiles: DataFrame,
+    lineage: Mapping[str, Column],
+    *,
+    keep_history: bool,
 ) -> LoadResult:
-    """Write a loadable batch's new members and then its facts to the draft."""
-    inserted = run_together(
-        batch.rows.sparkSession,
-        [partial(_insert_missing, draft, dimension, batch.rows) for dimension in DIMENSIONS],
-    )
-    fact_rows = write_facts(draft, batch, lineage, keep_history=keep_history)
+    """Write the new members among a batch's ``checked_profiles``, then its facts, to the draft."""
+    inserts = [partial(_insert_missing, draft, dimension, profiles) for dimension in DIMENSIONS]
+    fact_rows, *inserted = run_together(profiles.sparkSession, [batch.count, *inserts])
+    write_facts(draft, batch, lineage, keep_history=keep_history)
     return LoadResult(fact_rows, {each.name: count for each, count in zip(DIMENSIONS, inserted)})
 
 
@@ -111,38 +125,30 @@ def insert_members(draft: Draft, dimension: Table, new_members: DataFrame) -> in
             .groupBy(members.match_key(dimension))
             .agg(F.count("*").alias("members"), F.max(dimension.primary_key).alias("newest"))
             .where((F.col("members") > 1) & (F.col("newest") > highest_id))
-            .count()
         )
-        if repeated:
-            raise LoadRefused({f"duplicate_member in {dimension.name}": repeated})
+        if not repeated.isEmpty():
+            raise LoadRefused({f"duplicate_member in {dimension.name}": repeated.count()})
     return inserted["rows"]
 
 
 def write_facts(
     draft: Draft, batch: StoredRows, lineage: Mapping[str, Column], *, keep_history: bool
-) -> int:
-    """Write one fact per row against the draft's members, and return their number.
-
-    The rows are numbered, matched and checked in a single pass without a shuffle.
-    """
+) -> None:
+    """Write one fact per row against the draft's members, checking each as it is written."""
     first_id = draft.highest_id(FACTS) + 1 if keep_history else 1
-    dimensions = {dimension: draft.read(dimension) for dimension in DIMENSIONS}
     numbered = batch.numbered(FACTS.primary_key, first_id)
-    facts = members.with_member_ids(numbered, dimensions, "left").withColumns(dict(lineage))
+    facts = members.with_member_ids(numbered, draft.dimensions(), "left").withColumns(dict(lineage))
 
     rules = _fact_rules()
     write = draft.append if keep_history else draft.replace
     written = write(FACTS, facts, **{rule: F.count_if(broken) for rule, broken in rules.items()})
-    violations = {rule: written[rule] for rule in rules if written[rule]}
-    if written["rows"] and (surplus := written["rows"] - (written["highest_id"] - first_id + 1)):
-        violations[f"misnumbered {FACTS.primary_key}"] = abs(surplus)
-    if violations:
-        raise LoadRefused(violations)
-    return written["rows"]
+    violations = {rule: written[rule] for rule in rules}
+    violations[f"lost or repeated {FACTS.primary_key}"] = abs(written["rows"] - batch.count())
+    LoadRefused.raise_if_any(violations)
 
 
-def _insert_missing(draft: Draft, dimension: Table, rows: DataFrame) -> int:
-    missing = members.missing_members(rows, draft.read(dimension), dimension)
+def _insert_missing(draft: Draft, dimension: Table, spellings: DataFrame) -> int:
+    missing = members.missing_members(spellings, draft.read(dimension), dimension)
     return insert_members(draft, dimension, missing)
 
 

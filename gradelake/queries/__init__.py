@@ -9,7 +9,36 @@ independent definition that the tests compare the query with.
 
 from __future__ import annotations
 
-from importlib import resources
+import inspect
+from collections.abc import Callable
+from importlib import import_module, resources
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+TOPICS = (
+    "end_to_end",
+    "ingestion",
+    "loading",
+    "dimensions",
+    "checks",
+    "reporting",
+    "provenance",
+    "modelling",
+    "evaluation",
+    "streams",
+)
+
+
+def all_queries() -> dict[str, Query]:
+    """The public functions of the topic modules, by name."""
+    return {
+        name: function
+        for module in (import_module(f"{__name__}.{topic}") for topic in TOPICS)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
 
 
 def sql_definitions() -> dict[str, str]:

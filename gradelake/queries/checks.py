@@ -61,7 +61,8 @@ def category_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged values that the history never showed, which a model silently ignores."""
-    return profiling.unseen_categories(*read_tables(spark, data_dir, "staging_scores", "exam_results"))
+    staged, history = read_tables(spark, data_dir, "staging_scores", "exam_results")
+    return profiling.unseen_categories(staged, history)
 
 
 def category_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from gradelake.errors import LoadRefused
 from gradelake.ml.model import RiskModel
 from gradelake.ml.store import ModelStore
 from gradelake.ml.training import train_and_save
+from gradelake.operators.lineage import with_model_version
 from gradelake.operators.members import fold_members, with_member_texts
 from gradelake.schema import CATEGORIES, DIMENSIONS, FACTS, LINEAGE_COLUMNS, MEASURES, Table
 from gradelake.sources.csv_export import export_deliveries
@@ -39,13 +40,20 @@ def stored_table(spark: SparkSession, data_dir: str, name: str) -> StoredRows:
     return StoredRows.at(SharedPath(spark, table_path(data_dir, name)), TABLE_SCHEMAS[name])
 
 
+def versioned_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deliveries, each with the version of the model that scored it."""
+    return with_model_version(*read_tables(spark, data_dir, "deliveries", "model_files"))
+
+
 def waiting_deliveries(spark: SparkSession, data_dir: str) -> list[Delivery]:
     """The deliveries of the landing zone as CSV files, in order of arrival."""
     deliveries, lines = read_tables(spark, data_dir, "deliveries", "bronze_lines")
     return export_deliveries(deliveries, lines, new_workspace(spark, "deliveries"))
 
 
-def working_warehouse(spark: SparkSession, data_dir: str, *tables: Table, **older: Table) -> Warehouse:
+def working_warehouse(
+    spark: SparkSession, data_dir: str, *tables: Table, **older: Table
+) -> Warehouse:
     """A new warehouse that starts from the folder's ``tables``, without copying or changing them.
 
     Each keyword names a table of the folder that stands in for the warehouse table given with it.
@@ -69,7 +77,7 @@ def saved_model(spark: SparkSession, data_dir: str) -> RiskModel:
 
 def facts_with_categories(snapshot: Snapshot) -> DataFrame:
     """The stored facts with their members' folded texts."""
-    dimensions = fold_members({dimension: snapshot.read(dimension) for dimension in DIMENSIONS})
+    dimensions = fold_members(snapshot.dimensions())
     return with_member_texts(snapshot.read(FACTS), dimensions).select(
         "student_id", "demographic_id", "intervention_id", *CATEGORIES, *MEASURES, *LINEAGE_COLUMNS
     )

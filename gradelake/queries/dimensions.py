@@ -21,15 +21,14 @@ MIGRATED_AT = datetime(2026, 7, 1, 6)
 
 def distinct_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The demographics that the loadable staged rows name, once each, trimmed."""
-    staged = loadable_rows(read_table(spark, data_dir, "staging_scores"))
-    return members.distinct_members(staged, DEMOGRAPHICS)
+    return members.distinct_members(_staged_demographics(spark, data_dir), DEMOGRAPHICS)
 
 
 def dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The demographics that loading the staged rows would insert, with the ids they would get."""
-    staged, present = read_tables(spark, data_dir, "staging_scores", DEMOGRAPHICS.name)
+    present = read_table(spark, data_dir, DEMOGRAPHICS.name)
     highest_id = present.agg(F.max(DEMOGRAPHICS.primary_key)).first()[0] or 0
-    missing = members.missing_members(loadable_rows(staged), present, DEMOGRAPHICS)
+    missing = members.missing_members(_staged_demographics(spark, data_dir), present, DEMOGRAPHICS)
     return members.with_new_ids(missing, DEMOGRAPHICS, highest_id)
 
 
@@ -76,8 +75,9 @@ def merge_duplicate_members(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     before = warehouse.snapshot()
     migration.merge_duplicate_members(warehouse, [DEMOGRAPHICS])
+    after = warehouse.snapshot()
     return members.merge_summary(
-        before.read(DEMOGRAPHICS), before.read(FACTS), warehouse.snapshot().read(FACTS), DEMOGRAPHICS
+        before.read(DEMOGRAPHICS), before.read(FACTS), after.read(FACTS), DEMOGRAPHICS
     )
 
 
@@ -98,6 +98,11 @@ def migrate_legacy_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.snapshot().read(FACTS)
 
 
+def _staged_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
+    staged = loadable_rows(read_table(spark, data_dir, "staging_scores"))
+    return staged.select(*DEMOGRAPHICS.natural_key).distinct()
+
+
 def _upserted(spark: SparkSession, data_dir: str, dimension: Table) -> DataFrame:
     """The dimension after two upserts of the staged batch, the second of which adds nothing."""
     warehouse = common.working_warehouse(spark, data_dir, dimension)

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gradelake.concurrency import run_together
 from gradelake.functions.risk import is_flagged
 from gradelake.lake import Lake
 from gradelake.ml.training import train_and_save
-from gradelake.operators.lineage import Lineage, with_model_version
+from gradelake.operators.lineage import Lineage
 from gradelake.operators.quality import batch_verdicts
 from gradelake.operators.reports import performance_by_education
 from gradelake.operators.runs import latest_run
@@ -18,7 +20,8 @@ from gradelake.plans import medallion
 from gradelake.plans.install import install
 from gradelake.queries import common
 from gradelake.schema import AT_RISK_LOG, CATEGORIES, DEMOGRAPHICS, DIMENSIONS, FACTS, MEASURES
-from gradelake.sources.dataset import read_table, read_tables
+from gradelake.sources.csv_files import Delivery
+from gradelake.sources.dataset import read_table
 from gradelake.sources.journal import RunReport
 from gradelake.sources.scratch import new_workspace
 from gradelake.sources.staging import StagingTable
@@ -33,8 +36,8 @@ class _JobStopped(Exception):
 
 def medallion_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every waiting CSV file into a new warehouse; one row per file with its outcome."""
-    lake = _lake_with_model(spark, data_dir)
-    medallion.run_medallion(lake, common.waiting_deliveries(spark, data_dir))
+    lake, deliveries = _lake_and_deliveries(spark, data_dir)
+    medallion.run_medallion(lake, deliveries)
     facts = lake.warehouse.snapshot().read(FACTS)
     return (
         lake.journal.read()
@@ -46,27 +49,27 @@ def medallion_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive, clean and score every waiting CSV file, and read the silver rows back."""
-    lake = _lake_with_model(spark, data_dir)
-    medallion.bronze_to_silver(lake, common.waiting_deliveries(spark, data_dir))
+    lake, deliveries = _lake_and_deliveries(spark, data_dir)
+    medallion.bronze_to_silver(lake, deliveries)
     return lake.silver.read().select("dt", "batch_id", *CATEGORIES, *MEASURES)
 
 
 def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the latest silver run with its full lineage; the new facts, none if it is refused."""
-    silver, deliveries, models = read_tables(spark, data_dir, "silver_scores", "deliveries", "model_files")
+    silver = read_table(spark, data_dir, "silver_scores")
     warehouse = common.working_warehouse(spark, data_dir, *DIMENSIONS, FACTS)
-    run = latest_run(with_model_version(deliveries, models), silver)
+    run = latest_run(common.versioned_deliveries(spark, data_dir), silver)
+    staging = StagingTable(spark)
     loaded = run is not None and common.is_accepted(
-        lambda: medallion.silver_to_gold(warehouse, StagingTable(spark), silver, Lineage.of_run(run))
+        lambda: medallion.silver_to_gold(warehouse, staging, silver, Lineage.of_run(run))
     )
     facts = common.facts_with_categories(warehouse.snapshot())
     return facts.where(F.lit(loaded)).drop("demographic_id", "intervention_id")
 
 
 def medallion_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop the job between the last good file's silver and its load, restart it; the final facts."""
-    lake = _lake_with_model(spark, data_dir)
-    deliveries = common.waiting_deliveries(spark, data_dir)
+    """Stop the job between the last good file's silver and its load, and restart; the facts."""
+    lake, deliveries = _lake_and_deliveries(spark, data_dir)
     medallion.bronze_to_silver(lake, deliveries)
     good = batch_verdicts(lake.silver.read()).where(F.col("unloadable_rows") == 0)
     last_good = latest_run(read_table(spark, data_dir, "deliveries"), good)
@@ -87,7 +90,7 @@ def medallion_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fresh_install_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Install from the exam history alone; the education report with logged and flagged students."""
+    """Install from the history alone; the education report with logged and flagged students."""
     lake = Lake(spark, new_workspace(spark, "lake"))
     install(lake, common.read_history(spark, data_dir), source_file="exam_results.parquet")
     gold = lake.warehouse.snapshot()
@@ -100,8 +103,13 @@ def fresh_install_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _lake_with_model(spark: SparkSession, data_dir: str) -> Lake:
+def _lake_and_deliveries(spark: SparkSession, data_dir: str) -> tuple[Lake, list[Delivery]]:
+    """A new lake with an empty warehouse and a trained model, and the files that wait for it."""
     lake = Lake(spark, new_workspace(spark, "lake"))
     Warehouse.create(lake.warehouse.root)
-    train_and_save(common.read_history(spark, data_dir), lake.models)
-    return lake
+    steps = [
+        partial(common.waiting_deliveries, spark, data_dir),
+        partial(train_and_save, common.read_history(spark, data_dir), lake.models),
+    ]
+    deliveries, _ = run_together(spark, steps)
+    return lake, deliveries

@@ -19,10 +19,11 @@ from gradelake.operators.reports import performance_by_education
 from gradelake.plans import backfill, catalog, quarantine, star_load
 from gradelake.plans.install import import_tables
 from gradelake.queries import common
-from gradelake.schema import CATEGORIES, DEMOGRAPHICS, DIMENSIONS, FACTS, GOLD_TABLES, INTERVENTIONS
-from gradelake.sources.dataset import read_table, read_tables
+from gradelake.schema import CATEGORIES, DEMOGRAPHICS, DIMENSIONS, FACTS, GOLD_TABLES
+from gradelake.sources.dataset import read_table
 from gradelake.sources.literals import literal_frame
 from gradelake.sources.scratch import materialize, new_workspace
+from gradelake.sources.stored_rows import StoredRows
 from gradelake.sources.warehouse import Draft, Snapshot, Warehouse
 
 
@@ -72,9 +73,9 @@ def load_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     for attempt, table in enumerate(["staging_scores", "silver_scores"], start=1):
         batch = common.stored_table(spark, data_dir, table)
         loaded = common.is_accepted(partial(star_load.load_star_schema, warehouse, batch))
-        outcome = "loaded" if loaded else "rolled_back"
-        sizes = _table_sizes(warehouse.snapshot())
-        states.append(sizes.select(F.lit(attempt).alias("attempt"), F.lit(outcome).alias("outcome"), "*"))
+        outcome = F.lit("loaded" if loaded else "rolled_back").alias("outcome")
+        sizes = catalog.table_sizes(warehouse.snapshot())
+        states.append(sizes.select(F.lit(attempt).alias("attempt"), outcome, "*"))
     return reduce(DataFrame.unionByName, states)
 
 
@@ -89,10 +90,13 @@ def read_during_load(spark: SparkSession, data_dir: str) -> DataFrame:
         report = performance_by_education(gold.read(FACTS), gold.read(DEMOGRAPHICS))
         reports[moment] = materialize(report.select(F.lit(moment).alias("moment"), "*"))
 
+    def load() -> None:
+        star_load.load_star_schema(
+            warehouse, staged, before_publish=lambda _: read_report("during")
+        )
+
     read_report("before")
-    if not common.is_accepted(
-        lambda: star_load.load_star_schema(warehouse, staged, before_publish=lambda _: read_report("during"))
-    ):
+    if not common.is_accepted(load):
         read_report("during")
     read_report("after")
     return reduce(DataFrame.unionByName, reports.values())
@@ -103,10 +107,10 @@ def read_published(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = common.working_warehouse(spark, data_dir, *DIMENSIONS, FACTS)
     staged = common.stored_table(spark, data_dir, "staging_scores")
     common.is_accepted(lambda: star_load.load_star_schema(warehouse, staged))
-    states = (
-        _table_sizes(warehouse.snapshot(version)).select(F.lit(version).alias("version"), "*")
-        for version in warehouse.versions()
-    )
+    states = []
+    for version in warehouse.versions():
+        sizes = catalog.table_sizes(warehouse.snapshot(version))
+        states.append(sizes.select(F.lit(version).alias("version"), "*"))
     return reduce(DataFrame.unionByName, states)
 
 
@@ -126,7 +130,7 @@ def concurrent_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     def load(source: str) -> tuple:
         writer, lineage, published = Warehouse(warehouse.root), Lineage(source_file=source), []
         writer.on_publish(published.append)
-        rows = cleaning.loadable_rows(read_table(spark, data_dir, source))
+        rows = StoredRows(cleaning.loadable_rows(read_table(spark, data_dir, source)))
 
         def wait_for_the_other(_: Draft) -> None:
             written[source].set()
@@ -152,14 +156,15 @@ def concurrent_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_replay_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay all kept silver runs in order of arrival; what each load changed."""
     warehouse = common.working_warehouse(spark, data_dir, *DIMENSIONS, FACTS)
-    return backfill.replay_silver(warehouse, *read_tables(spark, data_dir, "silver_scores", "deliveries"))
+    silver = read_table(spark, data_dir, "silver_scores")
+    return backfill.replay_silver(warehouse, silver, common.versioned_deliveries(spark, data_dir))
 
 
 def incremental_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the silver batches that the facts lack, twice; the final facts summed up per batch."""
     warehouse = common.working_warehouse(spark, data_dir, *DIMENSIONS, FACTS)
     highest_old_id = warehouse.snapshot().highest_id(FACTS)
-    silver = read_table(spark, data_dir, "silver_scores")
+    silver = common.stored_table(spark, data_dir, "silver_scores")
     backfill.append_missing_batches(warehouse, silver)
     backfill.append_missing_batches(warehouse, silver)
     facts = warehouse.snapshot().read(FACTS)
@@ -174,28 +179,15 @@ def incremental_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the dirty history as one batch, setting aside what gold refuses; each record's fate."""
     warehouse = common.working_warehouse(spark, data_dir, *DIMENSIONS)
-    records = read_table(spark, data_dir, "exam_results")
+    records = common.stored_table(spark, data_dir, "exam_results")
     quarantine.load_with_quarantine(warehouse, records, new_workspace(spark, "quarantine"))
-    return cleaning.triage(records).select("record_id", "batch_id", "disposition", "column_name")
-
-
-def _table_sizes(snapshot: Snapshot) -> DataFrame:
-    """One row: the members of each dimension, the facts, and the facts at risk."""
-    sizes = {DEMOGRAPHICS: "demographic_members", INTERVENTIONS: "intervention_members", FACTS: "fact_rows"}
-    rows = reduce(
-        partial(DataFrame.unionByName, allowMissingColumns=True),
-        (snapshot.read(table).withColumn("table_name", F.lit(table.name)) for table in sizes),
-    )
-    return rows.agg(
-        *(F.count_if(F.col("table_name") == table.name).alias(name) for table, name in sizes.items()),
-        F.count_if(is_at_risk()).alias("at_risk_facts"),
-    )
+    fates = cleaning.triage(records.rows)
+    return fates.select("record_id", "batch_id", "disposition", "column_name")
 
 
 def _fact_integrity(snapshot: Snapshot, lineage: Lineage) -> Row:
     """A version's facts, those of other batches, and those that lack a member."""
-    dimensions = {dimension: snapshot.read(dimension) for dimension in DIMENSIONS}
-    facts = with_member_texts(snapshot.read(FACTS), dimensions, "left")
+    facts = with_member_texts(snapshot.read(FACTS), snapshot.dimensions(), "left")
     foreign = F.col("batch_id") != lineage.batch_id
     orphaned = any_of(F.isnull(name) for name in CATEGORIES)
     return facts.agg(F.count("*"), F.count_if(foreign), F.count_if(orphaned)).first()

@@ -112,19 +112,21 @@ def predict_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per held-out profile: a newly trained forest's probability beside the actual outcomes."""
     training = train(read_history(spark, data_dir))
-    scored = training.model.score_each(training.held_out)
+    scored = training.model.score_profiles(training.held_out)
     return scored.select(*CATEGORIES, "positives", "negatives", "risk_probability")
 
 
 def versioned_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the staged batch with a saved and reloaded model, tagging rows with its version."""
     staged = read_table(spark, data_dir, "staging_scores").select(*DATA_COLUMNS)
-    return saved_model(spark, data_dir).score(staged).withColumnRenamed("predicted_risk", "new_flag")
+    scored = saved_model(spark, data_dir).score(staged)
+    return scored.withColumnRenamed("predicted_risk", "new_flag")
 
 
 def rescore_silver_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all silver rows rescored by a new model; per batch, the new flags against the old."""
-    model = train_and_save(read_history(spark, data_dir), ModelStore(new_workspace(spark, "models")))
+    store = ModelStore(new_workspace(spark, "models"))
+    model = train_and_save(read_history(spark, data_dir), store)
     rescored = monitoring.rescore(read_table(spark, data_dir, "silver_scores"), model)
     return monitoring.compare_flags(materialize(rescored, new_workspace(spark, "rescored")))
 

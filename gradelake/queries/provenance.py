@@ -40,4 +40,5 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_run_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each kept silver run beside the previous run of the same source file."""
-    return runs.compare_with_previous_run(*read_tables(spark, data_dir, "silver_scores", "deliveries"))
+    silver, deliveries = read_tables(spark, data_dir, "silver_scores", "deliveries")
+    return runs.compare_with_previous_run(silver, deliveries)

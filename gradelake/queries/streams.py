@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradelake.queries import common
-from gradelake.schema import DATA_COLUMNS, DIMENSIONS, LINEAGE_COLUMNS
+from gradelake.schema import CATEGORIES, DATA_COLUMNS, DIMENSIONS, LINEAGE_COLUMNS, MEASURES, SCORES
 from gradelake.sources.dataset import read_table, read_tables
 from gradelake.sources.scratch import new_workspace
 from gradelake.streaming.alerts import AlertFeed, AtRiskLogger
@@ -31,7 +31,7 @@ def stream_csv_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_risk_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag records with the saved model as they arrive; all stored predictions."""
     job = RiskScorer(new_workspace(spark, "predictions"), common.saved_model(spark, data_dir))
-    replay(read_table(spark, data_dir, "exam_results"), job.writer)
+    replay(read_table(spark, data_dir, "exam_results").select("record_id", *CATEGORIES), job.writer)
     return job.predictions.read()
 
 
@@ -46,14 +46,16 @@ def stream_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_at_risk_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log at-risk students as their facts arrive; the whole log."""
     job = AtRiskLogger(new_workspace(spark, "log"))
-    replay(read_table(spark, data_dir, "fact_scores"), job.writer)
+    logged = ["student_id", "load_date", "batch_id", "math_score", "reading_score"]
+    replay(read_table(spark, data_dir, "fact_scores").select(*logged), job.writer)
     return job.entries.read()
 
 
 def stream_log_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise one support alert per day, student and scores from the repeating log; all alerts."""
     job = AlertFeed(new_workspace(spark, "alerts"))
-    replay(read_table(spark, data_dir, "at_risk_log"), job.writer)
+    log = read_table(spark, data_dir, "at_risk_log")
+    replay(log.drop("log_id", "intervention_needed"), job.writer)
     return job.alerts.read()
 
 
@@ -61,14 +63,14 @@ def stream_performance_by_education(spark: SparkSession, data_dir: str) -> DataF
     """Keep the education report up to date while facts arrive; its final state."""
     facts, demographics = read_tables(spark, data_dir, "fact_scores", "dim_demographics")
     job = EducationMonitor(new_workspace(spark, "education"), demographics)
-    replay(facts, job.writer)
+    replay(facts.select("demographic_id", *MEASURES), job.writer)
     return job.report.read()
 
 
 def stream_daily_risk_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track the at-risk rate by exam day while results arrive out of order; its final state."""
     job = DailyRiskMonitor(new_workspace(spark, "daily-risk"))
-    replay(read_table(spark, data_dir, "exam_results"), job.writer)
+    replay(read_table(spark, data_dir, "exam_results").select("taken_at", *SCORES), job.writer)
     return job.report.read()
 
 
@@ -76,5 +78,5 @@ def stream_delivery_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch arriving batches for dropped, unloadable and late rows; each batch's final status."""
     records, deliveries = read_tables(spark, data_dir, "exam_results", "deliveries")
     job = DeliveryMonitor(new_workspace(spark, "delivery-status"), deliveries)
-    replay(records, job.writer)
+    replay(records.drop("record_id"), job.writer)
     return job.report.read()

@@ -19,7 +19,7 @@ logger = logging.getLogger(__name__)
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 _SCHEMA = (
-    "archive_name string, part string, part_bytes bigint, block_start bigint, position bigint, "
+    "archive_name string, part int, part_bytes bigint, block_start bigint, position bigint, "
     "line_text string, dt date, batch_id string"
 )
 _BATCH = ["dt", "batch_id"]

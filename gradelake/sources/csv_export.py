@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradelake.operators.landing import waiting_files
-from gradelake.operators.ordering import range_bounds, shuffle_partitions, with_range
+from gradelake.operators.ordering import range_bounds, with_range
 from gradelake.sources.csv_files import Delivery
 from gradelake.sources.literals import literal_frame
 from gradelake.sources.paths import SharedPath
 
 
-def export_deliveries(deliveries: DataFrame, lines: DataFrame, folder: SharedPath) -> list[Delivery]:
+def export_deliveries(
+    deliveries: DataFrame, lines: DataFrame, folder: SharedPath
+) -> list[Delivery]:
     """Write each waiting delivery below ``folder``, and return them in order of arrival.
 
     A delivery becomes a folder of parts, each starting with the header, so that many tasks share
@@ -25,7 +27,7 @@ def export_deliveries(deliveries: DataFrame, lines: DataFrame, folder: SharedPat
         [(number, file.batch_id, file.header_line) for number, file in enumerate(files)],
         "delivery int, batch_id string, header_line string",
     )
-    bounds = range_bounds(lines, "line_id", shuffle_partitions(lines))
+    bounds = range_bounds(lines, "line_id")
     ranged = with_range(lines, "line_id", bounds)
 
     body = ranged.join(headers, "batch_id").select("delivery", "_range", "line_id", "line_text")

@@ -13,17 +13,18 @@ from pyspark.sql import functions as F
 
 from gradelake.errors import InvalidSource
 from gradelake.functions import csv_format
-from gradelake.functions.columns import named
 from gradelake.functions.csv_format import FIELD_COUNT
 from gradelake.operators.landing import LINE_COUNTS, flag_lines, is_readable, split_fields
 from gradelake.schema import DATA_COLUMNS
-from gradelake.sources.literals import literal_frame
+from gradelake.sources.literals import literal_frame, lookup_frame
 from gradelake.sources.paths import SharedPath
 
 logger = logging.getLogger(__name__)
 
 DELIVERY_COLUMNS = ("dt", "batch_id", "source_file")
 
+_FILE_KEY = "xxhash64(_metadata.file_path) AS _file"
+
 # Spark's CSV reader skips a line made of tabs or other control characters as if it were blank.
 _SKIPPED_RECORD_PATTERN = r"\A *[\x00-\x1f][\x00-\x20]*\z"
 
@@ -73,7 +74,7 @@ def ingest(spark: SparkSession, deliveries: Sequence[Delivery]) -> Ingested:
     if incomplete:
         fields = fields.unionByName(_read_skipped_fields(spark, incomplete))
     return Ingested(
-        fields.select(*DELIVERY_COLUMNS, *named(csv_format.typed_fields())),
+        fields.select(*DELIVERY_COLUMNS, *csv_format.typed_fields()),
         {delivery.batch_id: checks[delivery.batch_id].records for delivery in readable},
         refused,
     )
@@ -82,23 +83,24 @@ def ingest(spark: SparkSession, deliveries: Sequence[Delivery]) -> Ingested:
 def inspect(spark: SparkSession, deliveries: Sequence[Delivery]) -> DataFrame:
     """Per delivery: its header's width, its malformed lines, and whether it is readable."""
     counts = (*LINE_COUNTS, "skipped_records")
-    lines = flag_lines(read_lines(spark, deliveries)).withColumn(
+    lines = flag_lines(_scan_lines(spark, deliveries)).withColumn(
         "skipped_records", F.col("line_text").rlike(_SKIPPED_RECORD_PATTERN).cast("int")
     )
     # A header is only known as the first line of its part, so it is counted and taken off again.
     from_start = F.when(F.col("block_start") == 0, F.col("position"))
-    parts = lines.groupBy("batch_id", "part").agg(
+    parts = lines.groupBy("_file").agg(
         F.min_by("fields", from_start).alias("header_fields"),
         *((F.sum(name) - F.min_by(name, from_start)).alias(name) for name in counts),
     )
     worst_header = F.max_by("header_fields", F.abs(F.col("header_fields") - FIELD_COUNT))
-    files = parts.groupBy("batch_id").agg(
-        worst_header.alias("header_fields"), *(F.sum(name).alias(name) for name in counts)
-    )
+    named = [(delivery.batch_id, delivery.source_file) for delivery in deliveries]
+    # These rows give a delivery without any bytes its place in the result.
+    listed = literal_frame(spark, named, "batch_id string, source_file string")
     return (
-        _delivery_frame(spark, deliveries)
-        .select("batch_id", "source_file")
-        .join(files, "batch_id", "left")
+        _with_delivery(parts, deliveries)
+        .unionByName(listed, allowMissingColumns=True)
+        .groupBy("batch_id", "source_file")
+        .agg(worst_header.alias("header_fields"), *(F.sum(name).alias(name) for name in counts))
         .fillna(0)
         .withColumn("readable", is_readable())
     )
@@ -112,21 +114,25 @@ def read_lines(
     Lines are in file order when sorted by ``part``, ``block_start`` and ``position``, and positions
     within a block are consecutive. The values only hold within one action.
     """
-    scan = spark.read.text(_existing_paths(deliveries), lineSep=line_separator).select(
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_name").alias("part"),
-        F.col("_metadata.file_size").alias("part_bytes"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("line_text"),
+    return _with_delivery(_scan_lines(spark, deliveries, line_separator), deliveries)
+
+
+def _scan_lines(
+    spark: SparkSession, deliveries: Sequence[Delivery], line_separator: str | None = None
+) -> DataFrame:
+    return spark.read.text(_existing_paths(deliveries), lineSep=line_separator).selectExpr(
+        _FILE_KEY,
+        "_metadata.file_size AS part_bytes",
+        "_metadata.file_block_start AS block_start",
+        "monotonically_increasing_id() AS position",
+        "value AS line_text",
     )
-    return _with_delivery(scan, deliveries)
 
 
 def _read_fields(spark: SparkSession, deliveries: Sequence[Delivery]) -> DataFrame:
     reader = spark.read.schema(csv_format.RAW_SCHEMA).options(header=True, **csv_format.DIALECT)
-    scan = reader.csv(_existing_paths(deliveries)).select("_metadata.file_path", *DATA_COLUMNS)
-    return _with_delivery(scan, deliveries)
+    scan = reader.csv(_existing_paths(deliveries)).selectExpr(_FILE_KEY, *DATA_COLUMNS)
+    return _with_delivery(scan, deliveries).drop("part")
 
 
 def _read_skipped_fields(spark: SparkSession, deliveries: Sequence[Delivery]) -> DataFrame:
@@ -143,21 +149,20 @@ def _existing_paths(deliveries: Sequence[Delivery]) -> list[str]:
     return sorted({delivery.path.pattern for delivery in deliveries})
 
 
-def _delivery_frame(spark: SparkSession, deliveries: Sequence[Delivery]) -> DataFrame:
-    rows = [(each.path.uri, each.run_date, each.batch_id, each.source_file) for each in deliveries]
-    return literal_frame(spark, rows, "location string, dt date, batch_id string, source_file string")
+def _delivery_files(spark: SparkSession, deliveries: Sequence[Delivery]) -> DataFrame:
+    """One row per delivery and file, with the ``part`` numbered in name order."""
+    rows = [
+        (file.uri, part, each.run_date, each.batch_id, each.source_file)
+        for each in deliveries
+        for part, file in enumerate(each.path.files())
+    ]
+    schema = "_file string, part int, dt date, batch_id string, source_file string"
+    return lookup_frame(spark, rows, schema).withColumn("_file", F.xxhash64("_file"))
 
 
 def _with_delivery(scan: DataFrame, deliveries: Sequence[Delivery]) -> DataFrame:
-    """Replace ``file_path`` by the delivery that names this file or its folder."""
-    path = F.col("file_path")
-    folder = F.substring(path, 1, F.length(path) - F.length(F.substring_index(path, "/", -1)) - 1)
-    locations = [delivery.path.uri for delivery in deliveries]
-    return (
-        scan.withColumn("location", F.when(path.isin(locations), path).otherwise(folder))
-        .join(_delivery_frame(scan.sparkSession, deliveries), "location")
-        .drop("location", "file_path")
-    )
+    """Replace ``_file`` by the delivery that it belongs to, and its ``part`` there."""
+    return scan.join(_delivery_files(scan.sparkSession, deliveries), "_file").drop("_file")
 
 
 def _refusal(check: Row) -> str:

@@ -6,9 +6,13 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# Bookkeeping rows are a few ids and names each, so this many make a few hundred megabytes at most.
+MAX_BROADCAST_ROWS = 1_000_000
+
 
 def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A frame of the given tuples.
@@ -19,3 +23,9 @@ def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def lookup_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+    """A ``literal_frame`` to join large data with: broadcast, unless it has too many rows."""
+    frame = literal_frame(spark, rows, schema)
+    return F.broadcast(frame) if len(rows) <= MAX_BROADCAST_ROWS else frame

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 import re
 import uuid
 from collections.abc import Iterator
@@ -15,13 +16,12 @@ from pyspark.sql import SparkSession
 class SharedPath:
     """A fully qualified file or folder, for the small bookkeeping that surrounds Spark's I/O."""
 
-    def __init__(self, spark: SparkSession, path: str | PathLike):
+    def __init__(self, spark: SparkSession, path: str | PathLike | SharedPath):
         self.spark = spark
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         given = self._path_class(str(path))
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
-        self._path: JavaObject = self._fs.makeQualified(given)
-        self._text: str = self._path.toString()
+        self._text: str = self._fs.makeQualified(given).toString()
 
     def __str__(self) -> str:
         return self._text
@@ -30,21 +30,20 @@ class SharedPath:
         return f"SharedPath({self._text!r})"
 
     def __truediv__(self, child: str) -> SharedPath:
-        """The path below this one; an absolute ``child`` stands for itself."""
-        return SharedPath(self.spark, self._path_class(self._path, child).toString())
+        return self._with_text(f"{self._text.rstrip('/')}/{child}")
 
     @property
     def name(self) -> str:
-        return self._path.getName()
+        return self._text.rpartition("/")[2]
 
     @property
     def parent(self) -> SharedPath:
-        return SharedPath(self.spark, self._path.getParent().toString())
+        return self._with_text(self._path.getParent().toString())
 
     @property
     def uri(self) -> str:
         """The path as Spark reports it in ``_metadata.file_path``."""
-        return self._path_class(self._text).toUri().toString()
+        return self._path.toUri().toString()
 
     @property
     def pattern(self) -> str:
@@ -64,6 +63,12 @@ class SharedPath:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def files(self) -> list[SharedPath]:
+        """This file, or the files in this folder that Spark's readers would read."""
+        if self._fs.getFileStatus(self._path).isFile():
+            return [self]
+        return [self / name for name in self.names()]
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:
@@ -80,7 +85,7 @@ class SharedPath:
             stream.close()
 
     def move_if_absent(self, target: SharedPath) -> bool:
-        """Rename this folder to ``target`` in one step, unless that name is taken.
+        """Rename this path to ``target`` in one step, unless that name is taken.
 
         Of several writers racing for one name exactly one gets ``True``, on any file system that
         renames folders atomically.
@@ -113,3 +118,12 @@ class SharedPath:
         with self.temporary_folder() as draft:
             (draft / file_name).write_text(text)
             return draft.move_if_absent(self / folder_name)
+
+    @property
+    def _path(self) -> JavaObject:
+        return self._path_class(self._text)
+
+    def _with_text(self, text: str) -> SharedPath:
+        other = copy.copy(self)
+        other._text = text
+        return other

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Mapping
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from gradelake.functions.columns import named
 from gradelake.sources.paths import SharedPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -19,12 +22,11 @@ def scratch_root(spark: SparkSession) -> SharedPath:
     """
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if configured:
-        return SharedPath(spark, configured)
-    if not context.master.startswith("local"):
+    if not configured and not context.master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="gradelake-"))
-    return SharedPath(spark, context.getCheckpointDir())
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="gradelake-"))
+    return SharedPath(spark, configured or context.getCheckpointDir())
 
 
 def new_workspace(spark: SparkSession, label: str) -> SharedPath:
@@ -40,3 +42,18 @@ def materialize(rows: DataFrame, folder: SharedPath | None = None) -> DataFrame:
     folder = folder or new_workspace(rows.sparkSession, "rows")
     rows.write.parquet(str(folder))
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.pattern)
+
+
+def materialize_measured(
+    rows: DataFrame, measures: Mapping[str, Column], folder: SharedPath | None = None
+) -> tuple[DataFrame, dict[str, Any]]:
+    """``materialize`` the rows, and take the named aggregates of them in the same pass."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, *named(measures)), folder)
+    return stored, observation.get
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, for rows whose partitions and order must stay exactly as they are."""
+    scratch_root(rows.sparkSession)
+    return rows.checkpoint()

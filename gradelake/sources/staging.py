@@ -21,7 +21,9 @@ class StagingTable:
     A load that still reads the batch before is therefore not disturbed.
     """
 
-    def __init__(self, spark: SparkSession, name: str = DEFAULT_NAME, root: SharedPath | None = None):
+    def __init__(
+        self, spark: SparkSession, name: str = DEFAULT_NAME, root: SharedPath | None = None
+    ):
         self.spark = spark
         self.name = name
         self.root = root or scratch_root(spark)

@@ -1,31 +1,29 @@
-"""Gapless ids for rows that have no key, without a shuffle."""
+"""Ids for rows that have no key, without a shuffle."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from functools import cached_property
+from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from gradelake.sources.literals import literal_frame
+from gradelake.sources.literals import lookup_frame
 from gradelake.sources.paths import SharedPath
-from gradelake.sources.scratch import materialize
+from gradelake.sources.scratch import materialize, scratch_root
 
-# An offset is two longs, so this many make a broadcast of some tens of megabytes.
-MAX_BROADCAST_FILES = 2_000_000
 
-
-@dataclass(frozen=True)
 class StoredRows:
-    """All rows of a set of Parquet files, unfiltered.
+    """A scan of Parquet files. It may be filtered or projected, but must repeat no row.
 
     A stored row is identified by its file and its index there. That position does not depend on
     how a job is partitioned or which tasks are retried, and it tells equal rows apart.
     """
 
-    rows: DataFrame
+    def __init__(self, rows: DataFrame):
+        self.rows = rows
+        self._files: list[Row] | None = None
 
     @classmethod
     def at(cls, path: SharedPath, schema: str) -> StoredRows:
@@ -37,38 +35,52 @@ class StoredRows:
         """Store the rows in a new folder, by default in the scratch space."""
         return cls(materialize(rows, folder))
 
-    @property
     def count(self) -> int:
         """The number of rows."""
-        return sum(file.size for file in self._files)
+        return sum(file.size for file in self._measure_files())
 
     def numbered(self, id_column: str, first_id: int = 1) -> DataFrame:
-        """The rows with consecutive ids in front, in the order in which they were written."""
-        starts = accumulate((file.size for file in self._files), initial=first_id)
-        offsets = literal_frame(
+        """The rows with unique ids in front, rising in the order in which they were written.
+
+        The ids are consecutive, except where a filter leaves out rows in the middle of a file.
+        """
+        files = self._measure_files()
+        starts = accumulate((file.last - file.first + 1 for file in files), initial=first_id)
+        offsets = lookup_frame(
             self.rows.sparkSession,
-            zip((file.key for file in self._files), starts),
+            [(file.key, start - file.first) for file, start in zip(files, starts)],
             "_file bigint, _offset bigint",
         )
-        if len(self._files) <= MAX_BROADCAST_FILES:
-            offsets = F.broadcast(offsets)
-        located = self.rows.select(
-            "*",
-            F.xxhash64("_metadata.file_path").alias("_file"),
-            F.col("_metadata.row_index").alias("_index"),
+        located = self.rows.selectExpr(
+            "*", "xxhash64(_metadata.file_path) AS _file", "_metadata.row_index AS _index"
         )
         return located.join(offsets, "_file", "left").select(
-            (F.col("_offset") + F.col("_index")).alias(id_column), *self.rows.columns
+            F.expr("_offset + _index").alias(id_column), *self.rows.columns
         )
 
-    @cached_property
-    def _files(self) -> list[Row]:
-        """Each file's row count: one entry per file, like the listing that Spark itself holds."""
-        files = (
-            self.rows.groupBy(F.col("_metadata.file_path").alias("path"))
-            .agg(F.count("*").alias("size"))
-            .withColumn("key", F.xxhash64("path"))
-            .collect()
-        )
-        # Part numbers outgrow their zero padding, so a longer name comes later.
-        return sorted(files, key=lambda file: (len(file.path), file.path))
+    def _measure_files(self) -> list[Row]:
+        """Where each file's rows lie: one entry per file, like the listing that Spark holds."""
+        if self._files is None:
+            files = (
+                self.rows.selectExpr("_metadata.file_path AS path", "_metadata.row_index")
+                .groupBy("path")
+                .agg(
+                    F.count("*").alias("size"),
+                    F.min("row_index").alias("first"),
+                    F.max("row_index").alias("last"),
+                    F.xxhash64("path").alias("key"),
+                )
+            )
+            # Part numbers outgrow their zero padding, so a longer name comes later.
+            self._files = sorted(files.collect(), key=lambda file: (len(file.path), file.path))
+        return self._files
+
+
+@contextmanager
+def stored(rows: DataFrame | StoredRows) -> Iterator[StoredRows]:
+    """Yield the rows as stored ones; a DataFrame is written to scratch space for the duration."""
+    if isinstance(rows, StoredRows):
+        yield rows
+        return
+    with scratch_root(rows.sparkSession).temporary_folder() as scratch:
+        yield StoredRows.write(rows, scratch / "rows")

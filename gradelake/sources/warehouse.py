@@ -18,17 +18,18 @@ from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any, TypeVar
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradelake.errors import WriteConflict
-from gradelake.functions.columns import named
-from gradelake.schema import GOLD_TABLES, Table
+from gradelake.schema import DIMENSIONS, GOLD_TABLES, Table
 from gradelake.sources.literals import literal_frame
 from gradelake.sources.paths import SharedPath
+from gradelake.sources.scratch import materialize_measured
 
 logger = logging.getLogger(__name__)
 
+DATA_FOLDER = "data"
 MAX_ATTEMPTS = 10
 
 Result = TypeVar("Result")
@@ -79,6 +80,10 @@ class Snapshot:
             return literal_frame(self.root.spark, [], table.schema)
         return self.root.spark.read.schema(table.schema).parquet(*paths)
 
+    def dimensions(self) -> dict[Table, DataFrame]:
+        """Both dimensions."""
+        return {dimension: self.read(dimension) for dimension in DIMENSIONS}
+
     def stored_columns(self, table: Table) -> list[str]:
         """The declared columns that all folders have; adopted ones may predate some."""
         stored = [self.root.spark.read.parquet(path).columns for path in self._paths(table)]
@@ -95,7 +100,8 @@ class Snapshot:
         return self.manifest.tables[table.name]
 
     def _locate(self, folder: str) -> SharedPath:
-        return self.root / folder
+        is_own = folder.startswith(f"{DATA_FOLDER}/")
+        return self.root / folder if is_own else SharedPath(self.root.spark, folder)
 
     def _paths(self, table: Table) -> list[str]:
         return [self._locate(folder).pattern for folder in self._files(table).folders]
@@ -107,7 +113,7 @@ class Draft(Snapshot):
     def __init__(self, base: Snapshot, folder: SharedPath):
         super().__init__(base.root, base.manifest)
         self.folder = folder
-        self.destination = f"data/{uuid.uuid4().hex}"
+        self.destination = f"{DATA_FOLDER}/{uuid.uuid4().hex}"
         self.changes: dict[str, TableFiles] = {}
         self.progress: dict[str, int] = {}
         self._consulted: set[str] = set()
@@ -144,10 +150,8 @@ class Draft(Snapshot):
         typed = rows.selectExpr(
             *(f"CAST({each.name} AS {each.data_type}) AS {each.name}" for each in table.fields)
         )
-        observation = Observation()
         aggregates = {"rows": F.count("*"), "highest_id": F.max(table.primary_key), **measures}
-        typed.observe(observation, *named(aggregates)).write.parquet(str(self._locate(folder)))
-        written = observation.get
+        _, written = materialize_measured(typed, aggregates, self._locate(folder))
         if written["rows"]:
             self.changes[table.name] = TableFiles([*kept.folders, folder], written["highest_id"])
         return written

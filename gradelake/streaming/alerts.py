@@ -48,6 +48,13 @@ class AlertFeed:
         return self.alerts.writer(candidates, self._raise_new)
 
     def _raise_new(self, candidates: DataFrame, epoch: int) -> None:
-        days = candidates.agg(F.collect_set("log_day")).first()[0]
+        days = [day for (day,) in candidates.select("log_day").distinct().collect()]
         raised = self.alerts.read().where(F.col("log_day").isin(days))
-        self.alerts.append(candidates.distinct().subtract(raised), epoch)
+        fresh = (
+            candidates.withColumn("is_new", F.lit(True))
+            .unionByName(raised.withColumn("is_new", F.lit(False)))
+            .groupBy(*self.alerts.columns)
+            .agg(F.bool_and("is_new").alias("is_new"))
+            .where("is_new")
+        )
+        self.alerts.append(fresh, epoch)

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from gradelake.concurrency import run_together
 from gradelake.ml.model import RiskModel
 from gradelake.operators.cleaning import loadable_rows, unloadable_rows
-from gradelake.operators.landing import judge_lines
+from gradelake.operators.landing import judge_lines, kept_records
 from gradelake.operators.lineage import Lineage
 from gradelake.plans.star_load import load_star_schema
 from gradelake.schema import CATEGORIES, RECORD_SCHEMA, SCORED_SCHEMA
@@ -36,13 +39,11 @@ class LineCleaner:
         return self.silver.writer(judge_lines(lines, self.deliveries), self._store)
 
     def _store(self, judged: DataFrame, epoch: int) -> None:
-        kept = F.col("status") == "kept"
-        judged.persist()
-        try:
-            self.silver.append(judged.where(kept), epoch)
-            self.set_aside.append(judged.where(~kept), epoch)
-        finally:
-            judged.unpersist()
+        writes = [
+            partial(self.silver.append, kept_records(judged), epoch),
+            partial(self.set_aside.append, judged.where(F.col("status") != "kept"), epoch),
+        ]
+        run_together(judged.sparkSession, writes)
 
 
 class RiskScorer:
@@ -82,7 +83,9 @@ class StarLoader:
         self.warehouse = warehouse
         self.source_file = source_file
         self.model_version = model_version
-        self.set_aside = EpochTable(root, f"{SCORED_SCHEMA}, disposition string, column_name string")
+        self.set_aside = EpochTable(
+            root, f"{SCORED_SCHEMA}, disposition string, column_name string"
+        )
 
     def writer(self, scored: DataFrame) -> DataStreamWriter:
         """The job over a stream of the eight data columns and ``predicted_risk``."""

@@ -20,7 +20,7 @@ from gradelake.operators.members import fold_members, with_member_texts
 from gradelake.operators.runs import intake_counts
 from gradelake.schema import DEMOGRAPHICS
 from gradelake.sources.paths import SharedPath
-from gradelake.streaming.sinks import RevisedTable
+from gradelake.streaming.sinks import ReportTable
 
 LATE_AFTER = timedelta(days=7)
 
@@ -30,11 +30,10 @@ class EducationMonitor:
 
     def __init__(self, root: SharedPath, demographics: DataFrame):
         self.dimensions = fold_members({DEMOGRAPHICS: demographics})
-        self.report = RevisedTable(
+        self.report = ReportTable(
             root,
             "parental_education string, total_students bigint, average_overall_score double, "
             "predicted_at_risk bigint",
-            key="parental_education",
         )
 
     def writer(self, facts: DataFrame) -> DataStreamWriter:
@@ -56,8 +55,8 @@ class DailyRiskMonitor:
     """The at-risk rate per exam day; late results revise the day on which they were taken."""
 
     def __init__(self, root: SharedPath):
-        self.report = RevisedTable(
-            root, "exam_day date, students bigint, at_risk bigint, at_risk_rate double", key="exam_day"
+        self.report = ReportTable(
+            root, "exam_day date, students bigint, at_risk bigint, at_risk_rate double"
         )
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
@@ -77,11 +76,10 @@ class DeliveryMonitor:
     def __init__(self, root: SharedPath, deliveries: DataFrame, late_after: timedelta = LATE_AFTER):
         self.arrivals = deliveries.select("batch_id", "received_at")
         self.late_after = late_after
-        self.report = RevisedTable(
+        self.report = ReportTable(
             root,
             "batch_id string, registered boolean, rows_ingested bigint, rows_dropped bigint, "
             "unloadable_rows bigint, late_rows bigint, will_load boolean",
-            key="batch_id",
         )
 
     def writer(self, records: DataFrame) -> DataStreamWriter:

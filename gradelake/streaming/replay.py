@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
@@ -14,6 +13,8 @@ from gradelake.sources.scratch import scratch_root
 
 ARRIVALS = 3
 
+StreamingJob = Callable[[DataFrame], DataStreamWriter]
+
 
 def watch_folder(inbox: SharedPath, schema: StructType | str) -> DataFrame:
     """A stream of the Parquet files that are moved into the folder or below it."""
@@ -21,20 +22,27 @@ def watch_folder(inbox: SharedPath, schema: StructType | str) -> DataFrame:
     return reader.parquet(inbox.pattern)
 
 
-def replay(rows: DataFrame, job: Callable[[DataFrame], DataStreamWriter], arrivals: int = ARRIVALS) -> None:
+def catch_up(writer: DataStreamWriter) -> None:
+    """Start a job from its checkpoint, process all that has arrived, and stop it again."""
+    query = writer.trigger(availableNow=True).start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+
+
+def replay(rows: DataFrame, job: StreamingJob, arrivals: int = ARRIVALS) -> None:
     """Run a new streaming job over all the rows, in several arrivals, and wait for it.
 
-    Rows are dealt to arrivals by hash, so they come out of order. The query stops after each
-    arrival, and the next one starts again from nothing but its checkpoint.
+    The rows' files are dealt to the arrivals in turn, last file first, so they come out of order.
+    The job stops after each arrival, and starts again from nothing but its checkpoint.
     """
     with scratch_root(rows.sparkSession).temporary_folder() as scratch:
         waiting, inbox = scratch / "waiting", scratch / "inbox"
-        arrival = F.pmod(F.xxhash64(*rows.columns), F.lit(arrivals))
-        rows.withColumn("arrival", arrival).write.partitionBy("arrival").parquet(str(waiting))
-        for number, name in enumerate(waiting.names()):
-            (waiting / name).move_if_absent(inbox / f"arrival-{number}")
-            query = job(watch_folder(inbox, rows.schema)).trigger(availableNow=True).start()
-            try:
-                query.awaitTermination()
-            finally:
-                query.stop()
+        file_rows = max(rows.count() // arrivals, 1)
+        rows.write.option("maxRecordsPerFile", file_rows).parquet(str(waiting))
+        files = waiting.names()[::-1]
+        for arrival in range(min(arrivals, len(files))):
+            for name in files[arrival::arrivals]:
+                (waiting / name).move_if_absent(inbox / name)
+            catch_up(job(watch_folder(inbox, rows.schema)))

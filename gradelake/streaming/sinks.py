@@ -1,11 +1,10 @@
-"""Tables that ``foreachBatch`` can write exactly once."""
+"""Tables that a stream writes exactly once, and that batch jobs can read meanwhile."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
@@ -21,15 +20,18 @@ class EpochTable:
     only have a meaning together with it.
     """
 
+    output_mode = "append"
+
     def __init__(self, root: SharedPath, schema: str, partition_by: Sequence[str] = ()):
         self.root = root
         self.schema = schema
+        self.columns = StructType.fromDDL(schema).names
         self.partition_by = partition_by
 
     def append(self, rows: DataFrame, epoch: int) -> None:
         """Store the rows of one micro-batch, unless they are stored already."""
         target = self.root / f"epoch={epoch}"
-        rows = rows.select(*StructType.fromDDL(self.schema).names)
+        rows = rows.selectExpr(*self.columns)
         if target.exists():
             # A stateful query commits its state only if the whole micro-batch is consumed.
             rows.write.format("noop").mode("append").save()
@@ -40,39 +42,31 @@ class EpochTable:
 
     def read(self) -> DataFrame:
         """All rows so far."""
-        return self._scan().drop("epoch")
+        return self._scan(self.root if self.root.names() else None)
 
     def writer(
         self, stream: DataFrame, process: Callable[[DataFrame, int], None] | None = None
     ) -> DataStreamWriter:
         """Feed this table from the stream, directly or through ``process``."""
-        checkpoint = str(self.root / "_checkpoint")
-        return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-            process or self.append
+        return (
+            stream.writeStream.outputMode(self.output_mode)
+            .option("checkpointLocation", str(self.root / "_checkpoint"))
+            .foreachBatch(process or self.append)
         )
 
-    def _scan(self) -> DataFrame:
-        spark, schema = self.root.spark, f"{self.schema}, epoch bigint"
-        if not self.root.names():
-            return literal_frame(spark, [], schema)
-        stored = spark.read.schema(schema).parquet(self.root.pattern)
-        return stored.select(*StructType.fromDDL(schema).names)
+    def _scan(self, folder: SharedPath | None) -> DataFrame:
+        if folder is None:
+            return literal_frame(self.root.spark, [], self.schema)
+        stored = self.root.spark.read.schema(self.schema).parquet(folder.pattern)
+        return stored.selectExpr(*self.columns)
 
 
-class RevisedTable(EpochTable):
-    """The result of a streaming aggregate. Each micro-batch adds the rows that it changed."""
+class ReportTable(EpochTable):
+    """A small streaming aggregate, of which each micro-batch stores a complete new edition."""
 
-    def __init__(self, root: SharedPath, schema: str, key: str):
-        super().__init__(root, schema)
-        self.key = key
+    output_mode = "complete"
 
     def read(self) -> DataFrame:
-        """The latest revision of every key."""
-        latest = self._scan().groupBy(self.key).agg(F.max_by(F.struct("*"), "epoch").alias("row"))
-        return latest.select("row.*").drop("epoch")
-
-    def writer(
-        self, stream: DataFrame, process: Callable[[DataFrame, int], None] | None = None
-    ) -> DataStreamWriter:
-        """Feed this table from an aggregated stream."""
-        return super().writer(stream, process).outputMode("update")
+        """The latest edition."""
+        epochs = [int(name.removeprefix("epoch=")) for name in self.root.names()]
+        return self._scan(self.root / f"epoch={max(epochs)}" if epochs else None)

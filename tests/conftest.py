@@ -10,6 +10,7 @@ import pytest
 from gradelake.lake import Lake
 from gradelake.ml.store import ModelStore
 from gradelake.ml.training import train_and_save
+from gradelake.operators import ordering
 from gradelake.session import build_session
 from gradelake.sources.paths import SharedPath
 from gradelake.sources.warehouse import Warehouse
@@ -37,6 +38,15 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session", autouse=True)
+def small_ranges():
+    """Cut even a few rows into several ranges, as large data would be."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ordering, "MIN_RANGE_ROWS", 2)
+        patch.setattr(ordering, "MAX_RANGE_ROWS", 2000)
+        yield
+
+
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory) -> dict[str, str]:
     """Folders of tables: the sample, a roughened smaller one, and one without any rows."""

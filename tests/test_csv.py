@@ -22,7 +22,6 @@ from gradelake.sources.csv_export import export_deliveries
 from gradelake.sources.csv_files import Delivery, ingest
 from gradelake.sources.dataset import TABLE_SCHEMAS
 from gradelake.sources.literals import literal_frame
-from gradelake.sources.paths import SharedPath
 from tests.support import HEADER, LINE, assert_same_rows, delivery, frame, settings, tuples
 
 MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"

@@ -9,17 +9,22 @@ from dataclasses import replace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from gradelake.errors import InvalidSource
 from gradelake.functions.risk import WITH_WRITING
 from gradelake.ml import split
-from gradelake.ml.forest import fit_forest
-from gradelake.ml.labels import LABEL, profile_counts, with_label
+from gradelake.ml.encoding import INDICATORS, indicator_encoder
+from gradelake.ml.forest import ForestSettings, fit_forest
+from gradelake.ml.labels import LABEL, profile_counts, with_class_weights, with_label
+from gradelake.ml.model import LOOKUP_BYTES
 from gradelake.ml.store import ModelStore
 from gradelake.ml.training import evaluate, train, train_and_save
 from gradelake.schema import CATEGORIES, SCORES
-from tests.support import SMALL_FOREST, history_frame, settings, staged, tuples
+from gradelake.sources.dataset import read_table
+from tests.support import SMALL_FOREST, history_frame, pairwise_auc, settings, staged, tuples
 
 
 def test_the_label_is_strict_ignores_writing_and_never_null(spark):
@@ -71,10 +76,11 @@ def test_the_forest_learns_the_signal_and_tolerates_odd_rows(spark, model):
     assert "race_ethnicity" in model.terms, "null is a value of its own"
 
 
-@pytest.mark.parametrize("lookup_profiles", [0, 2, 1000])
-def test_the_lookup_changes_no_prediction(spark, model, lookup_profiles):
-    rows = history_frame(spark).unionByName(staged(spark, {"gender": "x" * 5000}), allowMissingColumns=True)
-    assert tuples(model.score(rows, lookup_profiles)) == tuples(model.score_each(rows))
+@pytest.mark.parametrize("lookup_bytes", [0, 2000, LOOKUP_BYTES])
+def test_the_lookup_changes_no_prediction(spark, model, lookup_bytes):
+    remark = staged(spark, {"gender": "x" * 5000})
+    rows = history_frame(spark).unionByName(remark, allowMissingColumns=True)
+    assert tuples(model.score(rows, lookup_bytes)) == tuples(model.score_each(rows))
 
 
 @pytest.mark.parametrize(("small_group", "can_split"), [(4, False), (40, True)])
@@ -86,10 +92,33 @@ def test_the_leaf_minimum_counts_rows_and_not_profiles(spark, small_group, can_s
     assert (probabilities.count() == 2) == can_split
 
 
-def test_values_beyond_the_indicator_limit_are_reported(spark, caplog):
-    profiles = profile_counts(with_label(history_frame(spark)))
-    assert len(fit_forest(profiles, replace(SMALL_FOREST, max_indicators=3)).terms) == 3
-    assert "More than 3 category values" in caplog.text
+def test_too_many_values_raise_the_leaf_size_and_keep_the_signal(spark, caplog):
+    history = history_frame(spark).withColumn("parental_education", F.expr("record_id div 6"))
+    fitted = fit_forest(profile_counts(with_label(history)), replace(SMALL_FOREST, max_indicators=50))
+    assert "More than 50 category values" in caplog.text
+    assert len(fitted.terms) <= 50 and fitted.forest.getMinWeightFractionPerNode() == 0.1
+    flags = set(tuples(fitted.score_each(history), "lunch_type", "predicted_risk"))
+    assert flags == {("free", 1), ("standard", 0)}
+
+
+def test_counts_train_the_forest_that_the_rows_would(spark, data_dirs):
+    rows = with_label(read_table(spark, data_dirs["sample"], "exam_results"))
+    from_counts = fit_forest(profile_counts(rows), ForestSettings(trees=100))
+    encoder = indicator_encoder(from_counts.terms)
+    plain = RandomForestClassifier(
+        featuresCol=INDICATORS,
+        labelCol=LABEL,
+        weightCol="weight",
+        numTrees=100,
+        maxDepth=6,
+        minInstancesPerNode=5,
+        seed=1,
+    ).fit(encoder.transform(with_class_weights(rows)).repartition(8))
+    scored = plain.copy().transform(encoder.transform(from_counts.score(rows)))
+    both = scored.select(LABEL, "risk_probability", vector_to_array("probability")[1]).toPandas()
+    labels, ours, theirs = (both[column] for column in both)
+    assert (ours - theirs).abs().mean() < 0.02
+    assert pairwise_auc(labels, ours) == pytest.approx(pairwise_auc(labels, theirs), abs=0.01)
 
 
 def test_one_class_trains_and_has_no_auc(spark):

@@ -2,29 +2,18 @@
 
 from __future__ import annotations
 
-import importlib
-import pkgutil
-
 import pytest
 
-from gradelake import queries
+from gradelake.queries import all_queries, sql_definitions
 from tests.support import assert_same_rows, database
 
-DEFINITIONS = queries.sql_definitions()
-
-
-def find_query(name: str):
-    for found in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
-        query = getattr(importlib.import_module(found.name), name, None)
-        if query is not None and query.__module__ == found.name:
-            return query
-    raise LookupError(name)
+DEFINITIONS = sql_definitions()
 
 
 @pytest.mark.parametrize("variant", ["sample", "rough", "empty"])
 @pytest.mark.parametrize("name", DEFINITIONS)
 def test_query_agrees_with_its_sql(spark, data_dirs, name, variant):
     expected = database(data_dirs[variant]).sql(DEFINITIONS[name])
-    result = find_query(name)(spark, data_dirs[variant])
+    result = all_queries()[name](spark, data_dirs[variant])
     assert result.columns == expected.columns
     assert_same_rows(result.collect(), expected.fetchall())

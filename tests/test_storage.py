@@ -57,6 +57,13 @@ def test_row_numbers_have_no_gaps_and_do_not_depend_on_partitioning(spark):
         assert tuples(stored.numbered("n", 10)) == numbered
 
 
+def test_filtered_rows_are_numbered_where_they_lie(spark):
+    scan = StoredRows.write(spark.range(0, 100, numPartitions=2)).rows
+    kept = StoredRows(scan.where("id IN (10, 11, 14, 70)"))
+    assert kept.count() == 4
+    assert tuples(kept.numbered("n")) == [(1, 10), (2, 11), (5, 14), (6, 70)]
+
+
 def test_positions_follow_the_order_however_the_keys_are_spread(spark):
     keys = [-(2**63), -5, *range(300), *(2**62 + step for step in range(50)), 2**63 - 1]
     rows = literal_frame(spark, [(key % 2, key) for key in reversed(keys)], "side int, key bigint")
@@ -85,7 +92,7 @@ def test_staging_is_replaced_with_its_schema_while_a_load_keeps_its_batch(spark)
     second = staged(spark, {"gender": ""}, {"gender": None})
     staging.replace(second)
     assert tuples(spark.table("staging_under_test")) == tuples(second)
-    assert first.count == 3
+    assert first.count() == 3
 
 
 def test_staging_in_an_external_database(spark):

@@ -14,7 +14,6 @@ from gradelake.operators.lineage import Lineage
 from gradelake.plans import catalog
 from gradelake.plans.at_risk_job import log_at_risk_students
 from gradelake.plans.backfill import append_missing_batches, replay_silver
-from gradelake.plans.install import import_tables
 from gradelake.plans.quarantine import load_with_quarantine
 from gradelake.plans.star_load import insert_members, load_star_schema, upsert_dimension, write_facts
 from gradelake.queries.common import facts_with_categories
