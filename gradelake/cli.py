@@ -30,6 +30,7 @@ from gradelake.sources import csv_files
 from gradelake.sources.csv_files import Delivery
 from gradelake.sources.journal import Outcome
 from gradelake.sources.paths import SharedPath
+from gradelake.sources.staging import replace_database_table
 from gradelake.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -147,6 +148,8 @@ def _read_history(spark: SparkSession, files: Sequence[str]) -> DataFrame:
 def _emit(result: DataFrame, options: Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
+    elif options.jdbc:
+        replace_database_table(result, *options.jdbc)
     else:
         result.show(options.rows, truncate=False)
 
@@ -171,8 +174,10 @@ def _parser() -> argparse.ArgumentParser:
     lake.add_argument("lake", help="root folder of the installation")
     files.add_argument("files", nargs="+", help="CSV files or folders of CSV parts")
     version.add_argument("--version", type=int, help="an earlier version of the warehouse")
-    output.add_argument("--rows", type=int, default=50, help="rows to show")
-    output.add_argument("--output", metavar="PATH", help="write the whole result here as Parquet")
+    target = output.add_mutually_exclusive_group()
+    target.add_argument("--rows", type=int, default=50, help="show this many rows")
+    target.add_argument("--output", metavar="PATH", help="write the whole result here as Parquet")
+    target.add_argument("--jdbc", nargs=2, metavar=("URL", "TABLE"), help="replace this table")
 
     def add(name: str, run: Command, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
         added = commands.add_parser(name, parents=shared, help=run.__doc__, description=run.__doc__)

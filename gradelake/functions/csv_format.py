@@ -15,6 +15,7 @@ from gradelake.schema import CATEGORIES, DATA_COLUMNS, SCORES
 FIELD_COUNT = len(DATA_COLUMNS)
 RAW_SCHEMA = ", ".join(f"{name} string" for name in DATA_COLUMNS)
 DIALECT = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 # Texts that spreadsheets and statistics tools write for a missing value. They are matched
 # case-sensitively against the whole field, because lower-case "none" is a real category.
@@ -70,6 +71,11 @@ def field_count(line: str) -> Column:
     return F.expr(f"regexp_count({line} || ',', r'{_ANY_FIELD},')")
 
 
+def header_width(header: str) -> Column:
+    """The ``field_count`` of a file's first line, which may begin with a byte order mark."""
+    return field_count(f"trim(LEADING '{BYTE_ORDER_MARK}' FROM {header})")
+
+
 def cut_to_width(line: str) -> Column:
     """The line without any fields after the eighth, of which there may be too many to parse."""
     return F.regexp_extract(line, rf"\A{_ANY_FIELD}(?:,{_ANY_FIELD}){{0,{FIELD_COUNT - 1}}}", 0)

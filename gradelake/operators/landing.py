@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gradelake.functions import csv_format
 from gradelake.functions.columns import any_of, struct_array
-from gradelake.functions.csv_format import FIELD_COUNT, field_count
+from gradelake.functions.csv_format import FIELD_COUNT, field_count, header_width
 from gradelake.schema import SCORES
 
 LINE_COUNTS = ("blank_lines", "records", "short_lines", "wide_lines", "bad_score_lines")
@@ -71,7 +71,7 @@ def validate_files(deliveries: DataFrame, lines: DataFrame) -> DataFrame:
     """Per waiting file: its header's width, its malformed lines, and whether it is readable."""
     sums = [F.sum(name).alias(name) for name in LINE_COUNTS]
     counts = flag_lines(lines).groupBy("batch_id").agg(*sums)
-    header_fields = field_count("header_line").alias("header_fields")
+    header_fields = header_width("header_line").alias("header_fields")
     return (
         waiting_files(deliveries)
         .select("batch_id", "source_file", header_fields)
@@ -100,7 +100,7 @@ def judge_lines(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     files = deliveries.select(
         "batch_id",
         F.to_date("received_at").alias("dt"),
-        field_count("header_line").alias("header_fields"),
+        header_width("header_line").alias("header_fields"),
     )
     malformed = (
         ~F.col("header_fields").eqNullSafe(FIELD_COUNT)

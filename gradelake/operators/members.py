@@ -12,7 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradelake.functions.text import folded_columns, trimmed_columns
+from gradelake.functions.text import folded, folded_columns, trimmed_columns
 from gradelake.schema import Table
 
 Dimensions = Mapping[Table, DataFrame]
@@ -94,6 +94,13 @@ def with_new_ids(new_members: DataFrame, dimension: Table, highest_id: int) -> D
     )
 
 
+def find_member(members: DataFrame, **texts: str) -> DataFrame:
+    """The members that have the given texts, in any letter case and padding."""
+    for name, text in texts.items():
+        members = members.where(folded(name) == F.lower(F.trim(F.lit(text))))
+    return members
+
+
 def look_up_spellings(rows: DataFrame, members: DataFrame, dimension: Table) -> DataFrame:
     """Per raw spelling of the natural key: its member's id, if any, and its number of rows."""
     texts = dimension.natural_key

@@ -9,37 +9,34 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gradelake.sources.literals import literal_frame
-
 # Every core gets a range, as far as that leaves ranges within these sizes.
-MIN_RANGE_ROWS = 50_000
+MIN_RANGE_ROWS = 20_000
 MAX_RANGE_ROWS = 4_000_000
-
-# A quantile sketch of this size tells about this many ranges apart; beyond that they grow.
-SKETCH_SIZE = 50_000
-MAX_RANGES = 20_000
+MAX_RANGES = 100_000
+VALUES_PER_RANGE = 100
 
 
 def range_bounds(rows: DataFrame, column: str) -> list[float]:
-    """Values that cut a numeric column into about equally full ranges, from one scan of it.
+    """Values that cut a numeric column into about equally full ranges.
 
-    They are estimates, which decide how work is spread and never what it returns.
+    As in Spark's own sort they come from a sample of bounded size, which decides how work is
+    spread and never what it returns.
     """
-    spark = rows.sparkSession
-    sketch = F.kll_sketch_agg_double(F.col(column).cast("double"), SKETCH_SIZE)
-    count, summary = rows.agg(F.count(column), sketch).first()
-    ranges = min(spark.sparkContext.defaultParallelism, count // MIN_RANGE_ROWS)
+    count = rows.count()
+    ranges = min(rows.sparkSession.sparkContext.defaultParallelism, count // MIN_RANGE_ROWS)
     ranges = min(max(ranges, math.ceil(count / MAX_RANGE_ROWS)), MAX_RANGES)
     if ranges < 2:
         return []
-    ranks = ", ".join(f"{index / ranges}D" for index in range(1, ranges))
-    quantiles = f"kll_sketch_get_quantile_double(sketch, array({ranks}))"
-    [bounds] = literal_frame(spark, [(summary,)], "sketch binary").selectExpr(quantiles).first()
-    return sorted({bound for bound in bounds if math.isfinite(bound)})
+    fraction = min(ranges * VALUES_PER_RANGE / count, 1.0)
+    drawn = rows.select(F.col(column).cast("double")).sample(fraction, seed=0)
+    values = drawn.toArrow().column(0).to_numpy()
+    pieces = np.array_split(np.sort(values[np.isfinite(values)]), ranges)
+    return sorted({float(piece[0]) for piece in pieces[1:] if piece.size})
 
 
 def with_range(rows: DataFrame, column: str, bounds: Sequence[float]) -> DataFrame:

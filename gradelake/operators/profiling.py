@@ -17,8 +17,8 @@ from gradelake.sources.scratch import materialize
 
 PERCENTILES = (10, 25, 50, 75, 90)
 
-# Bounds the rank error of an estimated percentile at 1/2000 of the group.
-PERCENTILE_ACCURACY = 2000
+# Bounds the rank error of an estimated percentile at 1/500 of the group.
+PERCENTILE_ACCURACY = 500
 
 # 2**14 registers give a distinct count a standard error of 0.8%.
 SKETCH_BITS = 14

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradelake.functions.risk import is_at_risk, is_failing
+from gradelake.operators.skew import salted_left_join
 
 INTERVENTION_NEEDED = "Math/Reading Support Required"
 
@@ -68,11 +69,7 @@ def daily_trend(log: DataFrame) -> DataFrame:
 
 
 def entry_staleness(log: DataFrame, facts: DataFrame) -> DataFrame:
-    """Whether each entry's student id still points to a fact with the logged scores.
-
-    Both sides are large and enter the join as plain scans, so adaptive execution can split the
-    partition of a much-logged or null id.
-    """
+    """Whether each entry's student id still points to a fact with the logged scores."""
     current = facts.select(
         "student_id",
         F.col("math_score").alias("math_now"),
@@ -87,6 +84,6 @@ def entry_staleness(log: DataFrame, facts: DataFrame) -> DataFrame:
         .when(same_scores, "same")
         .otherwise("changed")
     )
-    return log.join(current, "student_id", "left").select(
+    return salted_left_join(log, current, "student_id", spread_by="log_id").select(
         "log_id", "student_id", status.alias("status"), "current_batch_id", "at_risk_now"
     )

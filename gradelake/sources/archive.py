@@ -9,6 +9,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gradelake.functions.csv_format import BYTE_ORDER_MARK
 from gradelake.operators.ordering import sum_before
 from gradelake.sources.csv_files import Delivery, read_lines
 from gradelake.sources.paths import SharedPath
@@ -16,8 +17,6 @@ from gradelake.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
-BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
-
 _SCHEMA = (
     "archive_name string, part int, part_bytes bigint, block_start bigint, position bigint, "
     "line_text string, dt date, batch_id string"

@@ -58,7 +58,7 @@ class RunJournal:
         """Add the reports as one entry."""
         text = "\n".join(json.dumps(asdict(each), default=datetime.isoformat) for each in reports)
         entry = len(self.root.names())
-        while not self.root.publish_text(f"entry={entry}", "runs.json", text):
+        while not (self.root / f"entry={entry}/runs.json").publish_text(text):
             entry += 1
 
     def read(self) -> DataFrame:

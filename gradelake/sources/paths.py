@@ -113,11 +113,12 @@ class SharedPath:
         finally:
             self._fs.delete(folder._path, True)
 
-    def publish_text(self, folder_name: str, file_name: str, text: str) -> bool:
-        """Create a subfolder holding one complete file, unless the subfolder exists."""
-        with self.temporary_folder() as draft:
-            (draft / file_name).write_text(text)
-            return draft.move_if_absent(self / folder_name)
+    def publish_text(self, text: str) -> bool:
+        """Create this file together with its folder in one step, unless the folder exists."""
+        folder = self.parent
+        with folder.parent.temporary_folder() as draft:
+            (draft / self.name).write_text(text)
+            return draft.move_if_absent(folder)
 
     @property
     def _path(self) -> JavaObject:

@@ -48,7 +48,7 @@ def replace_database_table(
 ) -> None:
     """Replace a table in an external database over JDBC, with at most ``connections`` writers.
 
-    ``options`` go to Spark's JDBC writer: credentials, the driver class, column types.
+    ``options`` go to Spark's JDBC writer: credentials or column types, for instance.
     """
     settings = {"numPartitions": str(connections), "batchsize": "10000", **(options or {})}
     rows.write.jdbc(url, table, mode="overwrite", properties=settings)

@@ -163,6 +163,7 @@ class Warehouse:
     def __init__(self, root: SharedPath):
         self.root = root
         self._versions = root / "versions"
+        self._newest_seen = 0
         self._listeners: list[Callable[[Snapshot], None]] = []
 
     @classmethod
@@ -186,8 +187,8 @@ class Warehouse:
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The given version, by default the newest."""
         if version is None:
-            version = max(self.versions(), default=0)
-        manifest = self._versions / f"{version:010d}/manifest.json"
+            version = self._newest_version()
+        manifest = self._manifest_file(version)
         if not manifest.exists():
             raise FileNotFoundError(f"No version {version} of a warehouse at {self.root}")
         return Snapshot(self.root, Manifest.from_json(manifest.read_text()))
@@ -230,6 +231,17 @@ class Warehouse:
         destination.move_if_absent(draft.folder)
         return False
 
+    def _newest_version(self) -> int:
+        """List the versions once, and later only look for the next, since they have no gaps."""
+        version = self._newest_seen or max(self.versions(), default=0)
+        while self._manifest_file(version + 1).exists():
+            version += 1
+        self._newest_seen = version
+        return version
+
+    def _manifest_file(self, version: int) -> SharedPath:
+        return self._versions / f"{version:010d}/manifest.json"
+
     def _claim(self, manifest: Manifest) -> bool:
         text = json.dumps(asdict(manifest), indent=2)
-        return self._versions.publish_text(f"{manifest.version:010d}", "manifest.json", text)
+        return self._manifest_file(manifest.version).publish_text(text)

@@ -18,6 +18,7 @@ StreamingJob = Callable[[DataFrame], DataStreamWriter]
 
 def watch_folder(inbox: SharedPath, schema: StructType | str) -> DataFrame:
     """A stream of the Parquet files that are moved into the folder or below it."""
+    inbox.make_folder()
     reader = inbox.spark.readStream.schema(schema).option("recursiveFileLookup", True)
     return reader.parquet(inbox.pattern)
 

@@ -22,7 +22,8 @@ from tests.support import SMALL_FOREST, history_frame
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
     session = build_session(
-        "local[*]",
+        # A failed task is tried once more, as on a cluster.
+        "local[*,2]",
         {
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder}",

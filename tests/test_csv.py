@@ -12,6 +12,7 @@ import pytest
 from hypothesis import HealthCheck, given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from gradelake.errors import InvalidSource
 from gradelake.functions.csv_format import MISSING_MARKERS
@@ -161,6 +162,13 @@ def test_a_large_delivery_is_exported_as_ordered_parts(spark, tmp_path, folder):
     assert [file.read_text() for file in tmp_path.glob("out/*=1/part-*")] == [f"{HEADER}\n"]
 
 
+def test_fields_are_counted_as_the_parser_splits_them(spark):
+    lines = ['5" disk,b,c,d,e,1,2,3', '"a,""b"",",b,c,d,e," 1 ",2,3', "," * 30_000, "a,b,c,d,e,x"]
+    deliveries, landed = landing_zone(spark, {"a": lines})
+    marked = deliveries.withColumn("header_line", F.lit(f'{MARK}"sex, as given",b,c,d,e,f,g,h'))
+    assert tuples(landing.validate_files(marked, landed)) == [("a", "x", 8, 0, 4, 1, 1, 1, False)]
+
+
 def test_files_are_compared_as_multisets(spark):
     files = {"a": ["x", "x", "y"], "b": ["y", "x", "x"], "c": ["x", "z", "z"], "d": [], "e": []}
     assert tuples(landing.diff_with_previous(*landing_zone(spark, files)).drop("source_file")) == [

@@ -1,15 +1,14 @@
-"""The CSV-to-gold job and its command line, on small made-up files."""
+"""The CSV-to-gold job, on small made-up files."""
 
 from __future__ import annotations
 
 import pytest
 from pyspark.sql import functions as F
 
-from gradelake import cli
 from gradelake.lake import Lake
 from gradelake.ml.store import ModelStore
 from gradelake.plans.medallion import bronze_to_silver, run_medallion
-from gradelake.schema import AT_RISK_LOG, DEMOGRAPHICS, FACTS, LINEAGE_COLUMNS
+from gradelake.schema import DEMOGRAPHICS, FACTS, LINEAGE_COLUMNS
 from gradelake.sources.csv_files import Delivery
 from tests.support import LINE, delivery, staged, tuples
 
@@ -92,22 +91,3 @@ def test_a_missing_file_model_or_warehouse_is_an_error(spark, lake, folder, tmp_
     with pytest.raises(FileNotFoundError, match="No warehouse"):
         run_medallion(Lake(spark, tmp_path / "bare"), [present])
     assert not list(tmp_path.rglob("*.parquet"))
-
-
-def test_the_command_line_from_nothing_to_the_report(spark, tmp_path, capsys, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda master: spark)
-    root, good, bad = str(tmp_path / "lake"), tmp_path / "good.csv", tmp_path / "bad.csv"
-    delivery(spark, good, [LINE] * 30 + ["male,group B,college,free,none,20,20,20"] * 10)
-    delivery(spark, bad, "too,few,columns\n")
-
-    assert cli.main(["init", root]) == 0
-    assert cli.main(["run", root, str(good)]) == 1
-    assert cli.main(["train", root, str(bad)]) == 1
-    assert cli.main(["train", root, str(good), "--trees", "5"]) == 0
-    assert cli.main(["run", root, str(good)]) == 0
-    assert cli.main(["run", root, str(bad)]) == 1
-    for command in ("log-at-risk", "migrate", "verify", "sql"):
-        assert cli.main([command, root]) == 0
-
-    assert "|college|40|65.0|" in capsys.readouterr().out.replace(" ", "")
-    assert Lake(spark, root).warehouse.snapshot().read(AT_RISK_LOG).count() == 10

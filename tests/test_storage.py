@@ -24,9 +24,10 @@ DAY = date(2026, 6, 1)
 
 def test_exactly_one_of_many_writers_gets_a_name(spark, folder, tmp_path):
     for name in map(str, range(10)):
-        won = run_together(spark, [partial(folder.publish_text, name, "x", str(n)) for n in range(8)])
+        file = folder / f"{name}/x"
+        won = run_together(spark, [partial(file.publish_text, str(n)) for n in range(8)])
         assert won.count(True) == 1
-        assert (folder / f"{name}/x").read_text() == str(won.index(True))
+        assert file.read_text() == str(won.index(True))
     assert not list(tmp_path.rglob("_temporary*"))
 
 

@@ -11,6 +11,7 @@ import pytest
 from gradelake.concurrency import run_together
 from gradelake.errors import LoadRefused, WriteConflict
 from gradelake.operators.lineage import Lineage
+from gradelake.operators.members import find_member
 from gradelake.plans import catalog
 from gradelake.plans.at_risk_job import log_at_risk_students
 from gradelake.plans.backfill import append_missing_batches, replay_silver
@@ -67,6 +68,14 @@ def test_spellings_share_a_member_and_ids_never_change(spark, warehouse):
     assert stored(warehouse, FACTS, "demographic_id") == [(1,), (2,), (3,)]
 
 
+def test_a_member_is_found_by_any_of_its_spellings(spark, warehouse):
+    load_star_schema(warehouse, staged(spark, {}, {"gender": "Male"}))
+    load_star_schema(warehouse, staged(spark, {"gender": "male  ", "race_ethnicity": " group B"}))
+    members = warehouse.snapshot().read(DEMOGRAPHICS)
+    found = find_member(members, gender=" MALE", race_ethnicity="group b")
+    assert tuples(found) == [(2, "Male", "group B", "college")]
+
+
 def test_scores_are_cut_toward_zero_and_limits_are_inclusive(spark, warehouse):
     rows = [
         {"math_score": 49.9, "reading_score": -0.9, "writing_score": None, "predicted_risk": None},
