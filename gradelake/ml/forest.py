@@ -34,6 +34,9 @@ IN_BAG_SHARE = 0.632
 # No sample stands for more of the rows than this, so that no single draw sways a tree.
 MAX_SAMPLE_SHARE = 1 / 2000
 
+# Profiles are cut into several samples each as long as that gives no more than this many.
+ENOUGH_SAMPLES = 25_000
+
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -108,20 +111,21 @@ def _terms_with(cells: DataFrame, amount: Column, at_least: float) -> DataFrame:
 
 
 def _weighted_samples(encoded: DataFrame, indicators: int, settings: ForestSettings) -> DataFrame:
-    """Stand-ins for the rows: per indicator vector and class, a few samples that share its weight.
+    """Stand-ins for the rows: per indicator vector and class, samples that share its whole weight.
 
-    MLlib's leaf minimum counts samples, not weight. With a sample per row up to that minimum, any
-    set of vectors has enough samples exactly when it has enough rows.
+    MLlib's leaf minimum counts samples. Each stands for at least one row, so no leaf has too few
+    rows. While the vectors are few, each gets enough samples to fill a leaf alone if its rows do.
+    Among many thousands of vectors, where a leaf spans many of them, only the heavy ones do.
     """
-    leaf_rows = F.least("rows", F.lit(settings.min_leaf_rows))
     cells, totals = materialize_measured(
         encoded.groupBy(INDICATORS, LABEL).agg(F.sum("rows").alias("rows")),
-        {"rows": total("rows"), "samples": total(leaf_rows)},
+        {"rows": total("rows"), "cells": F.count("*")},
     )
     if totals["rows"] < 2:
         raise InvalidSource(f"A forest cannot be trained on {totals['rows']} rows")
 
-    sample_bytes = totals["samples"] * 4 * (indicators + 2 * settings.trees)
+    copies = min(max(ENOUGH_SAMPLES // totals["cells"], 1), settings.min_leaf_rows)
+    sample_bytes = totals["cells"] * copies * 4 * (indicators + 2 * settings.trees)
     partitions = MIN_PARTITIONS * math.ceil(sample_bytes / (MIN_PARTITIONS * PARTITION_BYTES))
     by_share = F.ceil(F.col("rows") / max(totals["rows"] * MAX_SAMPLE_SHARE, 1))
     # On this grid every sum of weights is exact, so the order in which tasks finish cannot show.
@@ -131,7 +135,7 @@ def _weighted_samples(encoded: DataFrame, indicators: int, settings: ForestSetti
         with_class_weights(cells, F.col("rows"))
         .repartition(partitions, INDICATORS)
         .sortWithinPartitions(INDICATORS, LABEL)
-        .withColumn("samples", F.greatest(leaf_rows, by_share))
+        .withColumn("samples", F.greatest(F.least("rows", F.lit(copies)), by_share))
         .withColumn("sample", F.explode(F.sequence(F.lit(1), "samples")))
         .select(LABEL, INDICATORS, weight.alias("weight"))
     )

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import replace
 from datetime import UTC, datetime
+from functools import partial
 from typing import Any
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gradelake.concurrency import run_together
 from gradelake.functions.model_metadata import UNKNOWN_VERSION, content_version
 from gradelake.ml.model import RiskModel
 from gradelake.sources.literals import literal_frame
@@ -38,11 +40,14 @@ class ModelStore:
     def __init__(self, root: SharedPath):
         self.root = root
 
-    def save(self, model: RiskModel, record: Mapping[str, Any]) -> RiskModel:
-        """Store the model with its training record, and return it with its version."""
+    def save(self, model: RiskModel, describe: Callable[[], Mapping[str, Any]]) -> RiskModel:
+        """Store the model, and return it with its version.
+
+        ``describe`` gives its training record, and runs while the model is being written.
+        """
         with self.root.temporary_folder() as draft:
-            model.pipeline.save(str(draft / PIPELINE_FOLDER))
-            version = _hash_content(model, draft)
+            steps = [partial(_write_model, model, draft), describe]
+            version, record = run_together(self.root.spark, steps)
             metadata = json.dumps({"model_version": version, **record}, indent=2)
             (draft / METADATA_FILE).write_text(metadata)
             draft.move_if_absent(self.root / f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}_{version}")
@@ -86,6 +91,11 @@ def load_model(folder: SharedPath) -> RiskModel:
     return replace(model, version=metadata.get("model_version") or UNKNOWN_VERSION)
 
 
+def _write_model(model: RiskModel, folder: SharedPath) -> str:
+    model.pipeline.save(str(folder / PIPELINE_FOLDER))
+    return _hash_content(model, folder)
+
+
 def _read_metadata(folder: SharedPath) -> dict[str, Any] | None:
     file = folder / METADATA_FILE
     try:

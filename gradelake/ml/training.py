@@ -111,9 +111,12 @@ def train_and_save(
 ) -> RiskModel:
     """Train, evaluate, log the findings, and save the model with its record."""
     training = train(history, rule, settings)
-    record = evaluate(training)
+    return store.save(training.model, lambda: _logged(evaluate(training)))
+
+
+def _logged(record: dict[str, Any]) -> dict[str, Any]:
     logger.info("Class balance: %(at_risk_rows)d at risk, %(not_at_risk_rows)d not", record)
     logger.info("Held-out confusion counts: %(confusion)s; metrics: %(metrics)s", record)
     for line in record["classification_report"]:
         logger.info("%(class_name)s: precision %(precision)s, recall %(recall)s, F1 %(f1)s", line)
-    return store.save(training.model, record)
+    return record

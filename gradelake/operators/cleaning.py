@@ -46,8 +46,11 @@ def triage(records: DataFrame) -> DataFrame:
 
 
 def _with_first_defect(rows: DataFrame, checks: list[Defect]) -> DataFrame:
-    reasons = [F.when(check.found, check.reason) for check in checks]
-    columns = [F.when(check.found, check.column) for check in checks]
-    return rows.withColumns(
-        {"disposition": F.coalesce(*reasons, F.lit("loaded")), "column_name": F.coalesce(*columns)}
+    first = F.coalesce(*(F.when(check.found, place) for place, check in enumerate(checks)))
+    reason = F.get(F.lit([check.reason for check in checks]), "_first")
+    column = F.get(F.lit([check.column for check in checks]), "_first")
+    return (
+        rows.withColumn("_first", first)
+        .withColumns({"disposition": F.coalesce(reason, F.lit("loaded")), "column_name": column})
+        .drop("_first")
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gradelake.functions.columns import struct_array
+from gradelake.functions.columns import named, struct_array
 from gradelake.functions.measures import mean_overall, rounded_mean_overall, score_totals, total
 from gradelake.functions.risk import is_at_risk, is_flagged
 from gradelake.operators.members import Dimensions, fold_members, with_member_texts
@@ -32,24 +32,28 @@ def member_totals(facts: DataFrame, dimensions: Dimensions, *measures: Column) -
     return with_member_texts(totals, fold_members(dimensions))
 
 
-def performance_by_education(
-    facts: DataFrame, demographics: DataFrame, **counts: Column
-) -> DataFrame:
+def performance_by_education(facts: DataFrame, demographics: DataFrame) -> DataFrame:
     """Students and their mean overall score per level of parental education.
 
-    A fact that lacks a score counts as a student but not toward the mean. Each of ``counts`` is a
-    further additive aggregate over the facts, reported under its name.
+    A fact that lacks a score counts as a student but not toward the mean.
     """
-    extra = [aggregate.alias(name) for name, aggregate in counts.items()]
     average = rounded_mean_overall(F.sum("score_sum"), F.sum("scored"))
     return (
-        member_totals(facts, {DEMOGRAPHICS: demographics}, *extra)
+        member_totals(facts, {DEMOGRAPHICS: demographics})
         .groupBy("parental_education")
-        .agg(
-            F.sum("students").alias("total_students"),
-            average.alias("average_overall_score"),
-            *(total(name).alias(name) for name in counts),
-        )
+        .agg(F.sum("students").alias("total_students"), average.alias("average_overall_score"))
+    )
+
+
+def support_by_education(facts: DataFrame, log: DataFrame, demographics: DataFrame) -> DataFrame:
+    """Per level of parental education: its students' log entries, and how many are flagged."""
+    entries = log.groupBy("student_id").agg(F.count("*").alias("entries"))
+    counts = {"logged_students": total("entries"), "predicted_at_risk": F.count_if(is_flagged())}
+    logged = facts.join(entries, "student_id", "left")
+    return (
+        member_totals(logged, {DEMOGRAPHICS: demographics}, *named(counts))
+        .groupBy("parental_education")
+        .agg(*(F.sum(name).alias(name) for name in counts))
     )
 
 

@@ -13,7 +13,7 @@ from gradelake.operators.lineage import Lineage
 from gradelake.operators.members import missing_members
 from gradelake.operators.quality import batch_verdicts
 from gradelake.operators.runs import ARRIVAL_ORDER
-from gradelake.plans.star_load import add_batch, checked_profiles, insert_members, write_facts
+from gradelake.plans.star_load import add_batch, checked_batch, insert_members, write_facts
 from gradelake.schema import CATEGORIES, DEMOGRAPHICS, FACTS, INTERVENTIONS, MEASURES, Table
 from gradelake.sources.scratch import materialize
 from gradelake.sources.stored_rows import StoredRows, stored
@@ -53,8 +53,11 @@ def replay_silver(warehouse: Warehouse, silver: DataFrame, deliveries: DataFrame
         for member_counts in run_together(silver.sparkSession, inserts):
             report = report.join(member_counts, "run_number", "left")
         if last_good:
-            last_rows = silver.where(F.col("batch_id") == last_good.batch_id)
-            with stored(last_rows.select(*CATEGORIES, *MEASURES)) as batch:
+            run = silver.where(F.col("batch_id") == last_good.batch_id)
+            with (
+                stored(run.select(*CATEGORIES, *MEASURES), last_good.staged_rows) as staged,
+                checked_batch(staged) as batch,
+            ):
                 write_facts(draft, batch, Lineage.of_run(last_good).columns(), keep_history=False)
         latest_size = F.last(F.when(F.col("loads"), F.col("staged_rows")), ignorenulls=True)
         return report.fillna(0, list(_MEMBER_COUNTS.values())).select(
@@ -88,11 +91,10 @@ def _append(draft: Draft, silver: DataFrame) -> DataFrame:
     verdicts = materialize(batch_verdicts(_of_batches(silver, lacking)))
     accepted = verdicts.where(F.col("unloadable_rows") == 0)
     if not accepted.isEmpty():
-        batch = StoredRows(_of_batches(silver, accepted))
         defaults = Lineage().columns().items()
         lineage = {name: value for name, value in defaults if name not in silver.columns}
-        with checked_profiles(batch.rows) as profiles:
-            add_batch(draft, batch, profiles, lineage, keep_history=True)
+        with checked_batch(StoredRows(_of_batches(silver, accepted))) as batch:
+            add_batch(draft, batch, lineage, keep_history=True)
     return verdicts
 
 

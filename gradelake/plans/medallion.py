@@ -22,7 +22,7 @@ from gradelake.schema import CATEGORIES, MEASURES
 from gradelake.sources.csv_files import Delivery, Ingested, ingest
 from gradelake.sources.journal import Outcome, RunReport
 from gradelake.sources.staging import StagingTable
-from gradelake.sources.warehouse import Draft, Warehouse
+from gradelake.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -84,13 +84,11 @@ def silver_to_gold(
     facts with what is left.
     """
     run = silver.where(F.col("batch_id") == lineage.batch_id)
-    staged = staging.replace(run.select(*CATEGORIES, *MEASURES))
-
-    def require_all_rows(_: Draft) -> None:
-        if expected_rows not in (None, staged.count()):
-            raise LoadRefused({"lost or added in silver": abs(expected_rows - staged.count())})
-
-    return load_star_schema(warehouse, staged, lineage, before_publish=require_all_rows)
+    rows = run.count()
+    if expected_rows not in (None, rows):
+        raise LoadRefused({"lost or added in silver": abs(expected_rows - rows)})
+    staged = staging.replace(run.select(*CATEGORIES, *MEASURES), rows)
+    return load_star_schema(warehouse, staged, lineage)
 
 
 def _refine(lake: Lake, deliveries: Sequence[Delivery]) -> list[RunReport]:

@@ -27,15 +27,18 @@ def load_with_quarantine(
     """
     lineage = lineage or Lineage()
     with stored(records) as batch:
-        cleaned = drop_null_scores(batch.rows)
         (
-            unloadable_rows(cleaned)
+            unloadable_rows(drop_null_scores(batch.rows))
             .withColumn("load_id", F.lit(lineage.batch_id))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("load_id")
             .parquet(str(quarantine))
         )
-        if "predicted_risk" not in cleaned.columns:
-            cleaned = cleaned.withColumn("predicted_risk", F.lit(None).cast("int"))
-        return load_star_schema(warehouse, StoredRows(loadable_rows(cleaned)), lineage)
+        return load_star_schema(warehouse, batch.transform(_accepted), lineage)
+
+
+def _accepted(records: DataFrame) -> DataFrame:
+    if "predicted_risk" not in records.columns:
+        records = records.withColumn("predicted_risk", F.lit(None).cast("int"))
+    return loadable_rows(drop_null_scores(records))

@@ -19,6 +19,7 @@ from gradelake.concurrency import run_together
 from gradelake.errors import LoadRefused
 from gradelake.functions.columns import named
 from gradelake.functions.constraints import defects, is_too_long
+from gradelake.functions.measures import total
 from gradelake.operators import members
 from gradelake.operators.lineage import Lineage
 from gradelake.schema import CATEGORIES, DATA_COLUMNS, DIMENSIONS, FACTS, Table
@@ -37,6 +38,15 @@ class LoadResult:
     new_members: dict[str, int]
 
 
+@dataclass(frozen=True)
+class CheckedBatch:
+    """Stored rows that are all loadable, their number, and their distinct raw ``profiles``."""
+
+    rows: StoredRows
+    size: int
+    profiles: DataFrame
+
+
 def load_star_schema(
     warehouse: Warehouse,
     staged: DataFrame | StoredRows,
@@ -54,10 +64,10 @@ def load_star_schema(
     One unloadable row raises ``LoadRefused``. After any error the warehouse is as it was.
     """
     lineage = lineage or Lineage()
-    with stored(staged) as batch, checked_profiles(batch.rows) as profiles:
+    with checked_batch(staged) as batch:
 
         def build(draft: Draft) -> LoadResult:
-            result = add_batch(draft, batch, profiles, lineage.columns(), keep_history=keep_history)
+            result = add_batch(draft, batch, lineage.columns(), keep_history=keep_history)
             if before_publish:
                 before_publish(draft)
             return result
@@ -72,47 +82,29 @@ def upsert_dimension(warehouse: Warehouse, dimension: Table, staged: DataFrame)
 
     A null or over-long text raises ``LoadRefused``, and nothing is inserted.
     """
-    with checked_profiles(staged, dimension.natural_key) as profiles:
+    with _checked_profiles(staged, dimension.natural_key) as (_, profiles):
         build = partial(_insert_missing, dimension=dimension, spellings=profiles)
         return warehouse.change(f"upsert {dimension.name}", build)
 
 
 @contextmanager
-def checked_profiles(rows: DataFrame, columns: Sequence[str] = DATA_COLUMNS) -> Iterator[DataFrame]:
-    """Yield the distinct raw combinations of the categories among ``columns``, stored meanwhile.
+def checked_batch(staged: DataFrame | StoredRows) -> Iterator[CheckedBatch]:
+    """Yield the batch ready for loading, or raise ``LoadRefused`` with every rule that it breaks.
 
-    If any row has a defect in ``columns``, this raises ``LoadRefused`` with every broken rule.
+    A DataFrame is stored for the duration, so that every pass sees the same rows.
     """
-    texts = [name for name in columns if name in CATEGORIES]
-    broken_rows = {
-        f"{reason} in {column}": (
-            F.when(found, F.count("*")) if column in texts else F.count_if(found)
-        )
-        for reason, column, found in defects(columns)
-    }
-    with scratch_root(rows.sparkSession).temporary_folder() as scratch:
-        profiles, violations = materialize_measured(
-            rows.groupBy(*texts).agg(*named(broken_rows)),
-            {rule: F.sum(rule) for rule in broken_rows},
-            scratch / "profiles",
-        )
-        LoadRefused.raise_if_any(violations)
-        yield profiles.select(*texts)
+    with stored(staged) as batch, _checked_profiles(batch.rows, DATA_COLUMNS) as summary:
+        yield CheckedBatch(batch, *summary)
 
 
 def add_batch(
-    draft: Draft,
-    batch: StoredRows,
-    profiles: DataFrame,
-    lineage: Mapping[str, Column],
-    *,
-    keep_history: bool,
+    draft: Draft, batch: CheckedBatch, lineage: Mapping[str, Column], *, keep_history: bool
 ) -> LoadResult:
-    """Write the new members among a batch's ``checked_profiles``, then its facts, to the draft."""
-    inserts = [partial(_insert_missing, draft, dimension, profiles) for dimension in DIMENSIONS]
-    fact_rows, *inserted = run_together(profiles.sparkSession, [batch.count, *inserts])
+    """Write a batch's new members and then its facts to the draft."""
+    inserts = [partial(_insert_missing, draft, each, batch.profiles) for each in DIMENSIONS]
+    *inserted, _ = run_together(draft.root.spark, [*inserts, batch.rows.files])
     write_facts(draft, batch, lineage, keep_history=keep_history)
-    return LoadResult(fact_rows, {each.name: count for each, count in zip(DIMENSIONS, inserted)})
+    return LoadResult(batch.size, {each.name: count for each, count in zip(DIMENSIONS, inserted)})
 
 
 def insert_members(draft: Draft, dimension: Table, new_members: DataFrame) -> int:
@@ -132,21 +124,41 @@ def insert_members(draft: Draft, dimension: Table, new_members: DataFrame) -> in
 
 
 def write_facts(
-    draft: Draft, batch: StoredRows, lineage: Mapping[str, Column], *, keep_history: bool
+    draft: Draft, batch: CheckedBatch, lineage: Mapping[str, Column], *, keep_history: bool
 ) -> None:
     """Write one fact per row against the draft's members, checking each as it is written."""
     first_id = draft.highest_id(FACTS) + 1 if keep_history else 1
-    numbered = batch.numbered(FACTS.primary_key, first_id)
+    numbered = batch.rows.numbered(FACTS.primary_key, first_id)
     facts = members.with_member_ids(numbered, draft.dimensions(), "left").withColumns(dict(lineage))
 
     rules = _fact_rules()
     write = draft.append if keep_history else draft.replace
     written = write(FACTS, facts, **{rule: F.count_if(broken) for rule, broken in rules.items()})
     violations = {rule: written[rule] for rule in rules}
-    violations[f"lost or repeated {FACTS.primary_key}"] = abs(written["rows"] - batch.count())
+    violations[f"lost or repeated {FACTS.primary_key}"] = abs(written["rows"] - batch.size)
     LoadRefused.raise_if_any(violations)
 
 
+@contextmanager
+def _checked_profiles(rows: DataFrame, columns: Sequence[str]) -> Iterator[tuple[int, DataFrame]]:
+    """Check ``columns``; yield the number of rows and the combinations of their categories."""
+    texts = [name for name in columns if name in CATEGORIES]
+    counts = {"rows": F.count("*")}
+    for reason, column, found in defects(columns):
+        # A text is judged once per combination, a score once per row.
+        offending = F.when(found, F.count("*")) if column in texts else F.count_if(found)
+        counts[f"{reason} in {column}"] = offending
+    with scratch_root(rows.sparkSession).temporary_folder() as scratch:
+        profiles, totals = materialize_measured(
+            rows.groupBy(*texts).agg(*named(counts)),
+            {name: total(name) for name in counts},
+            scratch / "profiles",
+        )
+        size = totals.pop("rows")
+        LoadRefused.raise_if_any(totals)
+        yield size, profiles.select(*texts)
+
+
 def _insert_missing(draft: Draft, dimension: Table, spellings: DataFrame) -> int:
     missing = members.missing_members(spellings, draft.read(dimension), dimension)
     return insert_members(draft, dimension, missing)

@@ -11,7 +11,6 @@ from gradelake.errors import LoadRefused
 from gradelake.ml.model import RiskModel
 from gradelake.ml.store import ModelStore
 from gradelake.ml.training import train_and_save
-from gradelake.operators.lineage import with_model_version
 from gradelake.operators.members import fold_members, with_member_texts
 from gradelake.schema import CATEGORIES, DIMENSIONS, FACTS, LINEAGE_COLUMNS, MEASURES, Table
 from gradelake.sources.csv_export import export_deliveries
@@ -40,11 +39,6 @@ def stored_table(spark: SparkSession, data_dir: str, name: str) -> StoredRows:
     return StoredRows.at(SharedPath(spark, table_path(data_dir, name)), TABLE_SCHEMAS[name])
 
 
-def versioned_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The deliveries, each with the version of the model that scored it."""
-    return with_model_version(*read_tables(spark, data_dir, "deliveries", "model_files"))
-
-
 def waiting_deliveries(spark: SparkSession, data_dir: str) -> list[Delivery]:
     """The deliveries of the landing zone as CSV files, in order of arrival."""
     deliveries, lines = read_tables(spark, data_dir, "deliveries", "bronze_lines")

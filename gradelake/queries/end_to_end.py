@@ -9,19 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradelake.concurrency import run_together
-from gradelake.functions.risk import is_flagged
 from gradelake.lake import Lake
 from gradelake.ml.training import train_and_save
-from gradelake.operators.lineage import Lineage
+from gradelake.operators.lineage import Lineage, with_model_version
 from gradelake.operators.quality import batch_verdicts
-from gradelake.operators.reports import performance_by_education
+from gradelake.operators.reports import support_by_education
 from gradelake.operators.runs import latest_run
-from gradelake.plans import medallion
+from gradelake.plans import catalog, medallion
 from gradelake.plans.install import install
 from gradelake.queries import common
 from gradelake.schema import AT_RISK_LOG, CATEGORIES, DEMOGRAPHICS, DIMENSIONS, FACTS, MEASURES
 from gradelake.sources.csv_files import Delivery
-from gradelake.sources.dataset import read_table
+from gradelake.sources.dataset import read_table, read_tables
 from gradelake.sources.journal import RunReport
 from gradelake.sources.scratch import new_workspace
 from gradelake.sources.staging import StagingTable
@@ -56,9 +55,10 @@ def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the latest silver run with its full lineage; the new facts, none if it is refused."""
-    silver = read_table(spark, data_dir, "silver_scores")
+    silver, deliveries = read_tables(spark, data_dir, "silver_scores", "deliveries")
+    models = read_table(spark, data_dir, "model_files")
     warehouse = common.working_warehouse(spark, data_dir, *DIMENSIONS, FACTS)
-    run = latest_run(common.versioned_deliveries(spark, data_dir), silver)
+    run = latest_run(with_model_version(deliveries, models), silver)
     staging = StagingTable(spark)
     loaded = run is not None and common.is_accepted(
         lambda: medallion.silver_to_gold(warehouse, staging, silver, Lineage.of_run(run))
@@ -94,13 +94,8 @@ def fresh_install_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake(spark, new_workspace(spark, "lake"))
     install(lake, common.read_history(spark, data_dir), source_file="exam_results.parquet")
     gold = lake.warehouse.snapshot()
-    entries = gold.read(AT_RISK_LOG).groupBy("student_id").agg(F.count("*").alias("entries"))
-    return performance_by_education(
-        gold.read(FACTS).join(entries, "student_id", "left"),
-        gold.read(DEMOGRAPHICS),
-        logged_students=F.sum("entries"),
-        predicted_at_risk=F.count_if(is_flagged()),
-    )
+    support = support_by_education(*map(gold.read, (FACTS, AT_RISK_LOG, DEMOGRAPHICS)))
+    return spark.table(catalog.EDUCATION_VIEW).join(support, "parental_education")
 
 
 def _lake_and_deliveries(spark: SparkSession, data_dir: str) -> tuple[Lake, list[Delivery]]:

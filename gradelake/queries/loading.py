@@ -20,10 +20,9 @@ from gradelake.plans import backfill, catalog, quarantine, star_load
 from gradelake.plans.install import import_tables
 from gradelake.queries import common
 from gradelake.schema import CATEGORIES, DEMOGRAPHICS, DIMENSIONS, FACTS, GOLD_TABLES
-from gradelake.sources.dataset import read_table
+from gradelake.sources.dataset import read_table, read_tables
 from gradelake.sources.literals import literal_frame
 from gradelake.sources.scratch import materialize, new_workspace
-from gradelake.sources.stored_rows import StoredRows
 from gradelake.sources.warehouse import Draft, Snapshot, Warehouse
 
 
@@ -130,20 +129,20 @@ def concurrent_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     def load(source: str) -> tuple:
         writer, lineage, published = Warehouse(warehouse.root), Lineage(source_file=source), []
         writer.on_publish(published.append)
-        rows = StoredRows(cleaning.loadable_rows(read_table(spark, data_dir, source)))
+        rows = common.stored_table(spark, data_dir, source).transform(cleaning.loadable_rows)
 
-        def wait_for_the_other(_: Draft) -> None:
+        def wait_for_both(_: Draft) -> None:
             written[source].set()
             for event in written.values():
                 event.wait()
 
         try:
-            star_load.load_star_schema(writer, rows, lineage, before_publish=wait_for_the_other)
+            result = star_load.load_star_schema(writer, rows, lineage, before_publish=wait_for_both)
         finally:
             written[source].set()
         version = published[-1]
         duplicates = _duplicate_members(version) - old_duplicates
-        return source, rows.count(), *_fact_integrity(version, lineage), duplicates
+        return source, result.fact_rows, *_fact_integrity(version, lineage), duplicates
 
     return literal_frame(
         spark,
@@ -156,8 +155,8 @@ def concurrent_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_replay_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay all kept silver runs in order of arrival; what each load changed."""
     warehouse = common.working_warehouse(spark, data_dir, *DIMENSIONS, FACTS)
-    silver = read_table(spark, data_dir, "silver_scores")
-    return backfill.replay_silver(warehouse, silver, common.versioned_deliveries(spark, data_dir))
+    silver, deliveries = read_tables(spark, data_dir, "silver_scores", "deliveries")
+    return backfill.replay_silver(warehouse, silver, deliveries)
 
 
 def incremental_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 from collections.abc import Mapping
@@ -14,6 +15,9 @@ from gradelake.sources.paths import SharedPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+MIN_FILE_ROWS = 50_000
+MAX_FILE_ROWS = 50_000_000
+
 
 def scratch_root(spark: SparkSession) -> SharedPath:
     """The shared folder that the cluster names in ``spark.checkpoint.dir``.
@@ -34,14 +38,28 @@ def new_workspace(spark: SparkSession, label: str) -> SharedPath:
     return scratch_root(spark) / f"{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, folder: SharedPath | None = None) -> DataFrame:
+def rows_per_file(spark: SparkSession, row_count: int | None) -> int:
+    """The ``maxRecordsPerFile`` that leaves a file for each core to read, if the count is known.
+
+    These rows take a few bytes each, so millions of them would otherwise make a single task.
+    """
+    if row_count is None:
+        return MAX_FILE_ROWS
+    per_core = math.ceil(row_count / spark.sparkContext.defaultParallelism)
+    return min(max(per_core, MIN_FILE_ROWS), MAX_FILE_ROWS)
+
+
+def materialize(
+    rows: DataFrame, folder: SharedPath | None = None, row_count: int | None = None
+) -> DataFrame:
     """Write the rows to a new Parquet folder and return a scan of it.
 
     This cuts the lineage, survives lost executors, and lets the planner see the real size.
     """
-    folder = folder or new_workspace(rows.sparkSession, "rows")
-    rows.write.parquet(str(folder))
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.pattern)
+    spark = rows.sparkSession
+    folder = folder or new_workspace(spark, "rows")
+    rows.write.option("maxRecordsPerFile", rows_per_file(spark, row_count)).parquet(str(folder))
+    return spark.read.schema(rows.schema).parquet(folder.pattern)
 
 
 def materialize_measured(

@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from gradelake.sources.paths import SharedPath
-from gradelake.sources.scratch import scratch_root
+from gradelake.sources.scratch import rows_per_file, scratch_root
 from gradelake.sources.stored_rows import StoredRows
 
 DEFAULT_NAME = "gradelake_staging"
@@ -28,10 +28,11 @@ class StagingTable:
         self.name = name
         self.root = root or scratch_root(spark)
 
-    def replace(self, rows: DataFrame) -> StoredRows:
+    def replace(self, rows: DataFrame, row_count: int | None = None) -> StoredRows:
         """Make ``rows`` the whole table, creating it if need be, and return them as stored."""
         folder = self.root / f"staging-{uuid.uuid4().hex}"
-        rows.write.saveAsTable(self.name, format="parquet", mode="overwrite", path=str(folder))
+        writer = rows.write.option("maxRecordsPerFile", rows_per_file(self.spark, row_count))
+        writer.saveAsTable(self.name, format="parquet", mode="overwrite", path=str(folder))
         return StoredRows.at(folder, rows.schema.toDDL())
 
     def read(self) -> DataFrame:

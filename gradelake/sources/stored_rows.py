@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import accumulate
 
@@ -21,8 +21,9 @@ class StoredRows:
     how a job is partitioned or which tasks are retried, and it tells equal rows apart.
     """
 
-    def __init__(self, rows: DataFrame):
+    def __init__(self, rows: DataFrame, numbered_as: StoredRows | None = None):
         self.rows = rows
+        self._numbered_as = numbered_as or self
         self._files: list[Row] | None = None
 
     @classmethod
@@ -31,20 +32,27 @@ class StoredRows:
         return cls(path.spark.read.schema(schema).parquet(path.pattern))
 
     @classmethod
-    def write(cls, rows: DataFrame, folder: SharedPath | None = None) -> StoredRows:
-        """Store the rows in a new folder, by default in the scratch space."""
-        return cls(materialize(rows, folder))
+    def write(cls, rows: DataFrame) -> StoredRows:
+        """Store the rows in a new folder of the scratch space."""
+        return cls(materialize(rows))
 
-    def count(self) -> int:
-        """The number of rows."""
-        return sum(file.size for file in self._measure_files())
+    def transform(self, select: Callable[[DataFrame], DataFrame]) -> StoredRows:
+        """The rows filtered or projected. Each keeps its id, so that numbering needs no filter."""
+        return StoredRows(select(self.rows), self._numbered_as)
+
+    def files(self) -> list[Row]:
+        """Where each file's rows lie: one entry per file, like the listing that Spark holds."""
+        source = self._numbered_as
+        if source._files is None:
+            source._files = _measure_files(source.rows)
+        return source._files
 
     def numbered(self, id_column: str, first_id: int = 1) -> DataFrame:
         """The rows with unique ids in front, rising in the order in which they were written.
 
-        The ids are consecutive, except where a filter leaves out rows in the middle of a file.
+        The ids are consecutive, except where a filter has left out rows.
         """
-        files = self._measure_files()
+        files = self.files()
         starts = accumulate((file.last - file.first + 1 for file in files), initial=first_id)
         offsets = lookup_frame(
             self.rows.sparkSession,
@@ -58,29 +66,23 @@ class StoredRows:
             F.expr("_offset + _index").alias(id_column), *self.rows.columns
         )
 
-    def _measure_files(self) -> list[Row]:
-        """Where each file's rows lie: one entry per file, like the listing that Spark holds."""
-        if self._files is None:
-            files = (
-                self.rows.selectExpr("_metadata.file_path AS path", "_metadata.row_index")
-                .groupBy("path")
-                .agg(
-                    F.count("*").alias("size"),
-                    F.min("row_index").alias("first"),
-                    F.max("row_index").alias("last"),
-                    F.xxhash64("path").alias("key"),
-                )
-            )
-            # Part numbers outgrow their zero padding, so a longer name comes later.
-            self._files = sorted(files.collect(), key=lambda file: (len(file.path), file.path))
-        return self._files
-
 
 @contextmanager
-def stored(rows: DataFrame | StoredRows) -> Iterator[StoredRows]:
+def stored(rows: DataFrame | StoredRows, row_count: int | None = None) -> Iterator[StoredRows]:
     """Yield the rows as stored ones; a DataFrame is written to scratch space for the duration."""
     if isinstance(rows, StoredRows):
         yield rows
         return
     with scratch_root(rows.sparkSession).temporary_folder() as scratch:
-        yield StoredRows.write(rows, scratch / "rows")
+        yield StoredRows(materialize(rows, scratch / "rows", row_count))
+
+
+def _measure_files(rows: DataFrame) -> list[Row]:
+    files = (
+        rows.selectExpr("_metadata.file_path AS path", "_metadata.row_index")
+        .groupBy("path")
+        .agg(F.min("row_index").alias("first"), F.max("row_index").alias("last"))
+        .withColumn("key", F.xxhash64("path"))
+    )
+    # Part numbers outgrow their zero padding, so a longer name comes later.
+    return sorted(files.collect(), key=lambda file: (len(file.path), file.path))

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from gradelake.sources.paths import SharedPath
-from gradelake.sources.scratch import scratch_root
+from gradelake.sources.scratch import rows_per_file, scratch_root
 
 ARRIVALS = 3
 
@@ -40,7 +40,8 @@ def replay(rows: DataFrame, job: StreamingJob, arrivals: int = ARRIVALS) -> None
     """
     with scratch_root(rows.sparkSession).temporary_folder() as scratch:
         waiting, inbox = scratch / "waiting", scratch / "inbox"
-        file_rows = max(rows.count() // arrivals, 1)
+        arrival_rows = max(rows.count() // arrivals, 1)
+        file_rows = min(arrival_rows, rows_per_file(rows.sparkSession, arrival_rows))
         rows.write.option("maxRecordsPerFile", file_rows).parquet(str(waiting))
         files = waiting.names()[::-1]
         for arrival in range(min(arrivals, len(files))):

@@ -39,7 +39,7 @@ def emptied(source: Path, target: Path) -> str:
 
 
 def roughened(source: Path, target: Path) -> str:
-    """The tables shuffled into several files, with nulls, repeats, id gaps and duplicate members."""
+    """The tables shuffled into several files, with nulls, repeats, id gaps and double members."""
     for name in TABLE_SCHEMAS:
         chance = random.Random(name)
         table = pq.read_table(source / f"{name}.parquet")
@@ -47,23 +47,25 @@ def roughened(source: Path, target: Path) -> str:
         chance.shuffle(rows)
         folder = target / f"{name}.parquet"
         folder.mkdir()
-        for part in range(PARTS):
-            pq.write_table(pa.Table.from_pylist(rows[part::PARTS], table.schema), folder / f"{part}.parquet")
+        for number in range(PARTS):
+            part = pa.Table.from_pylist(rows[number::PARTS], table.schema)
+            pq.write_table(part, folder / f"{number}.parquet")
     return str(target)
 
 
 def _roughen(name: str, rows: list[dict], chance: random.Random) -> list[dict]:
-    for row in rows:
+    for place, row in enumerate(rows):
         for column in sorted(row.keys() - NEVER_NULL[name]):
             # Null categories stay rare, so that some batches can still be loaded.
             if chance.random() < (0.002 if column in CATEGORIES else 0.05):
                 row[column] = None
         if key := SPREAD_IDS.get(name):
-            row[key] = (row[key] % 100_000 - 300) ** 5
+            row[key] = (place - 300) ** 5
     if name in KEYLESS:
         rows += chance.sample(rows, 50) + [rows[0]] * 100
     for dimension in DIMENSIONS:
         if name == dimension.name:
             key, text = dimension.primary_key, dimension.natural_key[-1]
-            rows += [{**row, key: row[key] + 10_000, text: f" {row[text].upper()}"} for row in rows[::3]]
+            for row in rows[::3]:
+                rows.append({**row, key: row[key] + 10_000, text: f" {row[text].upper()}"})
     return rows

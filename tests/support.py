@@ -76,8 +76,10 @@ def history_frame(spark: SparkSession, rows: int = 600) -> DataFrame:
     return frame(spark, f"record_id bigint, {RECORD_SCHEMA}", records)
 
 
-def delivery(spark: SparkSession, file: Path, content: str | bytes | list[str], day: int = 1) -> Delivery:
-    """Write a CSV file whose batch id is its stem; a list holds the lines below the usual header."""
+def delivery(
+    spark: SparkSession, file: Path, content: str | bytes | list[str], day: int = 1
+) -> Delivery:
+    """Write a CSV file whose batch id is its stem; a list holds the lines below ``HEADER``."""
     if isinstance(content, list):
         content = "".join(f"{line}\n" for line in [HEADER, *content])
     file.write_bytes(content.encode() if isinstance(content, str) else content)
@@ -94,7 +96,8 @@ def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in TABLE_SCHEMAS:
         path = Path(table_path(data_dir, name))
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).create_view(name)
     return connection
 
 
@@ -144,7 +147,9 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
 
 def _ordered(rows: Iterable[Sequence]) -> list[tuple]:
     def place(value: object) -> tuple:
-        return (1, 0) if value is None else (0, round(value, 6) if isinstance(value, float) else value)
+        if value is None:
+            return 1, 0
+        return 0, round(value, 6) if isinstance(value, float) else value
 
     return sorted(map(tuple, rows), key=lambda row: [place(value) for value in row])
 

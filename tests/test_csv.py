@@ -20,7 +20,7 @@ from gradelake.operators import landing
 from gradelake.schema import CATEGORIES, DATA_COLUMNS, SCORES
 from gradelake.sources.archive import BronzeArchive
 from gradelake.sources.csv_export import export_deliveries
-from gradelake.sources.csv_files import Delivery, ingest
+from gradelake.sources.csv_files import DELIVERY_COLUMNS, Delivery, ingest
 from gradelake.sources.dataset import TABLE_SCHEMAS
 from gradelake.sources.literals import literal_frame
 from tests.support import HEADER, LINE, assert_same_rows, delivery, frame, settings, tuples
@@ -36,11 +36,12 @@ def test_columns_are_named_by_position_and_markers_are_null(spark, tmp_path):
         (" Male ", 'a, "b"', None, None, "none", 72.0, 72.0, 49.9),
         (None, None, "x", None, None, None, None, None),
     ]
-    assert set(tuples(records, "dt", "batch_id", "source_file")) == {(date(2026, 6, 1), "a", "a.csv")}
+    assert tuples(records, *DELIVERY_COLUMNS) == [(date(2026, 6, 1), "a", "a.csv")] * 2
 
 
 def test_only_empty_and_all_space_lines_are_blank(spark, tmp_path):
-    ingested = ingest(spark, [delivery(spark, tmp_path / "a.csv", ["", "   ", "\t", ",", LINE, LINE])])
+    lines = ["", "   ", "\t", ",", LINE, LINE]
+    ingested = ingest(spark, [delivery(spark, tmp_path / "a.csv", lines)])
     assert tuples(ingested.records, "gender") == [("\t",), ("female",), ("female",), (None,)]
     assert ingested.record_counts == {"a": 4}
 
@@ -58,7 +59,8 @@ def test_unreadable_files_are_refused_whole_and_others_are_read(spark, tmp_path)
             for number, score in enumerate(["7O", "7d", "Infinity", "1e999", " NA", " ", "0x10"])
         },
     }
-    ingested = ingest(spark, [delivery(spark, tmp_path / f"{n}.csv", c) for n, c in contents.items()])
+    files = [delivery(spark, tmp_path / f"{name}.csv", text) for name, text in contents.items()]
+    ingested = ingest(spark, files)
     assert set(ingested.refused) == set(contents) - {"good"}
     assert "7 fields instead of 8" in ingested.refused["narrow_header"]
     assert tuples(ingested.records, "batch_id") == [("good",)]
@@ -87,7 +89,8 @@ def test_odd_file_names_windows_line_ends_and_gzip(spark, tmp_path):
 
 
 def test_a_file_split_over_many_tasks_loses_only_its_header(spark, tmp_path):
-    large = delivery(spark, tmp_path / "a.csv", [f"a,b,c,d,e,1,2,{number}" for number in range(900)])
+    lines = [f"a,b,c,d,e,1,2,{number}" for number in range(900)]
+    large = delivery(spark, tmp_path / "a.csv", lines)
     with settings(spark, TINY_SPLITS):
         ingested = ingest(spark, [large])
         assert tuples(ingested.records, "writing_score") == [(number,) for number in range(900)]
@@ -109,11 +112,16 @@ def test_whatever_a_csv_writer_writes_is_read_back(spark, tmp_path_factory, rows
     expected = [[None if value in MISSING_MARKERS else value for value in row] for row in rows]
     assert_same_rows(tuples(ingest(spark, [written]).records, *DATA_COLUMNS), expected)
 
+    deliveries, lines = landing_zone(spark, {"a": text.getvalue().split("\r\n")[1:]})
+    streamed = landing.kept_records(landing.judge_lines(lines, deliveries))
+    assert_same_rows(tuples(streamed, *DATA_COLUMNS), expected)
+
 
 @pytest.mark.parametrize("start", ["", MARK])
 @pytest.mark.parametrize("end", ["", "\n"])
 def test_the_archive_returns_every_line_unchanged(spark, tmp_path, folder, start, end):
-    lines = [f"{start}any header\r", "", "  ", '"open quote', *(f"line {n % 7}" for n in range(500))]
+    lines = [f"{start}any header\r", "", "  ", '"open quote']
+    lines += [f"line {number % 7}" for number in range(500)]
     archive = BronzeArchive(folder / "archive")
     with settings(spark, TINY_SPLITS):
         archive.store([delivery(spark, tmp_path / "0123456789.csv", "\n".join(lines) + end)])
@@ -141,10 +149,8 @@ def test_a_corrected_file_never_erases_what_was_archived(spark, tmp_path, folder
 
 
 def landing_zone(spark, files: dict[str, list[str]]):
-    deliveries = [
-        {"batch_id": batch, "received_at": datetime(2026, 6, 1), "source_file": "x", "header_line": HEADER}
-        for batch in files
-    ]
+    arrival = {"received_at": datetime(2026, 6, 1), "source_file": "x", "header_line": HEADER}
+    deliveries = [{"batch_id": batch, **arrival} for batch in files]
     lines = [(batch, line) for batch, content in files.items() for line in content]
     numbered = [(3 * number, *line) for number, line in enumerate(lines)]
     return (

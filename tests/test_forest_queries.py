@@ -8,7 +8,15 @@ import pytest
 
 from gradelake.queries import end_to_end, modelling, sql_definitions, streams
 from gradelake.schema import CATEGORIES, DATA_COLUMNS
-from tests.support import AS_FACT, LOADABLE, assert_same_rows, at_risk, database, pairwise_auc, tuples
+from tests.support import (
+    AS_FACT,
+    LOADABLE,
+    assert_same_rows,
+    at_risk,
+    database,
+    pairwise_auc,
+    tuples,
+)
 
 HAS_SCORES = "math_score + reading_score + writing_score IS NOT NULL"
 
@@ -47,7 +55,8 @@ def history(tables):
 def lowest_auc(history) -> float:
     """Slightly less than ranking students by the at-risk rate of their lunch type achieves."""
     labels = at_risk(history)
-    return pairwise_auc(labels, labels.groupby(history.lunch_type, dropna=False).transform("mean")) - 0.02
+    rates = labels.groupby(history.lunch_type, dropna=False).transform("mean")
+    return pairwise_auc(labels, rates) - 0.02
 
 
 def assert_sound_predictions(rows, flag, lowest_auc) -> None:
@@ -61,7 +70,7 @@ def assert_one_version(result) -> None:
     assert re.fullmatch("[0-9a-f]{12}", version)
 
 
-def test_the_training_record_agrees_with_the_held_out_predictions(spark, data_dir, history, lowest_auc):
+def test_the_training_record_matches_the_held_out_rows(spark, data_dir, history, lowest_auc):
     rows = modelling.holdout_predictions(spark, data_dir).toPandas().merge(history, validate="1:1")
     assert len(rows) == len(history) and (rows.is_at_risk == at_risk(rows)).all()
     test = rows[rows.split == "test"]
@@ -81,7 +90,8 @@ def test_versioned_scoring(spark, data_dir, tables, lowest_auc):
     assert_same_rows(tuples(scored, *DATA_COLUMNS), staged)
     assert_sound_predictions(scored.toPandas(), "new_flag", lowest_auc)
     assert_one_version(scored)
-    assert tuples(modelling.predict_risk(spark, data_dir)) == tuples(scored, *DATA_COLUMNS, "new_flag")
+    never_saved = modelling.predict_risk(spark, data_dir)
+    assert tuples(never_saved) == tuples(scored, *DATA_COLUMNS, "new_flag")
 
 
 def test_stream_risk_scoring(spark, data_dir, history, lowest_auc):
@@ -94,7 +104,8 @@ def test_stream_risk_scoring(spark, data_dir, history, lowest_auc):
 
 def test_rescore_silver_history(spark, data_dir, tables):
     batches = modelling.rescore_silver_history(spark, data_dir)
-    expected = tables.sql(f"SELECT batch_id, row_count, flagged FROM ({sql_definitions()['check_predictions']})")
+    expected = tables.sql(sql_definitions()["check_predictions"])
+    expected = expected.select("batch_id", "row_count", "flagged")
     assert_same_rows(tuples(batches, "batch_id", "row_count", "old_flagged"), expected.fetchall())
     total = batches.toPandas().sum(numeric_only=True)
     assert total.new_flagged == total.old_flagged + total.newly_flagged - total.cleared
@@ -119,7 +130,8 @@ def test_forest_cross_validation(spark, data_dir, history, lowest_auc):
     assert_same_rows(trials.iloc[:, :4].itertuples(index=False), expected)
     means = trials.groupby("max_depth").roc_auc.mean()
     assert list(trials.mean_auc) == pytest.approx(list(means[trials.max_depth]))
-    assert (trials.chosen == (trials.max_depth == means.idxmax())).all() and means.max() >= lowest_auc
+    assert (trials.chosen == (trials.max_depth == means.idxmax())).all()
+    assert means.max() >= lowest_auc
 
 
 def test_feature_importance(spark, data_dir, history):
@@ -128,7 +140,8 @@ def test_feature_importance(spark, data_dir, history):
     assert sorted(lines[lines.level == "category"].column_name) == sorted(CATEGORIES)
     top = lines[lines.level == "value"].iloc[0]
     students = history[history[top.column_name] == top.category_value]
-    assert (top.students, top.at_risk_rate) == pytest.approx((len(students), at_risk(students).mean()))
+    assert top.students == len(students)
+    assert top.at_risk_rate == pytest.approx(at_risk(students).mean())
     assert abs(top.at_risk_rate - at_risk(history).mean()) > 0.03
 
 
@@ -137,6 +150,22 @@ def test_train_forest(spark, data_dir):
     assert len(trees) == 300 and all(tree.nodes == 2 * tree.leaves - 1 <= 127 for tree in trees)
 
 
+def test_training_run_record(spark, data_dir, history, lowest_auc):
+    [record] = modelling.training_run_record(spark, data_dir).collect()
+    assert record.training_rows + record.test_rows == len(history)
+    assert (record.library_version, record.features) == (spark.version, ",".join(CATEGORIES))
+    assert record.roc_auc >= lowest_auc
+
+
+def test_predict_probability(spark, data_dir, history, lowest_auc):
+    profiles = modelling.predict_probability(spark, data_dir).toPandas()
+    failing = profiles.risk_probability.repeat(profiles.positives)
+    passing = profiles.risk_probability.repeat(profiles.negatives)
+    labels = [True] * len(failing) + [False] * len(passing)
+    assert len(labels) == -(-len(history) // 5)
+    assert pairwise_auc(labels, [*failing, *passing]) >= lowest_auc
+
+
 def test_bronze_to_silver(spark, data_dir, tables):
     silver = end_to_end.bronze_to_silver(spark, data_dir)
     expected = tables.sql(
@@ -161,8 +190,11 @@ def test_medallion_run(spark, data_dir, tables):
 
 def test_medallion_run_restart(spark, data_dir, tables):
     facts = end_to_end.medallion_run_restart(spark, data_dir)
-    expected = f"SELECT {AS_FACT}, batch_id, received_at, source_file FROM records JOIN last_load USING (batch_id)"
-    assert_same_rows(facts.drop("predicted_risk", "model_version").collect(), tables.sql(expected).fetchall())
+    expected = tables.sql(
+        f"""SELECT {AS_FACT}, batch_id, received_at, source_file
+        FROM records JOIN last_load USING (batch_id) WHERE {HAS_SCORES}"""
+    )
+    assert_same_rows(facts.drop("predicted_risk", "model_version").collect(), expected.fetchall())
     assert_one_version(facts)
 
 

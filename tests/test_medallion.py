@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from operator import attrgetter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -30,7 +32,8 @@ def test_every_delivery_is_reported_and_failures_stop_no_other(spark, lake, mode
         for day, (name, lines) in enumerate(contents.items(), start=1)
     ]
     reports = run_medallion(lake, deliveries[::-1])
-    assert [(run.outcome, run.rows_ingested, run.rows_dropped, run.silver_rows) for run in reports] == [
+    counts = attrgetter("outcome", "rows_ingested", "rows_dropped", "silver_rows")
+    assert [counts(run) for run in reports] == [
         ("loaded", 1, 0, 1),
         ("unreadable", 0, 0, 0),
         ("loaded", 3, 1, 2),
@@ -50,7 +53,8 @@ def test_every_delivery_is_reported_and_failures_stop_no_other(spark, lake, mode
 def test_padded_text_is_scored_raw_and_filed_clean(spark, lake, tmp_path):
     lines = [f"male,group B,college,{lunch},none,30,80,80" for lunch in ("free", "free ", "other")]
     run_medallion(lake, [delivery(spark, tmp_path / "a.csv", lines)])
-    probability = dict(tuples(lake.models.load().score(lake.silver.read()), "lunch_type", "risk_probability"))
+    scored = lake.models.load().score(lake.silver.read())
+    probability = dict(tuples(scored, "lunch_type", "risk_probability"))
     assert probability["free "] == probability["other"] != probability["free"]
     assert facts(lake, "intervention_id") == [(1,), (1,), (2,)]
 
@@ -77,7 +81,8 @@ def test_a_stopped_job_resumes_from_stored_state(spark, lake, tmp_path, given_ag
 def test_a_run_whose_silver_was_tampered_with_is_not_loaded(spark, lake, tmp_path):
     file = delivery(spark, tmp_path / "a.csv", [LINE] * 3)
     bronze_to_silver(lake, [file])
-    lake.silver.write(staged(spark, {}).withColumns({"dt": F.lit(file.run_date), "batch_id": F.lit("a")}))
+    run = {"dt": F.lit(file.run_date), "batch_id": F.lit("a")}
+    lake.silver.write(staged(spark, {}).withColumns(run))
     assert [run.outcome for run in run_medallion(lake)] == ["load_failed"]
 
 

@@ -47,7 +47,8 @@ def test_auc_agrees_with_all_pairs_on_any_scale(spark):
 
 def test_auc_counts_more_pairs_than_a_long_holds(spark):
     trillion = 10**12
-    counts = literal_frame(spark, [(0, 0.1, trillion, 3 * trillion), (0, 0.9, 3 * trillion, trillion)], OUTCOMES)
+    steps = [(0, 0.1, trillion, 3 * trillion), (0, 0.9, 3 * trillion, trillion)]
+    counts = literal_frame(spark, steps, OUTCOMES)
     assert roc.roc_auc(counts, "score").first().roc_auc == 0.75
 
 
@@ -58,7 +59,8 @@ def test_the_estimate_keeps_its_tolerance_when_probabilities_crowd(spark):
     crowded = [0.5 + score * 1e-9 for score in spread]
     both = outcomes(spark, labels, spread).union(outcomes(spark, labels, crowded, model=1))
     estimates = roc.estimate_roc_auc(both, "score", ["model"]).collect()
-    assert [row.roc_auc for row in estimates] == pytest.approx([pairwise_auc(labels, spread)] * 2, abs=0.005)
+    exact = pairwise_auc(labels, spread)
+    assert [row.roc_auc for row in estimates] == pytest.approx([exact, exact], abs=0.005)
 
 
 def test_a_score_on_a_threshold_does_not_exceed_it(spark):
@@ -77,7 +79,8 @@ def test_the_report_of_a_known_confusion_matrix(spark):
 
 
 def test_bootstrap_intervals_are_close_to_the_normal_approximation(spark):
-    for line in metrics.bootstrap_intervals(literal_frame(spark, [(200, 530, 130, 1140)], COUNTS)).collect():
+    counts = literal_frame(spark, [(200, 530, 130, 1140)], COUNTS)
+    for line in metrics.bootstrap_intervals(counts).collect():
         error = (line.estimate * (1 - line.estimate) / line.base_rows) ** 0.5
         assert line.lower_bound == pytest.approx(line.estimate - 1.96 * error, abs=error)
         assert line.upper_bound == pytest.approx(line.estimate + 1.96 * error, abs=error)
@@ -85,7 +88,8 @@ def test_bootstrap_intervals_are_close_to_the_normal_approximation(spark):
 
 @pytest.mark.parametrize("true_negatives", [0, 9])
 def test_a_metric_without_rows_has_no_interval(spark, true_negatives):
-    lines = tuples(metrics.bootstrap_intervals(literal_frame(spark, [(0, 0, 0, true_negatives)], COUNTS)))
+    counts = literal_frame(spark, [(0, 0, 0, true_negatives)], COUNTS)
+    lines = tuples(metrics.bootstrap_intervals(counts))
     assert lines[1:] == [("precision", 0, None, None, None), ("recall", 0, None, None, None)]
 
 
@@ -95,7 +99,8 @@ def test_a_metric_without_rows_has_no_interval(spark, true_negatives):
 )
 def test_the_mean_rounds_exact_halves_away_from_zero(spark, score_sum, scored, mean):
     totals = literal_frame(spark, [(score_sum, scored)], "score_sum bigint, scored bigint")
-    assert totals.select(rounded_mean_overall(F.col("score_sum"), F.col("scored"))).first()[0] == mean
+    rounded = rounded_mean_overall(F.col("score_sum"), F.col("scored"))
+    assert totals.select(rounded).first()[0] == mean
 
 
 def assert_logistic_optimum(profiles: pd.DataFrame, tolerance: float) -> None:
@@ -103,7 +108,8 @@ def assert_logistic_optimum(profiles: pd.DataFrame, tolerance: float) -> None:
     indicators = pd.get_dummies(profiles[list(CATEGORIES)], dummy_na=True).to_numpy(float)
     probability = profiles.risk_probability
     residuals = (profiles.at_risk - profiles.students * probability) / profiles.students.sum()
-    intercepts = np.log(probability / (1 - probability)) - indicators @ (indicators.T @ residuals / 0.01)
+    coefficients = indicators.T @ residuals / 0.01
+    intercepts = np.log(probability / (1 - probability)) - indicators @ coefficients
     assert abs(residuals.sum()) < tolerance and np.ptp(intercepts) < tolerance
 
 
@@ -118,7 +124,8 @@ def test_the_regression_copes_with_a_perfect_and_rare_predictor(spark):
 
 
 def test_the_solver_for_many_terms_finds_the_same_optimum(spark):
-    assert_logistic_optimum(logistic_baseline(history_frame(spark), max_newton_terms=0).toPandas(), 1e-4)
+    fitted = logistic_baseline(history_frame(spark), max_newton_terms=0)
+    assert_logistic_optimum(fitted.toPandas(), 1e-4)
 
 
 def test_the_regression_has_no_probability_for_one_class(spark):
@@ -133,13 +140,15 @@ def lloyd(points: np.ndarray) -> list[tuple]:
         for cluster in set(nearest):
             centres[cluster] = points[nearest == cluster].mean(axis=0)
     failing = (points[:, :2] < 50).any(axis=1)
-    return [(n + 1, *centres[n], (nearest == n).sum(), failing[nearest == n].sum()) for n in range(4)]
+    members = [nearest == cluster for cluster in range(4)]
+    return [(n + 1, *centres[n], own.sum(), failing[own].sum()) for n, own in enumerate(members)]
 
 
 def test_clusters_agree_with_plain_k_means(spark, data_dirs):
     facts = read_table(spark, data_dirs["rough"], FACTS.name)
     points = facts.select(*SCORES).toPandas().to_numpy(float)
-    assert_same_rows(score_clusters(facts).collect(), lloyd(points[((points >= 0) & (points <= 100)).all(axis=1)]))
+    valid = ((points >= 0) & (points <= 100)).all(axis=1)
+    assert_same_rows(score_clusters(facts).collect(), lloyd(points[valid]))
 
 
 def test_ties_go_to_the_lowest_cluster_and_empty_clusters_stay(spark):

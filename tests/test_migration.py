@@ -23,10 +23,9 @@ def old_warehouse(spark, folder, **extra_fact_columns) -> Warehouse:
         {"student_id": number, "demographic_id": member, "intervention_id": 2}
         for number, member in enumerate([7, 3, 9, None, 404])
     ]
+    members = [{"demographic_id": key, "gender": gender} for key, gender in genders.items()]
     tables = {
-        DEMOGRAPHICS: frame(
-            spark, DEMOGRAPHICS.schema, [{"demographic_id": n, "gender": g} for n, g in genders.items()]
-        ),
+        DEMOGRAPHICS: frame(spark, DEMOGRAPHICS.schema, members),
         INTERVENTIONS: frame(spark, INTERVENTIONS.schema, [{"intervention_id": n} for n in (1, 2)]),
         FACTS: frame(spark, TABLE_SCHEMAS["legacy_facts"], facts).withColumns(extra_fact_columns),
     }
@@ -44,9 +43,11 @@ def test_migration_merges_backfills_and_is_safe_to_rerun(spark, folder):
     after = warehouse.snapshot()
     facts = after.read(FACTS).orderBy("student_id").collect()
     assert [fact.demographic_id for fact in facts] == [3, 3, 9, None, 404]
-    assert {(fact.intervention_id, fact.load_date, fact.source_file) for fact in facts} == {(1, MIGRATED_AT, None)}
+    assert {fact.intervention_id for fact in facts} == {1}
+    assert {(fact.load_date, fact.source_file) for fact in facts} == {(MIGRATED_AT, None)}
     assert len({uuid.UUID(fact.batch_id) for fact in facts}) == 5
-    assert tuples(after.read(DEMOGRAPHICS), "demographic_id", "gender") == [(3, "male "), (9, "male\t")]
+    survivors = tuples(after.read(DEMOGRAPHICS), "demographic_id", "gender")
+    assert survivors == [(3, "male "), (9, "male\t")]
     assert before.read(DEMOGRAPHICS).count() == 3
 
     assert migrate(warehouse) == MigrationResult({}, [])

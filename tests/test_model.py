@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from gradelake.errors import InvalidSource
 from gradelake.functions.risk import WITH_WRITING
-from gradelake.ml import split
+from gradelake.ml import forest, split
 from gradelake.ml.encoding import INDICATORS, indicator_encoder
 from gradelake.ml.forest import ForestSettings, fit_forest
 from gradelake.ml.labels import LABEL, profile_counts, with_class_weights, with_label
@@ -28,7 +28,14 @@ from tests.support import SMALL_FOREST, history_frame, pairwise_auc, settings, s
 
 
 def test_the_label_is_strict_ignores_writing_and_never_null(spark):
-    scores = [(49, 90, 90), (50, 90, 90), (None, 90, 90), (None, 40, 90), (90, 49.9, 90), (90, 90, 10)]
+    scores = [
+        (49, 90, 90),
+        (50, 90, 90),
+        (None, 90, 90),
+        (None, 40, 90),
+        (90, 49.9, 90),
+        (90, 90, 10),
+    ]
     rows = staged(spark, *(dict(zip(SCORES, each)) for each in scores))
     assert [row[LABEL] for row in with_label(rows).collect()] == [1, 0, 0, 1, 1, 0]
     assert [row[LABEL] for row in with_label(rows, WITH_WRITING).collect()] == [1, 0, 0, 1, 1, 1]
@@ -68,7 +75,8 @@ def test_folds_are_dealt_in_key_order_within_each_class(spark):
 
 
 def test_the_forest_learns_the_signal_and_tolerates_odd_rows(spark, model):
-    rows = [{"lunch_type": "free"}, {}, {"gender": "unseen"}, {"gender": "x" * 5000}, dict.fromkeys(CATEGORIES)]
+    rows = [{"lunch_type": "free"}, {}, {"gender": "unseen"}, {"gender": "x" * 5000}]
+    rows.append(dict.fromkeys(CATEGORIES))
     scored = model.score_each(staged(spark, *rows)).collect()
     assert [row.predicted_risk for row in scored[:2]] == [1, 0]
     assert scored[2].risk_probability == scored[3].risk_probability
@@ -94,14 +102,17 @@ def test_the_leaf_minimum_counts_rows_and_not_profiles(spark, small_group, can_s
 
 def test_too_many_values_raise_the_leaf_size_and_keep_the_signal(spark, caplog):
     history = history_frame(spark).withColumn("parental_education", F.expr("record_id div 6"))
-    fitted = fit_forest(profile_counts(with_label(history)), replace(SMALL_FOREST, max_indicators=50))
+    few_indicators = replace(SMALL_FOREST, max_indicators=50)
+    fitted = fit_forest(profile_counts(with_label(history)), few_indicators)
     assert "More than 50 category values" in caplog.text
     assert len(fitted.terms) <= 50 and fitted.forest.getMinWeightFractionPerNode() == 0.1
     flags = set(tuples(fitted.score_each(history), "lunch_type", "predicted_risk"))
     assert flags == {("free", 1), ("standard", 0)}
 
 
-def test_counts_train_the_forest_that_the_rows_would(spark, data_dirs):
+@pytest.mark.parametrize("samples", [0, forest.ENOUGH_SAMPLES])
+def test_counts_train_the_forest_that_the_rows_would(spark, data_dirs, monkeypatch, samples):
+    monkeypatch.setattr(forest, "ENOUGH_SAMPLES", samples)
     rows = with_label(read_table(spark, data_dirs["sample"], "exam_results"))
     from_counts = fit_forest(profile_counts(rows), ForestSettings(trees=100))
     encoder = indicator_encoder(from_counts.terms)
@@ -149,7 +160,8 @@ def test_the_version_follows_the_content_alone(spark, model, folder):
 
 def test_the_training_record_adds_up(model_store, model):
     record = model_store.training_records().first()
-    assert (record.model_version, record.training_rows, record.test_rows) == (model.version, 480, 120)
+    assert record.model_version == model.version
+    assert (record.training_rows, record.test_rows) == (480, 120)
     assert sum(record.confusion) == 120
     assert record.features == list(CATEGORIES) and record.trained_at_utc is not None
     assert record.at_risk_label_definition == "math_score < 50 OR reading_score < 50"
@@ -159,9 +171,16 @@ def test_the_training_record_adds_up(model_store, model):
 # The damaged documents are made up for the test; None stands for the hash of the content.
 @pytest.mark.parametrize(
     ("metadata", "version"),
-    [(json.dumps({"model_version": "named"}), "named"), ("{}", "unknown"), ('{"model_v', None), (None, None)],
+    [
+        (json.dumps({"model_version": "named"}), "named"),
+        ("{}", "unknown"),
+        ('{"model_v', None),
+        (None, None),
+    ],
 )
-def test_the_version_falls_back_to_the_content_hash(model_store, model, folder, tmp_path, metadata, version):
+def test_the_version_falls_back_to_the_content_hash(
+    model_store, model, folder, tmp_path, metadata, version
+):
     original, copy = urlparse(str(model_store.folder())).path, tmp_path / "1_copy"
     shutil.copytree(f"{original}/pipeline", copy / "pipeline")
     if metadata is not None:

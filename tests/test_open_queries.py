@@ -1,4 +1,4 @@
-"""Queries with generated ids or estimates: what is fixed matches SQL, the rest keeps its promises."""
+"""Queries with generated ids or estimates: what is fixed matches SQL, the rest keeps its bounds."""
 
 from __future__ import annotations
 
@@ -20,7 +20,15 @@ from gradelake.queries import (
     streams,
 )
 from gradelake.schema import CATEGORIES, DATA_COLUMNS, DEMOGRAPHICS, INTERVENTIONS, MEASURES
-from tests.support import AS_FACT, LOADABLE, assert_same_rows, at_risk, database, pairwise_auc, tuples
+from tests.support import (
+    AS_FACT,
+    LOADABLE,
+    assert_same_rows,
+    at_risk,
+    database,
+    pairwise_auc,
+    tuples,
+)
 
 
 @pytest.fixture(params=["sample", "rough", "empty"])
@@ -41,7 +49,10 @@ def assert_numbered(result) -> None:
 
 def test_load_star_schema(spark, data_dir, sql):
     facts = loading.load_star_schema(spark, data_dir)
-    expected = sql(f"SELECT {AS_FACT}, predicted_risk FROM staging_scores QUALIFY bool_and({LOADABLE}) OVER ()")
+    expected = sql(
+        f"""SELECT {AS_FACT}, predicted_risk FROM staging_scores
+        QUALIFY bool_and({LOADABLE}) OVER ()"""
+    )
     assert_same_rows(tuples(facts, *CATEGORIES, *MEASURES), expected)
     assert_numbered(facts)
     lineages = set(tuples(facts, "batch_id", "load_date", "source_file", "model_version"))
@@ -56,7 +67,8 @@ def test_stream_star_load(spark, data_dir, sql):
     assert_same_rows(tuples(facts, *CATEGORIES, *MEASURES), expected)
     assert_numbered(facts)
     members = set(tuples(facts, *DEMOGRAPHICS.columns))
-    assert len(members) == len({member[0] for member in members}) == len({member[1:] for member in members})
+    ids, texts = {member[0] for member in members}, {member[1:] for member in members}
+    assert len(members) == len(ids) == len(texts)
     resolved = {row[:2] for row in sql(sql_definitions()["resolve_dimension_keys"])}
     assert resolved <= set(tuples(facts, "demographic_id", "intervention_id"))
 
@@ -90,7 +102,10 @@ def test_read_published(spark, data_dir, sql):
 
 @pytest.mark.parametrize(
     ("query", "dimension"),
-    [(dimensions.upsert_demographics, DEMOGRAPHICS), (dimensions.upsert_interventions, INTERVENTIONS)],
+    [
+        (dimensions.upsert_demographics, DEMOGRAPHICS),
+        (dimensions.upsert_interventions, INTERVENTIONS),
+    ],
 )
 def test_upserts(spark, data_dir, sql, query, dimension):
     def fold(texts):
@@ -124,20 +139,23 @@ def test_at_risk_log_append(spark, data_dir, sql):
 
 def test_migrations(spark, data_dir, sql):
     def survivor(table, dimension):
-        key, texts = dimension.primary_key, [f"lower(trim({name}, ' '))" for name in dimension.natural_key]
-        lowest = f"SELECT {key} AS id, min({key}) OVER (PARTITION BY {', '.join(texts)}) AS kept FROM {table}"
+        key = dimension.primary_key
+        texts = ", ".join(f"lower(trim({name}, ' '))" for name in dimension.natural_key)
+        lowest = f"SELECT {key} AS id, min({key}) OVER (PARTITION BY {texts}) AS kept FROM {table}"
         return f"coalesce((SELECT kept FROM ({lowest}) WHERE id = {key}), {key}) AS {key}"
 
-    repointed = f"{survivor('legacy_demographics', DEMOGRAPHICS)}, {survivor(INTERVENTIONS.name, INTERVENTIONS)}"
+    sources = {"legacy_demographics": DEMOGRAPHICS, INTERVENTIONS.name: INTERVENTIONS}
+    new_ids = ", ".join(survivor(*source) for source in sources.items())
     expectations = {
-        dimensions.migrate_legacy_warehouse: f"SELECT * REPLACE ({repointed}) FROM legacy_facts",
+        dimensions.migrate_legacy_warehouse: f"SELECT * REPLACE ({new_ids}) FROM legacy_facts",
         dimensions.migrate_lineage: "FROM legacy_facts",
     }
     for query, statement in expectations.items():
         facts = query(spark, data_dir)
         expected = [(*row, dimensions.MIGRATED_AT, None, None) for row in sql(statement)]
         assert_same_rows(facts.drop("batch_id").collect(), expected)
-        assert len({uuid.UUID(batch_id) for (batch_id,) in tuples(facts, "batch_id")}) == len(expected)
+        batch_ids = {uuid.UUID(batch_id) for (batch_id,) in tuples(facts, "batch_id")}
+        assert len(batch_ids) == len(expected)
 
 
 def test_score_percentiles_approx(spark, data_dir, sql):
@@ -179,7 +197,13 @@ def test_roc_auc_approx(spark, data_dir):
 
 def test_metric_bootstrap_intervals(spark, data_dir, sql):
     tn, fp, fn, tp = (cell[2] for cell in sorted(sql(sql_definitions()["confusion_matrix"])))
-    shares = {"precision": (tp, tp + fp), "recall": (tp, tp + fn), "accuracy": (tp + tn, tp + fp + fn + tn)}
-    expected = [(metric, base, hits / base if base else None) for metric, (hits, base) in shares.items()]
+    shares = {
+        "precision": (tp, tp + fp),
+        "recall": (tp, tp + fn),
+        "accuracy": (tp + tn, tp + fp + fn + tn),
+    }
+    expected = [
+        (metric, base, hits / base if base else None) for metric, (hits, base) in shares.items()
+    ]
     intervals = evaluation.metric_bootstrap_intervals(spark, data_dir)
     assert_same_rows(tuples(intervals, "metric", "base_rows", "estimate"), expected)

@@ -51,7 +51,7 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
 
 
 def test_row_numbers_have_no_gaps_and_do_not_depend_on_partitioning(spark):
-    stored = StoredRows.write(spark.range(0, 5000, numPartitions=7).select((F.col("id") % 3).alias("x")))
+    stored = StoredRows.write(spark.range(0, 5000, numPartitions=7).selectExpr("id % 3 AS x"))
     numbered = tuples(stored.numbered("n", 10))
     assert [number for number, _ in numbered] == list(range(10, 5010))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
@@ -59,10 +59,10 @@ def test_row_numbers_have_no_gaps_and_do_not_depend_on_partitioning(spark):
 
 
 def test_filtered_rows_are_numbered_where_they_lie(spark):
-    scan = StoredRows.write(spark.range(0, 100, numPartitions=2)).rows
-    kept = StoredRows(scan.where("id IN (10, 11, 14, 70)"))
-    assert kept.count() == 4
-    assert tuples(kept.numbered("n")) == [(1, 10), (2, 11), (5, 14), (6, 70)]
+    stored = StoredRows.write(spark.range(0, 100, numPartitions=2))
+    kept = stored.transform(lambda rows: rows.where("id IN (10, 11, 14, 70)"))
+    assert tuples(kept.numbered("n")) == [(11, 10), (12, 11), (15, 14), (71, 70)]
+    assert tuples(StoredRows(kept.rows).numbered("n")) == [(1, 10), (2, 11), (5, 14), (6, 70)]
 
 
 def test_positions_follow_the_order_however_the_keys_are_spread(spark):
@@ -93,12 +93,13 @@ def test_staging_is_replaced_with_its_schema_while_a_load_keeps_its_batch(spark)
     second = staged(spark, {"gender": ""}, {"gender": None})
     staging.replace(second)
     assert tuples(spark.table("staging_under_test")) == tuples(second)
-    assert first.count() == 3
+    assert first.rows.count() == 3
 
 
 def test_staging_in_an_external_database(spark):
     url = "jdbc:derby:memory:staging;create=true"
-    batch = staged(spark, {"gender": " Male\t", "math_score": 49.9}, {"gender": ""}, {"gender": None})
+    rows = [{"gender": " Male\t", "math_score": 49.9}, {"gender": ""}, {"gender": None}]
+    batch = staged(spark, *rows)
     replace_database_table(spark.range(3), url, "staged")
     replace_database_table(batch, url, "staged", connections=2)
     assert tuples(spark.read.jdbc(url, "staged")) == tuples(batch)

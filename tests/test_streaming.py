@@ -54,9 +54,12 @@ def deliveries(spark):
 def test_lines_go_to_silver_or_aside(spark, folder, arrive, deliveries):
     job = LineCleaner(folder / "out", deliveries)
     # The malformed lines are made up for the test.
-    for lines in ([(1, "a", " "), (2, "a", "x,y"), (3, "b", LINE)], [(4, "a", LINE), (5, "a", f"{LINE},")]):
+    first = [(1, "a", " "), (2, "a", "x,y"), (3, "b", LINE)]
+    second = [(4, "a", LINE), (5, "a", f"{LINE},")]
+    for lines in (first, second):
         arrive(job, literal_frame(spark, lines, TABLE_SCHEMAS["bronze_lines"]))
-    assert tuples(job.silver.read(), "line_id", "dt", "batch_id", "math_score") == [(4, NOON.date(), "a", 80)]
+    kept = tuples(job.silver.read(), "line_id", "dt", "batch_id", "math_score")
+    assert kept == [(4, NOON.date(), "a", 80)]
     assert tuples(job.set_aside.read(), "line_id", "status", "line_text") == [
         (2, "dropped", "x,y"),
         (3, "rejected", LINE),
@@ -78,7 +81,8 @@ def test_the_star_gets_each_fact_and_member_once(spark, folder, arrive, warehous
     arrive(job, staged(spark, {"gender": "FEMALE "}, {"gender": "a"}))
     gold = warehouse.snapshot()
     assert tuples(gold.read(DEMOGRAPHICS), "demographic_id", "gender") == [(1, "female"), (2, "a")]
-    assert tuples(gold.read(FACTS), "student_id", "source_file") == [(n, "feed") for n in range(1, 5)]
+    facts = tuples(gold.read(FACTS), "student_id", "source_file")
+    assert facts == [(number, "feed") for number in range(1, 5)]
     assert tuples(job.set_aside.read(), "disposition") == [("null_category",)]
 
 
@@ -102,7 +106,7 @@ def test_a_repeat_raises_no_alert_however_late_it_comes(spark, folder, arrive):
     next_year = {**entry, "log_date": NOON.replace(year=2027)}
     for entries in ([entry, entry, {**entry, "student_id": None}], [next_year], [entry]):
         arrive(job, frame(spark, AT_RISK_LOG.schema, entries))
-    assert tuples(job.alerts.read()) == [(date(2026, 6, 10), 1, None, 80), (date(2027, 6, 10), 1, None, 80)]
+    assert tuples(job.alerts.read()) == [(date(year, 6, 10), 1, None, 80) for year in (2026, 2027)]
 
 
 def test_late_results_revise_their_own_day(spark, folder, arrive):

@@ -16,7 +16,13 @@ from gradelake.plans import catalog
 from gradelake.plans.at_risk_job import log_at_risk_students
 from gradelake.plans.backfill import append_missing_batches, replay_silver
 from gradelake.plans.quarantine import load_with_quarantine
-from gradelake.plans.star_load import insert_members, load_star_schema, upsert_dimension, write_facts
+from gradelake.plans.star_load import (
+    checked_batch,
+    insert_members,
+    load_star_schema,
+    upsert_dimension,
+    write_facts,
+)
 from gradelake.queries.common import facts_with_categories
 from gradelake.schema import (
     AT_RISK_LOG,
@@ -29,7 +35,6 @@ from gradelake.schema import (
     RECORD_SCHEMA,
 )
 from gradelake.sources.dataset import TABLE_SCHEMAS
-from gradelake.sources.stored_rows import StoredRows
 from gradelake.sources.warehouse import Warehouse
 from tests.support import frame, staged, tuples
 
@@ -62,8 +67,10 @@ def test_identical_rows_are_different_students_with_the_loads_lineage(spark, war
 
 def test_spellings_share_a_member_and_ids_never_change(spark, warehouse):
     load_star_schema(warehouse, staged(spark, {"gender": "male "}, {"gender": " Male"}))
-    load_star_schema(warehouse, staged(spark, {"gender": "MALE  "}, {"gender": "male\t"}, {"gender": " "}))
-    assert stored(warehouse, DEMOGRAPHICS, "demographic_id", "gender") == [(1, "Male"), (2, ""), (3, "male\t")]
+    second = staged(spark, {"gender": "MALE  "}, {"gender": "male\t"}, {"gender": " "})
+    load_star_schema(warehouse, second)
+    members = stored(warehouse, DEMOGRAPHICS, "demographic_id", "gender")
+    assert members == [(1, "Male"), (2, ""), (3, "male\t")]
     assert stored(warehouse, FACTS, "student_id") == [(1,), (2,), (3,)]
     assert stored(warehouse, FACTS, "demographic_id") == [(1,), (2,), (3,)]
 
@@ -82,7 +89,8 @@ def test_scores_are_cut_toward_zero_and_limits_are_inclusive(spark, warehouse):
         {"math_score": 2**31 - 0.5, "reading_score": -(2**31) - 0.5, "gender": f" {'x' * 50} "},
     ]
     load_star_schema(warehouse, staged(spark, *rows))
-    assert stored(warehouse, FACTS, *MEASURES) == [(49, 0, None, None), (2**31 - 1, -(2**31), 80, 0)]
+    facts = stored(warehouse, FACTS, *MEASURES)
+    assert facts == [(49, 0, None, None), (2**31 - 1, -(2**31), 80, 0)]
 
 
 def test_empty_staging_empties_the_facts_and_keeps_the_members(spark, warehouse):
@@ -101,7 +109,9 @@ def test_empty_staging_empties_the_facts_and_keeps_the_members(spark, warehouse)
         ({}, {"model_version": "v" * 65}, "text_too_long in model_version"),
     ],
 )
-def test_a_refused_load_names_its_cause_and_leaves_no_trace(spark, warehouse, tmp_path, row, lineage, rule):
+def test_a_refused_load_names_its_cause_and_leaves_no_trace(
+    spark, warehouse, tmp_path, row, lineage, rule
+):
     with pytest.raises(LoadRefused) as refusal:
         load_star_schema(warehouse, staged(spark, {"gender": "new"}, row), Lineage(**lineage))
     assert list(refusal.value.violations) == [rule]
@@ -109,11 +119,13 @@ def test_a_refused_load_names_its_cause_and_leaves_no_trace(spark, warehouse, tm
 
 
 def test_keys_are_enforced_on_new_rows(spark, warehouse):
-    batch = StoredRows.write(staged(spark, {}, {"gender": "FEMALE"}))
-    with pytest.raises(LoadRefused, match="no_member in dim_demographics: 2 rows"):
-        warehouse.change("", lambda draft: write_facts(draft, batch, Lineage().columns(), keep_history=False))
+    rows = staged(spark, {}, {"gender": "FEMALE"})
+    with checked_batch(rows) as batch:
+        build = partial(write_facts, batch=batch, lineage=Lineage().columns(), keep_history=False)
+        with pytest.raises(LoadRefused, match="no_member in dim_demographics: 2 rows"):
+            warehouse.change("facts without their members", build)
     with pytest.raises(LoadRefused, match="duplicate_member"):
-        warehouse.change("", lambda draft: insert_members(draft, DEMOGRAPHICS, batch.rows))
+        warehouse.change("a member twice", lambda draft: insert_members(draft, DEMOGRAPHICS, rows))
 
 
 def test_readers_see_the_old_load_until_all_of_the_new_is_published(spark, warehouse):
@@ -126,7 +138,9 @@ def test_readers_see_the_old_load_until_all_of_the_new_is_published(spark, wareh
         raise OSError("lost the cluster")
 
     with pytest.raises(OSError):
-        load_star_schema(warehouse, staged(spark, {"gender": "new"}), before_publish=fail_at_the_last_moment)
+        load_star_schema(
+            warehouse, staged(spark, {"gender": "new"}), before_publish=fail_at_the_last_moment
+        )
     assert warehouse.snapshot().manifest == early_reader.manifest
 
     load_star_schema(warehouse, staged(spark, {"gender": "new"}))
@@ -135,9 +149,10 @@ def test_readers_see_the_old_load_until_all_of_the_new_is_published(spark, wareh
 
 
 def test_racing_loads_neither_duplicate_members_nor_lose_rows(spark, warehouse):
-    batches = [staged(spark, {"gender": "shared"}, {"gender": f"own {number}"}) for number in range(3)]
-    run_together(spark, [partial(load_star_schema, warehouse, each, keep_history=True) for each in batches])
-    assert stored(warehouse, DEMOGRAPHICS, "gender") == [("own 0",), ("own 1",), ("own 2",), ("shared",)]
+    batches = [staged(spark, {"gender": "shared"}, {"gender": own}) for own in "abc"]
+    append = partial(load_star_schema, warehouse, keep_history=True)
+    run_together(spark, [partial(append, batch) for batch in batches])
+    assert stored(warehouse, DEMOGRAPHICS, "gender") == [("a",), ("b",), ("c",), ("shared",)]
     assert stored(warehouse, FACTS, "student_id") == [(number,) for number in range(1, 7)]
     assert all(check.passed for check in catalog.verify_keys(warehouse.snapshot()).collect())
 
@@ -146,7 +161,9 @@ def test_a_change_to_other_tables_does_not_force_a_repeat(spark, warehouse):
     load_star_schema(warehouse, staged(spark, {"math_score": 1}))
     logged = []
     load_star_schema(
-        warehouse, staged(spark, {}), before_publish=lambda _: logged.append(log_at_risk_students(warehouse))
+        warehouse,
+        staged(spark, {}),
+        before_publish=lambda _: logged.append(log_at_risk_students(warehouse)),
     )
     assert logged == [1] and len(stored(warehouse, AT_RISK_LOG)) == 1
     assert stored(warehouse, FACTS, "math_score") == [(80,)]
@@ -200,7 +217,8 @@ def test_quarantined_rows_are_kept_unchanged_and_add_no_member(spark, warehouse,
     rows = [{}, {"gender": " x ", "math_score": 3e9}, {"gender": None, "math_score": None}]
     load_with_quarantine(warehouse, frame(spark, RECORD_SCHEMA, rows), folder / "aside")
     aside = spark.read.parquet(str(folder / "aside"))
-    assert tuples(aside, "gender", "disposition", "column_name") == [(" x ", "score_overflow", "math_score")]
+    reasons = tuples(aside, "gender", "disposition", "column_name")
+    assert reasons == [(" x ", "score_overflow", "math_score")]
     assert stored(warehouse, DEMOGRAPHICS, "gender") == [("female",)]
     assert stored(warehouse, FACTS, "predicted_risk") == [(None,)]
 
@@ -208,11 +226,15 @@ def test_quarantined_rows_are_kept_unchanged_and_add_no_member(spark, warehouse,
 @pytest.fixture
 def silver(spark):
     rows = [("a", "one"), ("a", "ONE"), ("b", "two"), ("b", "one"), ("c", "three"), ("c", None)]
-    return frame(spark, TABLE_SCHEMAS["silver_scores"], [{"batch_id": b, "gender": g} for b, g in rows])
+    records = [{"batch_id": batch_id, "gender": gender} for batch_id, gender in rows]
+    return frame(spark, TABLE_SCHEMAS["silver_scores"], records)
 
 
 def test_a_replay_ends_like_loading_one_batch_after_another(spark, warehouse, silver):
-    runs = [{"batch_id": batch, "received_at": MORNING, "source_file": f"{batch}.csv"} for batch in "abc"]
+    runs = [
+        {"batch_id": batch, "received_at": MORNING, "source_file": f"{batch}.csv"}
+        for batch in "abc"
+    ]
     report = replay_silver(warehouse, silver, frame(spark, TABLE_SCHEMAS["deliveries"], runs))
     assert tuples(report) == [
         ("a", 1, "loaded", 2, 1, 1, 2),
