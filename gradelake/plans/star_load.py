@@ -73,7 +73,7 @@ def load_star_schema(
             return result
 
         result = warehouse.change(f"load batch {lineage.batch_id}", build)
-    logger.info("Loaded batch %s: %s", lineage.batch_id, result)
+    logger.info("Loaded %d facts; new members: %s", result.fact_rows, result.new_members)
     return result
 
 

@@ -9,9 +9,9 @@ from gradelake.queries import common
 from gradelake.schema import CATEGORIES, DATA_COLUMNS, DIMENSIONS, LINEAGE_COLUMNS, MEASURES, SCORES
 from gradelake.sources.dataset import read_table, read_tables
 from gradelake.sources.scratch import new_workspace
+from gradelake.streaming import monitors
 from gradelake.streaming.alerts import AlertFeed, AtRiskLogger
 from gradelake.streaming.ingest import LineCleaner, RiskScorer, StarLoader
-from gradelake.streaming.monitors import DailyRiskMonitor, DeliveryMonitor, EducationMonitor
 from gradelake.streaming.replay import replay
 
 
@@ -62,21 +62,22 @@ def stream_log_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_performance_by_education(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the education report up to date while facts arrive; its final state."""
     facts, demographics = read_tables(spark, data_dir, "fact_scores", "dim_demographics")
-    job = EducationMonitor(new_workspace(spark, "education"), demographics)
-    replay(facts.select("demographic_id", *MEASURES), job.writer)
+    job = monitors.EducationMonitor(new_workspace(spark, "education"), demographics)
+    replay(facts.select("demographic_id", *MEASURES), job.writer, monitors.STATE_PARTITIONS)
     return job.report.read()
 
 
 def stream_daily_risk_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track the at-risk rate by exam day while results arrive out of order; its final state."""
-    job = DailyRiskMonitor(new_workspace(spark, "daily-risk"))
-    replay(read_table(spark, data_dir, "exam_results").select("taken_at", *SCORES), job.writer)
+    job = monitors.DailyRiskMonitor(new_workspace(spark, "daily-risk"))
+    records = read_table(spark, data_dir, "exam_results")
+    replay(records.select("taken_at", *SCORES), job.writer, monitors.STATE_PARTITIONS)
     return job.report.read()
 
 
 def stream_delivery_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch arriving batches for dropped, unloadable and late rows; each batch's final status."""
     records, deliveries = read_tables(spark, data_dir, "exam_results", "deliveries")
-    job = DeliveryMonitor(new_workspace(spark, "delivery-status"), deliveries)
-    replay(records.drop("record_id"), job.writer)
+    job = monitors.DeliveryMonitor(new_workspace(spark, "delivery-status"), deliveries)
+    replay(records.drop("record_id"), job.writer, monitors.STATE_PARTITIONS)
     return job.report.read()

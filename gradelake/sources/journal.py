@@ -40,6 +40,13 @@ class RunReport:
     model_version: str | None = None
     reason: str | None = None
 
+    def __str__(self) -> str:
+        summary = (
+            f"Batch {self.batch_id} ({self.source_file}) {self.outcome}: {self.rows_ingested} rows "
+            f"read, {self.rows_dropped} dropped, {self.predicted_at_risk} predicted at risk"
+        )
+        return f"{summary}; {self.reason}" if self.reason else summary
+
 
 _SCHEMA = (
     "batch_id string, received_at timestamp_ntz, source_file string, outcome string, "

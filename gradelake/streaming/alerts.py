@@ -48,7 +48,7 @@ class AlertFeed:
         return self.alerts.writer(candidates, self._raise_new)
 
     def _raise_new(self, candidates: DataFrame, epoch: int) -> None:
-        days = [day for (day,) in candidates.select("log_day").distinct().collect()]
+        days = [day.isoformat() for (day,) in candidates.select("log_day").distinct().collect()]
         raised = self.alerts.read().where(F.col("log_day").isin(days))
         fresh = (
             candidates.withColumn("is_new", F.lit(True))

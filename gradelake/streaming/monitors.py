@@ -22,6 +22,9 @@ from gradelake.schema import DEMOGRAPHICS
 from gradelake.sources.paths import SharedPath
 from gradelake.streaming.sinks import ReportTable
 
+# So little state is best kept in few stores; see ``watch_folder``.
+STATE_PARTITIONS = 2
+
 LATE_AFTER = timedelta(days=7)
 
 

@@ -16,10 +16,20 @@ ARRIVALS = 3
 StreamingJob = Callable[[DataFrame], DataStreamWriter]
 
 
-def watch_folder(inbox: SharedPath, schema: StructType | str) -> DataFrame:
-    """A stream of the Parquet files that are moved into the folder or below it."""
+def watch_folder(
+    inbox: SharedPath, schema: StructType | str, state_partitions: int | None = None
+) -> DataFrame:
+    """A stream of the Parquet files that are moved into the folder or below it.
+
+    A job keeps one state store per shuffle partition. With ``state_partitions`` the stream gets a
+    session of its own that has this many, instead of the number that suits batch jobs.
+    """
+    spark = inbox.spark
+    if state_partitions:
+        spark = spark.newSession()
+        spark.conf.set("spark.sql.shuffle.partitions", state_partitions)
     inbox.make_folder()
-    reader = inbox.spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     return reader.parquet(inbox.pattern)
 
 
@@ -32,7 +42,12 @@ def catch_up(writer: DataStreamWriter) -> None:
         query.stop()
 
 
-def replay(rows: DataFrame, job: StreamingJob, arrivals: int = ARRIVALS) -> None:
+def replay(
+    rows: DataFrame,
+    job: StreamingJob,
+    state_partitions: int | None = None,
+    arrivals: int = ARRIVALS,
+) -> None:
     """Run a new streaming job over all the rows, in several arrivals, and wait for it.
 
     The rows' files are dealt to the arrivals in turn, last file first, so they come out of order.
@@ -47,4 +62,4 @@ def replay(rows: DataFrame, job: StreamingJob, arrivals: int = ARRIVALS) -> None
         for arrival in range(min(arrivals, len(files))):
             for name in files[arrival::arrivals]:
                 (waiting / name).move_if_absent(inbox / name)
-            catch_up(job(watch_folder(inbox, rows.schema)))
+            catch_up(job(watch_folder(inbox, rows.schema, state_partitions)))
