@@ -87,6 +87,12 @@ def _run(spark: SparkSession, options: Namespace) -> bool:
     return all(report.outcome == Outcome.LOADED for report in reports)
 
 
+def _restore(spark: SparkSession, options: Namespace) -> None:
+    """Write a batch's file out of the archive again, and print the path to run it from."""
+    archive = Lake(spark, options.lake).archive
+    print(archive.restore(options.batch_id, SharedPath(spark, options.to)))
+
+
 def _replay(spark: SparkSession, options: Namespace) -> None:
     """Load all runs that silver keeps again, in their original order."""
     lake = Lake(spark, options.lake)
@@ -196,6 +202,9 @@ def _parser() -> argparse.ArgumentParser:
 
     add("inspect", _inspect, files)
     add("run", _run, lake).add_argument("files", nargs="*", help="CSV files or folders of parts")
+    restore = add("restore", _restore, lake)
+    restore.add_argument("batch_id")
+    restore.add_argument("to", help="a folder that does not exist yet")
     add("replay", _replay, lake, output)
     add("log-at-risk", _log_at_risk, lake)
     add("migrate", _migrate, lake)

@@ -24,7 +24,7 @@ class Lake:
         self.archive = BronzeArchive(self.root / "bronze")
         self.silver = SilverZone(self.root / "silver")
         self.quarantine = self.root / "quarantine"
-        self.staging = StagingTable(spark)
+        self.staging = StagingTable.serving(self.root)
         self.warehouse = Warehouse(self.root / "gold")
         self.models = ModelStore(self.root / "models")
         self.journal = RunJournal(self.root / "runs")

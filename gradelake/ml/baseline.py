@@ -10,12 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradelake.errors import InvalidSource
+from gradelake.functions.columns import named
 from gradelake.functions.measures import total
-from gradelake.functions.text import folded
+from gradelake.functions.text import folded_columns
 from gradelake.ml.encoding import INDICATORS, indicator_encoder, with_terms
 from gradelake.ml.labels import LABEL, profile_counts, split_by_class, with_label
 from gradelake.schema import CATEGORIES
-from gradelake.sources.scratch import materialize
+from gradelake.sources.scratch import materialize, materialize_measured
 
 # The objective is the mean log loss plus half this times the sum of squared coefficients.
 PENALTY = 0.01
@@ -37,9 +38,12 @@ def logistic_baseline(history: DataFrame, max_newton_terms: int = MAX_NEWTON_TER
     The features are unscaled indicators of all folded values, and the intercept is not penalised.
     With only one class there is no optimum, and the probability is null.
     """
-    cleaned = with_label(history).withColumns({name: folded(name) for name in CATEGORIES})
-    profiles = materialize(profile_counts(cleaned))
-    positives, negatives = profiles.agg(total("positives"), total("negatives")).first()
+    sums = {name: total(name) for name in ("positives", "negatives")}
+    spellings = profile_counts(with_label(history))
+    profiles, classes = materialize_measured(
+        spellings.groupBy(*folded_columns(CATEGORIES)).agg(*named(sums)), sums
+    )
+    positives, negatives = classes["positives"], classes["negatives"]
     vocabulary = with_terms(profiles).select("term").distinct()
     terms = sorted(row.term for row in vocabulary.take(MAX_TERMS + 1))
     if len(terms) > MAX_TERMS:

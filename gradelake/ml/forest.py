@@ -53,34 +53,46 @@ class ForestSettings:
     seed: int = SEED
 
 
-def fit_forest(profiles: DataFrame, settings: ForestSettings = ForestSettings()) -> RiskModel:
-    """Fit encoder, class weights and forest on ``profile_counts``, which are read several times.
+class ForestTrainer:
+    """Encoder and class weights learned from ``profile_counts``, on which forests can be fitted.
 
     Every row counts. The same counts give the same model, on any cluster and in any order.
     """
-    cells = split_by_class(profiles)
-    terms, leaf_share = _usable_terms(cells, settings)
-    encoder = indicator_encoder(terms)
-    samples = _weighted_samples(encoder.transform(cells), len(terms), settings)
-    classifier = RandomForestClassifier(
-        featuresCol=INDICATORS,
-        labelCol=LABEL,
-        weightCol="weight",
-        numTrees=settings.trees,
-        maxDepth=settings.max_depth,
-        minInstancesPerNode=settings.min_leaf_rows,
-        minWeightFractionPerNode=leaf_share,
-        bootstrap=False,
-        subsamplingRate=IN_BAG_SHARE,
-        featureSubsetStrategy="sqrt",
-        maxBins=2,
-        seed=settings.seed,
-        cacheNodeIds=True,
-    )
-    # The copy leaves out the training summary, which would drag the session into scoring tasks.
-    forest = classifier.fit(checkpointed(_declared_binary(samples, len(terms)))).copy()
-    forest.setProbabilityCol(PROBABILITIES).setRawPredictionCol("").setPredictionCol("")
-    return RiskModel(PipelineModel([*encoder.stages, forest]))
+
+    def __init__(self, profiles: DataFrame, settings: ForestSettings):
+        cells = split_by_class(profiles)
+        self.settings = settings
+        self.terms, self.leaf_share = _usable_terms(cells, settings)
+        encoded = indicator_encoder(self.terms).transform(cells)
+        samples = _weighted_samples(encoded, len(self.terms), settings)
+        self.samples = checkpointed(_declared_binary(samples, len(self.terms)))
+
+    def fit(self, max_depth: int) -> RiskModel:
+        """The model with trees of at most that depth."""
+        classifier = RandomForestClassifier(
+            featuresCol=INDICATORS,
+            labelCol=LABEL,
+            weightCol="weight",
+            numTrees=self.settings.trees,
+            maxDepth=max_depth,
+            minInstancesPerNode=self.settings.min_leaf_rows,
+            minWeightFractionPerNode=self.leaf_share,
+            bootstrap=False,
+            subsamplingRate=IN_BAG_SHARE,
+            featureSubsetStrategy="sqrt",
+            maxBins=2,
+            seed=self.settings.seed,
+            cacheNodeIds=True,
+        )
+        # The copy leaves out the training summary, which would drag the session into tasks.
+        forest = classifier.fit(self.samples).copy()
+        forest.setProbabilityCol(PROBABILITIES).setRawPredictionCol("").setPredictionCol("")
+        return RiskModel(PipelineModel([*indicator_encoder(self.terms).stages, forest]))
+
+
+def fit_forest(profiles: DataFrame, settings: ForestSettings = ForestSettings()) -> RiskModel:
+    """Fit encoder, class weights and forest on ``profile_counts``, which are read several times."""
+    return ForestTrainer(profiles, settings).fit(settings.max_depth)
 
 
 def _usable_terms(cells: DataFrame, settings: ForestSettings) -> tuple[list[str], float]:

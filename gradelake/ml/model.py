@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from gradelake.functions.measures import total
 from gradelake.functions.model_metadata import UNKNOWN_VERSION
 from gradelake.schema import CATEGORIES
+from gradelake.sources.paths import SharedPath
 from gradelake.sources.scratch import materialize_measured
 
 PROBABILITIES = "_probabilities"
@@ -45,17 +46,21 @@ class RiskModel:
     def forest(self) -> RandomForestClassificationModel:
         return self.pipeline.stages[-1]
 
-    def score(self, rows: DataFrame, lookup_bytes: int = LOOKUP_BYTES) -> DataFrame:
+    def score(
+        self, rows: DataFrame, lookup_bytes: int = LOOKUP_BYTES, folder: SharedPath | None = None
+    ) -> DataFrame:
         """Set ``risk_probability``, ``predicted_risk`` and ``model_version`` on every row.
 
         Walking hundreds of trees costs far more than reading a row, and most rows repeat a few
-        profiles. So the profiles are scored first, and the rows look theirs up without a shuffle.
-        If they do not all fit in ``lookup_bytes``, rows with a rare one go through the forest.
+        profiles. So the profiles are scored first and stored, by default in the scratch space, and
+        the rows look theirs up without a shuffle. If the profiles do not all fit in
+        ``lookup_bytes``, the rows that have a rare one go through the forest.
         """
         size = F.octet_length(F.concat_ws("", *CATEGORIES)) + ENTRY_BYTES
         profiles, totals = materialize_measured(
             self.score_profiles(rows.groupBy(*CATEGORIES).count()),
             {"rows": total("count"), "bytes": total(size)},
+            folder,
         )
         if totals["bytes"] <= lookup_bytes:
             return self._finish(_look_up(rows, profiles), F.col("_known"), rows.columns)

@@ -10,7 +10,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradelake.functions.columns import struct_array
 from gradelake.functions.measures import total
 from gradelake.operators.ordering import range_bounds, sum_before, with_range
 from gradelake.sources.literals import literal_frame
@@ -30,17 +29,14 @@ def roc_auc(outcomes: DataFrame, score: str, groups: Sequence[str] = ()) -> Data
 
 def roc_auc_by_batch(outcomes: DataFrame, score: str) -> DataFrame:
     """``roc_auc`` for each batch (scope ``batch``) and for all rows together (scope ``all``)."""
-    scopes = struct_array(
-        [
-            {"scope": F.lit("batch"), "batch_id": F.col("batch_id")},
-            {"scope": F.lit("all"), "batch_id": F.lit("")},
-        ]
-    )
-    scoped = outcomes.select(F.inline(scopes), score, "positives", "negatives")
+    # Each row counts once under its batch, and once under null for the whole.
+    twice = outcomes.withColumn("batch_id", F.explode(F.array("batch_id", F.lit(None))))
     # A row without a score, so that the overall line appears even if there is no batch.
-    overall = literal_frame(outcomes.sparkSession, [("all", "")], "scope string, batch_id string")
-    scoped = scoped.unionByName(overall, allowMissingColumns=True)
-    return _rank_sum(scoped, score, ["scope", "batch_id"], range_bounds(outcomes, score))
+    overall = literal_frame(outcomes.sparkSession, [(None,)], "batch_id string")
+    scoped = twice.unionByName(overall, allowMissingColumns=True)
+    scope = F.when(F.isnull("batch_id"), "all").otherwise("batch").alias("scope")
+    ranked = _rank_sum(scoped, score, ["batch_id"], range_bounds(outcomes, score))
+    return ranked.select(scope, "*").fillna("", ["batch_id"])
 
 
 def estimate_roc_auc(
@@ -88,8 +84,8 @@ def _rank_sum(
         total(F.when(scored, F.col("positives"))).alias("positives"),
         total(F.when(scored, F.col("negatives"))).alias("negatives"),
     )
-    steps = with_range(steps, score, bounds).withColumn("points", _pairs())
-    ranges = _merge_steps(steps, [*groups, "_range"], score)
+    steps = with_range(steps, score, bounds).repartitionById(len(bounds) + 1, "_range")
+    ranges = _merge_steps(steps.withColumn("points", _pairs()), [*groups, "_range"], score)
     ranked = _merge_steps(ranges, groups, "_range")
     return ranked.withColumn("roc_auc", _area("points")).drop("points")
 

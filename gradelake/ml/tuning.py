@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradelake.concurrency import run_together
-from gradelake.ml.forest import ForestSettings, fit_forest
+from gradelake.ml.forest import ForestSettings, ForestTrainer
 from gradelake.ml.labels import LABEL, profile_counts, select_features, with_label
 from gradelake.ml.roc import roc_auc
 from gradelake.ml.split import with_folds
@@ -30,23 +29,24 @@ def cross_validate_depth(
     ``chosen`` marks the depth with the best mean, the smallest among equals. The history is
     reduced to counts per fold and profile once, and all the fits share those.
     """
+    spark = history.sparkSession
     labelled = select_features(with_label(history), RECORD_KEY, LABEL)
     profiles = materialize(profile_counts(with_folds(labelled, RECORD_KEY, folds), "fold"))
+    trainings = [profiles.where(F.col("fold") != fold) for fold in range(folds)]
+    trainers = run_together(spark, [partial(ForestTrainer, each, settings) for each in trainings])
 
     def score_fold(depth: int, fold: int) -> DataFrame:
-        held_out = F.col("fold") == fold
-        model = fit_forest(profiles.where(~held_out), replace(settings, max_depth=depth))
-        scored = model.score_each(profiles.where(held_out))
+        scored = trainers[fold].fit(depth).score_each(profiles.where(F.col("fold") == fold))
         outcomes = scored.select("fold", "positives", "negatives", "risk_probability")
         return materialize(outcomes.withColumn("max_depth", F.lit(depth)))
 
     trials = [(depth, fold) for depth in sorted(depths, reverse=True) for fold in range(folds)]
     fits = [partial(score_fold, *trial) for trial in trials]
-    scored = reduce(DataFrame.union, run_together(history.sparkSession, fits))
+    scored = reduce(DataFrame.union, run_together(spark, fits))
     trial_key = ["max_depth", "fold"]
     best_first = Window.orderBy(F.desc_nulls_last("mean_auc"), "max_depth")
     return (
-        literal_frame(history.sparkSession, trials, "max_depth int, fold int")
+        literal_frame(spark, trials, "max_depth int, fold int")
         .join(roc_auc(scored, "risk_probability", trial_key), trial_key, "left")
         .fillna(0, ["positives", "negatives"])
         .select(

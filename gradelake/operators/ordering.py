@@ -14,6 +14,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gradelake.sources.scratch import materialize
+
 # Every core gets a range, as far as that leaves ranges within these sizes.
 MIN_RANGE_ROWS = 20_000
 MAX_RANGE_ROWS = 4_000_000
@@ -64,15 +66,17 @@ def with_position(rows: DataFrame, groups: Sequence[str], order: str, name: str)
     The group and order columns must not be null.
     """
     keys = [*groups, "_range"]
-    ranged = with_range(rows, order, range_bounds(rows, order))
-    offsets = (
+    bounds = range_bounds(rows, order)
+    ranged = with_range(rows, order, bounds)
+    offsets = materialize(
         ranged.groupBy(*keys)
         .count()
         .select(*keys, sum_before("count", groups, "_range").alias("_offset"))
     )
     within_range = F.row_number().over(Window.partitionBy(*keys).orderBy(order))
     return (
-        ranged.withColumn("_within", within_range)
+        ranged.repartitionById(len(bounds) + 1, "_range")
+        .withColumn("_within", within_range)
         .join(offsets, keys)
         .select(*rows.columns, (F.col("_offset") + F.col("_within") - 1).alias(name))
     )

@@ -12,7 +12,7 @@ from gradelake.concurrency import run_together
 from gradelake.functions.columns import struct_array
 from gradelake.functions.measures import share_or_zero, total
 from gradelake.functions.text import folded
-from gradelake.schema import CATEGORIES, DATA_COLUMNS, SCORES, SUBJECTS
+from gradelake.schema import CATEGORIES, SCORES, SUBJECTS
 from gradelake.sources.scratch import materialize
 
 PERCENTILES = (10, 25, 50, 75, 90)
@@ -139,13 +139,12 @@ def distinct_profiles(records: DataFrame) -> DataFrame:
     A profile is the five raw categories, and a record those and the scores. Only HyperLogLog
     sketches are shuffled, and the overall figures are the union of the batches' sketches.
     """
-    counted = {"profiles": CATEGORIES, "distinct_records": DATA_COLUMNS}
-    sketches = [
-        F.hll_sketch_agg(_fingerprint(columns), SKETCH_BITS).alias(name)
-        for name, columns in counted.items()
-    ]
+    counted = ("profiles", "distinct_records")
+    hashed = records.withColumn("profiles", _fingerprint(*CATEGORIES))
+    hashed = hashed.withColumn("distinct_records", _fingerprint("profiles", *SCORES))
+    sketches = [F.hll_sketch_agg(name, SKETCH_BITS).alias(name) for name in counted]
     row_count = F.count("*").alias("row_count")
-    batches = materialize(records.groupBy("batch_id").agg(row_count, *sketches))
+    batches = materialize(hashed.groupBy("batch_id").agg(row_count, *sketches))
     overall = batches.select(
         F.lit("all").alias("scope"),
         F.lit("").alias("batch_id"),
@@ -162,6 +161,6 @@ def _stored_together(*counts: DataFrame) -> list[DataFrame]:
     return run_together(counts[0].sparkSession, [partial(materialize, each) for each in counts])
 
 
-def _fingerprint(columns: Sequence[str]) -> Column:
+def _fingerprint(*columns: str) -> Column:
     # The hash skips nulls, so without the flags (null, "a") would equal ("a", null).
     return F.xxhash64(*columns, *(F.isnull(name) for name in columns))

@@ -23,7 +23,7 @@ from gradelake.functions.measures import total
 from gradelake.operators import members
 from gradelake.operators.lineage import Lineage
 from gradelake.schema import CATEGORIES, DATA_COLUMNS, DIMENSIONS, FACTS, Table
-from gradelake.sources.scratch import materialize_measured, scratch_root
+from gradelake.sources.scratch import materialize_measured, temporary_workspace
 from gradelake.sources.stored_rows import StoredRows, stored
 from gradelake.sources.warehouse import Draft, Warehouse
 
@@ -148,11 +148,9 @@ def _checked_profiles(rows: DataFrame, columns: Sequence[str]) -> Iterator[tuple
         # A text is judged once per combination, a score once per row.
         offending = F.when(found, F.count("*")) if column in texts else F.count_if(found)
         counts[f"{reason} in {column}"] = offending
-    with scratch_root(rows.sparkSession).temporary_folder() as scratch:
+    with temporary_workspace(rows.sparkSession) as folder:
         profiles, totals = materialize_measured(
-            rows.groupBy(*texts).agg(*named(counts)),
-            {name: total(name) for name in counts},
-            scratch / "profiles",
+            rows.groupBy(*texts).agg(*named(counts)), {name: total(name) for name in counts}, folder
         )
         size = totals.pop("rows")
         LoadRefused.raise_if_any(totals)

@@ -59,7 +59,7 @@ def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     models = read_table(spark, data_dir, "model_files")
     warehouse = common.working_warehouse(spark, data_dir, *DIMENSIONS, FACTS)
     run = latest_run(with_model_version(deliveries, models), silver)
-    staging = StagingTable(spark)
+    staging = StagingTable.serving(warehouse.root)
     loaded = run is not None and common.is_accepted(
         lambda: medallion.silver_to_gold(warehouse, staging, silver, Lineage.of_run(run))
     )

@@ -83,7 +83,7 @@ def silver_read(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staging_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage all silver rows, replace them with the current batch, and read the table by name."""
-    staging = StagingTable(spark)
+    staging = StagingTable(spark, "gradelake_staging")
     for batch in read_tables(spark, data_dir, "silver_scores", "staging_scores"):
         staging.replace(batch)
     return staging.read()

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from gradelake.functions.csv_format import BYTE_ORDER_MARK
 from gradelake.operators.ordering import sum_before
+from gradelake.sources.csv_export import write_csv_parts
 from gradelake.sources.csv_files import Delivery, read_lines
 from gradelake.sources.paths import SharedPath
 from gradelake.sources.scratch import materialize
@@ -18,7 +19,7 @@ from gradelake.sources.scratch import materialize
 logger = logging.getLogger(__name__)
 
 _SCHEMA = (
-    "archive_name string, part int, part_bytes bigint, block_start bigint, position bigint, "
+    "source_file string, part int, part_bytes bigint, block_start bigint, position bigint, "
     "line_text string, dt date, batch_id string"
 )
 _BATCH = ["dt", "batch_id"]
@@ -44,9 +45,7 @@ class BronzeArchive:
         pending = [delivery for delivery in deliveries if not self.holds(delivery)]
         if not pending:
             return []
-        name = F.concat_ws("_", "dt", F.substring("batch_id", 1, 8), "source_file")
         lines = read_lines(self.root.spark, pending, line_separator="\n")
-        lines = lines.withColumn("archive_name", name).drop("source_file")
         with self.root.temporary_folder() as draft:
             lines.write.mode("append").partitionBy(*_BATCH).parquet(str(draft))
             for day in draft.names():
@@ -60,9 +59,20 @@ class BronzeArchive:
         batches = (self.root / f"dt={delivery.run_date}").names()
         return f"batch_id={delivery.batch_id}" in map(unquote, batches)
 
-    def read(self) -> DataFrame:
-        """Each archived delivery as one file: its header as line 1, then its data lines."""
+    def restore(self, batch_id: str, folder: SharedPath) -> SharedPath:
+        """Write an archived delivery out as CSV again, below a new folder, and return its path."""
+        lines = self.read(batch_id)
+        header = lines.where(F.col("line_number") == 1).first()
+        if header is None:
+            raise FileNotFoundError(f"No batch {batch_id} in {self.root}")
+        body = lines.where(F.col("line_number") > 1).withColumnRenamed("line_number", "line_id")
+        return write_csv_parts(body, {batch_id: header.line_text}, folder)[batch_id]
+
+    def read(self, batch_id: str | None = None) -> DataFrame:
+        """Each archived delivery, or the given one: its header as line 1, then its data lines."""
         stored = self.root.spark.read.schema(_SCHEMA).parquet(self.root.pattern)
+        if batch_id is not None:
+            stored = stored.where(F.col("batch_id") == batch_id)
         index = F.col("position") - F.col("first_position")
         mark = F.when(F.col("has_mark") & (index == 0), BYTE_ORDER_MARK).otherwise("")
         return (
@@ -80,7 +90,7 @@ class BronzeArchive:
 
 def _block_offsets(stored: DataFrame) -> DataFrame:
     """Where each block of lines starts in its delivery; one row per split of the raw files."""
-    blocks = stored.groupBy(*_BLOCK, "part_bytes").agg(
+    blocks = stored.groupBy(*_BLOCK, "part_bytes", "source_file").agg(
         F.min("position").alias("first_position"),
         F.count("*").alias("lines"),
         F.sum(F.octet_length("line_text") + 1).alias("line_bytes"),
@@ -94,6 +104,7 @@ def _block_offsets(stored: DataFrame) -> DataFrame:
     hidden_bytes = F.col("part_bytes") - F.sum("line_bytes").over(part)
     return blocks.select(
         *_BLOCK,
+        F.concat_ws("_", "dt", F.substring("batch_id", 1, 8), "source_file").alias("archive_name"),
         (F.col("first_position") + repeated_header).alias("first_position"),
         (F.col("lines") - repeated_header).alias("lines"),
         (starts_part & is_first_part & hidden_bytes.isin(2, 3)).alias("has_mark"),

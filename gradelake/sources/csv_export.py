@@ -1,7 +1,9 @@
-"""Turning the landing zone's line table into the CSV deliveries that the pipeline reads."""
+"""Writing a table of raw lines, from the landing zone or the archive, out as CSV deliveries."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,24 +17,34 @@ from gradelake.sources.paths import SharedPath
 def export_deliveries(
     deliveries: DataFrame, lines: DataFrame, folder: SharedPath
 ) -> list[Delivery]:
-    """Write each waiting delivery below ``folder``, and return them in order of arrival.
-
-    A delivery becomes a folder of parts, each starting with the header, so that many tasks share
-    a large file. Read in name order, the parts hold its lines unchanged and in ``line_id`` order.
-    """
+    """Write each waiting delivery below ``folder``, and return them in order of arrival."""
     files = waiting_files(deliveries).collect()
     files.sort(key=lambda file: (file.received_at, file.batch_id))
-    headers = literal_frame(
+    paths = write_csv_parts(lines, {file.batch_id: file.header_line for file in files}, folder)
+    return [
+        Delivery(paths[file.batch_id], file.batch_id, file.received_at, file.source_file)
+        for file in files
+    ]
+
+
+def write_csv_parts(
+    lines: DataFrame, headers: Mapping[str, str], folder: SharedPath
+) -> dict[str, SharedPath]:
+    """Write the lines of each batch that ``headers`` names, and return their paths by batch id.
+
+    A batch becomes a folder of parts, each starting with the header, so that many tasks share a
+    large file. Read in name order, the parts hold its lines unchanged and in ``line_id`` order.
+    """
+    files = literal_frame(
         lines.sparkSession,
-        [(number, file.batch_id, file.header_line) for number, file in enumerate(files)],
+        [(number, *file) for number, file in enumerate(headers.items())],
         "delivery int, batch_id string, header_line string",
     )
     bounds = range_bounds(lines, "line_id")
     ranged = with_range(lines, "line_id", bounds)
-
-    body = ranged.join(headers, "batch_id").select("delivery", "_range", "line_id", "line_text")
+    body = ranged.join(files, "batch_id").select("delivery", "_range", "line_id", "line_text")
     heads = (
-        headers.join(ranged.select("batch_id", "_range").distinct(), "batch_id", "left")
+        files.join(ranged.select("batch_id", "_range").distinct(), "batch_id", "left")
         .fillna(0, ["_range"])
         .select("delivery", "_range", F.col("header_line").alias("line_text"))
     )
@@ -45,7 +57,4 @@ def export_deliveries(
         .option("maxRecordsPerFile", 0)
         .text(str(folder))
     )
-    return [
-        Delivery(folder / f"delivery={number}", file.batch_id, file.received_at, file.source_file)
-        for number, file in enumerate(files)
-    ]
+    return {batch_id: folder / f"delivery={number}" for number, batch_id in enumerate(headers)}

@@ -5,7 +5,8 @@ from __future__ import annotations
 import math
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -38,6 +39,13 @@ def new_workspace(spark: SparkSession, label: str) -> SharedPath:
     return scratch_root(spark) / f"{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_workspace(spark: SparkSession) -> Iterator[SharedPath]:
+    """Yield an unused path in the scratch space, and afterwards remove what was written there."""
+    with scratch_root(spark).temporary_folder() as folder:
+        yield folder / "work"
+
+
 def rows_per_file(spark: SparkSession, row_count: int | None) -> int:
     """The ``maxRecordsPerFile`` that leaves a file for each core to read, if the count is known.
 

@@ -2,35 +2,35 @@
 
 from __future__ import annotations
 
-import uuid
+import zlib
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gradelake.sources.paths import SharedPath
-from gradelake.sources.scratch import rows_per_file, scratch_root
+from gradelake.sources.scratch import new_workspace, rows_per_file
 from gradelake.sources.stored_rows import StoredRows
 
-DEFAULT_NAME = "gradelake_staging"
-
 
 class StagingTable:
     """A table in the session's catalog whose rows and schema are replaced as a whole.
 
-    Every batch gets a new folder, by default in the scratch space, and the name is pointed at it.
-    A load that still reads the batch before is therefore not disturbed.
+    Every batch gets a new folder in the scratch space, and the name is pointed at it. A load that
+    still reads the batch before is therefore not disturbed.
     """
 
-    def __init__(
-        self, spark: SparkSession, name: str = DEFAULT_NAME, root: SharedPath | None = None
-    ):
+    def __init__(self, spark: SparkSession, name: str):
         self.spark = spark
         self.name = name
-        self.root = root or scratch_root(spark)
+
+    @classmethod
+    def serving(cls, root: SharedPath) -> StagingTable:
+        """The table for loads into ``root``, named so that installations can share a catalog."""
+        return cls(root.spark, f"gradelake_staging_{zlib.crc32(str(root).encode()):08x}")
 
     def replace(self, rows: DataFrame, row_count: int | None = None) -> StoredRows:
         """Make ``rows`` the whole table, creating it if need be, and return them as stored."""
-        folder = self.root / f"staging-{uuid.uuid4().hex}"
+        folder = new_workspace(self.spark, "staging")
         writer = rows.write.option("maxRecordsPerFile", rows_per_file(self.spark, row_count))
         writer.saveAsTable(self.name, format="parquet", mode="overwrite", path=str(folder))
         return StoredRows.at(folder, rows.schema.toDDL())

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gradelake.sources.literals import lookup_frame
 from gradelake.sources.paths import SharedPath
-from gradelake.sources.scratch import materialize, scratch_root
+from gradelake.sources.scratch import materialize, temporary_workspace
 
 
 class StoredRows:
@@ -73,8 +73,8 @@ def stored(rows: DataFrame | StoredRows, row_count: int | None = None) -> Iterat
     if isinstance(rows, StoredRows):
         yield rows
         return
-    with scratch_root(rows.sparkSession).temporary_folder() as scratch:
-        yield StoredRows(materialize(rows, scratch / "rows", row_count))
+    with temporary_workspace(rows.sparkSession) as folder:
+        yield StoredRows(materialize(rows, folder, row_count))
 
 
 def _measure_files(rows: DataFrame) -> list[Row]:

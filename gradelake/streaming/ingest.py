@@ -16,6 +16,7 @@ from gradelake.operators.lineage import Lineage
 from gradelake.plans.star_load import load_star_schema
 from gradelake.schema import CATEGORIES, RECORD_SCHEMA, SCORED_SCHEMA
 from gradelake.sources.paths import SharedPath
+from gradelake.sources.scratch import temporary_workspace
 from gradelake.sources.warehouse import Warehouse
 from gradelake.streaming.sinks import EpochTable
 
@@ -63,7 +64,8 @@ class RiskScorer:
         return self.predictions.writer(records.select("record_id", *CATEGORIES), self._score)
 
     def _score(self, records: DataFrame, epoch: int) -> None:
-        self.predictions.append(self.model.score(records), epoch)
+        with temporary_workspace(records.sparkSession) as lookup:
+            self.predictions.append(self.model.score(records, folder=lookup), epoch)
 
 
 class StarLoader:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from gradelake.sources.paths import SharedPath
-from gradelake.sources.scratch import rows_per_file, scratch_root
+from gradelake.sources.scratch import rows_per_file, temporary_workspace
 
 ARRIVALS = 3
 
@@ -53,7 +53,7 @@ def replay(
     The rows' files are dealt to the arrivals in turn, last file first, so they come out of order.
     The job stops after each arrival, and starts again from nothing but its checkpoint.
     """
-    with scratch_root(rows.sparkSession).temporary_folder() as scratch:
+    with temporary_workspace(rows.sparkSession) as scratch:
         waiting, inbox = scratch / "waiting", scratch / "inbox"
         arrival_rows = max(rows.count() // arrivals, 1)
         file_rows = min(arrival_rows, rows_per_file(rows.sparkSession, arrival_rows))

@@ -148,6 +148,22 @@ def test_a_corrected_file_never_erases_what_was_archived(spark, tmp_path, folder
     ]
 
 
+def test_an_archived_file_is_restored_and_reads_like_the_original(spark, tmp_path, folder):
+    lines = [f'"a, {number}",b,c,d,e,1,2,{number}\r' for number in range(60)]
+    original = delivery(spark, tmp_path / "a.csv", lines)
+    other = delivery(spark, tmp_path / "b.csv", [LINE])
+    archive = BronzeArchive(folder / "archive")
+    archive.store([original, other])
+    restored = replace(original, path=archive.restore("a", folder / "restored"))
+    assert tuples(ingest(spark, [restored]).records) == tuples(ingest(spark, [original]).records)
+
+    archive.store([replace(restored, batch_id="again")])
+    columns = ("line_number", "line_text")
+    assert tuples(archive.read("again"), *columns) == tuples(archive.read("a"), *columns)
+    with pytest.raises(FileNotFoundError):
+        archive.restore("unknown", folder / "nothing")
+
+
 def landing_zone(spark, files: dict[str, list[str]]):
     arrival = {"received_at": datetime(2026, 6, 1), "source_file": "x", "header_line": HEADER}
     deliveries = [{"batch_id": batch, **arrival} for batch in files]
