@@ -17,7 +17,7 @@ from gradelake.lake import Lake
 from gradelake.ml.forest import ForestSettings
 from gradelake.ml.training import train_and_save
 from gradelake.operators import lineage
-from gradelake.plans import catalog
+from gradelake.plans import catalog, continuous
 from gradelake.plans.at_risk_job import log_at_risk_students
 from gradelake.plans.backfill import replay_silver
 from gradelake.plans.install import install
@@ -32,6 +32,7 @@ from gradelake.sources.journal import Outcome
 from gradelake.sources.paths import SharedPath
 from gradelake.sources.staging import replace_database_table
 from gradelake.sources.warehouse import Warehouse
+from gradelake.streaming.replay import catch_up
 
 logger = logging.getLogger(__name__)
 
@@ -87,6 +88,17 @@ def _run(spark: SparkSession, options: Namespace) -> bool:
     return all(report.outcome == Outcome.LOADED for report in reports)
 
 
+def _stream(spark: SparkSession, options: Namespace) -> None:
+    """Run a streaming job over the Parquet files that arrive in a folder."""
+    deliveries = spark.read.parquet(options.deliveries) if options.deliveries else None
+    inbox = SharedPath(spark, options.inbox)
+    writer = continuous.stream_writer(Lake(spark, options.lake), options.job, inbox, deliveries)
+    if options.every:
+        writer.trigger(processingTime=options.every).start().awaitTermination()
+    else:
+        catch_up(writer)
+
+
 def _restore(spark: SparkSession, options: Namespace) -> None:
     """Write a batch's file out of the archive again, and print the path to run it from."""
     archive = Lake(spark, options.lake).archive
@@ -202,6 +214,13 @@ def _parser() -> argparse.ArgumentParser:
 
     add("inspect", _inspect, files)
     add("run", _run, lake).add_argument("files", nargs="*", help="CSV files or folders of parts")
+
+    stream = add("stream", _stream, lake)
+    stream.add_argument("job", choices=continuous.INPUT_TABLES)
+    stream.add_argument("inbox")
+    stream.add_argument("--deliveries", metavar="PATH", help="Parquet table of the deliveries")
+    stream.add_argument("--every", metavar="INTERVAL", help="keep running, as in '5 minutes'")
+
     restore = add("restore", _restore, lake)
     restore.add_argument("batch_id")
     restore.add_argument("to", help="a folder that does not exist yet")

@@ -18,6 +18,11 @@ def share_or_zero(part: Column, whole: Column) -> Column:
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
 
 
+def clamped(probability: str) -> Column:
+    """A non-null probability forced into 0 to 1, since a broken model may have stored anything."""
+    return F.expr(f"least(greatest({probability}, 0D), 1D)")
+
+
 def score_totals() -> list[Column]:
     """Aggregates ``score_sum`` and ``scored`` over the facts that have all three scores.
 

@@ -27,4 +27,5 @@ class Lake:
         self.staging = StagingTable.serving(self.root)
         self.warehouse = Warehouse(self.root / "gold")
         self.models = ModelStore(self.root / "models")
+        self.streams = self.root / "streams"
         self.journal = RunJournal(self.root / "runs")

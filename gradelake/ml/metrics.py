@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradelake.functions.columns import struct_array
-from gradelake.functions.measures import share_or_zero, total
+from gradelake.functions.measures import clamped, share_or_zero, total
 from gradelake.functions.risk import is_at_risk
 from gradelake.functions.text import folded
 from gradelake.ml.split import SEED
@@ -95,7 +95,7 @@ def threshold_sweep(outcomes: DataFrame, score: str) -> DataFrame:
     Each row is counted once, under the highest threshold that it exceeds. The sweep is then a
     running sum over at most 102 rows.
     """
-    nearest = F.rint(F.least(F.greatest(score, F.lit(0.0)), F.lit(1.0)) * 100).cast("int")
+    nearest = F.rint(clamped(score) * 100).cast("int")
     exceeded = F.when(F.col(score) > nearest / 100, nearest).otherwise(nearest - 1)
     thresholds = literal_frame(
         outcomes.sparkSession,
@@ -130,6 +130,26 @@ def threshold_sweep(outcomes: DataFrame, score: str) -> DataFrame:
     )
 
 
+def calibration(outcomes: DataFrame, probability: str, groups: Sequence[str] = ()) -> DataFrame:
+    """Per group and tenth of the probability scale: the mean probability and the actual rate.
+
+    A model trained on balanced classes ranks well but overstates the risk; this shows how far.
+    """
+    tenth = F.least(F.floor(clamped(probability) * 10), F.lit(9)).cast("int")
+    rows = F.col("positives") + F.col("negatives")
+    return (
+        outcomes.where(F.isnotnull(probability))
+        .groupBy(*groups, (tenth * 10).alias("band_percent"))
+        .agg(
+            F.sum(rows).alias("students"),
+            F.sum("positives").alias("at_risk"),
+            (F.sum(rows * F.col(probability)) / F.sum(rows)).alias("mean_probability"),
+            (F.sum("positives") / F.sum(rows)).alias("at_risk_rate"),
+        )
+        .withColumn("overstatement", F.col("mean_probability") - F.col("at_risk_rate"))
+    )
+
+
 def subgroup_error_rates(outcomes: DataFrame) -> DataFrame:
     """Per folded category value: how often its students are missed or wrongly flagged."""
     tp, fp, fn, tn = (F.sum(cell) for cell in CELLS)

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradelake.functions.measures import total
+from gradelake.functions.measures import clamped, total
 from gradelake.operators.ordering import range_bounds, sum_before, with_range
 from gradelake.sources.literals import literal_frame
 from gradelake.sources.scratch import materialize
@@ -48,9 +48,8 @@ def estimate_roc_auc(
     probabilities crowd so closely that the bound exceeds the tolerance is computed exactly.
     """
     scored = outcomes.where(F.isnotnull(probability))
-    clamped = F.least(F.greatest(probability, F.lit(0.0)), F.lit(1.0))
     bins = (
-        scored.groupBy(*groups, F.floor(clamped * HISTOGRAM_BINS).alias("bin"))
+        scored.groupBy(*groups, F.floor(clamped(probability) * HISTOGRAM_BINS).alias("bin"))
         .agg(
             F.sum("positives").alias("positives"),
             F.sum("negatives").alias("negatives"),

@@ -118,6 +118,19 @@ def with_fact_counts(
     return members.join(counts, dimension.primary_key, "left").fillna(0, [name])
 
 
+def unused_members(members: DataFrame, facts: DataFrame, dimension: Table) -> DataFrame:
+    """The members without facts. They pile up, since loads replace facts but only add members."""
+    return (
+        with_fact_counts(members, facts, dimension, "facts")
+        .where(F.col("facts") == 0)
+        .select(
+            F.lit(dimension.name).alias("table_name"),
+            F.col(dimension.primary_key).alias("member_id"),
+            F.concat_ws(" | ", *dimension.natural_key).alias("member_texts"),
+        )
+    )
+
+
 def duplicate_members(members: DataFrame, facts: DataFrame, dimension: Table) -> DataFrame:
     """Per natural key with several members: their number, and what a merge would repoint."""
     texts, key = dimension.natural_key, dimension.primary_key

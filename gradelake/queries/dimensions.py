@@ -62,6 +62,16 @@ def member_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return members.look_up_spellings(records, demographics, DEMOGRAPHICS)
 
 
+def unused_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dimension members that earlier loads inserted and no present fact refers to."""
+    facts = read_table(spark, data_dir, FACTS.name)
+    demographics, interventions = (
+        members.unused_members(rows, facts, dimension)
+        for dimension, rows in common.read_dimensions(spark, data_dir).items()
+    )
+    return demographics.unionByName(interventions)
+
+
 def duplicate_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The old demographics that have several members, and the facts a merge would repoint."""
     demographics, facts = read_tables(spark, data_dir, "legacy_demographics", "legacy_facts")

@@ -30,9 +30,12 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_auc_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each earlier model's AUC over everything it scored, within 0.005."""
-    models = read_table(spark, data_dir, "deliveries").select("batch_id", "model_id").dropna()
-    outcomes = _outcomes(spark, data_dir).join(models, "batch_id")
-    return roc.estimate_roc_auc(outcomes, "model_score", ["model_id"])
+    return roc.estimate_roc_auc(_outcomes_by_model(spark, data_dir), "model_score", ["model_id"])
+
+
+def probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each earlier model's probabilities, by tenths, beside the at-risk rates that followed."""
+    return metrics.calibration(_outcomes_by_model(spark, data_dir), "model_score", ["model_id"])
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,3 +56,8 @@ def model_recorded_vs_live(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.with_outcomes(read_table(spark, data_dir, "silver_scores"))
+
+
+def _outcomes_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    models = read_table(spark, data_dir, "deliveries").select("batch_id", "model_id").dropna()
+    return _outcomes(spark, data_dir).join(models, "batch_id")

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import logging
+import shutil
+from urllib.parse import urlparse
 
 import pytest
 
 from gradelake import cli
 from gradelake.lake import Lake
+from gradelake.plans.continuous import INPUT_TABLES
 from gradelake.queries import all_queries
 from gradelake.schema import AT_RISK_LOG, FACTS
 from gradelake.sources.dataset import table_path
@@ -56,6 +59,10 @@ def test_from_nothing_to_the_report_step_by_step(spark, run, good, bad, tmp_path
     facts = spark.read.parquet(str(tmp_path / "batch"))
     assert tuples(facts, "source_file") == [("good.csv",)] * 40
 
+    assert run("restore", root, facts.first().batch_id, tmp_path / "restored") == 0
+    assert run("inspect", capsys.readouterr().out.strip()) == 0
+    assert "records=40" in capsys.readouterr().out
+
 
 def test_install_does_it_all_and_only_once(spark, run, good, tmp_path):
     root, database = tmp_path / "lake", "jdbc:derby:memory:reports;create=true"
@@ -78,6 +85,24 @@ def test_an_adopted_warehouse_fails_verification_until_it_is_migrated(run, data_
     assert [run(command, root) for command in ("verify", "migrate", "verify")] == [1, 0, 0]
 
 
+@pytest.mark.parametrize(("job", "table"), INPUT_TABLES.items())
+def test_a_stream_takes_each_file_once(spark, run, model_store, data_dirs, tmp_path, job, table):
+    root, tables = tmp_path / "lake", data_dirs["rough"]
+    shutil.copytree(urlparse(str(model_store.root)).path, root / "models")
+    assert run("init", root, "--dim-demographics", table_path(tables, "dim_demographics")) == 0
+    command = ["stream", root, job, table_path(tables, table)]
+    for _ in range(2):
+        assert run(*command, "--deliveries", table_path(tables, "deliveries")) == 0
+    written = list((root / "streams" / job).rglob("epoch=*"))
+    assert {epoch.name for epoch in written} == {"epoch=0"}
+    assert all(spark.read.parquet(str(epoch)).count() for epoch in written)
+
+
+def test_a_stream_that_needs_the_deliveries_says_so(run, tmp_path, caplog):
+    assert run("stream", tmp_path / "lake", "clean", tmp_path / "inbox") == 1
+    assert "needs the table of deliveries" in caplog.text
+
+
 def test_every_ready_made_query_is_listed_and_can_be_run(run, data_dirs, capsys):
     with pytest.raises(SystemExit):
         run("query", "--help")
