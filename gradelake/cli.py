@@ -46,12 +46,13 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit code."""
     options = _parser().parse_args(arguments)
     _configure_logging(options.log_file)
-    started = time.monotonic()
+    started, failed = time.monotonic(), True
     try:
         failed = options.command(build_session(options.master), options) is False
     except (GradelakeError, OSError) as error:
         logger.error("%s", error)
-        failed = True
+    except Exception:
+        logger.exception("Unexpected failure")
     logger.info("%s after %.1f s", "Failed" if failed else "Done", time.monotonic() - started)
     return int(failed)
 

@@ -9,6 +9,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# Enough for the widest fan-out, three depths on three folds; further steps wait their turn.
 MAX_THREADS = 9
 
 Result = TypeVar("Result")

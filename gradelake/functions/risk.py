@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gradelake.schema import SCORES
 
+# The lowest score that passes an exam.
 PASS_MARK = 50
 
 

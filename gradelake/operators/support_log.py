@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gradelake.functions.risk import is_at_risk, is_failing
 from gradelake.operators.skew import salted_left_join
 
+# The advice that every log entry carries.
 INTERVENTION_NEEDED = "Math/Reading Support Required"
 
 

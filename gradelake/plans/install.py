@@ -34,12 +34,15 @@ def import_tables(warehouse: Warehouse, tables: Mapping[Table, DataFrame]) -> No
 def install(lake: Lake, history: DataFrame, source_file: str | None = None) -> Lineage:
     """Go from an empty folder to reports, and return the lineage of the first load.
 
-    This creates the warehouse and its views, trains and saves the model, runs the whole history
-    through silver into gold as one batch, setting unloadable rows aside, and starts the log.
+    This trains and saves the model, creates the warehouse and its views, runs the whole history
+    through silver into gold as one batch, setting unloadable rows aside, and starts the log. A
+    history that cannot be trained on leaves no warehouse behind, so the call can be repeated.
     """
+    if lake.warehouse.versions():
+        raise FileExistsError(f"There is an installation at {lake.root} already")
+    model = train_and_save(history, lake.models)
     Warehouse.create(lake.warehouse.root)
     serve_views(lake.warehouse)
-    model = train_and_save(history, lake.models)
 
     lineage = Lineage(source_file=source_file, model_version=model.version)
     day = lineage.load_date.date()

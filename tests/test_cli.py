@@ -66,6 +66,7 @@ def test_from_nothing_to_the_report_step_by_step(spark, run, good, bad, tmp_path
 
 def test_install_does_it_all_and_only_once(spark, run, good, tmp_path):
     root, database = tmp_path / "lake", "jdbc:derby:memory:reports;create=true"
+    assert run("install", root, delivery(spark, tmp_path / "no rows.csv", []).path) == 1
     assert [run("install", root, good) for _ in range(2)] == [0, 1]
     assert Lake(spark, root).warehouse.snapshot().read(FACTS).count() == 40
     assert run("sql", root, "--jdbc", database, "education") == 0
@@ -79,6 +80,11 @@ def test_inspect_names_the_unreadable_file_and_the_log_is_kept(run, good, bad, t
     assert "Failed after" in (tmp_path / "run.log").read_text()
 
 
+def test_an_error_from_spark_fails_the_command_and_is_logged(run, tmp_path, caplog):
+    assert run("query", "class_balance", tmp_path / "no tables") == 1
+    assert "exam_results.parquet" in caplog.text
+
+
 def test_an_adopted_warehouse_fails_verification_until_it_is_migrated(run, data_dirs, tmp_path):
     root, members = tmp_path / "lake", table_path(data_dirs["sample"], "legacy_demographics")
     assert run("init", root, "--dim-demographics", members) == 0
