@@ -18,12 +18,13 @@ from gradelake.errors import InvalidSource
 from gradelake.functions.csv_format import MISSING_MARKERS
 from gradelake.operators import landing
 from gradelake.schema import CATEGORIES, DATA_COLUMNS, SCORES
+from gradelake.session import session_settings
 from gradelake.sources.archive import BronzeArchive
 from gradelake.sources.csv_export import export_deliveries
 from gradelake.sources.csv_files import DELIVERY_COLUMNS, Delivery, ingest
 from gradelake.sources.dataset import TABLE_SCHEMAS
 from gradelake.sources.literals import literal_frame
-from tests.support import HEADER, LINE, assert_same_rows, delivery, frame, settings, tuples
+from tests.support import HEADER, LINE, assert_same_rows, delivery, frame, tuples
 
 MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "0"}
@@ -91,7 +92,7 @@ def test_odd_file_names_windows_line_ends_and_gzip(spark, tmp_path):
 def test_a_file_split_over_many_tasks_loses_only_its_header(spark, tmp_path):
     lines = [f"a,b,c,d,e,1,2,{number}" for number in range(900)]
     large = delivery(spark, tmp_path / "a.csv", lines)
-    with settings(spark, TINY_SPLITS):
+    with session_settings(spark, TINY_SPLITS):
         ingested = ingest(spark, [large])
         assert tuples(ingested.records, "writing_score") == [(number,) for number in range(900)]
     assert ingested.record_counts == {"a": 900}
@@ -123,7 +124,7 @@ def test_the_archive_returns_every_line_unchanged(spark, tmp_path, folder, start
     lines = [f"{start}any header\r", "", "  ", '"open quote']
     lines += [f"line {number % 7}" for number in range(500)]
     archive = BronzeArchive(folder / "archive")
-    with settings(spark, TINY_SPLITS):
+    with session_settings(spark, TINY_SPLITS):
         archive.store([delivery(spark, tmp_path / "0123456789.csv", "\n".join(lines) + end)])
     stored = archive.read()
     assert tuples(stored, "line_number", "line_text") == list(enumerate(lines, start=1))

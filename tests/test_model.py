@@ -23,8 +23,9 @@ from gradelake.ml.model import LOOKUP_BYTES
 from gradelake.ml.store import ModelStore
 from gradelake.ml.training import evaluate, train, train_and_save
 from gradelake.schema import CATEGORIES, SCORES
+from gradelake.session import session_settings
 from gradelake.sources.dataset import read_table
-from tests.support import SMALL_FOREST, history_frame, pairwise_auc, settings, staged, tuples
+from tests.support import SMALL_FOREST, history_frame, pairwise_auc, staged, tuples
 
 
 def test_the_label_is_strict_ignores_writing_and_never_null(spark):
@@ -148,7 +149,7 @@ def test_training_refuses_wrong_columns_and_an_empty_history(spark):
 
 def test_the_version_follows_the_content_alone(spark, model, folder):
     store = ModelStore(folder)
-    with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
         again = train_and_save(history_frame(spark).repartition(5), store, settings=SMALL_FOREST)
     other = train_and_save(history_frame(spark), store, settings=replace(SMALL_FOREST, seed=1))
     assert re.fullmatch("[0-9a-f]{12}", model.version)

@@ -15,10 +15,11 @@ from gradelake.operators.support_log import entry_staleness
 from gradelake.plans.star_load import load_star_schema
 from gradelake.queries import all_queries
 from gradelake.schema import DEMOGRAPHICS, FACTS
+from gradelake.session import session_settings
 from gradelake.sources.dataset import read_tables
 from gradelake.sources.silver import SilverZone
 from gradelake.sources.stored_rows import StoredRows
-from tests.support import STUDENT, executed_plan, history_frame, settings, staged, tuples
+from tests.support import STUDENT, executed_plan, history_frame, staged, tuples
 
 NO_BROADCAST = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -62,7 +63,7 @@ def test_rows_come_out_without_a_shuffle_or_python(plan_of, name):
 
 
 def test_filters_and_columns_reach_the_scan(spark, plan_of):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         at_risk, lookup = plan_of("at_risk_filter"), plan_of("batch_lookup")
     assert "LessThan(math_score,50)" in at_risk and "LessThan(reading_score,50)" in at_risk
     assert "ReadSchema: struct<student_id:bigint,math_score:int,reading_score:int>" in at_risk
@@ -100,7 +101,7 @@ def test_hot_and_null_keys_are_spread_and_all_rows_are_joined(spark):
     rows = spark.range(90_000).withColumn("key", key)
     lookup = spark.range(50_000).selectExpr("id AS key", "id * 2 AS value")
     assert skew.hot_keys(rows, "key") == [7]
-    with settings(spark, NO_BROADCAST):
+    with session_settings(spark, NO_BROADCAST):
         joined = skew.salted_left_join(rows, lookup, "key", spread_by="id")
         assert largest_share(joined, F.spark_partition_id()) < 0.2
         assert tuples(joined) == tuples(rows.join(lookup, "key", "left"))
@@ -122,7 +123,7 @@ def test_a_hot_member_is_split_when_its_dimension_is_too_large_to_broadcast(spar
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     }
-    with settings(spark, NO_BROADCAST | tiny_partitions):
+    with session_settings(spark, NO_BROADCAST | tiny_partitions):
         dimension = {DEMOGRAPHICS: warehouse.snapshot().read(DEMOGRAPHICS)}
         assert "skew=true" in executed_plan(members.with_member_ids(rows, dimension))
 

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from gradelake.concurrency import run_together
 from gradelake.operators.ordering import with_position
+from gradelake.session import session_settings
 from gradelake.sources.literals import literal_frame
 from gradelake.sources.scratch import scratch_root
 from gradelake.sources.silver import SilverZone
 from gradelake.sources.staging import StagingTable, replace_database_table
 from gradelake.sources.stored_rows import StoredRows
-from tests.support import settings, staged, tuples
+from tests.support import staged, tuples
 
 DAY = date(2026, 6, 1)
 
@@ -54,7 +55,7 @@ def test_row_numbers_have_no_gaps_and_do_not_depend_on_partitioning(spark):
     stored = StoredRows.write(spark.range(0, 5000, numPartitions=7).selectExpr("id % 3 AS x"))
     numbered = tuples(stored.numbered("n", 10))
     assert [number for number, _ in numbered] == list(range(10, 5010))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
         assert tuples(stored.numbered("n", 10)) == numbered
 
 
