@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gradelake.llm.id_filter import IdFilter
 from gradelake.llm.words import text_version, whole_text, without_spans
 from gradelake.session import session_settings
 from gradelake.sources.scratch import materialize, temporary_workspace
@@ -101,17 +102,25 @@ def cut_spans(documents: DataFrame, findings: DataFrame, separators: str) -> Dat
     return with_spans(documents, findings).select(rewritten).select("document.*")
 
 
-def one_row_per_id(documents: DataFrame, ids: DataFrame) -> DataFrame:
-    """The row of each listed ``doc_id``; of rows that share an id, the one with the least text.
+def without_ids(documents: DataFrame, dropped: DataFrame) -> DataFrame:
+    """One row for each ``doc_id`` that is not ``dropped``, and all rows without an id.
 
-    Rows without an id all stay.
+    Of rows that share an id, the one with the least text stays.
     """
-    rows = documents.select("doc_id", F.struct("*").alias("document"))
+    repeated = documents.groupBy("doc_id").count().where(F.col("count") > 1).dropna()
+    affected = materialize(
+        dropped.select("doc_id", F.lit(True).alias("dropped")).union(
+            repeated.select("doc_id", F.lit(False))
+        )
+    )
+    listed = IdFilter(affected)
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy("document.text"))
     return (
-        rows.join(ids.select("doc_id"), "doc_id", "left_semi")
+        listed.possible(documents)
+        .select("doc_id", F.struct("*").alias("document"))
+        .join(affected.where("dropped"), "doc_id", "left_anti")
         .withColumn("place", place)
-        .where(F.col("place") == 1)
+        .where((F.col("place") == 1) | F.isnull("doc_id"))
         .select("document.*")
-        .union(documents.where(F.isnull("doc_id")))
+        .union(listed.others(documents))
     )

@@ -13,7 +13,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradelake.llm.corpus import intermediate_tables, one_row_per_id
+from gradelake.llm.corpus import intermediate_tables, without_ids
+from gradelake.llm.id_filter import IdFilter
 from gradelake.llm.words import whole_text
 from gradelake.sources.scratch import materialize
 
@@ -49,7 +50,7 @@ def exact_duplicates(
         hashed = store(rows.drop("content"))
         repeated = hashed.groupBy("hash").count().where(F.col("count") > 1)
         suspects = store(hashed.join(repeated, "hash", "left_semi").select("doc_id"))
-        copies = store(rows.join(suspects, "doc_id", "left_semi"))
+        copies = store(IdFilter(suspects).possible(rows).join(suspects, "doc_id", "left_semi"))
         groups = copies.groupBy("hash", "content").agg(
             keeper("doc_id").alias("keep_id"), F.count("*").alias("group_size")
         )
@@ -69,7 +70,7 @@ def drop_exact_duplicates(
 ) -> DataFrame:
     """The documents that ``exact_duplicates`` keeps, with one row for each id."""
     found = exact_duplicates(documents, normalise, keep_largest_id)
-    return one_row_per_id(documents, found.where("kept"))
+    return without_ids(documents, found.where(~F.col("kept")))
 
 
 def _names(rows: DataFrame, struct: str) -> list[str]:

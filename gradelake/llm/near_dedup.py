@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from gradelake.llm import order_minhash
 from gradelake.llm.alignment import banded_distance
 from gradelake.llm.components import connected_components
-from gradelake.llm.corpus import TEXT_KEY, Store, intermediate_tables, one_row_per_id
+from gradelake.llm.corpus import TEXT_KEY, Store, intermediate_tables, without_ids
 from gradelake.llm.packed_text import Words, bounds_of, lists, map_texts, structs
 from gradelake.llm.words import PUNCTUATION, text_version, whole_text
 from gradelake.sources.scratch import materialize
@@ -101,7 +101,8 @@ def near_duplicate_classes(documents: DataFrame, similarity: Similarity = NEAR_C
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = NEAR_COPIES) -> DataFrame:
     """One row of each class, that with the smallest id, and all rows without an id."""
-    return one_row_per_id(documents, near_duplicate_classes(documents, similarity).where("kept"))
+    classes = near_duplicate_classes(documents, similarity)
+    return without_ids(documents, classes.where(~F.col("kept")))
 
 
 def _sketch_documents(texts: DataFrame, similarity: Similarity) -> DataFrame:
