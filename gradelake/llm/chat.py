@@ -121,9 +121,9 @@ def render_turns(turns: DataFrame, template: ChatTemplate = CHATML) -> DataFrame
 def format_conversations(turns: DataFrame, template: ChatTemplate = CHATML) -> DataFrame:
     """One row ``(conv_id, formatted, layout, escaped_turns)`` per conversation.
 
-    ``layout`` has for each turn its ``start``, the range ``text_start`` to ``text_end`` of its text,
-    in characters from 0, and ``loss``: whether that range is under the loss mask. The assembled
-    text is parsed once more, and the job fails rather than return one that differs from its source.
+    ``layout`` has for each turn its ``start``, its text's range ``text_start`` to ``text_end``, in
+    characters from 0, and ``loss``: whether that range is under the loss mask. The assembled text
+    is parsed once more, and the job fails rather than return one that differs from its source.
 
     Rows follow ``turn``, null last; ties go by role and then by text, and repeated rows all stay.
     Rows without a ``conv_id`` form one conversation. A conversation becomes one string and has to

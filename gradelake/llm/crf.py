@@ -127,10 +127,8 @@ def _tags(words: Words, spans: pa.Array) -> np.ndarray:
     text = np.repeat(np.arange(len(words.counts)), words.counts)
     places = (text << 32) + words.character_offsets(words.starts)
     flat, origins = spans.flatten(), pc.list_parent_indices(spans).to_numpy() << 32
-    opened, closed = (
-        np.searchsorted(np.sort(origins + flat.field(edge).fill_null(0).to_numpy()), places, "right")
-        for edge in ("start", "end")
-    )
+    edges = (origins + flat.field(edge).fill_null(0).to_numpy() for edge in ("start", "end"))
+    opened, closed = (np.searchsorted(np.sort(edge), places, "right") for edge in edges)
     return opened > closed
 
 

@@ -96,17 +96,22 @@ def find_contamination(
         merged_spans(hits, *summary)
         .groupBy(*TEXT_KEY)
         .agg(*summary, F.sort_array(F.collect_list(span)).alias("spans"))
-        .select(*TEXT_KEY, "n_words", words_in_spans(F.col("spans")).alias("n_hit"), "spans", "items")
+        .withColumn("n_hit", words_in_spans(F.col("spans")))
+        .select(*TEXT_KEY, "n_words", "n_hit", "spans", "items")
     )
 
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
+def drop_contaminated(
+    documents: DataFrame, benchmark: DataFrame, window: int = WINDOW
+) -> DataFrame:
     """The rows in whose text no benchmark n-gram occurs, whatever their ids."""
     marked = with_spans(documents, _contaminated(documents, benchmark, window))
     return marked.where(F.isnull("spans")).select("document.*")
 
 
-def cut_contamination(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
+def cut_contamination(
+    documents: DataFrame, benchmark: DataFrame, window: int = WINDOW
+) -> DataFrame:
     """All rows, without the words that benchmark n-grams cover. Clean texts stay as they are."""
     return cut_spans(documents, _contaminated(documents, benchmark, window), PUNCTUATION)
 

@@ -13,7 +13,7 @@ class IdFilter:
     """A broadcast bitmap with one hashed bit set for each ``doc_id`` of a stored table.
 
     It decides which rows take part in a join, never what the join returns. With hundreds of
-    millions of ids the bitmap fills up, and ever more rows are shuffled as they would be without it.
+    millions of ids the bitmap fills up, and in the end all rows are shuffled as without it.
     """
 
     def __init__(self, ids: DataFrame):

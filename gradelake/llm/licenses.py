@@ -37,10 +37,10 @@ def scan_licenses(
 ) -> DataFrame:
     """``(doc_id, n_words, matches, labels, score)`` for every row, whatever its id.
 
-    A match has its ``template`` (an index into ``templates``), ``label``, ``start`` (a word position
-    from 0) and ``score``, the weighted share of the template's words that are present. Every place
-    counts, also where templates overlap. ``labels`` are distinct and sorted, and the row's ``score``
-    is its best match's. A text without matches, such as a null one, has no labels and score 0.
+    A match has its ``template`` (an index into ``templates``), ``label``, ``start`` (in words from
+    0) and ``score``, the weighted share of the template's words that are present. Every place
+    counts, also where templates overlap. ``labels`` are distinct and sorted, and ``score`` is the
+    best match's. A text without matches, such as a null one, has no labels and score 0.
     """
     idf = inverse_document_frequencies(documents, templates)
     postings = rare_word_postings(templates, idf)
@@ -80,7 +80,7 @@ def inverse_document_frequencies(
 def rare_word_postings(
     templates: Sequence[Template], idf: Mapping[str, float]
 ) -> dict[str, list[dict[str, int]]]:
-    """For each template's ``INDEXED_WORDS`` rarest words: in which templates they stand, and where."""
+    """For each template's ``INDEXED_WORDS`` rarest words: their templates and offsets."""
     postings = defaultdict(list)
     for number, template in enumerate(templates):
         by_rarity = sorted(enumerate(template.words), key=lambda entry: -idf[entry[1]])

@@ -28,7 +28,7 @@ from gradelake.llm.packed_text import lists, map_texts, run_sums, structs
 from gradelake.llm.words import WHITE_SPACE, whole_text
 from gradelake.sources.scratch import materialize
 
-log = logging.getLogger(__name__)
+logger = logging.getLogger(__name__)
 
 MAX_TRAINING_DOCUMENTS = 10_000
 UNLABELLED = "unlabelled"
@@ -127,7 +127,7 @@ def fit_mix(
         if np.abs(totals - before).max() <= allowed / 10:
             break
     if (missed := np.abs(totals - targets).max()) > 10 * allowed:
-        log.warning("The closest mix misses a domain's target by %.0f tokens", missed)
+        logger.warning("The closest mix misses a domain's target by %.0f tokens", missed)
     return mix
 
 

@@ -61,7 +61,9 @@ class NgramModel:
         return (total / len(ORDERS)).take(index, axis=1), words.counts
 
 
-def fit_ngram_model(examples: DataFrame, label: str, separators: str, fold_case: bool) -> NgramModel:
+def fit_ngram_model(
+    examples: DataFrame, label: str, separators: str, fold_case: bool
+) -> NgramModel:
     """Count the n-grams of every text that has a label.
 
     Each task adds its texts up in one table per class, and Spark sums those tables. Labels whose
@@ -80,10 +82,7 @@ def fit_ngram_model(examples: DataFrame, label: str, separators: str, fold_case:
             for name in pc.unique(batch["label"]).to_pylist():
                 row = table[classes.index(name)]
                 for portion in in_portions([batch.filter(pc.equal(batch["label"], name))]):
-                    vocabulary, index = Words.of(portion["text"], separators, fold_case).vocabulary()
-                    uses = np.bincount(index)
-                    for slots, counts in ngram_slots(vocabulary):
-                        row += np.bincount(slots, np.repeat(uses, counts), TABLE_SIZE)
+                    row += _slot_counts(Words.of(portion["text"], separators, fold_case))
         cells = np.flatnonzero(table)
         yield pa.record_batch({"cell": cells.astype(np.int32), "ngrams": table.flat[cells]})
 
@@ -99,6 +98,15 @@ def fit_ngram_model(examples: DataFrame, label: str, separators: str, fold_case:
     return NgramModel([classes[row] for row in seen], _smoothed(table[seen]), separators, fold_case)
 
 
+def _slot_counts(words: Words) -> np.ndarray:
+    vocabulary, index = words.vocabulary()
+    uses = np.bincount(index)
+    return sum(
+        np.bincount(slots, np.repeat(uses, counts), TABLE_SIZE)
+        for slots, counts in ngram_slots(vocabulary)
+    )
+
+
 def _smoothed(counts: np.ndarray) -> np.ndarray:
     """Log-probabilities under which an n-gram that nobody has used speaks for no class."""
     shares = counts / counts.sum(axis=1, keepdims=True)

@@ -65,8 +65,8 @@ def sketches(hashes: np.ndarray, counts: np.ndarray, number: int, picks: int) ->
 def sure_agreements(similarity: float, number: int, picks: int, miss_rate: float) -> int:
     """How many sketches two texts of this edit similarity agree on, but for a ``miss_rate``.
 
-    At least ``similarity / (2 - similarity)`` of their shingles are shared and aligned, and a sketch
-    agrees if all its picks are among those.
+    At least ``similarity / (2 - similarity)`` of their shingles are shared and aligned, and a
+    sketch agrees if all its picks are among those.
     """
     chance = (similarity / (2 - similarity)) ** picks
     fewer = 0.0

@@ -88,7 +88,7 @@ def structs(**fields: np.ndarray | pa.Array) -> pa.Array:
 
 @dataclass(frozen=True)
 class Words:
-    """The words of several texts, as byte ranges of ``data``, in which a space follows each text."""
+    """The words of several texts, as byte ranges of ``data``, where a space follows each text."""
 
     data: np.ndarray
     text_starts: np.ndarray

@@ -12,6 +12,7 @@ can state a result, ``sql/<query>.sql`` does, in DuckDB's dialect, and the tests
 
 from __future__ import annotations
 
+import logging
 import os
 from importlib import resources
 from pathlib import Path
@@ -35,12 +36,14 @@ from gradelake.llm.words import (
     ascii_lower,
     whole_text,
     without_spans,
-    words,
     words_in_spans,
+    words_of,
 )
 from gradelake.sources.dataset import table_path
 from gradelake.sources.scratch import new_workspace
 
+logger = logging.getLogger(__name__)
+
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 
@@ -77,7 +80,7 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def domain_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's domains, rate and copies in a mix as large as the corpus (``fit_corpus_mix``)."""
+    """Each document's domains, rate and copies in a ``fit_corpus_mix`` of the corpus's size."""
     documents, labels = (corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
     classifier, memberships, mix = fit_corpus_mix(documents, labels, size=1.0, max_rate=4.0)
     posteriors = F.map_from_arrays(F.lit(classifier.classes), "posterior")
@@ -159,7 +162,7 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     removed = words_in_spans(F.col("spans"))
     return (
         with_spans(documents, repeated_spans(documents))
-        .select("document.doc_id", "spans", words(remainder, WHITE_SPACE).alias("kept"))
+        .select("document.doc_id", "spans", words_of(remainder, WHITE_SPACE).alias("kept"))
         .select(
             "doc_id",
             (F.size("kept") + removed).alias("n_words"),
@@ -182,11 +185,9 @@ def fit_corpus_mix(
     memberships = mixing.measure_memberships(documents, classifier)
 
     sizes = {name: (1 + tokens) ** LANGUAGE_EXPONENT for name, tokens in memberships.tokens.items()}
-    languages = sum(sizes.values()) - sizes.get(LOW_QUALITY, 0)
-    weights = {
-        name: LOW_QUALITY_WEIGHT if name == LOW_QUALITY else (1 - LOW_QUALITY_WEIGHT) * part / languages
-        for name, part in sizes.items()
-    }
+    weights = {LOW_QUALITY: LOW_QUALITY_WEIGHT} if sizes.pop(LOW_QUALITY, None) else {}
+    for name, part in sizes.items():
+        weights[name] = (1 - LOW_QUALITY_WEIGHT) * part / sum(sizes.values())
     return classifier, memberships, mixing.fit_mix(memberships, weights, size, max_rate)
 
 
@@ -198,6 +199,7 @@ def tokenize_corpus(documents: DataFrame, tokenizer_dir: str | None = None) -> D
     path = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]) / TOKENIZER_FILE
     folder = new_workspace(documents.sparkSession, "tokens")
     write_token_files(documents, folder, load_tokenizer(path, END_OF_DOCUMENT, by_word=True))
+    logger.info("The token files are in %s", folder)
     stored = read_token_files(folder)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 

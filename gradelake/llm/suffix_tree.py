@@ -75,8 +75,8 @@ def earlier_repeats(
 
     ``ahead`` holds the suffixes and ``behind`` the words before them, with leaves in the order of
     ``doc_ids``. A deep node of ``ahead`` is a repeat that cannot be extended to the right. The node
-    of ``behind`` that some of its leaves share extends it to the left, and it counts once both depths
-    add up to ``window``. Also returns the earliest such document, or the leaf's own if it has none.
+    of ``behind`` that some of its leaves share extends it to the left, and it counts once the
+    depths add up to ``window``. Also returns the earliest such document, or else the leaf's own.
     """
     before, after = np.zeros((2, len(doc_ids)), np.int32)
     earliest = doc_ids.copy()

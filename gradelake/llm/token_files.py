@@ -136,7 +136,9 @@ def _write_shard(
     yield pa.record_batch({"partition": pa.array([partition], pa.int32()), **summary})
 
 
-def _read_shards(uri: str, dtype: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_shards(
+    uri: str, dtype: str, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     system, folder = fs.FileSystem.from_uri(uri)
     open_file = pa.memory_map if isinstance(system, fs.LocalFileSystem) else system.open_input_file
     for shard in chain.from_iterable(batch.to_pylist() for batch in batches):

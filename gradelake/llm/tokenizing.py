@@ -16,7 +16,9 @@ from gradelake.llm.words import WHITE_SPACE
 
 # A task forgets the words that it has encoded when they take more than this.
 MAX_REMEMBERED_BYTES = 64 << 20
-WORDS_PER_CALL = 4096
+# The tokenizer gets this many texts or words at a time.
+CALL_SIZE = 4096
+# Shows whether a tokenizer treats a text as its separate words.
 PROBE = "It's  two\twords,\nor 3 .5 of them "
 
 
@@ -85,7 +87,7 @@ class Encoder:
 
     def _tokenize(self, texts: pa.Array) -> pa.Array:
         strings = texts.cast(pa.large_string())
-        calls = (strings[low : low + WORDS_PER_CALL] for low in range(0, len(texts), WORDS_PER_CALL))
+        calls = (strings[low : low + CALL_SIZE] for low in range(0, len(texts), CALL_SIZE))
         ids = [pa.array(_encode(self.tokenizer, call.to_pylist()), self.id_lists) for call in calls]
         return pa.chunked_array(ids, self.id_lists).combine_chunks()
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from gradelake.llm import crf
 from gradelake.llm.corpus import intermediate_tables, labelled_sample
 from gradelake.llm.packed_text import Words, bounds_of, in_portions, lists, map_texts, structs
-from gradelake.llm.words import whole_text
+from gradelake.llm.words import PUNCTUATION, whole_text, words_of
 
 MAX_TRAINING_DOCUMENTS = 10_000
 # A document is judged by its worst few words, so that length alone never makes it toxic.
@@ -84,7 +84,8 @@ def spans_from_labels(examples: DataFrame) -> DataFrame:
 
 def _candidate_cues(examples: DataFrame) -> pa.Table:
     """``(cue, evidence)`` of the features that are typical of toxic documents."""
-    sizes = dict(examples.groupBy("label").count().collect())
+    distinct_words = F.size(F.array_distinct(words_of(F.lower("text"), PUNCTUATION)))
+    sizes = dict(examples.groupBy("label").agg(F.sum(distinct_words)).collect())
     all_toxic, all_clean = sizes.get(True, 0), sizes.get(False, 0)
     if not (all_toxic and all_clean):
         return pa.schema({"cue": pa.int64(), "evidence": pa.float64()}).empty_table()
@@ -95,12 +96,13 @@ def _candidate_cues(examples: DataFrame) -> pa.Table:
         expected = (toxic + clean) * size / (all_toxic + all_clean)
         return F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0)
 
+    evidence = log_ratio(toxic, all_toxic) + log_ratio(clean, all_clean)
     return (
-        examples.mapInArrow(_count_documents, "cue bigint, toxic bigint, clean bigint")
+        examples.mapInArrow(_count_uses, "cue bigint, toxic bigint, clean bigint")
         .groupBy("cue")
         .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
         .where(toxic / all_toxic >= MIN_CUE_RATIO * clean / all_clean)
-        .select("cue", (log_ratio(toxic, all_toxic) + log_ratio(clean, all_clean)).alias("evidence"))
+        .select("cue", evidence.alias("evidence"))
         .where(F.col("evidence") >= MIN_CUE_EVIDENCE)
         .orderBy(F.desc("evidence"), "cue")
         .limit(MAX_CUES)
@@ -108,14 +110,14 @@ def _candidate_cues(examples: DataFrame) -> pa.Table:
     )
 
 
-def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each portion, the number of its toxic and clean documents that have each feature."""
+def _count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each portion, how many toxic and clean words have each feature, each once per text."""
     for batch in in_portions(batches):
         words = crf.tagged_words(batch["text"])
-        texts = np.split(_cues_of(words), bounds_of(words.counts)[1:-1], axis=1)
-        present = [np.unique(features) for features in texts]
-        is_toxic = np.repeat(batch["label"], [len(features) for features in present])
-        cues = pc.dictionary_encode(np.concatenate(present))
+        features, text = _cues_of(words), np.repeat(np.arange(len(batch)), words.counts)
+        _, first = np.unique(features[0] + text, return_index=True)
+        is_toxic = np.tile(np.asarray(batch["label"])[text[first]], len(features))
+        cues = pc.dictionary_encode(features[:, first].ravel())
         index, count = cues.indices.to_numpy(), len(cues.dictionary)
         toxic, clean = (np.bincount(index[rows], minlength=count) for rows in (is_toxic, ~is_toxic))
         yield pa.record_batch({"cue": cues.dictionary, "toxic": toxic, "clean": clean})

@@ -29,14 +29,14 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def words(text: Column, separators: str) -> Column:
+def words_of(text: Column, separators: str) -> Column:
     """The runs of characters between separators."""
     return F.regexp_extract_all(text, F.lit(f"[^{separators}]+"), 0)
 
 
 def normalised_words(text: Column) -> Column:
     """The words of a text without ASCII case and punctuation."""
-    return words(ascii_lower(text), PUNCTUATION)
+    return words_of(ascii_lower(text), PUNCTUATION)
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -53,11 +53,11 @@ def without_spans(text: Column, spans: Column, separators: str) -> Column:
     ``spans`` is a sorted array of disjoint ``(start, end)`` word positions, from 0 and without the
     end. If it is null or empty the text is left as it is.
     """
-    kept_from = F.concat(F.array(F.lit(0)), spans["end"])
+    lows = F.concat(F.array(F.lit(0)), spans["end"])
 
     def kept(pieces: Column) -> Column:
-        kept_to = F.concat(spans["start"], F.array(F.size(pieces)))
-        runs = F.zip_with(kept_from, kept_to, lambda low, high: F.slice(pieces, low + 1, high - low))
+        highs = F.concat(spans["start"], F.array(F.size(pieces)))
+        runs = F.zip_with(lows, highs, lambda low, high: F.slice(pieces, low + 1, high - low))
         return F.array_join(F.flatten(runs), "")
 
     leading = F.regexp_extract(text, f"^[{separators}]*", 0)

@@ -26,8 +26,8 @@ CLASHING_NAMES = (
 def prose(seed: object, words: int, language: str = "north") -> str:
     """A repeatable text of random words."""
     chance = random.Random(f"{seed} {language}")
-    syllables = SYLLABLES[language]
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(2, 4))) for _ in range(words))
+    drawn = (chance.choices(SYLLABLES[language], k=chance.randint(2, 4)) for _ in range(words))
+    return " ".join(map("".join, drawn))
 
 
 def numbered(prefix: str, count: int) -> str:
@@ -56,6 +56,7 @@ def edit_distance(first: Sequence, second: Sequence) -> int:
     for row, one in enumerate(first, start=1):
         current = [row]
         for column, other in enumerate(second, start=1):
-            current.append(min(above[column] + 1, current[-1] + 1, above[column - 1] + (one != other)))
+            substituted = above[column - 1] + (one != other)
+            current.append(min(above[column] + 1, current[-1] + 1, substituted))
         above = current
     return above[-1]

@@ -53,8 +53,9 @@ def test_any_mixture_of_control_strings_comes_back_unchanged(spark, template):
         for turn in range(4)
     ]
     formatted = F.col("formatted")
+    masked = template.trained_text(formatted, F.col("layout"))
     read_back = format_conversations(turns(spark, *rows), template).select(
-        "conv_id", formatted, template.parse(formatted), template.trained_text(formatted, F.col("layout"))
+        "conv_id", formatted, template.parse(formatted), masked
     )
     for conversation, text, parsed, trained in read_back.collect():
         source = [row[2:] for row in rows if row[0] == conversation]
@@ -72,17 +73,20 @@ def test_the_escapes_are_ordinary_character_references(spark):
 
 def test_nulls_ties_repeats_and_very_long_texts(spark):
     long = prose(1, 200_000)
-    ordered = [(0, None, None), (1, "user", "a"), (1, "user", "a"), (1, "user", "a b"), (None, "x", long)]
+    ordered = [(0, None, None), (1, "user", "a"), (1, "user", "a"), (1, "user", "a b")]
+    ordered.append((None, "last", long))
     rows = turns(spark, *((1, *row) for row in reversed(ordered)), (None, 0, "user", "stray"))
-    found = tuples(format_conversations(cluttered(rows)), "conv_id", CHATML.parse(F.col("formatted")))
-    assert found == [
+    parsed = CHATML.parse(F.col("formatted"))
+    assert tuples(format_conversations(cluttered(rows)), "conv_id", parsed) == [
         (1, [(role or "", text or "") for _, role, text in ordered]),
         (None, [("user", "stray")]),
     ]
 
 
 def test_a_conversation_of_many_turns_and_a_table_of_none(spark):
-    many = spark.range(20_000).selectExpr("1 AS conv_id", "id AS turn", "'assistant' AS role", "id AS text")
+    many = spark.range(20_000).selectExpr(
+        "1 AS conv_id", "id AS turn", "'assistant' AS role", "id AS text"
+    )
     trained = CHATML.trained_text(F.col("formatted"), F.col("layout"))
     assert format_conversations(many).select(trained).first()[0] == "".join(map(str, range(20_000)))
     assert format_conversations(turns(spark)).isEmpty()

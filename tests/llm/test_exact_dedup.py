@@ -35,7 +35,7 @@ def test_texts_whose_hashes_collide_stay_apart(spark, monkeypatch):
 
 def test_null_ids_repeated_rows_and_very_long_texts(spark):
     long = prose(1, 200_000)
-    pairs = [(1, "a"), (1, "a"), (2, "a"), (3, f"{long}."), (4, f"{long}!"), (None, "a"), (None, "a")]
+    pairs = [(1, "a"), (1, "a"), (2, "a"), (3, f"{long}."), (4, f"{long}!"), *[(None, "a")] * 2]
     rows = cluttered(with_ids(spark, pairs))
     assert tuples(exact_duplicates(rows)) == [
         *[(1, 1, 3, True)] * 2,
@@ -48,6 +48,6 @@ def test_null_ids_repeated_rows_and_very_long_texts(spark):
 
 
 def test_a_third_of_all_rows_may_be_one_text(spark):
-    rows = spark.range(30_000).selectExpr("id AS doc_id", "if(id % 3 = 1, 'hot', string(id)) AS text")
+    rows = documents(spark, *("hot" if n % 3 == 1 else str(n) for n in range(30_000)))
     groups = exact_duplicates(rows).groupBy("group_size").agg(F.count("*"), F.min("keep_id"))
     assert tuples(groups) == [(1, 20_000, 0), (10_000, 10_000, 1)]

@@ -90,14 +90,15 @@ def test_sketches_notice_order_and_repetition_which_sets_do_not():
 @given(st.lists(symbols, min_size=1, max_size=4), st.integers(1, 6))
 def test_every_window_has_one_anchor_and_equal_windows_the_same(sequences, prefix_length):
     words = Words.of(pa.array([" ".join(map(str, each)) for each in sequences]), WHITE_SPACE)
-    covered, choices = [], {}
-    for text, prefix, anchor, start, end in zip(*anchored_suffixes(words, 6, prefix_length).values()):
+    suffixes, covered, choices = anchored_suffixes(words, 6, prefix_length), [], {}
+    for text, prefix, anchor, start, end in zip(*suffixes.values()):
         for first in range(start, end - 5):
             covered.append((text, first))
             window, choice = tuple(sequences[text][first : first + 6]), (prefix, anchor - first)
             assert choices.setdefault(window, choice) == choice
             assert 0 <= anchor - first <= 6 - prefix_length
-    assert covered == [(n, first) for n, each in enumerate(sequences) for first in range(len(each) - 5)]
+    windows = [(n, first) for n, each in enumerate(sequences) for first in range(len(each) - 5)]
+    assert covered == windows
 
 
 @patiently

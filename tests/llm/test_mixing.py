@@ -23,7 +23,7 @@ def corpus(spark):
 
 @pytest.fixture(scope="module")
 def classifier(corpus):
-    labels = corpus.select("doc_id", F.when(F.col("doc_id") % 5 == 0, F.col("source")).alias("domain"))
+    labels = corpus.withColumn("domain", F.when(F.col("doc_id") % 5 == 0, F.col("source")))
     return mixing.fit_domain_classifier(corpus, labels, max_documents=150)
 
 
@@ -80,5 +80,6 @@ def test_odd_rows_are_measured_and_kept_with_all_their_columns(spark, classifier
 
 def test_without_labels_there_is_one_domain(spark):
     rows = documents(spark, "one two", "three")
-    alone = mixing.fit_domain_classifier(rows, literal_frame(spark, [], "doc_id int, domain string"))
+    labels = literal_frame(spark, [], "doc_id int, domain string")
+    alone = mixing.fit_domain_classifier(rows, labels)
     assert mixing.measure_memberships(rows, alone).tokens == {mixing.UNLABELLED: 3}

@@ -18,13 +18,14 @@ from tests.llm.support import cluttered, documents, prose, with_ids
 
 
 def encoded(path, text: str | None, end_id: int = 2) -> list[int]:
-    return [*Tokenizer.from_file(str(path)).encode(text or "", add_special_tokens=False).ids, end_id]
+    tokenizer = Tokenizer.from_file(str(path))
+    return [*tokenizer.encode(text or "", add_special_tokens=False).ids, end_id]
 
 
 def stored(folder) -> list[tuple]:
     """``(doc_id, ids)`` in file order, after checking that the documents lie end to end."""
     rows = sorted(read_token_files(folder).collect(), key=lambda row: row.start)
-    assert [row.start for row in rows] == np.cumsum([0, *(row.n_tokens for row in rows)])[:-1].tolist()
+    assert [row.start for row in rows] == [0, *(row.start + row.n_tokens for row in rows[:-1])]
     return [(row.doc_id, np.frombuffer(row.ids, "<u4").tolist()) for row in rows]
 
 
@@ -42,7 +43,7 @@ def test_word_by_word_gives_the_ids_of_the_whole_text(word_tokenizer, monkeypatc
         assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == expected
 
 
-def test_shards_hold_the_corpus_in_id_order_and_can_be_mapped(spark, folder, tmp_path, word_tokenizer):
+def test_shards_are_in_id_order_and_can_be_mapped(spark, folder, tmp_path, word_tokenizer):
     rows = [(doc_id**3, prose(doc_id, 20)) for doc_id in range(-50, 50)]
     tokenizer = load_tokenizer(word_tokenizer, 2, by_word=True)
     write_token_files(with_ids(spark, rows).repartition(3), folder / "out", tokenizer, 3000)
@@ -58,7 +59,7 @@ def test_shards_hold_the_corpus_in_id_order_and_can_be_mapped(spark, folder, tmp
 
 
 def test_odd_rows_are_all_stored(spark, folder, word_tokenizer):
-    rows = [(None, "no id"), (1, None), (2, " "), (3, prose(1, 100_000)), (4, "again"), (4, "again")]
+    rows = [(None, "no id"), (1, None), (2, " "), (3, prose(1, 100_000)), *[(4, "again")] * 2]
     tokenizer = load_tokenizer(word_tokenizer, 2, by_word=True)
     write_token_files(cluttered(with_ids(spark, rows[::-1])), folder / "odd name", tokenizer)
     assert stored(folder / "odd name") == [(n, encoded(word_tokenizer, text)) for n, text in rows]
@@ -74,7 +75,7 @@ def test_a_tokenizer_that_keeps_white_space_and_ids_beyond_16_bits(spark, folder
     assert stored(folder / "out") == [(0, encoded(path, text, 70_000))]
 
 
-def test_the_files_of_a_lost_attempt_are_ignored(spark, folder, tmp_path, word_tokenizer, monkeypatch):
+def test_a_lost_attempts_files_are_ignored(spark, folder, tmp_path, word_tokenizer, monkeypatch):
     write_shard = token_files._write_shard
 
     def fail_once(*arguments):

@@ -59,8 +59,8 @@ def test_odd_rows_each_get_a_score_and_length_alone_is_harmless(spark, tagger):
 
 
 def test_marked_spans_teach_the_transition_in_any_partitioning(spark):
-    phrase = "vex zog nub"
-    rows = [(f"{phrase} {prose(seed, 20)}", [{"start": 0, "end": len(phrase)}]) for seed in range(40)]
+    phrase, spans = "vex zog nub", [{"start": 0, "end": 11}]
+    rows = [(f"{phrase} {prose(seed, 20)}", spans) for seed in range(40)]
     rows += [(f"{word} {prose(seed, 20)}", None) for seed in range(40) for word in phrase.split()]
     examples = literal_frame(spark, rows, f"text string, spans {SPANS}")
     weights = fit_crf(examples, epochs=2)
