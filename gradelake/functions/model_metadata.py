@@ -8,14 +8,27 @@ from pyspark.sql import functions as F
 UNKNOWN_VERSION = "unknown"
 VERSION_DIGITS = 12
 
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "malformed",
+}
 
-def json_object(text: str) -> Column:
-    """The document as a variant, or null unless the whole text is one valid JSON object."""
-    # The parser stops after the first complete value, so trailing text would go unnoticed. It
-    # only reaches a marker placed behind the document if nothing else comes between.
-    framed = F.try_parse_json(F.concat(F.lit('{"document":'), text, F.lit(',"end":true}')))
-    is_object = F.col(text).rlike(r"\A\s*\{") & F.try_variant_get(framed, "$.end", "boolean")
-    return F.when(is_object, F.try_variant_get(framed, "$.document", "variant"))
+
+def json_object(text: str, *keys: str) -> Column:
+    """The ``json_fields`` of the document, or null unless the whole text is one JSON object."""
+    # The parser stops after the first complete value, so trailing text would go unnoticed. The
+    # document is therefore parsed as one of two list items, the other being its own hash.
+    seal = F.sha2(text, 256)
+    framed = F.concat(F.lit('{"items":['), text, F.lit(',{"seal":"'), seal, F.lit('"}]}'))
+    parsed = F.from_json(framed, "items array<struct<seal: string>>, malformed string", _STRICT)
+    is_whole = parsed["malformed"].isNull() & (F.get(parsed["items"], 1)["seal"] == seal)
+    return F.when(F.col(text).rlike(r"\A\s*\{") & is_whole, json_fields(F.col(text), *keys))
+
+
+def json_fields(document: Column, *keys: str) -> Column:
+    """A struct with the object's value for each key, as text; a repeated key counts last."""
+    return F.from_json(document, ", ".join(f"{key} string" for key in keys))
 
 
 def content_version(content: Column | str) -> Column:

@@ -2,37 +2,30 @@
 
 from __future__ import annotations
 
-import json
-
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, ElementwiseProduct
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradelake.errors import InvalidSource
 from gradelake.functions.columns import named
 from gradelake.functions.measures import total
 from gradelake.functions.text import folded_columns
-from gradelake.ml.encoding import INDICATORS, indicator_encoder, with_terms
+from gradelake.ml.encoding import INDICATORS, TERMS, with_term_list
 from gradelake.ml.labels import LABEL, profile_counts, split_by_class, with_label
 from gradelake.schema import CATEGORIES
-from gradelake.sources.scratch import materialize, materialize_measured
+from gradelake.sources.scratch import materialize_measured
 
 # The objective is the mean log loss plus half this times the sum of squared coefficients.
 PENALTY = 0.01
 
-# Newton's method needs a handful of passes where L-BFGS needs hundreds, but holds a square
-# matrix over the terms. Any method holds one coefficient per term.
-MAX_NEWTON_TERMS = 1000
-MAX_TERMS = 1_000_000
-
-MAX_NEWTON_STEPS = 100
-LARGEST_STEP = 2.0
-# Convergence is quadratic: after a step this small, the error left is about its square.
-FINAL_STEP = 1e-6
+# The variance that ``_conditioning_rows`` add to each indicator, and the value that they use.
+ADDED_VARIANCE = 0.05
+FAR_VALUE = 1e9
 
 
-def logistic_baseline(history: DataFrame, max_newton_terms: int = MAX_NEWTON_TERMS) -> DataFrame:
+def logistic_baseline(history: DataFrame) -> DataFrame:
     """Per folded profile: its ``students``, those ``at_risk``, and the fitted probability.
 
     The features are unscaled indicators of all folded values, and the intercept is not penalised.
@@ -43,19 +36,8 @@ def logistic_baseline(history: DataFrame, max_newton_terms: int = MAX_NEWTON_TER
     profiles, classes = materialize_measured(
         spellings.groupBy(*folded_columns(CATEGORIES)).agg(*named(sums)), sums
     )
-    positives, negatives = classes["positives"], classes["negatives"]
-    vocabulary = with_terms(profiles).select("term").distinct()
-    terms = sorted(row.term for row in vocabulary.take(MAX_TERMS + 1))
-    if len(terms) > MAX_TERMS:
-        raise InvalidSource(f"The categories have more than {MAX_TERMS} different values")
-
-    if positives and negatives:
-        encoded = materialize(_encode(profiles, terms))
-        if len(terms) <= max_newton_terms:
-            coefficients = _fit_newton(encoded, len(terms), positives, negatives)
-        else:
-            coefficients = _fit_lbfgs(profiles, terms)
-        fitted = encoded.withColumn("risk_probability", _probability(coefficients))
+    if all(classes.values()):
+        fitted = _with_probability(profiles, sum(classes.values()))
     else:
         fitted = profiles.withColumn("risk_probability", F.lit(None).cast("double"))
     return fitted.select(
@@ -66,55 +48,10 @@ def logistic_baseline(history: DataFrame, max_newton_terms: int = MAX_NEWTON_TER
     )
 
 
-def _encode(profiles: DataFrame, terms: list[str]) -> DataFrame:
-    """Add the ``slots`` of the coefficients that apply; the intercept comes after the terms."""
-    slots = F.array_append(F.unwrap_udt(INDICATORS)["indices"], len(terms)).alias("slots")
-    return indicator_encoder(terms).transform(profiles).select(*profiles.columns, slots)
-
-
-def _probability(coefficients: np.ndarray) -> Column:
-    weights = F.from_json(F.lit(json.dumps(coefficients.tolist())), "array<double>")
-    margin = F.aggregate("slots", F.lit(0.0), lambda so_far, slot: so_far + weights[slot])
-    return 1 / (1 + F.exp(-margin))
-
-
-def _fit_newton(encoded: DataFrame, terms: int, positives: int, negatives: int) -> np.ndarray:
-    """Newton's method with a bounded step, starting from the base rate."""
-    penalty = np.append(np.full(terms, PENALTY * (positives + negatives)), 0.0)
-    coefficients = np.append(np.zeros(terms), np.log(positives / negatives))
-    for _ in range(MAX_NEWTON_STEPS):
-        gradient, hessian = _loss_derivatives(encoded, coefficients)
-        step = np.linalg.solve(hessian + np.diag(penalty), gradient + penalty * coefficients)
-        length = np.abs(step).max()
-        coefficients -= step / max(1.0, length / LARGEST_STEP)
-        if length < FINAL_STEP:
-            return coefficients
-    raise ArithmeticError(f"The regression did not converge in {MAX_NEWTON_STEPS} steps")
-
-
-def _loss_derivatives(
-    encoded: DataFrame, coefficients: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Gradient and Hessian of the summed log loss. A profile sets six slots, so 36 entries."""
-    rows, probability = F.col("positives") + F.col("negatives"), F.col("probability")
-    entries = (
-        encoded.withColumn("probability", _probability(coefficients))
-        .withColumn("row", F.explode("slots"))
-        .withColumn("column", F.explode("slots"))
-        .groupBy("row", "column")
-        .agg(
-            F.sum(rows * probability - F.col("positives")).alias("slope"),
-            F.sum(rows * probability * (1 - probability)).alias("curvature"),
-        )
-        .toArrow()
-    )
-    row, column, slope, curvature = (values.to_numpy() for values in entries.columns)
-    slopes, hessian = np.zeros((2, len(coefficients), len(coefficients)))
-    slopes[row, column], hessian[row, column] = slope, curvature
-    return slopes.diagonal(), hessian
-
-
-def _fit_lbfgs(profiles: DataFrame, terms: list[str]) -> np.ndarray:
+def _with_probability(profiles: DataFrame, students: int) -> DataFrame:
+    listed = with_term_list(profiles)
+    encoder = CountVectorizer(inputCol=TERMS, outputCol=INDICATORS, vocabSize=2**31 - 1).fit(listed)
+    cells = encoder.transform(with_term_list(split_by_class(profiles)))
     regression = LogisticRegression(
         featuresCol=INDICATORS,
         labelCol=LABEL,
@@ -122,7 +59,30 @@ def _fit_lbfgs(profiles: DataFrame, terms: list[str]) -> np.ndarray:
         regParam=PENALTY,
         standardization=False,
         tol=1e-13,
-        maxIter=2000,
+        maxIter=500,
+    )
+    examples = cells.select(INDICATORS, LABEL, "rows")
+    model = regression.fit(examples.union(_conditioning_rows(listed, encoder, students)))
+    # The training summary would drag the session into tasks.
+    model._java_obj.setSummary(getattr(profiles.sparkSession._jvm, "scala.Option").empty())
+    scored = model.transform(encoder.transform(listed))
+    return scored.withColumn("risk_probability", vector_to_array("probability")[1])
+
+
+def _conditioning_rows(
+    listed: DataFrame, encoder: CountVectorizerModel, students: int
+) -> DataFrame:
+    """Per indicator, one far-out row that is too light to move the optimum by a millionth.
+
+    MLlib divides each feature by its standard deviation while it searches. For a rare value that
+    magnifies the penalty without bound, and the search takes ever more passes as the data grows.
+    These rows keep all deviations alike, so it takes a few dozen passes at any size.
+    """
+    terms = listed.select(F.explode(TERMS).alias("term")).distinct()
+    single = encoder.transform(terms.select(F.array("term").alias(TERMS)))
+    width = single.schema[INDICATORS].metadata["ml_attr"]["num_attrs"]
+    far_out = ElementwiseProduct(
+        scalingVec=np.full(width, FAR_VALUE), inputCol=INDICATORS, outputCol="far_out"
     )
-    model = regression.fit(indicator_encoder(terms).transform(split_by_class(profiles)))
-    return np.append(model.coefficients.toArray(), model.intercept)
+    weight = students * ADDED_VARIANCE / FAR_VALUE**2
+    return far_out.transform(single).select("far_out", F.lit(0), F.lit(weight))

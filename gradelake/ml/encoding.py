@@ -28,6 +28,11 @@ def split_term(term: str) -> tuple[str, str | None]:
     return column, value if has_value else None
 
 
+def with_term_list(rows: DataFrame) -> DataFrame:
+    """Add the array of the five terms that each row sets."""
+    return rows.withColumn(TERMS, F.expr(_TERMS_SQL))
+
+
 def with_terms(rows: DataFrame) -> DataFrame:
     """Each row five times, once with every ``term`` that it sets."""
     return rows.withColumn("term", F.explode(F.expr(_TERMS_SQL)))

@@ -1,4 +1,4 @@
-"""Fitting the random forest on profile counts instead of rows."""
+"""Fitting the random forest on labelled rows."""
 
 from __future__ import annotations
 
@@ -7,76 +7,68 @@ import math
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradelake.errors import InvalidSource
 from gradelake.functions.measures import total
 from gradelake.ml.encoding import INDICATORS, indicator_encoder, with_terms
 from gradelake.ml.labels import LABEL, split_by_class, with_class_weights
+from gradelake.ml.lean_forest import LeanForestClassifier
 from gradelake.ml.model import PROBABILITIES, RiskModel
 from gradelake.ml.split import SEED
 from gradelake.schema import CATEGORIES
-from gradelake.sources.scratch import checkpointed, materialize_measured
+from gradelake.sources.scratch import checkpointed
 
 logger = logging.getLogger(__name__)
 
 # MLlib seeds its sampling per partition, so their number must follow from the data alone. It
-# keeps an integer per indicator and two per tree for every sample.
+# keeps an integer per indicator and two per tree for every row.
 PARTITION_BYTES = 256 * 2**20
 MIN_PARTITIONS = 8
 
-# Each tree sees the share of the samples that a bootstrap would contain, but each of them once.
+# Each tree sees the share of the rows that a bootstrap would contain, but each of them once.
 # MLlib counts repeated draws toward the leaf minimum, which would let fewer rows fill a leaf.
 IN_BAG_SHARE = 0.632
 
-# No sample stands for more of the rows than this, so that no single draw sways a tree.
-MAX_SAMPLE_SHARE = 1 / 2000
-
-# Profiles are cut into several samples each as long as that gives no more than this many.
-ENOUGH_SAMPLES = 25_000
-
 
 @dataclass(frozen=True)
 class ForestSettings:
     """The forest's hyperparameters. Classes are always weighted to balance.
 
-    If more than ``max_indicators`` values are common enough to fill a leaf, as free text in a
-    category can be, the leaves are made so large that no more than that many values can fill one.
+    ``max_training_rows`` bounds the cost of a fit. Of more rows than that, about that many are
+    drawn with ``seed``, every class and profile in proportion. Nothing else depends on size.
     """
 
     trees: int = 300
     max_depth: int = 6
     min_leaf_rows: int = 5
-    max_indicators: int = 4096
+    max_training_rows: int = 1_000_000
     seed: int = SEED
 
 
 class ForestTrainer:
     """Encoder and class weights learned from ``profile_counts``, on which forests can be fitted.
 
-    Every row counts. The same counts give the same model, on any cluster and in any order.
+    The counts are expanded to one training row per student again. The same counts give the same
+    model, on any cluster and in any order.
     """
 
     def __init__(self, profiles: DataFrame, settings: ForestSettings):
-        cells = split_by_class(profiles)
+        cells, size = drawn_cells(split_by_class(profiles), settings)
         self.settings = settings
-        self.terms, self.leaf_share = _usable_terms(cells, settings)
-        encoded = indicator_encoder(self.terms).transform(cells)
-        samples = _weighted_samples(encoded, len(self.terms), settings)
-        self.samples = checkpointed(_declared_binary(samples, len(self.terms)))
+        self.terms = _usable_terms(cells, settings)
+        self.rows = checkpointed(_training_rows(cells, size, self.terms, settings))
 
     def fit(self, max_depth: int) -> RiskModel:
         """The model with trees of at most that depth."""
-        classifier = RandomForestClassifier(
+        classifier = LeanForestClassifier(
             featuresCol=INDICATORS,
             labelCol=LABEL,
             weightCol="weight",
             numTrees=self.settings.trees,
             maxDepth=max_depth,
             minInstancesPerNode=self.settings.min_leaf_rows,
-            minWeightFractionPerNode=self.leaf_share,
             bootstrap=False,
             subsamplingRate=IN_BAG_SHARE,
             featureSubsetStrategy="sqrt",
@@ -85,7 +77,7 @@ class ForestTrainer:
             cacheNodeIds=True,
         )
         # The copy leaves out the training summary, which would drag the session into tasks.
-        forest = classifier.fit(self.samples).copy()
+        forest = classifier.fit(self.rows).copy()
         forest.setProbabilityCol(PROBABILITIES).setRawPredictionCol("").setPredictionCol("")
         return RiskModel(PipelineModel([*indicator_encoder(self.terms).stages, forest]))
 
@@ -95,68 +87,59 @@ def fit_forest(profiles: DataFrame, settings: ForestSettings = ForestSettings())
     return ForestTrainer(profiles, settings).fit(settings.max_depth)
 
 
-def _usable_terms(cells: DataFrame, settings: ForestSettings) -> tuple[list[str], float]:
-    """The values that could fill a leaf, and the share of all weight that a leaf must hold.
+def drawn_cells(cells: DataFrame, settings: ForestSettings) -> tuple[DataFrame, int]:
+    """The ``rows`` per profile and class that the forest is fitted on, and their expected sum."""
+    available = cells.agg(total("rows")).first()[0]
+    size = min(available, settings.max_training_rows)
+    if size < 2:
+        raise InvalidSource(f"A forest cannot be trained on {size} rows")
+    logger.info("Fitting the forest on %d of %d rows", size, available)
+    # A share of a row is rounded up with that probability, so rare profiles keep their chance.
+    lot = F.xxhash64(F.to_json(F.array(*CATEGORIES)), LABEL, F.lit(settings.seed))
+    drawn = F.floor(F.col("rows") * (size / available) + F.pmod(lot, F.lit(2**20)) / 2**20)
+    return cells.withColumn("rows", drawn).where(F.col("rows") > 0), size
+
+
+def _usable_terms(cells: DataFrame, settings: ForestSettings) -> list[str]:
+    """The values that could fill a leaf.
 
     No tree could split on a rarer value, so giving those no indicator keeps stray free text from
     the model without taking anything from it.
     """
-    usable = _terms_with(cells, F.col("rows"), settings.min_leaf_rows)
-    found, leaf_share = usable.take(settings.max_indicators + 1), 0.0
-    if len(found) > settings.max_indicators:
-        leaf_share = len(CATEGORIES) / settings.max_indicators
-        leaf_weight = leaf_share * cells.agg(total("rows")).first()[0]
-        weighted = with_class_weights(cells, F.col("rows"))
-        found = _terms_with(weighted, F.col("rows") * F.col("weight"), leaf_weight).collect()
-        logger.warning(
-            "More than %d category values; a leaf now needs %.2f%% of the weight",
-            settings.max_indicators,
-            100 * leaf_share,
-        )
+    sizes = with_terms(cells).groupBy("term").agg(F.sum("rows").alias("rows"))
+    usable = sizes.where(F.col("rows") >= settings.min_leaf_rows).collect()
     # MLlib needs at least one indicator, even if it can only fit a constant with it.
-    return sorted(row.term for row in found) or [CATEGORIES[0]], leaf_share
-
+    return sorted(row.term for row in usable) or [CATEGORIES[0]]
 
-def _terms_with(cells: DataFrame, amount: Column, at_least: float) -> DataFrame:
-    totals = with_terms(cells).groupBy("term").agg(F.sum(amount).alias("amount"))
-    return totals.where(F.col("amount") >= at_least)
 
-
-def _weighted_samples(encoded: DataFrame, indicators: int, settings: ForestSettings) -> DataFrame:
-    """Stand-ins for the rows: per indicator vector and class, samples that share its whole weight.
-
-    MLlib's leaf minimum counts samples. Each stands for at least one row, so no leaf has too few
-    rows. While the vectors are few, each gets enough samples to fill a leaf alone if its rows do.
-    Among many thousands of vectors, where a leaf spans many of them, only the heavy ones do.
-    """
-    cells, totals = materialize_measured(
-        encoded.groupBy(INDICATORS, LABEL).agg(F.sum("rows").alias("rows")),
-        {"rows": total("rows"), "cells": F.count("*")},
-    )
-    if totals["rows"] < 2:
-        raise InvalidSource(f"A forest cannot be trained on {totals['rows']} rows")
-
-    copies = min(max(ENOUGH_SAMPLES // totals["cells"], 1), settings.min_leaf_rows)
-    sample_bytes = totals["cells"] * copies * 4 * (indicators + 2 * settings.trees)
-    partitions = MIN_PARTITIONS * math.ceil(sample_bytes / (MIN_PARTITIONS * PARTITION_BYTES))
-    by_share = F.ceil(F.col("rows") / max(totals["rows"] * MAX_SAMPLE_SHARE, 1))
+def _training_rows(
+    cells: DataFrame, size: int, terms: list[str], settings: ForestSettings
+) -> DataFrame:
+    """One encoded, weighted row per student, in partitions that depend on the rows alone."""
+    held_bytes = size * 4 * (len(terms) + 2 * settings.trees)
+    partitions = MIN_PARTITIONS * math.ceil(held_bytes / (MIN_PARTITIONS * PARTITION_BYTES))
     # On this grid every sum of weights is exact, so the order in which tasks finish cannot show.
-    grid = 2.0 ** (totals["rows"].bit_length() - 46)
-    weight = F.rint(F.col("weight") * F.col("rows") / F.col("samples") / grid) * grid
-    return (
-        with_class_weights(cells, F.col("rows"))
-        .repartition(partitions, INDICATORS)
+    grid = 2.0 ** (size.bit_length() - 46)
+    rows = (
+        indicator_encoder(terms)
+        .transform(with_class_weights(cells, F.col("rows")))
+        .select(
+            LABEL,
+            INDICATORS,
+            (F.rint(F.col("weight") / grid) * grid).alias("weight"),
+            F.explode(F.sequence(F.lit(1), "rows")).alias("student"),
+        )
+        .repartition(partitions, INDICATORS, "student")
         .sortWithinPartitions(INDICATORS, LABEL)
-        .withColumn("samples", F.greatest(F.least("rows", F.lit(copies)), by_share))
-        .withColumn("sample", F.explode(F.sequence(F.lit(1), "samples")))
-        .select(LABEL, INDICATORS, weight.alias("weight"))
+        .drop("student")
     )
+    return _declared_binary(rows, len(terms))
 
 
-def _declared_binary(samples: DataFrame, indicators: int) -> DataFrame:
+def _declared_binary(rows: DataFrame, indicators: int) -> DataFrame:
     """Mark label and indicators as binary, so MLlib need not look for classes or thresholds."""
     label = {"type": "nominal", "num_vals": 2}
     slots = [{"idx": slot} for slot in range(indicators)]
     vector = {"attrs": {"binary": slots}, "num_attrs": indicators}
-    labelled = samples.withMetadata(LABEL, {"ml_attr": label})
+    labelled = rows.withMetadata(LABEL, {"ml_attr": label})
     return labelled.withMetadata(INDICATORS, {"ml_attr": vector})

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel
@@ -24,11 +23,6 @@ FLAG_ABOVE = 0.5
 LOOKUP_BYTES = 64 * 2**20
 ENTRY_BYTES = 128
 
-# PySpark 4 evaluates a cached property whenever it creates a model, so every fit and load would
-# spend seconds on wrapping each tree in a Python object. A plain property waits until it is used.
-if isinstance(RandomForestClassificationModel.trees, cached_property):
-    RandomForestClassificationModel.trees = property(RandomForestClassificationModel.trees.func)
-
 
 @dataclass(frozen=True)
 class RiskModel:

@@ -5,25 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradelake.functions.model_metadata import json_object
+from gradelake.functions.model_metadata import json_fields, json_object
 from gradelake.functions.risk import is_at_risk, is_flagged
 from gradelake.ml import metrics
 from gradelake.ml.model import RiskModel
 
-_RECORDED = {
-    "training_rows": ("$.training_rows", "bigint"),
-    "test_rows": ("$.test_rows", "bigint"),
-    "recorded_auc": ("$.metrics.roc_auc", "double"),
-    "recorded_precision": ("$.metrics.at_risk_precision", "double"),
-    "recorded_recall": ("$.metrics.at_risk_recall", "double"),
+_SIZES = ("training_rows", "test_rows")
+_METRICS = {
+    "roc_auc": "recorded_auc",
+    "at_risk_precision": "recorded_precision",
+    "at_risk_recall": "recorded_recall",
 }
 
 
 def recorded_vs_live(model_files: DataFrame, deliveries: DataFrame, silver: DataFrame) -> DataFrame:
     """Per model: the held-out metrics in its metadata beside those on the batches it scored."""
-    recorded = model_files.withColumn("document", json_object("metadata_json")).select(
+    document = json_object("metadata_json", *_SIZES, "metrics")
+    held_out = json_fields(F.col("document.metrics"), *_METRICS)
+    sizes = {key: F.col("document")[key].try_cast("double") for key in _SIZES}
+    recorded = model_files.withColumn("document", document).select(
         "model_id",
-        *(F.try_variant_get("document", *source).alias(name) for name, source in _RECORDED.items()),
+        *(size.try_cast("bigint").alias(key) for key, size in sizes.items()),
+        *(held_out[key].try_cast("double").alias(name) for key, name in _METRICS.items()),
     )
     live = (
         metrics.confusion_counts(metrics.with_outcomes(silver), ["batch_id"])

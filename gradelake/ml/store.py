@@ -10,12 +10,13 @@ from datetime import UTC, datetime
 from functools import partial
 from typing import Any
 
-from pyspark.ml import PipelineModel
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradelake.concurrency import run_together
 from gradelake.functions.model_metadata import UNKNOWN_VERSION, content_version
+from gradelake.ml.lean_forest import load_forest_pipeline
 from gradelake.ml.model import RiskModel
 from gradelake.sources.literals import literal_frame
 from gradelake.sources.paths import SharedPath
@@ -81,9 +82,9 @@ class ModelStore:
 def load_model(folder: SharedPath) -> RiskModel:
     """The model that was saved in the folder.
 
-    Its version is the one in the metadata, or the content hash if that is missing or corrupt.
+    Its version is the one in the metadata, or the content hash if that cannot be read or parsed.
     """
-    model = RiskModel(PipelineModel.load(str(folder / PIPELINE_FOLDER)))
+    model = RiskModel(load_forest_pipeline(folder / PIPELINE_FOLDER))
     metadata = _read_metadata(folder)
     if metadata is None:
         logger.warning("No usable metadata in %s; hashing the model instead", folder)
@@ -100,7 +101,7 @@ def _read_metadata(folder: SharedPath) -> dict[str, Any] | None:
     file = folder / METADATA_FILE
     try:
         metadata = json.loads(file.read_text()) if file.exists() else None
-    except ValueError:
+    except (ValueError, Py4JJavaError):
         return None
     return metadata if isinstance(metadata, dict) else None
 

@@ -59,10 +59,11 @@ def model_versions(model_files: DataFrame) -> DataFrame:
     Readable metadata decides, even if it names no version. Without it the model's bytes are hashed.
     """
     readable = F.isnotnull("document")
-    recorded = F.try_variant_get("document", "$.model_version", "string")
+    recorded = F.col("document.model_version")
     version = F.when(readable, recorded).otherwise(content_version("model_bytes"))
     source = F.when(version.isNull(), "none").when(readable, "metadata").otherwise("hash")
-    return model_files.withColumn("document", json_object("metadata_json")).select(
+    document = json_object("metadata_json", "model_version")
+    return model_files.withColumn("document", document).select(
         "model_id",
         F.coalesce(version, F.lit(UNKNOWN_VERSION)).alias("model_version"),
         source.alias("version_source"),

@@ -49,9 +49,16 @@ def small_ranges():
 
 
 @pytest.fixture(scope="session")
-def data_dirs(tmp_path_factory) -> dict[str, str]:
+def samples() -> Path:
+    """The folder that holds the sample tables in ``sf0.001``, ``sf0.01`` and ``sf0.1``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder of the sample tables")
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def data_dirs(samples, tmp_path_factory) -> dict[str, str]:
     """Folders of tables: the sample, a roughened smaller one, and one without any rows."""
-    samples = Path(os.environ["TEST_DATA_DIR"])
     return {
         "sample": str(samples / "sf0.01"),
         "rough": datasets.roughened(samples / "sf0.001", tmp_path_factory.mktemp("rough")),

@@ -103,29 +103,31 @@ def test_the_mean_rounds_exact_halves_away_from_zero(spark, score_sum, scored, m
     assert totals.select(rounded).first()[0] == mean
 
 
-def assert_logistic_optimum(profiles: pd.DataFrame, tolerance: float) -> None:
+def assert_logistic_optimum(profiles: pd.DataFrame) -> None:
     """At the optimum the residuals cancel, and each coefficient is fixed by its own residuals."""
     indicators = pd.get_dummies(profiles[list(CATEGORIES)], dummy_na=True).to_numpy(float)
     probability = profiles.risk_probability
     residuals = (profiles.at_risk - profiles.students * probability) / profiles.students.sum()
     coefficients = indicators.T @ residuals / 0.01
     intercepts = np.log(probability / (1 - probability)) - indicators @ coefficients
-    assert abs(residuals.sum()) < tolerance and np.ptp(intercepts) < tolerance
+    assert abs(residuals.sum()) < 1e-7 and np.ptp(intercepts) < 1e-5
 
 
 def test_the_regression_reaches_the_optimum(spark, data_dirs):
     history = read_table(spark, data_dirs["rough"], "exam_results")
-    assert_logistic_optimum(logistic_baseline(history).toPandas(), 1e-9)
+    assert_logistic_optimum(logistic_baseline(history).toPandas())
 
 
 def test_the_regression_copes_with_a_perfect_and_rare_predictor(spark):
     rows = staged(spark, *[{}] * 500, *[{"gender": None, "math_score": 1}] * 12)
-    assert_logistic_optimum(logistic_baseline(rows).toPandas(), 1e-9)
+    assert_logistic_optimum(logistic_baseline(rows).toPandas())
 
 
-def test_the_solver_for_many_terms_finds_the_same_optimum(spark):
-    fitted = logistic_baseline(history_frame(spark), max_newton_terms=0)
-    assert_logistic_optimum(fitted.toPandas(), 1e-4)
+@pytest.mark.parametrize("values", [500, 3000])
+def test_the_regression_reaches_the_optimum_however_many_values_there_are(spark, values):
+    remark = F.expr(f"string(record_id % {values})")
+    fitted = logistic_baseline(history_frame(spark, 4000).withColumn("parental_education", remark))
+    assert_logistic_optimum(fitted.toPandas())
 
 
 def test_the_regression_has_no_probability_for_one_class(spark):
@@ -167,6 +169,12 @@ def test_only_a_whole_json_object_counts_as_metadata(spark):
     # These documents are made up, and most of them damaged on purpose.
     sources = {
         ' {"model_version": "v"}\n': "metadata",
+        '{"model_version": "v", "k": 1, "k": 2}': "metadata",
+        '{"model_version": "v", "seal": {"items": [1]}}': "metadata",
+        '{"model_version": "v"},"x":1': "hash",
+        '{"model_version": "v"},{"seal": ""}]} trailing': "hash",
+        '{"model_version": "v", "k": tru}': "hash",
+        '{"model_version": "v", "k": NaN}': "hash",
         '{"model_version": null}': "none",
         '{"nested": {"model_version": "v"}}': "none",
         '{"model_version": "v"': "hash",

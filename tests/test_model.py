@@ -9,7 +9,7 @@ from dataclasses import replace
 from urllib.parse import urlparse
 
 import pytest
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
@@ -17,8 +17,14 @@ from gradelake.errors import InvalidSource
 from gradelake.functions.risk import WITH_WRITING
 from gradelake.ml import forest, split
 from gradelake.ml.encoding import INDICATORS, indicator_encoder
-from gradelake.ml.forest import ForestSettings, fit_forest
-from gradelake.ml.labels import LABEL, profile_counts, with_class_weights, with_label
+from gradelake.ml.forest import ForestSettings, ForestTrainer, fit_forest
+from gradelake.ml.labels import (
+    LABEL,
+    profile_counts,
+    split_by_class,
+    with_class_weights,
+    with_label,
+)
 from gradelake.ml.model import LOOKUP_BYTES
 from gradelake.ml.store import ModelStore
 from gradelake.ml.training import evaluate, train, train_and_save
@@ -101,19 +107,48 @@ def test_the_leaf_minimum_counts_rows_and_not_profiles(spark, small_group, can_s
     assert (probabilities.count() == 2) == can_split
 
 
-def test_too_many_values_raise_the_leaf_size_and_keep_the_signal(spark, caplog):
-    history = history_frame(spark).withColumn("parental_education", F.expr("record_id div 6"))
-    few_indicators = replace(SMALL_FOREST, max_indicators=50)
-    fitted = fit_forest(profile_counts(with_label(history)), few_indicators)
-    assert "More than 50 category values" in caplog.text
-    assert len(fitted.terms) <= 50 and fitted.forest.getMinWeightFractionPerNode() == 0.1
-    flags = set(tuples(fitted.score_each(history), "lunch_type", "predicted_risk"))
-    assert flags == {("free", 1), ("standard", 0)}
-
-
-@pytest.mark.parametrize("samples", [0, forest.ENOUGH_SAMPLES])
-def test_counts_train_the_forest_that_the_rows_would(spark, data_dirs, monkeypatch, samples):
-    monkeypatch.setattr(forest, "ENOUGH_SAMPLES", samples)
+def test_a_small_group_of_equal_students_is_split_on_in_a_large_history(spark, samples):
+    group = staged(spark, *[{"gender": "a value of its own", "math_score": 1}] * 400)
+    history = read_table(spark, str(samples / "sf0.1"), "exam_results")
+    rows = with_label(history.unionByName(group, allowMissingColumns=True))
+    fitted = fit_forest(profile_counts(rows), ForestSettings(trees=100))
+    assert fitted.forest.featureImportances[fitted.terms.index("gender=a value of its own")] > 0.01
+    [(own,), (other,)] = fitted.score_each(
+        staged(spark, {"gender": "a value of its own"}, {"gender": "unseen"})
+    ).select("risk_probability").collect()
+    assert own > max(other + 0.05, 0.5)
+
+
+def test_free_text_in_one_column_takes_no_indicator_from_another(spark):
+    history = history_frame(spark, 25_000)
+    plain = ForestTrainer(profile_counts(with_label(history)), SMALL_FOREST)
+    remarks = history.withColumn("parental_education", F.expr("string(record_id div 5)"))
+    crowded = ForestTrainer(profile_counts(with_label(remarks)), SMALL_FOREST)
+    assert set(plain.terms) - set(crowded.terms) == {"parental_education=college"}
+    assert len(crowded.terms) == len(plain.terms) - 1 + 5000
+    fitted = crowded.fit(max_depth=2).forest
+    assert (fitted.getMinInstancesPerNode(), fitted.getMinWeightFractionPerNode()) == (5, 0)
+
+
+def test_a_bounded_fit_draws_every_class_and_profile_in_proportion(spark):
+    profiles = profile_counts(with_label(history_frame(spark, 6000)))
+    bounded = replace(SMALL_FOREST, max_training_rows=600)
+    cells = split_by_class(profiles)
+    drawn, size = forest.drawn_cells(cells, bounded)
+    assert size == 600
+    for whole, part in zip(tuples(cells), tuples(drawn), strict=True):
+        assert whole[:-1] == part[:-1] and abs(part[-1] - whole[-1] / 10) < 1
+    assert tuples(forest.drawn_cells(cells, SMALL_FOREST)[0]) == tuples(cells)
+    scored = fit_forest(profiles, bounded).score_each(profiles)
+    assert set(tuples(scored, "lunch_type", "predicted_risk")) == {("free", 1), ("standard", 0)}
+
+
+def test_a_loaded_forest_has_its_trees_and_leaves_pysparks_class_alone(model):
+    assert len(model.forest.trees) == SMALL_FOREST.trees
+    assert not isinstance(vars(RandomForestClassificationModel)["trees"], property)
+
+
+def test_counts_train_the_forest_that_the_rows_would(spark, data_dirs):
     rows = with_label(read_table(spark, data_dirs["sample"], "exam_results"))
     from_counts = fit_forest(profile_counts(rows), ForestSettings(trees=100))
     encoder = indicator_encoder(from_counts.terms)
@@ -187,3 +222,12 @@ def test_the_version_falls_back_to_the_content_hash(
     if metadata is not None:
         (copy / "metadata.json").write_text(metadata)
     assert ModelStore(folder).load().version == (version or model.version)
+
+
+def test_metadata_that_is_cut_short_in_place_gives_the_content_hash(
+    model_store, model, folder, tmp_path
+):
+    copy = shutil.copytree(urlparse(str(model_store.folder())).path, tmp_path / "1_copy")
+    assert (copy / ".metadata.json.crc").exists(), "the checksum must notice the damage"
+    (copy / "metadata.json").write_text((copy / "metadata.json").read_text()[:40])
+    assert ModelStore(folder).load().version == model.version
