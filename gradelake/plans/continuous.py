@@ -24,6 +24,12 @@ INPUT_TABLES = {
     "daily-risk-report": "exam_results",
     "delivery-report": "exam_results",
 }
+STATE_SETTINGS = {
+    "alerts": alerts.LARGE_STATE,
+    "education-report": monitors.SMALL_STATE,
+    "daily-risk-report": monitors.SMALL_STATE,
+    "delivery-report": monitors.SMALL_STATE,
+}
 
 
 def stream_writer(
@@ -52,5 +58,5 @@ def stream_writer(
             job = monitors.DeliveryMonitor(root, deliveries)
         case _:
             raise ValueError(f"No streaming job '{name}'; choose from {list(INPUT_TABLES)}")
-    state_partitions = monitors.STATE_PARTITIONS if name.endswith("-report") else None
-    return job.writer(watch_folder(inbox, TABLE_SCHEMAS[INPUT_TABLES[name]], state_partitions))
+    schema = TABLE_SCHEMAS[INPUT_TABLES[name]]
+    return job.writer(watch_folder(inbox, schema, STATE_SETTINGS.get(name)))

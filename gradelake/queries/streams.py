@@ -10,7 +10,7 @@ from gradelake.schema import CATEGORIES, DATA_COLUMNS, DIMENSIONS, LINEAGE_COLUM
 from gradelake.sources.dataset import read_table, read_tables
 from gradelake.sources.scratch import new_workspace
 from gradelake.streaming import monitors
-from gradelake.streaming.alerts import AlertFeed, AtRiskLogger
+from gradelake.streaming.alerts import LARGE_STATE, AlertFeed, AtRiskLogger
 from gradelake.streaming.ingest import LineCleaner, RiskScorer, StarLoader
 from gradelake.streaming.replay import replay
 
@@ -55,7 +55,7 @@ def stream_log_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise one support alert per day, student and scores from the repeating log; all alerts."""
     job = AlertFeed(new_workspace(spark, "alerts"))
     log = read_table(spark, data_dir, "at_risk_log")
-    replay(log.drop("log_id", "intervention_needed"), job.writer)
+    replay(log.drop("log_id", "intervention_needed"), job.writer, LARGE_STATE)
     return job.alerts.read()
 
 
@@ -63,7 +63,7 @@ def stream_performance_by_education(spark: SparkSession, data_dir: str) -> DataF
     """Keep the education report up to date while facts arrive; its final state."""
     facts, demographics = read_tables(spark, data_dir, "fact_scores", "dim_demographics")
     job = monitors.EducationMonitor(new_workspace(spark, "education"), demographics)
-    replay(facts.select("demographic_id", *MEASURES), job.writer, monitors.STATE_PARTITIONS)
+    replay(facts.select("demographic_id", *MEASURES), job.writer, monitors.SMALL_STATE)
     return job.report.read()
 
 
@@ -71,7 +71,7 @@ def stream_daily_risk_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track the at-risk rate by exam day while results arrive out of order; its final state."""
     job = monitors.DailyRiskMonitor(new_workspace(spark, "daily-risk"))
     records = read_table(spark, data_dir, "exam_results")
-    replay(records.select("taken_at", *SCORES), job.writer, monitors.STATE_PARTITIONS)
+    replay(records.select("taken_at", *SCORES), job.writer, monitors.SMALL_STATE)
     return job.report.read()
 
 
@@ -79,5 +79,5 @@ def stream_delivery_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch arriving batches for dropped, unloadable and late rows; each batch's final status."""
     records, deliveries = read_tables(spark, data_dir, "exam_results", "deliveries")
     job = monitors.DeliveryMonitor(new_workspace(spark, "delivery-status"), deliveries)
-    replay(records.drop("record_id"), job.writer, monitors.STATE_PARTITIONS)
+    replay(records.drop("record_id"), job.writer, monitors.SMALL_STATE)
     return job.report.read()

@@ -10,6 +10,15 @@ from gradelake.operators.support_log import support_entries
 from gradelake.sources.paths import SharedPath
 from gradelake.streaming.sinks import EpochTable
 
+# Session settings for state that grows with the rows: it lies on disk, and a micro-batch uploads
+# only its own changes.
+LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class AtRiskLogger:
     """Logs each at-risk student once, as soon as the fact arrives."""
@@ -29,8 +38,8 @@ class AtRiskLogger:
 class AlertFeed:
     """Turns the repeating log into one alert per day, student and scores.
 
-    A repeat may come at any time, so no watermark could ever expire deduplication state. The
-    stored alerts serve as that state instead, and a micro-batch reads only the days it mentions.
+    A repeat may come at any time, so no watermark could ever expire deduplication state. Run
+    the job with ``LARGE_STATE``; a micro-batch then costs what it holds, whatever came before.
     """
 
     def __init__(self, root: SharedPath):
@@ -45,16 +54,4 @@ class AlertFeed:
         candidates = log.dropna(subset=["log_date", "student_id"]).select(
             F.to_date("log_date").alias("log_day"), "student_id", "math_score", "reading_score"
         )
-        return self.alerts.writer(candidates, self._raise_new)
-
-    def _raise_new(self, candidates: DataFrame, epoch: int) -> None:
-        days = [day.isoformat() for (day,) in candidates.select("log_day").distinct().collect()]
-        raised = self.alerts.read().where(F.col("log_day").isin(days))
-        fresh = (
-            candidates.withColumn("is_new", F.lit(True))
-            .unionByName(raised.withColumn("is_new", F.lit(False)))
-            .groupBy(*self.alerts.columns)
-            .agg(F.bool_and("is_new").alias("is_new"))
-            .where("is_new")
-        )
-        self.alerts.append(fresh, epoch)
+        return self.alerts.writer(candidates.dropDuplicates())

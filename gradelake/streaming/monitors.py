@@ -1,7 +1,8 @@
 """Reports that stay up to date while rows arrive.
 
 They set no watermark, since a row counts however late it is. That is affordable because the state
-is one row of integers per education level, calendar day or batch, whatever the number of rows.
+is one row of integers per member, calendar day or batch, whatever the number of rows. Arriving
+rows are added up where they are read, and only those sums travel to the state.
 """
 
 from __future__ import annotations
@@ -18,12 +19,17 @@ from gradelake.functions.risk import is_at_risk, is_flagged
 from gradelake.operators.cleaning import drop_null_scores
 from gradelake.operators.members import fold_members, with_member_texts
 from gradelake.operators.runs import intake_counts
-from gradelake.schema import DEMOGRAPHICS
+from gradelake.schema import DEMOGRAPHICS, SCORES
+from gradelake.sources.literals import MAX_BROADCAST_ROWS
 from gradelake.sources.paths import SharedPath
+from gradelake.streaming.replay import PARTITIONS
 from gradelake.streaming.sinks import ReportTable
 
 # So little state is best kept in few stores; see ``watch_folder``.
-STATE_PARTITIONS = 2
+SMALL_STATE = {PARTITIONS: "2"}
+
+# Where deliveries are too many to broadcast, the rows of one batch are spread this many ways.
+SALTS = 32
 
 LATE_AFTER = timedelta(days=7)
 
@@ -41,17 +47,23 @@ class EducationMonitor:
 
     def writer(self, facts: DataFrame) -> DataStreamWriter:
         """The job over a stream of facts."""
-        average = rounded_mean_overall(F.col("score_sum"), F.col("scored"))
-        return self.report.writer(
-            with_member_texts(facts, self.dimensions)
-            .groupBy("parental_education")
-            .agg(
-                F.count("*").alias("total_students"),
-                *score_totals(),
-                F.count_if(is_flagged()).alias("predicted_at_risk"),
-            )
-            .withColumn("average_overall_score", average)
+        per_member = facts.groupBy(DEMOGRAPHICS.primary_key).agg(
+            F.count("*").alias("total_students"),
+            *score_totals(),
+            F.count_if(is_flagged()).alias("predicted_at_risk"),
         )
+        return self.report.writer(per_member, self._publish)
+
+    def _publish(self, per_member: DataFrame, epoch: int) -> None:
+        average = rounded_mean_overall(F.sum("score_sum"), F.sum("scored"))
+        levels = with_member_texts(per_member, self.dimensions).groupBy("parental_education")
+        sums = [F.sum(name).alias(name) for name in ("total_students", "predicted_at_risk")]
+        # The join could skip partitions, but a stateful query commits only those that were read.
+        per_member.persist().count()
+        try:
+            self.report.append(levels.agg(*sums, average.alias("average_overall_score")), epoch)
+        finally:
+            per_member.unpersist()
 
 
 class DailyRiskMonitor:
@@ -90,7 +102,7 @@ class DeliveryMonitor:
         is_late = F.col("taken_at") < F.col("received_at") - F.lit(self.late_after)
         keeps_rows = F.col("rows_ingested") > F.col("rows_dropped")
         return self.report.writer(
-            records.join(self.arrivals, "batch_id", "left")
+            self._with_arrival(records)
             .groupBy("batch_id")
             .agg(
                 F.bool_or(F.isnotnull("received_at")).alias("registered"),
@@ -100,3 +112,14 @@ class DeliveryMonitor:
             )
             .withColumn("will_load", keeps_rows & (F.col("unloadable_rows") == 0))
         )
+
+    def _with_arrival(self, records: DataFrame) -> DataFrame:
+        """Add ``received_at`` without sending the records through the state's few partitions."""
+        if self.arrivals.count() <= MAX_BROADCAST_ROWS:
+            return records.join(F.broadcast(self.arrivals), "batch_id", "left")
+        keys = ["batch_id", "_salt"]
+        partitions = int(self.arrivals.sparkSession.conf.get(PARTITIONS))
+        salted = records.withColumn("_salt", F.pmod(F.hash("taken_at", *SCORES), F.lit(SALTS)))
+        copies = self.arrivals.withColumn("_salt", F.explode(F.lit(list(range(SALTS)))))
+        left, right = (side.repartition(partitions, *keys) for side in (salted, copies))
+        return left.join(right, keys, "left")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -12,22 +12,24 @@ from gradelake.sources.paths import SharedPath
 from gradelake.sources.scratch import rows_per_file, temporary_workspace
 
 ARRIVALS = 3
+PARTITIONS = "spark.sql.shuffle.partitions"
 
 StreamingJob = Callable[[DataFrame], DataStreamWriter]
 
 
 def watch_folder(
-    inbox: SharedPath, schema: StructType | str, state_partitions: int | None = None
+    inbox: SharedPath, schema: StructType | str, settings: Mapping[str, str] | None = None
 ) -> DataFrame:
     """A stream of the Parquet files that are moved into the folder or below it.
 
-    A job keeps one state store per shuffle partition. With ``state_partitions`` the stream gets a
-    session of its own that has this many, instead of the number that suits batch jobs.
+    With ``settings``, such as a job needs for its state, the stream gets a session of its own.
     """
     spark = inbox.spark
-    if state_partitions:
+    if settings:
         spark = spark.newSession()
-        spark.conf.set("spark.sql.shuffle.partitions", state_partitions)
+        inherited = {PARTITIONS: inbox.spark.conf.get(PARTITIONS)}
+        for key, value in {**inherited, **settings}.items():
+            spark.conf.set(key, value)
     inbox.make_folder()
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     return reader.parquet(inbox.pattern)
@@ -45,7 +47,7 @@ def catch_up(writer: DataStreamWriter) -> None:
 def replay(
     rows: DataFrame,
     job: StreamingJob,
-    state_partitions: int | None = None,
+    settings: Mapping[str, str] | None = None,
     arrivals: int = ARRIVALS,
 ) -> None:
     """Run a new streaming job over all the rows, in several arrivals, and wait for it.
@@ -62,4 +64,4 @@ def replay(
         for arrival in range(min(arrivals, len(files))):
             for name in files[arrival::arrivals]:
                 (waiting / name).move_if_absent(inbox / name)
-            catch_up(job(watch_folder(inbox, rows.schema, state_partitions)))
+            catch_up(job(watch_folder(inbox, rows.schema, settings)))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from datetime import date, datetime, timedelta
 
@@ -12,9 +13,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from gradelake.schema import AT_RISK_LOG, DEMOGRAPHICS, FACTS
 from gradelake.sources.dataset import TABLE_SCHEMAS
 from gradelake.sources.literals import literal_frame
-from gradelake.streaming.alerts import AlertFeed, AtRiskLogger
+from gradelake.streaming import monitors
+from gradelake.streaming.alerts import LARGE_STATE, AlertFeed, AtRiskLogger
 from gradelake.streaming.ingest import LineCleaner, RiskScorer, StarLoader
-from gradelake.streaming.monitors import DailyRiskMonitor, DeliveryMonitor
+from gradelake.streaming.monitors import DailyRiskMonitor, DeliveryMonitor, EducationMonitor
 from gradelake.streaming.replay import watch_folder
 from tests.support import HEADER, LINE, frame, history_frame, staged, tuples
 
@@ -33,14 +35,16 @@ def arrive(folder, monkeypatch):
 
         return attach(writer, process_and_crash)
 
-    def deliver(job, rows):
+    def deliver(job, rows, settings=None):
         rows.write.parquet(str(folder / f"inbox/{uuid.uuid4().hex}"))
-        stream = watch_folder(folder / "inbox", rows.schema)
+        stream = watch_folder(folder / "inbox", rows.schema, settings)
         with monkeypatch.context() as patch:
             patch.setattr(DataStreamWriter, "foreachBatch", attach_crashing)
             with pytest.raises(StreamingQueryException, match="crashed before the commit"):
                 job.writer(stream).trigger(availableNow=True).start().awaitTermination()
-        job.writer(stream).trigger(availableNow=True).start().awaitTermination()
+        query = job.writer(stream).trigger(availableNow=True).start()
+        query.awaitTermination()
+        return query
 
     return deliver
 
@@ -105,10 +109,54 @@ def test_a_repeat_raises_no_alert_however_late_it_comes(spark, folder, arrive):
     entry = {"log_date": NOON, "student_id": 1, "math_score": None}
     next_year = {**entry, "log_date": NOON.replace(year=2027)}
     for entries in ([entry, entry, {**entry, "student_id": None}], [next_year], [entry]):
-        arrive(job, frame(spark, AT_RISK_LOG.schema, entries))
+        arrive(job, frame(spark, AT_RISK_LOG.schema, entries), LARGE_STATE)
     assert tuples(job.alerts.read()) == [(date(year, 6, 10), 1, None, 80) for year in (2026, 2027)]
 
 
+def test_an_alert_micro_batch_reads_no_earlier_alerts(spark, folder, tmp_path, arrive):
+    job, entry = AlertFeed(folder / "out"), {"log_date": NOON, "student_id": 1}
+    arrive(job, frame(spark, AT_RISK_LOG.schema, [entry]), LARGE_STATE)
+    for file in (tmp_path / "out/epoch=0").rglob("*.parquet"):
+        file.write_text("damaged on purpose, so that any read fails")
+    arrive(job, frame(spark, AT_RISK_LOG.schema, [entry, {**entry, "student_id": 2}]), LARGE_STATE)
+    assert tuples(spark.read.parquet(str(folder / "out/epoch=1")), "student_id") == [(2,)]
+
+
+SMALL_STATE_NO_BROADCAST = {**monitors.SMALL_STATE, "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+
+def assert_only_sums_reach_the_state(query) -> str:
+    """Whatever goes into an exchange of two partitions has been aggregated before."""
+    plan = query._jsq.explainInternal(False)
+    [feeder] = re.findall(r"Exchange hashpartitioning\([^\n]*, 2\)[^\n]*\n([^\n]*)", plan)
+    assert "partial_" in feeder
+    return plan
+
+
+def test_facts_are_added_up_before_they_meet_their_members(spark, folder, arrive):
+    members = [{"demographic_id": 1}, {"demographic_id": 2, "parental_education": " COLLEGE"}]
+    job = EducationMonitor(folder / "out", frame(spark, DEMOGRAPHICS.schema, members))
+    for ids in ([1, 404], [2, None]):
+        facts = frame(spark, FACTS.schema, [{"demographic_id": key} for key in ids])
+        assert_only_sums_reach_the_state(arrive(job, facts, SMALL_STATE_NO_BROADCAST))
+    assert tuples(job.report.read()) == [("college", 2, 80.0, 0)]
+
+
+@pytest.mark.parametrize(("broadcast_rows", "join"), [(1, "BroadcastHash"), (0, "SortMerge")])
+def test_records_meet_their_deliveries_on_many_tasks(
+    spark, folder, arrive, deliveries, monkeypatch, broadcast_rows, join
+):
+    monkeypatch.setattr(monitors, "MAX_BROADCAST_ROWS", broadcast_rows)
+    job = DeliveryMonitor(folder / "out", deliveries)
+    rows = [{"batch_id": batch, "taken_at": NOON - timedelta(days=8)} for batch in "ab"]
+    query = arrive(job, frame(spark, TABLE_SCHEMAS["exam_results"], rows), SMALL_STATE_NO_BROADCAST)
+    assert join in assert_only_sums_reach_the_state(query)
+    assert tuples(job.report.read()) == [
+        ("a", True, 1, 0, 0, 1, True),
+        ("b", False, 1, 0, 0, 0, True),
+    ]
+
+
 def test_late_results_revise_their_own_day(spark, folder, arrive):
     job, schema = DailyRiskMonitor(folder / "out"), TABLE_SCHEMAS["exam_results"]
     later = NOON + timedelta(days=400)
