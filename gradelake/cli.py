@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import os
 import time
 from argparse import Namespace
 from collections.abc import Callable, Sequence
@@ -22,15 +23,17 @@ from gradelake.plans.at_risk_job import log_at_risk_students
 from gradelake.plans.backfill import replay_silver
 from gradelake.plans.install import install
 from gradelake.plans.medallion import run_medallion
-from gradelake.plans.migration import migrate
+from gradelake.plans.migration import merge_duplicate_members, migrate
+from gradelake.plans.star_load import load_star_schema
 from gradelake.queries import all_queries
-from gradelake.schema import FACTS, GOLD_TABLES
+from gradelake.schema import CATEGORIES, DIMENSIONS, FACTS, GOLD_TABLES, MEASURES
 from gradelake.session import build_session
 from gradelake.sources import csv_files
 from gradelake.sources.csv_files import Delivery
 from gradelake.sources.journal import Outcome
 from gradelake.sources.paths import SharedPath
-from gradelake.sources.staging import replace_database_table
+from gradelake.sources.staging import URL_VARIABLE, DatabaseStaging, replace_database_table
+from gradelake.sources.stored_rows import StoredRows
 from gradelake.sources.warehouse import Warehouse
 from gradelake.streaming.replay import catch_up
 
@@ -70,7 +73,9 @@ def _install(spark: SparkSession, options: Namespace) -> None:
 
 def _train(spark: SparkSession, options: Namespace) -> None:
     """Train, evaluate and save the at-risk model from CSV files."""
-    settings = ForestSettings(trees=options.trees, max_depth=options.max_depth)
+    settings = ForestSettings(
+        options.trees, options.max_depth, max_training_rows=options.max_training_rows
+    )
     history = _read_history(spark, options.files)
     train_and_save(history, Lake(spark, options.lake).models, RULES[options.rule], settings)
 
@@ -85,10 +90,23 @@ def _inspect(spark: SparkSession, options: Namespace) -> bool:
 
 def _run(spark: SparkSession, options: Namespace) -> bool:
     """Take CSV files to the warehouse, one batch each; without files, resume a stopped run."""
-    reports = run_medallion(Lake(spark, options.lake), _deliveries(spark, options.files))
+    url = options.staging_url or os.environ.get(URL_VARIABLE)
+    staging = DatabaseStaging(spark, url, options.staging_table) if url else None
+    reports = run_medallion(Lake(spark, options.lake, staging), _deliveries(spark, options.files))
     return all(report.outcome == Outcome.LOADED for report in reports)
 
 
+def _load(spark: SparkSession, options: Namespace) -> None:
+    """Load a batch of Parquet rows that is scored already, under the lineage that you give."""
+    scored = spark.read.parquet(SharedPath(spark, options.scored).pattern)
+    if missing := [name for name in (*CATEGORIES, *MEASURES) if name not in scored.columns]:
+        raise InvalidSource(f"{options.scored} lacks the columns {missing}")
+    given = {name: getattr(options, name) for name in ("batch_id", "source_file", "model_version")}
+    stamp = lineage.Lineage(**{name: value for name, value in given.items() if value is not None})
+    batch = StoredRows(scored.select(*CATEGORIES, *MEASURES))
+    load_star_schema(Lake(spark, options.lake).warehouse, batch, stamp)
+
+
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Run a streaming job over the Parquet files that arrive in a folder."""
     deliveries = spark.read.parquet(options.deliveries) if options.deliveries else None
@@ -120,7 +138,12 @@ def _log_at_risk(spark: SparkSession, options: Namespace) -> None:
 
 def _migrate(spark: SparkSession, options: Namespace) -> None:
     """Merge duplicate members and add missing lineage columns."""
-    migrate(Lake(spark, options.lake).warehouse)
+    migrate(Lake(spark, options.lake).warehouse, merge=() if options.no_merge else DIMENSIONS)
+
+
+def _merge(spark: SparkSession, options: Namespace) -> None:
+    """Merge duplicate members into the one with the lowest id, and repoint their facts."""
+    merge_duplicate_members(Lake(spark, options.lake).warehouse)
 
 
 def _verify(spark: SparkSession, options: Namespace) -> bool:
@@ -212,9 +235,19 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("--rule", choices=RULES, default=MATH_OR_READING.name)
     train.add_argument("--trees", type=int, default=ForestSettings.trees)
     train.add_argument("--max-depth", type=int, default=ForestSettings.max_depth)
+    train.add_argument("--max-training-rows", type=int, default=ForestSettings.max_training_rows)
 
     add("inspect", _inspect, files)
-    add("run", _run, lake).add_argument("files", nargs="*", help="CSV files or folders of parts")
+    run = add("run", _run, lake)
+    run.add_argument("files", nargs="*", help="CSV files or folders of parts")
+    run.add_argument("--staging-url", help=f"stage in this JDBC database; or set {URL_VARIABLE}")
+    run.add_argument("--staging-table", default="staging_scores", help="the table to replace there")
+
+    load = add("load", _load, lake)
+    load.add_argument("scored", help="Parquet with the eight data columns and predicted_risk")
+    load.add_argument("--batch-id", help="a UUID; by default a new one")
+    load.add_argument("--source-file")
+    load.add_argument("--model-version")
 
     stream = add("stream", _stream, lake)
     stream.add_argument("job", choices=continuous.INPUT_TABLES)
@@ -227,7 +260,9 @@ def _parser() -> argparse.ArgumentParser:
     restore.add_argument("to", help="a folder that does not exist yet")
     add("replay", _replay, lake, output)
     add("log-at-risk", _log_at_risk, lake)
-    add("migrate", _migrate, lake)
+    migration = add("migrate", _migrate, lake)
+    migration.add_argument("--no-merge", action="store_true", help="fail on duplicate members")
+    add("merge", _merge, lake)
     add("verify", _verify, lake)
     add("batch", _batch, lake, version, output).add_argument("batch_id", nargs="?")
     sql = add("sql", _sql, lake, version, output)

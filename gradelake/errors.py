@@ -27,5 +27,32 @@ class LoadRefused(GradelakeError):
             raise cls(violations)
 
 
+class BadBatchId(LoadRefused):
+    """A load was given a batch id that is no UUID; none of its rows were looked at."""
+
+    def __init__(self, batch_id: str):
+        super().__init__({})
+        self.args = (f"The batch id {batch_id!r} is no UUID",)
+
+
+class DuplicateMembers(GradelakeError):
+    """A migration stopped because natural keys are not unique.
+
+    By dimension name, ``key_counts`` has the number of such keys, and ``examples`` the first few
+    with their numbers of members.
+    """
+
+    def __init__(
+        self, key_counts: Mapping[str, int], examples: Mapping[str, Mapping[tuple[str, ...], int]]
+    ):
+        self.key_counts = dict(key_counts)
+        self.examples = dict(examples)
+        found = (
+            f"{name} has {count} keys with several members, such as {examples[name]}"
+            for name, count in key_counts.items()
+        )
+        super().__init__(f"{'; '.join(found)}. Merge them and migrate again")
+
+
 class WriteConflict(GradelakeError):
     """Other writers kept changing the same tables, and every attempt lost the race."""

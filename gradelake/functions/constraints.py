@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from gradelake.functions.columns import any_of
 from gradelake.schema import CATEGORIES, DATA_COLUMNS, MAX_LENGTH, SCORES
 
-UUID_PATTERN = r"\A\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}\z"
+UUID_PATTERN = "[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
 
 
 class Defect(NamedTuple):
@@ -41,7 +41,7 @@ def overflows_int(column: str) -> Column:
 
 def is_malformed_uuid(column: str) -> Column:
     """Whether the text is present but not 8-4-4-4-12 hex digits."""
-    return F.isnotnull(column) & ~F.col(column).rlike(UUID_PATTERN)
+    return F.isnotnull(column) & ~F.col(column).rlike(rf"\A{UUID_PATTERN}\z")
 
 
 def defects(columns: Sequence[str] = DATA_COLUMNS) -> list[Defect]:

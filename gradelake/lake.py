@@ -11,20 +11,25 @@ from gradelake.sources.archive import BronzeArchive
 from gradelake.sources.journal import RunJournal
 from gradelake.sources.paths import SharedPath
 from gradelake.sources.silver import SilverZone
-from gradelake.sources.staging import StagingTable
+from gradelake.sources.staging import Staging, StagingTable
 from gradelake.sources.warehouse import Warehouse
 
 
 class Lake:
-    """All zones below one root. It holds no state, so any process can open the same root."""
+    """All zones below one root. It holds no state, so any process can open the same root.
 
-    def __init__(self, spark: SparkSession, root: str | PathLike | SharedPath):
+    Runs are staged in the session's catalog, unless another ``staging`` table is given.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str | PathLike | SharedPath, staging: Staging | None = None
+    ):
         self.spark = spark
         self.root = SharedPath(spark, root)
         self.archive = BronzeArchive(self.root / "bronze")
         self.silver = SilverZone(self.root / "silver")
         self.quarantine = self.root / "quarantine"
-        self.staging = StagingTable.serving(self.root)
+        self.staging = staging or StagingTable.serving(self.root)
         self.warehouse = Warehouse(self.root / "gold")
         self.models = ModelStore(self.root / "models")
         self.streams = self.root / "streams"

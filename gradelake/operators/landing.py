@@ -81,13 +81,46 @@ def validate_files(deliveries: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def record_widths(lines: DataFrame) -> DataFrame:
-    """Per batch and number of fields: the records of that width, and whether it is right."""
-    return (
+def check_widths(deliveries: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per file and number of ``fields``: the records of that width, beside the header's.
+
+    Records have ``passed`` if both are eight. The file is ``rejected`` if its header is missing or
+    has another width, or if any record is wider. A file without records has one row.
+    """
+    headers = waiting_files(deliveries).select(
+        "batch_id", header_width("header_line").alias("header_fields")
+    )
+    widths = (
         examine_lines(lines.where(~csv_format.is_blank("line_text")))
         .groupBy("batch_id", "fields")
         .agg(F.count("*").alias("records"))
-        .withColumn("passed", F.col("fields") == FIELD_COUNT)
+    )
+    good_header = F.col("header_fields").eqNullSafe(FIELD_COUNT)
+    fields = F.coalesce("fields", F.lit(FIELD_COUNT))
+    widest = F.max(fields).over(Window.partitionBy("batch_id"))
+    return (
+        headers.join(widths, "batch_id", "full")
+        .fillna(0, ["records"])
+        .withColumn("passed", good_header & (fields == FIELD_COUNT))
+        .withColumn("rejected", ~good_header | (widest > FIELD_COUNT))
+    )
+
+
+def name_by_position(lines: DataFrame) -> DataFrame:
+    """Each record's fields as text under the eight names, with its number of ``fields``.
+
+    What a wider line has after its eighth comma is kept as ``surplus_text``, which is else null.
+    """
+    records = lines.where(~csv_format.is_blank("line_text")).withColumns(
+        {"fields": field_count("line_text"), "_named": csv_format.cut_to_width("line_text")}
+    )
+    surplus = F.when(F.col("fields") > FIELD_COUNT, F.substr("line_text", F.length("_named") + 2))
+    return records.select(
+        "line_id",
+        "batch_id",
+        csv_format.raw_fields("_named"),
+        "fields",
+        surplus.alias("surplus_text"),
     )
 
 

@@ -7,16 +7,24 @@ execution splits the partitions of hot members.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gradelake.functions.measures import total
 from gradelake.functions.text import folded, folded_columns, trimmed_columns
 from gradelake.schema import Table
+from gradelake.sources.literals import literal_frame
+from gradelake.sources.paths import SharedPath
+from gradelake.sources.scratch import materialize
+from gradelake.sources.stored_rows import StoredRows
 
 Dimensions = Mapping[Table, DataFrame]
 
+# This many new members are numbered in one step, without being stored first.
+FEW_MEMBERS = 10_000
+
 
 def match_key(dimension: Table) -> Column:
     """The folded natural key as one value, named ``_member``."""
@@ -35,14 +43,19 @@ def member_ids(members: DataFrame, dimension: Table) -> DataFrame:
     )
 
 
-def with_member_ids(rows: DataFrame, dimensions: Dimensions, how: str = "inner") -> DataFrame:
-    """Add each dimension's id. Rows without a member drop out, or get null if ``how`` is left."""
+def with_member_ids(
+    rows: DataFrame, dimensions: Dimensions, how: str = "inner", unique: Collection[Table] = ()
+) -> DataFrame:
+    """Add each dimension's id. Rows without a member drop out, or get null if ``how`` is left.
+
+    Dimensions that are known to be ``unique`` are spared the search for duplicate members.
+    """
     for dimension, members in dimensions.items():
-        rows = (
-            rows.select("*", match_key(dimension))
-            .join(member_ids(members, dimension), "_member", how)
-            .drop("_member")
-        )
+        if dimension in unique:
+            ids = members.select(match_key(dimension), dimension.primary_key)
+        else:
+            ids = member_ids(members, dimension)
+        rows = rows.select("*", match_key(dimension)).join(ids, "_member", how).drop("_member")
     return rows
 
 
@@ -78,20 +91,34 @@ def missing_members(
     spellings: DataFrame, members: DataFrame, dimension: Table, first_by: str | None = None
 ) -> DataFrame:
     """The ``distinct_members`` of the spellings that the dimension lacks."""
-    present = members.select(match_key(dimension))
-    unmatched = spellings.select("*", match_key(dimension)).join(present, "_member", "left_anti")
-    return distinct_members(unmatched.drop("_member"), dimension, first_by)
+    order = [first_by] if first_by else []
+    spelling = F.struct(*order, *trimmed_columns(dimension.natural_key)).alias("spelling")
+    # A present member takes part without a spelling, so one aggregation answers both questions.
+    return (
+        spellings.select(match_key(dimension), spelling)
+        .unionByName(members.select(match_key(dimension)), allowMissingColumns=True)
+        .groupBy("_member")
+        .agg(F.min("spelling").alias("smallest"), F.bool_or(F.isnull("spelling")).alias("present"))
+        .where(~F.col("present"))
+        .select("smallest.*")
+    )
 
 
-def with_new_ids(new_members: DataFrame, dimension: Table, highest_id: int) -> DataFrame:
-    """Give new members unique ids above ``highest_id``; write the result before using them.
+def with_new_ids(
+    new_members: DataFrame, dimension: Table, highest_id: int, folder: SharedPath | None = None
+) -> DataFrame:
+    """Number new members from ``highest_id + 1`` without gaps, in the order of their folded texts.
 
-    The ids are consecutive within a partition, so a batch of ordinary size leaves no gaps.
+    The ids depend on the members alone. If these are many, they are sorted into ``folder`` first.
     """
-    new_id = F.monotonically_increasing_id() + (highest_id + 1)
-    return new_members.sortWithinPartitions(*folded_columns(dimension.natural_key)).select(
-        new_id.alias(dimension.primary_key), *dimension.natural_key
-    )
+    texts = dimension.natural_key
+    ordered = new_members.select(*texts).orderBy(*folded_columns(texts))
+    first = ordered.take(FEW_MEMBERS + 1)
+    if len(first) > FEW_MEMBERS:
+        in_order = StoredRows(materialize(ordered, folder))
+        return in_order.numbered(dimension.primary_key, highest_id + 1)
+    numbered = [(key, *member) for key, member in enumerate(first, start=highest_id + 1)]
+    return literal_frame(new_members.sparkSession, numbered, dimension.schema)
 
 
 def find_member(members: DataFrame, **texts: str) -> DataFrame:
@@ -149,6 +176,22 @@ def duplicate_members(members: DataFrame, facts: DataFrame, dimension: Table) ->
     )
 
 
+def duplicate_summary(members: DataFrame, facts: DataFrame, dimension: Table) -> DataFrame:
+    """One row: the members, their duplicate keys, the facts on those, and all linked facts."""
+    is_duplicate = F.col("members") > 1
+    return (
+        with_fact_counts(members, facts, dimension, "facts")
+        .groupBy(match_key(dimension))
+        .agg(F.count("*").alias("members"), F.sum("facts").alias("facts"))
+        .agg(
+            total("members").alias("members"),
+            F.count_if(is_duplicate).alias("duplicate_keys"),
+            total(F.when(is_duplicate, F.col("facts"))).alias("facts_on_duplicates"),
+            total("facts").alias("linked_facts"),
+        )
+    )
+
+
 def with_survivor_id(members: DataFrame, dimension: Table) -> DataFrame:
     """Add ``survivor_id``, the id of the member into which each one merges."""
     lowest = member_ids(members, dimension).withColumnRenamed(dimension.primary_key, "survivor_id")

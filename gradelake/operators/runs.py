@@ -13,10 +13,13 @@ from gradelake.schema import SCORES, SUBJECTS
 ARRIVAL_ORDER = ("received_at", "batch_id")
 
 
-def with_run_date(rows: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Add ``dt``, the day on which the row's batch arrived; rows without a delivery drop out."""
+def with_run_date(rows: DataFrame, deliveries: DataFrame, how: str = "inner") -> DataFrame:
+    """Add ``dt``, the day on which the row's batch arrived.
+
+    Rows without a delivery drop out, or get null if ``how`` is left.
+    """
     run_dates = deliveries.select("batch_id", F.to_date("received_at").alias("dt"))
-    return rows.join(run_dates, "batch_id")
+    return rows.join(run_dates, "batch_id", how)
 
 
 def latest_run(deliveries: DataFrame, rows: DataFrame) -> Row | None:
@@ -30,19 +33,14 @@ def intake_counts() -> list[Column]:
     return [F.count("*").alias("rows_ingested"), F.count_if(lacks_score()).alias("rows_dropped")]
 
 
-def run_summary(scored: DataFrame) -> DataFrame:
-    """Per batch: rows ingested, dropped and kept, and the kept ones predicted to be at risk."""
-    return (
-        scored.groupBy("batch_id")
-        .agg(
-            *intake_counts(),
-            F.count_if(~lacks_score()).alias("rows_kept"),
-            F.count_if(~lacks_score() & is_flagged()).alias("predicted_at_risk"),
-        )
-        .withColumn(
-            "predicted_percent", share_or_zero(F.col("predicted_at_risk") * 100, F.col("rows_kept"))
-        )
+def run_summary(bronze: DataFrame, scored: DataFrame) -> DataFrame:
+    """Per batch: rows ingested and dropped, from bronze; rows kept and flagged, as scored."""
+    kept = scored.groupBy("batch_id").agg(
+        F.count("*").alias("rows_kept"), F.count_if(is_flagged()).alias("predicted_at_risk")
     )
+    percent = share_or_zero(F.col("predicted_at_risk") * 100, F.col("rows_kept"))
+    intake = bronze.groupBy("batch_id").agg(*intake_counts())
+    return intake.join(kept, "batch_id", "full").fillna(0).withColumn("predicted_percent", percent)
 
 
 def reconcile_silver(records: DataFrame, deliveries: DataFrame, silver: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from datetime import datetime
 from gradelake.functions.columns import wall_clock
 from gradelake.operators.support_log import support_entries
 from gradelake.schema import AT_RISK_LOG, FACTS
-from gradelake.sources.stored_rows import stored
+from gradelake.sources.stored_rows import StoredRows
 from gradelake.sources.warehouse import Draft, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -18,15 +18,18 @@ def log_at_risk_students(warehouse: Warehouse, run_time: datetime | None = None)
     """Append one entry per at-risk fact, with ids that carry on, and return their number.
 
     The job runs on a schedule of its own, apart from the load. It records the state at each run,
-    so running it twice on the same facts logs every student twice.
+    so running it twice on the same facts logs every student twice. An entry's id follows from its
+    fact's place in the files, so the ids have gaps and each entry is written only once.
     """
     log_date = wall_clock(run_time or datetime.now())
 
     def build(draft: Draft) -> int:
-        first_id = draft.highest_id(AT_RISK_LOG) + 1
-        with stored(support_entries(draft.read(FACTS), log_date)) as entries:
-            numbered = entries.numbered(AT_RISK_LOG.primary_key, first_id)
-            return draft.append(AT_RISK_LOG, numbered)["rows"]
+        if not draft.has_files(FACTS):
+            return 0
+        facts = StoredRows(draft.read(FACTS))
+        entries = facts.transform(lambda rows: support_entries(rows, log_date))
+        numbered = entries.numbered(AT_RISK_LOG.primary_key, draft.highest_id(AT_RISK_LOG) + 1)
+        return draft.append(AT_RISK_LOG, numbered)["rows"]
 
     logged = warehouse.change("log at-risk students", build)
     logger.info("Logged %d at-risk students", logged)

@@ -5,10 +5,11 @@ from __future__ import annotations
 import logging
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradelake.concurrency import run_together
+from gradelake.functions.constraints import is_malformed_uuid
 from gradelake.operators.lineage import Lineage
 from gradelake.operators.members import missing_members
 from gradelake.operators.quality import batch_verdicts
@@ -37,7 +38,7 @@ def replay_silver(warehouse: Warehouse, silver: DataFrame, deliveries: DataFrame
         batch_verdicts(silver)
         .join(deliveries, "batch_id")
         .withColumn("run_number", F.row_number().over(in_order))
-        .withColumn("loads", F.col("unloadable_rows") == 0)
+        .withColumn("loads", _is_acceptable())
     )
     first_seen = materialize(
         silver.join(runs.where("loads").select("batch_id", "run_number"), "batch_id")
@@ -76,20 +77,23 @@ def append_missing_batches(warehouse: Warehouse, silver: DataFrame | StoredRows)
     """Append every silver batch that the facts lack, keeping the history; a rerun adds nothing.
 
     Returns those batches with ``staged_rows`` and ``unloadable_rows``. A batch that has any of the
-    latter is refused whole. Lineage columns that ``silver`` has are passed on.
+    latter, or whose id is no UUID, is refused whole and not ``accepted``. Lineage columns that
+    ``silver`` has are passed on.
     """
     with stored(silver) as source:
         verdicts = warehouse.change("append missing batches", partial(_append, silver=source.rows))
-    for batch in verdicts.where(F.col("unloadable_rows") > 0).toLocalIterator():
-        logger.warning("Refused batch %(batch_id)s: %(unloadable_rows)d bad rows", batch.asDict())
+    for batch in verdicts.where(~F.col("accepted")).toLocalIterator():
+        cause = f"{bad} bad rows" if (bad := batch.unloadable_rows) else "its id is no UUID"
+        logger.warning("Refused batch %s: %s", batch.batch_id, cause)
     return verdicts
 
 
 def _append(draft: Draft, silver: DataFrame) -> DataFrame:
     present = draft.read(FACTS).select("batch_id").distinct()
     lacking = materialize(silver.select("batch_id").distinct().join(present, "batch_id", "anti"))
-    verdicts = materialize(batch_verdicts(_of_batches(silver, lacking)))
-    accepted = verdicts.where(F.col("unloadable_rows") == 0)
+    judged = batch_verdicts(_of_batches(silver, lacking))
+    verdicts = materialize(judged.withColumn("accepted", _is_acceptable()))
+    accepted = verdicts.where("accepted")
     if not accepted.isEmpty():
         defaults = Lineage().columns().items()
         lineage = {name: value for name, value in defaults if name not in silver.columns}
@@ -98,6 +102,10 @@ def _append(draft: Draft, silver: DataFrame) -> DataFrame:
     return verdicts
 
 
+def _is_acceptable() -> Column:
+    return (F.col("unloadable_rows") == 0) & ~is_malformed_uuid("batch_id")
+
+
 def _of_batches(silver: DataFrame, batches: DataFrame) -> DataFrame:
     return silver.where(F.col("batch_id").isin(batches.select("batch_id")))
 

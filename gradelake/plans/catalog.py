@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+import threading
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradelake.functions.columns import struct_array
-from gradelake.functions.risk import is_at_risk
+from gradelake.functions.columns import named, struct_array
 from gradelake.operators import quality
 from gradelake.operators.reports import performance_by_education
 from gradelake.schema import DEMOGRAPHICS, FACTS, GOLD_TABLES, INTERVENTIONS, Table
+from gradelake.sources.paths import SharedPath
 from gradelake.sources.warehouse import Snapshot, Warehouse
 
 EDUCATION_VIEW = "gold_performance_by_education"
+SERVED_ROOT = "gradelake.views.root"
+
+_refreshing = threading.Lock()
 
 
 def register_views(snapshot: Snapshot) -> None:
@@ -27,9 +31,26 @@ def register_views(snapshot: Snapshot) -> None:
 
 
 def serve_views(warehouse: Warehouse) -> None:
-    """Register the views, and move them along with each change made through ``warehouse``."""
-    register_views(warehouse.snapshot())
-    warehouse.on_publish(register_views)
+    """Make the session's views show this warehouse, in place of any other.
+
+    They follow every change that this session makes below the warehouse's root, through whichever
+    object. ``refresh_views`` catches up with the changes of other processes.
+    """
+    warehouse.root.spark.conf.set(SERVED_ROOT, str(warehouse.root))
+    Warehouse.on_any_publish(_follow)
+    refresh_views(warehouse.root.spark)
+
+
+def refresh_views(spark: SparkSession) -> None:
+    """Point the views at the newest version of the warehouse that they serve."""
+    with _refreshing:
+        register_views(Warehouse(SharedPath(spark, spark.conf.get(SERVED_ROOT))).snapshot())
+
+
+def query_current(spark: SparkSession, statement: str = f"TABLE {EDUCATION_VIEW}") -> DataFrame:
+    """Run SQL on the served views as of the newest version, whoever has published it."""
+    refresh_views(spark)
+    return spark.sql(statement)
 
 
 def describe_tables(snapshot: Snapshot) -> DataFrame:
@@ -38,15 +59,13 @@ def describe_tables(snapshot: Snapshot) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
-def table_sizes(snapshot: Snapshot) -> DataFrame:
-    """One row: the members of each dimension, the facts, and the facts at risk."""
+def table_sizes(snapshot: Snapshot, **fact_measures: Column) -> DataFrame:
+    """One row: the members of each dimension, the facts, and any aggregates of the facts."""
     rows = F.count("*")
     sizes = [
         snapshot.read(DEMOGRAPHICS).agg(rows.alias("demographic_members")),
         snapshot.read(INTERVENTIONS).agg(rows.alias("intervention_members")),
-        snapshot.read(FACTS).agg(
-            rows.alias("fact_rows"), F.count_if(is_at_risk()).alias("at_risk_facts")
-        ),
+        snapshot.read(FACTS).agg(rows.alias("fact_rows"), *named(fact_measures)),
     ]
     stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), sizes)
     return stacked.agg(*(F.max(name).alias(name) for name in stacked.columns))
@@ -65,6 +84,12 @@ def verify_keys(snapshot: Snapshot) -> DataFrame:
     return reduce(DataFrame.union, checks).toDF("table_name", "key_name", "violations", "passed")
 
 
+def _follow(published: Snapshot) -> None:
+    spark = published.root.spark
+    if spark.conf.get(SERVED_ROOT, None) == str(published.root):
+        refresh_views(spark)
+
+
 def _describe(rows: DataFrame, table: Table) -> DataFrame:
     columns = struct_array(
         {

@@ -21,7 +21,8 @@ from gradelake.plans.star_load import LoadResult, load_star_schema
 from gradelake.schema import CATEGORIES, MEASURES
 from gradelake.sources.csv_files import Delivery, Ingested, ingest
 from gradelake.sources.journal import Outcome, RunReport
-from gradelake.sources.staging import StagingTable
+from gradelake.sources.scratch import temporary_workspace
+from gradelake.sources.staging import Staging
 from gradelake.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -31,6 +32,7 @@ def run_medallion(
     lake: Lake,
     deliveries: Sequence[Delivery] = (),
     before_load: Callable[[RunReport], None] | None = None,
+    after_run: Callable[[RunReport], None] | None = None,
 ) -> list[RunReport]:
     """Take the deliveries to gold in order of arrival, and report on each.
 
@@ -40,7 +42,7 @@ def run_medallion(
 
     Progress is journalled. Finished runs are not repeated, and runs that a stopped job left in
     silver are taken up again, even if no delivery is given. ``before_load`` is called for each run
-    that is in silver and about to be loaded.
+    that is in silver and about to be loaded, and ``after_run`` for every run before the next one.
     """
     if not lake.warehouse.versions():
         raise FileNotFoundError(f"No warehouse at {lake.warehouse.root}; create one first")
@@ -52,6 +54,8 @@ def run_medallion(
             report = _load_run(lake, report)
             lake.journal.record([report])
         logger.log(logging.WARNING if report.reason else logging.INFO, "%s", report)
+        if after_run:
+            after_run(report)
         reports.append(report)
     return reports
 
@@ -73,33 +77,33 @@ def bronze_to_silver(lake: Lake, deliveries: Sequence[Delivery]) -> list[RunRepo
 
 def silver_to_gold(
     warehouse: Warehouse,
-    staging: StagingTable,
+    staging: Staging,
     silver: DataFrame,
     lineage: Lineage,
     expected_rows: int | None = None,
 ) -> LoadResult:
     """Stage the silver rows of the lineage's batch, and of no other, and load them.
 
-    If silver no longer holds the ``expected_rows``, the load is refused rather than replacing the
-    facts with what is left.
+    If staging does not receive the ``expected_rows``, the load is refused rather than replacing
+    the facts with what is left.
     """
     run = silver.where(F.col("batch_id") == lineage.batch_id)
-    rows = run.count()
-    if expected_rows not in (None, rows):
-        raise LoadRefused({"lost or added in silver": abs(expected_rows - rows)})
-    staged = staging.replace(run.select(*CATEGORIES, *MEASURES), rows)
-    return load_star_schema(warehouse, staged, lineage)
+    with staging.holding(run.select(*CATEGORIES, *MEASURES), expected_rows) as staged:
+        return load_star_schema(warehouse, staged, lineage, expected_rows=expected_rows)
 
 
 def _refine(lake: Lake, deliveries: Sequence[Delivery]) -> list[RunReport]:
-    steps = [
-        partial(load_model, lake.models.folder()),
-        partial(ingest, lake.spark, deliveries),
-        partial(lake.archive.store, deliveries),
-    ]
-    model, ingested, _ = run_together(lake.spark, steps)
-    # The model sees the categories raw, as it did in training; only gold trims them.
-    lake.silver.write(model.score(drop_null_scores(ingested.records)))
+    """The raw files are read twice, side by side: once for the archive and once to parse them."""
+    with temporary_workspace(lake.spark) as scratch:
+        steps = [
+            partial(load_model, lake.models.folder()),
+            partial(ingest, lake.spark, deliveries, scratch / "records"),
+            partial(lake.archive.store, deliveries),
+        ]
+        model, ingested, _ = run_together(lake.spark, steps)
+        # The model sees the categories raw, as it did in training; only gold trims them.
+        cleaned = drop_null_scores(ingested.records)
+        lake.silver.write(model.score(cleaned, folder=scratch / "profiles"))
     stored = (
         lake.silver.read_days(delivery.run_date for delivery in deliveries)
         .where(F.col("batch_id").isin(list(ingested.record_counts)))

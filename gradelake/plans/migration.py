@@ -8,17 +8,21 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from gradelake.errors import LoadRefused
+from gradelake.errors import DuplicateMembers, LoadRefused
 from gradelake.operators import members
 from gradelake.operators.lineage import backfill_lineage
 from gradelake.operators.quality import check_natural_key
 from gradelake.schema import DIMENSIONS, FACTS, LINEAGE_COLUMNS, Table
 from gradelake.sources.scratch import materialize
-from gradelake.sources.warehouse import Draft, Warehouse
+from gradelake.sources.warehouse import Draft, Snapshot, Warehouse
 
 logger = logging.getLogger(__name__)
 
+# An error names this many duplicate keys; ``members.duplicate_members`` lists them all.
+REPORTED_KEYS = 20
+
 
 @dataclass(frozen=True)
 class MigrationResult:
@@ -35,6 +39,9 @@ def migrate(
 
     The facts are rewritten once for both, and published together with the dimensions. Only what
     is still to do is done, so a rerun changes nothing.
+
+    Each dimension without duplicates is then declared unique. If one that was not to be merged has
+    any, ``DuplicateMembers`` is raised; all else that the migration did is stored nevertheless.
     """
 
     def build(draft: Draft) -> MigrationResult:
@@ -43,9 +50,13 @@ def migrate(
         added = [name for name in LINEAGE_COLUMNS if name not in stored]
         if removed or added:
             draft.replace(FACTS, backfill_lineage(facts, migrated_at or datetime.now()))
+        for dimension in _undeclared(draft, DIMENSIONS):
+            if not _surplus_members(draft.read(dimension), dimension):
+                draft.declare_unique(dimension)
         return MigrationResult(removed, added)
 
     result = warehouse.change("migrate", build)
+    _require_unique_keys(warehouse.snapshot())
     logger.info("Migrated %s: %s", warehouse.root, result)
     return result
 
@@ -73,7 +84,7 @@ def _merge_members(
 ) -> tuple[DataFrame, dict[str, int]]:
     """Reduce the draft's dimensions; return the repointed facts, unwritten, and the counts."""
     removed = {}
-    for dimension in dimensions:
+    for dimension in _undeclared(draft, dimensions):
         before = draft.read(dimension)
         if surplus := _surplus_members(before, dimension):
             merged = materialize(members.merged_ids(before, dimension))
@@ -82,8 +93,25 @@ def _merge_members(
             if left_over := _surplus_members(draft.read(dimension), dimension):
                 raise LoadRefused({f"duplicate_member in {dimension.name}": left_over})
             removed[dimension.name] = surplus
+        draft.declare_unique(dimension)
     return facts, removed
 
 
+def _undeclared(snapshot: Snapshot, dimensions: Sequence[Table]) -> list[Table]:
+    return [dimension for dimension in dimensions if not snapshot.is_declared_unique(dimension)]
+
+
+def _require_unique_keys(snapshot: Snapshot) -> None:
+    key_counts, examples = {}, {}
+    for dimension in _undeclared(snapshot, DIMENSIONS):
+        sizes = snapshot.read(dimension).groupBy(members.match_key(dimension)).count()
+        repeated = sizes.where(F.col("count") > 1)
+        worst = repeated.orderBy(F.desc("count"), "_member").take(REPORTED_KEYS)
+        key_counts[dimension.name] = repeated.count()
+        examples[dimension.name] = {tuple(key): count for key, count in worst}
+    if key_counts:
+        raise DuplicateMembers(key_counts, examples)
+
+
 def _surplus_members(rows: DataFrame, dimension: Table) -> int:
     return check_natural_key(rows, dimension).first().surplus_rows

@@ -7,6 +7,7 @@ reduces them to their distinct profiles, which give the new members. The second
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -16,9 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradelake.concurrency import run_together
-from gradelake.errors import LoadRefused
+from gradelake.errors import BadBatchId, LoadRefused
 from gradelake.functions.columns import named
-from gradelake.functions.constraints import defects, is_too_long
+from gradelake.functions.constraints import UUID_PATTERN, defects, is_too_long
 from gradelake.functions.measures import total
 from gradelake.operators import members
 from gradelake.operators.lineage import Lineage
@@ -53,6 +54,7 @@ def load_star_schema(
     lineage: Lineage | None = None,
     *,
     keep_history: bool = False,
+    expected_rows: int | None = None,
     before_publish: Callable[[Draft], None] | None = None,
 ) -> LoadResult:
     """Insert the batch's missing members, and replace the facts with one per staged row.
@@ -61,10 +63,15 @@ def load_star_schema(
     batch id and the present time. ``before_publish`` sees the finished tables while readers still
     see the old ones, and can veto the load by raising.
 
-    One unloadable row raises ``LoadRefused``. After any error the warehouse is as it was.
+    A batch id that is no UUID, one unloadable row, or other than ``expected_rows`` rows raise
+    ``LoadRefused``. After any error the warehouse is as it was.
     """
     lineage = lineage or Lineage()
+    if lineage.batch_id is not None and not re.fullmatch(UUID_PATTERN, lineage.batch_id):
+        raise BadBatchId(lineage.batch_id)
     with checked_batch(staged) as batch:
+        if expected_rows is not None:
+            LoadRefused.raise_if_any({"lost or added on the way": abs(expected_rows - batch.size)})
 
         def build(draft: Draft) -> LoadResult:
             result = add_batch(draft, batch, lineage.columns(), keep_history=keep_history)
@@ -110,8 +117,7 @@ def add_batch(
 def insert_members(draft: Draft, dimension: Table, new_members: DataFrame) -> int:
     """Append members with ids above the present ones, and verify that they repeat no other."""
     highest_id = draft.highest_id(dimension)
-    inserted = draft.append(dimension, members.with_new_ids(new_members, dimension, highest_id))
-    if inserted["rows"]:
+    if inserted := _append_members(draft, dimension, new_members, highest_id):
         repeated = (
             draft.read(dimension)
             .groupBy(members.match_key(dimension))
@@ -120,7 +126,7 @@ def insert_members(draft: Draft, dimension: Table, new_members: DataFrame) -> in
         )
         if not repeated.isEmpty():
             raise LoadRefused({f"duplicate_member in {dimension.name}": repeated.count()})
-    return inserted["rows"]
+    return inserted
 
 
 def write_facts(
@@ -129,7 +135,9 @@ def write_facts(
     """Write one fact per row against the draft's members, checking each as it is written."""
     first_id = draft.highest_id(FACTS) + 1 if keep_history else 1
     numbered = batch.rows.numbered(FACTS.primary_key, first_id)
-    facts = members.with_member_ids(numbered, draft.dimensions(), "left").withColumns(dict(lineage))
+    unique = [dimension for dimension in DIMENSIONS if draft.is_declared_unique(dimension)]
+    resolved = members.with_member_ids(numbered, draft.dimensions(), "left", unique)
+    facts = resolved.withColumns(dict(lineage))
 
     rules = _fact_rules()
     write = draft.append if keep_history else draft.replace
@@ -159,7 +167,17 @@ def _checked_profiles(rows: DataFrame, columns: Sequence[str]) -> Iterator[tuple
 
 def _insert_missing(draft: Draft, dimension: Table, spellings: DataFrame) -> int:
     missing = members.missing_members(spellings, draft.read(dimension), dimension)
-    return insert_members(draft, dimension, missing)
+    return _append_members(draft, dimension, missing, draft.highest_id(dimension))
+
+
+def _append_members(draft: Draft, dimension: Table, new_members: DataFrame, highest_id: int) -> int:
+    """Nothing is written if there are none."""
+    with temporary_workspace(draft.root.spark) as folder:
+        numbered = members.with_new_ids(new_members, dimension, highest_id, folder)
+        if numbered.isEmpty():
+            return 0
+        files = max(len(numbered.inputFiles()), 1)
+        return draft.append(dimension, numbered.coalesce(files))["rows"]
 
 
 def _fact_rules() -> dict[str, Column]:

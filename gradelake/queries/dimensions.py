@@ -2,34 +2,52 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gradelake.errors import DuplicateMembers, LoadRefused
+from gradelake.functions.columns import named, wall_clock
 from gradelake.functions.text import folded
 from gradelake.operators import members
 from gradelake.operators.cleaning import loadable_rows
 from gradelake.plans import migration
-from gradelake.plans.star_load import upsert_dimension
+from gradelake.plans.star_load import checked_batch, upsert_dimension
 from gradelake.queries import common
 from gradelake.schema import DEMOGRAPHICS, FACTS, INTERVENTIONS, MEASURES, Table
 from gradelake.sources.dataset import read_table, read_tables
+from gradelake.sources.literals import literal_frame
+from gradelake.sources.warehouse import Snapshot, Warehouse
+
+logger = logging.getLogger(__name__)
 
 MIGRATED_AT = datetime(2026, 7, 1, 6)
 
 
 def distinct_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The demographics that the loadable staged rows name, once each, trimmed."""
-    return members.distinct_members(_staged_demographics(spark, data_dir), DEMOGRAPHICS)
+    staged = loadable_rows(read_table(spark, data_dir, "staging_scores"))
+    spellings = staged.select(*DEMOGRAPHICS.natural_key).distinct()
+    return members.distinct_members(spellings, DEMOGRAPHICS)
 
 
 def dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The demographics that loading the staged rows would insert, with the ids they would get."""
+    """The demographics that loading the staged batch would insert, with the ids they would get.
+
+    A batch that a load refuses inserts none, and the reason is logged.
+    """
     present = read_table(spark, data_dir, DEMOGRAPHICS.name)
-    highest_id = present.agg(F.max(DEMOGRAPHICS.primary_key)).first()[0] or 0
-    missing = members.missing_members(_staged_demographics(spark, data_dir), present, DEMOGRAPHICS)
-    return members.with_new_ids(missing, DEMOGRAPHICS, highest_id)
+    highest_id = max(present.agg(F.max(DEMOGRAPHICS.primary_key)).first()[0] or 0, 0)
+    try:
+        with checked_batch(common.stored_table(spark, data_dir, "staging_scores")) as batch:
+            missing = members.missing_members(batch.profiles, present, DEMOGRAPHICS)
+            return members.with_new_ids(missing, DEMOGRAPHICS, highest_id)
+    except LoadRefused as refusal:
+        logger.warning("A load would refuse the batch: %s", refusal)
+        return literal_frame(spark, [], DEMOGRAPHICS.schema)
 
 
 def upsert_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,25 +110,72 @@ def merge_duplicate_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def migrate_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The old facts after gaining the four lineage columns, with their members left unmerged."""
-    warehouse = common.working_warehouse(spark, data_dir, legacy_facts=FACTS)
-    migration.migrate(warehouse, MIGRATED_AT, merge=())
-    return warehouse.snapshot().read(FACTS)
+    """The old facts after a migration that must not merge, with how that migration ended.
+
+    The lineage columns are stored either way. ``outcome`` is ``stopped`` if the dimensions have
+    ``duplicate_keys``, and else ``migrated``.
+    """
+    warehouse = _old_warehouse(spark, data_dir)
+    duplicate_keys = sum(_migrate_unmerged(warehouse, MIGRATED_AT).values())
+    verdict = {
+        "outcome": F.lit("stopped" if duplicate_keys else "migrated"),
+        "duplicate_keys": F.lit(duplicate_keys).cast("bigint"),
+    }
+    return warehouse.snapshot().read(FACTS).withColumns(verdict)
 
 
 def migrate_legacy_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Migrate the old warehouse in full, and again a day later to no effect; the stored facts."""
-    warehouse = common.working_warehouse(
-        spark, data_dir, INTERVENTIONS, legacy_demographics=DEMOGRAPHICS, legacy_facts=FACTS
-    )
+    warehouse = _old_warehouse(spark, data_dir)
     migration.migrate(warehouse, MIGRATED_AT)
     migration.migrate(warehouse, MIGRATED_AT + timedelta(days=1))
     return warehouse.snapshot().read(FACTS)
 
 
-def _staged_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
-    staged = loadable_rows(read_table(spark, data_dir, "staging_scores"))
-    return staged.select(*DEMOGRAPHICS.natural_key).distinct()
+def migration_stop_and_retry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Migrate without merging, merge, and migrate again; each dimension after each attempt."""
+    warehouse = _old_warehouse(spark, data_dir)
+    _migrate_unmerged(warehouse, MIGRATED_AT)
+    first = _migration_state(1, warehouse.snapshot())
+    migration.merge_duplicate_members(warehouse)
+
+    reopened = Warehouse(warehouse.root)
+    _migrate_unmerged(reopened, MIGRATED_AT + timedelta(days=1))
+    return first.union(_migration_state(2, reopened.snapshot()))
+
+
+def _old_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    return common.working_warehouse(
+        spark, data_dir, INTERVENTIONS, legacy_demographics=DEMOGRAPHICS, legacy_facts=FACTS
+    )
+
+
+def _migrate_unmerged(warehouse: Warehouse, migrated_at: datetime) -> dict[str, int]:
+    """By dimension name, the number of duplicate keys on which the migration stopped."""
+    try:
+        migration.migrate(warehouse, migrated_at, merge=())
+    except DuplicateMembers as stop:
+        logger.warning("The migration stopped: %s", stop)
+        return stop.key_counts
+    return {}
+
+
+def _migration_state(attempt: int, snapshot: Snapshot) -> DataFrame:
+    facts, states = snapshot.read(FACTS), []
+    batch_ids, last_load = facts.agg(F.count_distinct("batch_id"), F.max("load_date")).first()
+    lineage = {
+        "batch_ids": F.lit(batch_ids).cast("bigint"),
+        "last_load_date": wall_clock(last_load) if last_load else F.lit(None).cast("timestamp_ntz"),
+    }
+    for dimension, rows in snapshot.dimensions().items():
+        heading = {
+            "attempt": F.lit(attempt),
+            "dimension": F.lit(dimension.name.removeprefix("dim_")),
+            "outcome": F.lit("unique" if snapshot.is_declared_unique(dimension) else "stopped"),
+        }
+        summary = members.duplicate_summary(rows, facts, dimension)
+        states.append(summary.select(*named(heading), "*", *named(lineage)))
+    return reduce(DataFrame.union, states)
 
 
 def _upserted(spark: SparkSession, data_dir: str, dimension: Table) -> DataFrame:

@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import logging
+import os
+import re
+import uuid
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradelake.concurrency import run_together
+from gradelake.errors import InvalidSource
+from gradelake.functions.measures import total
 from gradelake.lake import Lake
 from gradelake.ml.training import train_and_save
 from gradelake.operators.lineage import Lineage, with_model_version
@@ -21,13 +26,16 @@ from gradelake.queries import common
 from gradelake.schema import AT_RISK_LOG, CATEGORIES, DEMOGRAPHICS, DIMENSIONS, FACTS, MEASURES
 from gradelake.sources.csv_files import Delivery
 from gradelake.sources.dataset import read_table, read_tables
-from gradelake.sources.journal import RunReport
+from gradelake.sources.journal import Outcome, RunReport
+from gradelake.sources.literals import literal_frame
 from gradelake.sources.scratch import new_workspace
-from gradelake.sources.staging import StagingTable
+from gradelake.sources.staging import URL_VARIABLE, DatabaseStaging, Staging, StagingTable
 from gradelake.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+EMBEDDED_DATABASE = "jdbc:derby:memory:gradelake;create=true"
+
 
 class _JobStopped(Exception):
     """Ends a job in the middle, as a lost machine would."""
@@ -46,6 +54,36 @@ def medallion_run(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def run_with_database_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the waiting files through a table in a SQL database; what is stored after each run.
+
+    The database is the one that ``GRADELAKE_STAGING_URL`` names, by default an embedded one.
+    """
+    url = os.environ.get(URL_VARIABLE)
+    if not url and not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise InvalidSource(f"Set {URL_VARIABLE} to a database that all executors can reach")
+    staging = DatabaseStaging(spark, url or EMBEDDED_DATABASE, f"staging_{uuid.uuid4().hex[:12]}")
+    lake, deliveries = _lake_and_deliveries(spark, data_dir, staging)
+    states = []
+
+    def describe(run: RunReport) -> None:
+        stored = states[-1][2:] if states else (0, 0, 0, 0.0, 0, 0)
+        if run.outcome in (Outcome.LOADED, Outcome.LOAD_FAILED):
+            facts = lake.warehouse.snapshot().read(FACTS).agg(F.count("*"), total("math_score"))
+            steps = [_staging_figures(staging.read()).first, facts.first]
+            staged, gold = run_together(spark, steps)
+            stored = (*staged, *gold)
+        states.append((run.batch_id, run.outcome, *stored))
+
+    medallion.run_medallion(lake, deliveries, after_run=describe)
+    return literal_frame(
+        spark,
+        states,
+        "batch_id string, outcome string, staged_rows bigint, staged_profiles bigint, "
+        "longest_text int, staged_math_total double, fact_rows bigint, fact_math_total bigint",
+    )
+
+
 def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive, clean and score every waiting CSV file, and read the silver rows back."""
     lake, deliveries = _lake_and_deliveries(spark, data_dir)
@@ -98,9 +136,17 @@ def fresh_install_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(catalog.EDUCATION_VIEW).join(support, "parental_education")
 
 
-def _lake_and_deliveries(spark: SparkSession, data_dir: str) -> tuple[Lake, list[Delivery]]:
+def _staging_figures(staged: DataFrame) -> DataFrame:
+    longest = F.max(F.greatest(*map(F.length, CATEGORIES)))
+    profiles = F.count_distinct(F.struct(*CATEGORIES))
+    return staged.agg(F.count("*"), profiles, F.coalesce(longest, F.lit(0)), total("math_score"))
+
+
+def _lake_and_deliveries(
+    spark: SparkSession, data_dir: str, staging: Staging | None = None
+) -> tuple[Lake, list[Delivery]]:
     """A new lake with an empty warehouse and a trained model, and the files that wait for it."""
-    lake = Lake(spark, new_workspace(spark, "lake"))
+    lake = Lake(spark, new_workspace(spark, "lake"), staging)
     Warehouse.create(lake.warehouse.root)
     steps = [
         partial(common.waiting_deliveries, spark, data_dir),

@@ -5,10 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradelake.functions.csv_format import is_blank
 from gradelake.operators import cleaning, landing, runs
 from gradelake.queries.common import waiting_deliveries
-from gradelake.schema import DATA_COLUMNS
 from gradelake.sources.archive import BronzeArchive
 from gradelake.sources.csv_files import ingest
 from gradelake.sources.dataset import read_table, read_tables
@@ -28,14 +26,13 @@ def csv_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def width_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many records of each width every batch has; only eight fields pass."""
-    return landing.record_widths(read_table(spark, data_dir, "bronze_lines"))
+    """The widths of every waiting file's header and records, and whether it is rejected."""
+    return landing.check_widths(*read_tables(spark, data_dir, "deliveries", "bronze_lines"))
 
 
 def positional_rename(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every waiting record's fields as untyped text, named by position and not by the header."""
-    records = read_table(spark, data_dir, "bronze_lines").where(~is_blank("line_text"))
-    return landing.split_fields(records).select("line_id", "batch_id", *DATA_COLUMNS)
+    """Every waiting record's fields as text, named by position, with its width and any surplus."""
+    return landing.name_by_position(read_table(spark, data_dir, "bronze_lines"))
 
 
 def bronze_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +66,10 @@ def clean_history_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_write(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store all scored runs by date and batch, and count the rows that each folder holds."""
+    """Store all scored runs by date and batch, and count the rows that each folder holds.
+
+    A run without a delivery has no date, and is filed under null.
+    """
     stored = _filled_silver_zone(spark, data_dir).read()
     return stored.groupBy("dt", "batch_id").agg(F.count("*").alias("silver_rows"))
 
@@ -78,7 +78,9 @@ def silver_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the latest run back from a silver zone that holds all runs."""
     silver = _filled_silver_zone(spark, data_dir)
     latest = runs.latest_run(*read_tables(spark, data_dir, "deliveries", "silver_scores"))
-    return silver.read_run(latest.received_at.date(), latest.batch_id) if latest else silver.read()
+    if latest is None:
+        return silver.read_days([])
+    return silver.read_run(latest.received_at.date(), latest.batch_id)
 
 
 def staging_replace(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,5 +93,6 @@ def staging_replace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _filled_silver_zone(spark: SparkSession, data_dir: str) -> SilverZone:
     silver = SilverZone(new_workspace(spark, "silver"))
-    silver.write(runs.with_run_date(*read_tables(spark, data_dir, "silver_scores", "deliveries")))
+    scored, deliveries = read_tables(spark, data_dir, "silver_scores", "deliveries")
+    silver.write(runs.with_run_date(scored, deliveries, "left"))
     return silver

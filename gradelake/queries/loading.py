@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import threading
 from functools import partial, reduce
 
@@ -9,8 +10,10 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from gradelake.concurrency import run_together
-from gradelake.functions.columns import any_of
-from gradelake.functions.risk import is_at_risk
+from gradelake.errors import BadBatchId, LoadRefused
+from gradelake.functions.columns import any_of, named
+from gradelake.functions.measures import total
+from gradelake.functions.risk import is_at_risk, is_flagged
 from gradelake.operators import cleaning
 from gradelake.operators.lineage import Lineage
 from gradelake.operators.members import with_member_texts
@@ -25,6 +28,10 @@ from gradelake.sources.literals import literal_frame
 from gradelake.sources.scratch import materialize, new_workspace
 from gradelake.sources.warehouse import Draft, Snapshot, Warehouse
 
+logger = logging.getLogger(__name__)
+
+CALLER_BATCH_IDS = ("resit-02", "5d0c7a1e-93b4-4f62-8a17-c2e6b940d358")
+
 
 def warehouse_init(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the four gold tables, copy the present rows in, and describe every stored column."""
@@ -41,12 +48,37 @@ def load_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return common.facts_with_categories(warehouse.snapshot()).where(F.lit(loaded))
 
 
+def load_with_caller_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the staged batch under an id that is no UUID, then under one; gold after each."""
+    warehouse = common.working_warehouse(spark, data_dir, *DIMENSIONS, FACTS)
+    staged = common.stored_table(spark, data_dir, "staging_scores")
+    states = []
+    for attempt, batch_id in enumerate(CALLER_BATCH_IDS, start=1):
+        lineage = Lineage(batch_id, source_file="test.csv", model_version="test-version")
+        try:
+            star_load.load_star_schema(warehouse, staged, lineage)
+            outcome = "loaded"
+        except LoadRefused as refusal:
+            logger.warning("Attempt %d was refused: %s", attempt, refusal)
+            outcome = "bad_batch_id" if isinstance(refusal, BadBatchId) else "unloadable"
+        stamp = F.lit([lineage.batch_id, lineage.source_file, lineage.model_version])
+        sizes = catalog.table_sizes(
+            warehouse.snapshot(),
+            stamped_facts=F.count_if(F.array("batch_id", "source_file", "model_version") == stamp),
+            flagged_facts=F.count_if(is_flagged()),
+            math_total=total("math_score"),
+        )
+        heading = {"attempt": F.lit(attempt), "outcome": F.lit(outcome)}
+        states.append(sizes.select(*named(heading), "*"))
+    return reduce(DataFrame.unionByName, states)
+
+
 def fact_reload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The facts' size, batches and ids before and after the loadable staged rows replace them."""
+    """The facts' size, batches and ids before and after an attempt to load the staged batch."""
     warehouse = common.working_warehouse(spark, data_dir, *DIMENSIONS, FACTS)
     before = warehouse.snapshot()
-    staged = cleaning.loadable_rows(read_table(spark, data_dir, "staging_scores"))
-    star_load.load_star_schema(warehouse, staged)
+    staged = common.stored_table(spark, data_dir, "staging_scores")
+    loaded = common.is_accepted(lambda: star_load.load_star_schema(warehouse, staged))
 
     def summary(moment: str, snapshot: Snapshot) -> DataFrame:
         return snapshot.read(FACTS).select(
@@ -55,6 +87,7 @@ def fact_reload(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_distinct("batch_id").alias("batches"),
             F.min("student_id").alias("first_id"),
             F.max("student_id").alias("last_id"),
+            F.lit("loaded" if loaded else "refused").alias("outcome"),
         )
 
     return summary("before", before).unionByName(summary("after", warehouse.snapshot()))
@@ -73,7 +106,7 @@ def load_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
         batch = common.stored_table(spark, data_dir, table)
         loaded = common.is_accepted(partial(star_load.load_star_schema, warehouse, batch))
         outcome = F.lit("loaded" if loaded else "rolled_back").alias("outcome")
-        sizes = catalog.table_sizes(warehouse.snapshot())
+        sizes = _sizes(warehouse.snapshot())
         states.append(sizes.select(F.lit(attempt).alias("attempt"), outcome, "*"))
     return reduce(DataFrame.unionByName, states)
 
@@ -108,7 +141,7 @@ def read_published(spark: SparkSession, data_dir: str) -> DataFrame:
     common.is_accepted(lambda: star_load.load_star_schema(warehouse, staged))
     states = []
     for version in warehouse.versions():
-        sizes = catalog.table_sizes(warehouse.snapshot(version))
+        sizes = _sizes(warehouse.snapshot(version))
         states.append(sizes.select(F.lit(version).alias("version"), "*"))
     return reduce(DataFrame.unionByName, states)
 
@@ -120,6 +153,7 @@ def concurrent_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     lose the race and repeat its work. Each row describes the version that its load published:
     ``foreign_rows`` counts facts of any other batch, ``orphaned_rows`` facts without a member, and
     ``duplicate_members`` new members that repeat another. All three are 0 whichever load wins.
+    Unloadable rows are stored apart with their reason, and counted as ``set_aside_rows``.
     """
     warehouse = common.working_warehouse(spark, data_dir, *DIMENSIONS, FACTS)
     old_duplicates = _duplicate_members(warehouse.snapshot())
@@ -129,7 +163,9 @@ def concurrent_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     def load(source: str) -> tuple:
         writer, lineage, published = Warehouse(warehouse.root), Lineage(source_file=source), []
         writer.on_publish(published.append)
-        rows = common.stored_table(spark, data_dir, source).transform(cleaning.loadable_rows)
+        batch = common.stored_table(spark, data_dir, source)
+        rows, aside = batch.transform(cleaning.loadable_rows), cleaning.unloadable_rows(batch.rows)
+        set_aside = materialize(aside, new_workspace(spark, "set-aside")).count()
 
         def wait_for_both(_: Draft) -> None:
             written[source].set()
@@ -142,13 +178,13 @@ def concurrent_loads(spark: SparkSession, data_dir: str) -> DataFrame:
             written[source].set()
         version = published[-1]
         duplicates = _duplicate_members(version) - old_duplicates
-        return source, result.fact_rows, *_fact_integrity(version, lineage), duplicates
+        return source, result.fact_rows, *_fact_integrity(version, lineage), duplicates, set_aside
 
     return literal_frame(
         spark,
         run_together(spark, [partial(load, source) for source in sources]),
         "source string, staged_rows bigint, fact_rows bigint, foreign_rows bigint, "
-        "orphaned_rows bigint, duplicate_members bigint",
+        "orphaned_rows bigint, duplicate_members bigint, set_aside_rows bigint",
     )
 
 
@@ -184,6 +220,10 @@ def load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return fates.select("record_id", "batch_id", "disposition", "column_name")
 
 
+def _sizes(snapshot: Snapshot) -> DataFrame:
+    return catalog.table_sizes(snapshot, at_risk_facts=F.count_if(is_at_risk()))
+
+
 def _fact_integrity(snapshot: Snapshot, lineage: Lineage) -> Row:
     """A version's facts, those of other batches, and those that lack a member."""
     facts = with_member_texts(snapshot.read(FACTS), snapshot.dimensions(), "left")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gradelake.concurrency import run_together
 from gradelake.functions.risk import RULES
 from gradelake.ml import baseline, clusters, encoding, explain, labels, monitoring, tuning
+from gradelake.ml.backtest import quarterly_backtest
 from gradelake.ml.labels import LABEL
 from gradelake.ml.split import with_split
 from gradelake.ml.store import ModelStore
@@ -145,6 +146,11 @@ def forest_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return tuning.cross_validate_depth(read_table(spark, data_dir, "exam_results"))
 
 
+def early_warning_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per quarter: how well a forest that knows only earlier deliveries flags its students."""
+    return quarterly_backtest(*read_tables(spark, data_dir, "exam_results", "deliveries"))
+
+
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The categories and values ranked by how much a newly trained forest relies on them."""
     training = train(read_history(spark, data_dir))

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gradelake.ml.training import train
 from gradelake.operators import lineage, runs
-from gradelake.queries.common import read_dimensions
+from gradelake.operators.cleaning import drop_null_scores
+from gradelake.queries.common import read_dimensions, read_history
 from gradelake.sources.dataset import read_table, read_tables
 
 
@@ -34,8 +36,9 @@ def model_version_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows read, dropped, kept and predicted at risk for each silver batch."""
-    return runs.run_summary(read_table(spark, data_dir, "silver_scores"))
+    """Clean and score the bronze history; rows read, dropped, kept and flagged for each batch."""
+    bronze = read_history(spark, data_dir)
+    return runs.run_summary(bronze, train(bronze).model.score(drop_null_scores(bronze)))
 
 
 def silver_run_compare(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,8 @@ WITH loadable AS (
          OR least(math_score, reading_score, writing_score, 0) <= -2147483649)
 )
 SELECT source, count(loadable.source) AS staged_rows, count(loadable.source) AS fact_rows,
-    0::BIGINT AS foreign_rows, 0::BIGINT AS orphaned_rows, 0::BIGINT AS duplicate_members
+    0::BIGINT AS foreign_rows, 0::BIGINT AS orphaned_rows, 0::BIGINT AS duplicate_members,
+    if(source = 'staging_scores', (SELECT count(*) FROM staging_scores),
+        (SELECT count(*) FROM silver_scores)) - count(loadable.source) AS set_aside_rows
 FROM (VALUES ('staging_scores'), ('silver_scores')) t(source) LEFT JOIN loadable USING (source)
 GROUP BY source

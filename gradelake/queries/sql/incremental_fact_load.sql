@@ -8,6 +8,7 @@ WITH refused AS (
          OR length(trim(test_preparation_course, ' ')) > 50
          OR greatest(math_score, reading_score, writing_score, 0) >= 2147483648
          OR least(math_score, reading_score, writing_score, 0) <= -2147483649)
+        OR NOT regexp_full_match(batch_id, '[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}')
 ), facts AS (
     SELECT batch_id, false AS added, math_score, reading_score FROM fact_scores
     UNION ALL

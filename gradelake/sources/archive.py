@@ -69,7 +69,10 @@ class BronzeArchive:
         return write_csv_parts(body, {batch_id: header.line_text}, folder)[batch_id]
 
     def read(self, batch_id: str | None = None) -> DataFrame:
-        """Each archived delivery, or the given one: its header as line 1, then its data lines."""
+        """Each archived delivery, or the given one: its header as line 1, then its data lines.
+
+        The first line of a later part is left out only if it repeats that header.
+        """
         stored = self.root.spark.read.schema(_SCHEMA).parquet(self.root.pattern)
         if batch_id is not None:
             stored = stored.where(F.col("batch_id") == batch_id)
@@ -92,12 +95,15 @@ def _block_offsets(stored: DataFrame) -> DataFrame:
     """Where each block of lines starts in its delivery; one row per split of the raw files."""
     blocks = stored.groupBy(*_BLOCK, "part_bytes", "source_file").agg(
         F.min("position").alias("first_position"),
+        F.min_by(F.xxhash64("line_text"), "position").alias("first_line"),
         F.count("*").alias("lines"),
         F.sum(F.octet_length("line_text") + 1).alias("line_bytes"),
     )
     starts_part = F.col("block_start") == 0
-    is_first_part = F.col("part") == F.min("part").over(Window.partitionBy(*_BATCH))
-    repeated_header = (starts_part & ~is_first_part).cast("int")
+    in_order = Window.partitionBy(*_BATCH).orderBy("part", "block_start")
+    is_first_part = F.col("part") == F.first("part").over(in_order)
+    is_header = F.col("first_line") == F.first("first_line").over(in_order)
+    repeated_header = (starts_part & ~is_first_part & is_header).cast("int")
     # Spark's line reader hides a byte order mark. It shows as three bytes of the file that no
     # line accounts for, or as two if the last line has no line break.
     part = Window.partitionBy(*_BATCH, "part")

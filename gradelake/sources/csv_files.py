@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from gradelake.errors import InvalidSource
 from gradelake.functions import csv_format
 from gradelake.functions.csv_format import FIELD_COUNT
-from gradelake.operators.landing import LINE_COUNTS, flag_lines, is_readable, split_fields
+from gradelake.operators.landing import LINE_COUNTS, flag_lines, is_readable
 from gradelake.schema import DATA_COLUMNS
 from gradelake.sources.literals import literal_frame, lookup_frame
 from gradelake.sources.paths import SharedPath
+from gradelake.sources.scratch import materialize, new_workspace
 
 logger = logging.getLogger(__name__)
 
@@ -25,9 +26,6 @@ DELIVERY_COLUMNS = ("dt", "batch_id", "source_file")
 
 _FILE_KEY = "xxhash64(_metadata.file_path) AS _file"
 
-# Spark's CSV reader skips a line made of tabs or other control characters as if it were blank.
-_SKIPPED_RECORD_PATTERN = r"\A *[\x00-\x1f][\x00-\x20]*\z"
-
 
 @dataclass(frozen=True)
 class Delivery:
@@ -57,24 +55,35 @@ class Ingested:
     refused: dict[str, str]
 
 
-def ingest(spark: SparkSession, deliveries: Sequence[Delivery]) -> Ingested:
+def ingest(
+    spark: SparkSession, deliveries: Sequence[Delivery], folder: SharedPath | None = None
+) -> Ingested:
     """Read the deliveries into typed records, refusing each unreadable one as a whole.
 
     A delivery is unreadable if a header has other than eight fields, a line has more, or a score
     is neither missing nor numeric. One whose file does not exist raises ``FileNotFoundError``.
+
+    The text is read once, into Parquet below ``folder``, by default in the scratch space. The
+    checks and every use of the records read only the columns that they need from there.
     """
-    checks = {row.batch_id: row for row in inspect(spark, deliveries).collect()}
+    folder = folder or new_workspace(spark, "records")
+    lines = flag_lines(_scan_lines(spark, deliveries))
+    fields = csv_format.raw_fields(F.when(F.col("wide_lines") == 0, F.col("line_text")))
+    findings = lines.drop("line_text", "part_bytes").columns
+    typed = lines.select(*findings, fields).select(*findings, *csv_format.typed_fields())
+    parsed = materialize(typed, folder / "lines")
+    parts = materialize(_check_parts(parsed), folder / "parts")
+
+    checks = {row.batch_id: row for row in _check_deliveries(parts, deliveries).collect()}
     refused = {batch: _refusal(check) for batch, check in checks.items() if not check.readable}
     for batch_id, reason in refused.items():
         logger.warning("Refused batch %s: %s", batch_id, reason)
 
     readable = [delivery for delivery in deliveries if delivery.batch_id not in refused]
-    fields = _read_fields(spark, readable)
-    incomplete = [delivery for delivery in readable if checks[delivery.batch_id].skipped_records]
-    if incomplete:
-        fields = fields.unionByName(_read_skipped_fields(spark, incomplete))
+    is_record = (F.col("records") == 1) & (F.col("position") != F.col("header_position"))
+    records = parsed.join(parts.select("_file", "header_position"), "_file").where(is_record)
     return Ingested(
-        fields.select(*DELIVERY_COLUMNS, *csv_format.typed_fields()),
+        _with_delivery(records, readable).select(*DELIVERY_COLUMNS, *DATA_COLUMNS),
         {delivery.batch_id: checks[delivery.batch_id].records for delivery in readable},
         refused,
     )
@@ -82,28 +91,7 @@ def ingest(spark: SparkSession, deliveries: Sequence[Delivery]) -> Ingested:
 
 def inspect(spark: SparkSession, deliveries: Sequence[Delivery]) -> DataFrame:
     """Per delivery: its header's width, its malformed lines, and whether it is readable."""
-    counts = (*LINE_COUNTS, "skipped_records")
-    lines = flag_lines(_scan_lines(spark, deliveries)).withColumn(
-        "skipped_records", F.col("line_text").rlike(_SKIPPED_RECORD_PATTERN).cast("int")
-    )
-    # A header is only known as the first line of its part, so it is counted and taken off again.
-    from_start = F.when(F.col("block_start") == 0, F.col("position"))
-    parts = lines.groupBy("_file").agg(
-        F.min_by("fields", from_start).alias("header_fields"),
-        *((F.sum(name) - F.min_by(name, from_start)).alias(name) for name in counts),
-    )
-    worst_header = F.max_by("header_fields", F.abs(F.col("header_fields") - FIELD_COUNT))
-    named = [(delivery.batch_id, delivery.source_file) for delivery in deliveries]
-    # These rows give a delivery without any bytes its place in the result.
-    listed = literal_frame(spark, named, "batch_id string, source_file string")
-    return (
-        _with_delivery(parts, deliveries)
-        .unionByName(listed, allowMissingColumns=True)
-        .groupBy("batch_id", "source_file")
-        .agg(worst_header.alias("header_fields"), *(F.sum(name).alias(name) for name in counts))
-        .fillna(0)
-        .withColumn("readable", is_readable())
-    )
+    return _check_deliveries(_check_parts(flag_lines(_scan_lines(spark, deliveries))), deliveries)
 
 
 def read_lines(
@@ -129,15 +117,30 @@ def _scan_lines(
     )
 
 
-def _read_fields(spark: SparkSession, deliveries: Sequence[Delivery]) -> DataFrame:
-    reader = spark.read.schema(csv_format.RAW_SCHEMA).options(header=True, **csv_format.DIALECT)
-    scan = reader.csv(_existing_paths(deliveries)).selectExpr(_FILE_KEY, *DATA_COLUMNS)
-    return _with_delivery(scan, deliveries).drop("part")
+def _check_parts(flagged: DataFrame) -> DataFrame:
+    # A header is only known as the first line of its part, so it is counted and taken off again.
+    from_start = F.when(F.col("block_start") == 0, F.col("position"))
+    return flagged.groupBy("_file").agg(
+        F.min(from_start).alias("header_position"),
+        F.min_by("fields", from_start).alias("header_fields"),
+        *((F.sum(name) - F.min_by(name, from_start)).alias(name) for name in LINE_COUNTS),
+    )
 
 
-def _read_skipped_fields(spark: SparkSession, deliveries: Sequence[Delivery]) -> DataFrame:
-    lines = read_lines(spark, deliveries).where(F.col("line_text").rlike(_SKIPPED_RECORD_PATTERN))
-    return split_fields(lines).select(*DELIVERY_COLUMNS, *DATA_COLUMNS)
+def _check_deliveries(parts: DataFrame, deliveries: Sequence[Delivery]) -> DataFrame:
+    worst_header = F.max_by("header_fields", F.abs(F.col("header_fields") - FIELD_COUNT))
+    named = [(delivery.batch_id, delivery.source_file) for delivery in deliveries]
+    # These rows give a delivery without any bytes its place in the result.
+    listed = literal_frame(parts.sparkSession, named, "batch_id string, source_file string")
+    sums = [F.sum(name).alias(name) for name in LINE_COUNTS]
+    return (
+        _with_delivery(parts, deliveries)
+        .unionByName(listed, allowMissingColumns=True)
+        .groupBy("batch_id", "source_file")
+        .agg(worst_header.alias("header_fields"), *sums)
+        .fillna(0)
+        .withColumn("readable", is_readable())
+    )
 
 
 def _existing_paths(deliveries: Sequence[Delivery]) -> list[str]:

@@ -106,12 +106,12 @@ class SharedPath:
     @contextmanager
     def temporary_folder(self) -> Iterator[SharedPath]:
         """Yield a new subfolder that readers skip, and remove it unless it was moved away."""
-        folder = self / f"_temporary-{uuid.uuid4().hex}"
-        folder.make_folder()
+        folder = OwnFolder(self, "_temporary")
+        folder.path.make_folder()
         try:
-            yield folder
+            yield folder.path
         finally:
-            self._fs.delete(folder._path, True)
+            folder.remove()
 
     def publish_text(self, text: str) -> bool:
         """Create this file together with its folder in one step, unless the folder exists."""
@@ -128,3 +128,13 @@ class SharedPath:
         other = copy.copy(self)
         other._text = text
         return other
+
+
+class OwnFolder:
+    """A folder under a new, unique name: the only kind of path that the library ever removes."""
+
+    def __init__(self, parent: SharedPath, label: str):
+        self.path = parent / f"{label}-{uuid.uuid4().hex}"
+
+    def remove(self) -> None:
+        self.path._fs.delete(self.path._path, True)

@@ -2,50 +2,109 @@
 
 from __future__ import annotations
 
+import threading
 import zlib
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gradelake.sources.paths import SharedPath
-from gradelake.sources.scratch import new_workspace, rows_per_file
-from gradelake.sources.stored_rows import StoredRows
+from gradelake.sources.paths import OwnFolder, SharedPath
+from gradelake.sources.scratch import rows_per_file, scratch_root
+from gradelake.sources.stored_rows import StoredRows, stored
+
+# Names the database for staging, so that its credentials need not stand on a command line.
+URL_VARIABLE = "GRADELAKE_STAGING_URL"
+CONNECTIONS = 8
 
 
 class StagingTable:
     """A table in the session's catalog whose rows and schema are replaced as a whole.
 
-    Every batch gets a new folder in the scratch space, and the name is pointed at it. A load that
-    still reads the batch before is therefore not disturbed.
+    Every batch gets a new folder in the scratch space, and the name is pointed at it. A folder that
+    this object wrote is removed once it is replaced and no load reads it any more.
     """
 
     def __init__(self, spark: SparkSession, name: str):
         self.spark = spark
         self.name = name
+        self._current: OwnFolder | None = None
+        self._in_use: set[OwnFolder] = set()
+        self._lock = threading.Lock()
 
     @classmethod
     def serving(cls, root: SharedPath) -> StagingTable:
         """The table for loads into ``root``, named so that installations can share a catalog."""
         return cls(root.spark, f"gradelake_staging_{zlib.crc32(str(root).encode()):08x}")
 
-    def replace(self, rows: DataFrame, row_count: int | None = None) -> StoredRows:
-        """Make ``rows`` the whole table, creating it if need be, and return them as stored."""
-        folder = new_workspace(self.spark, "staging")
+    @contextmanager
+    def holding(self, rows: DataFrame, row_count: int | None = None) -> Iterator[StoredRows]:
+        """Make ``rows`` the whole table, and yield them as stored, safe from later replacements."""
+        folder = OwnFolder(scratch_root(self.spark), "staging")
         writer = rows.write.option("maxRecordsPerFile", rows_per_file(self.spark, row_count))
-        writer.saveAsTable(self.name, format="parquet", mode="overwrite", path=str(folder))
-        return StoredRows.at(folder, rows.schema.toDDL())
+        try:
+            with self._lock:
+                writer.saveAsTable(self.name, "parquet", "overwrite", path=str(folder.path))
+                replaced, self._current = self._current, folder
+                self._in_use.add(folder)
+                if replaced and replaced not in self._in_use:
+                    replaced.remove()
+            yield StoredRows.at(folder.path, rows.schema.toDDL())
+        finally:
+            with self._lock:
+                self._in_use.discard(folder)
+                if folder is not self._current:
+                    folder.remove()
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table, creating it if need be."""
+        with self.holding(rows):
+            pass
 
     def read(self) -> DataFrame:
         """The batch that is staged now."""
         return self.spark.table(self.name)
 
 
+class DatabaseStaging:
+    """A staging table of scored rows in an external SQL database, reached over JDBC.
+
+    Every executor must be able to connect, so an embedded database serves a local session only.
+    ``options`` go to Spark's JDBC source: credentials or column types, for instance.
+    """
+
+    def __init__(
+        self, spark: SparkSession, url: str, table: str, options: Mapping[str, str] | None = None
+    ):
+        self.spark = spark
+        self.url = url
+        self.table = table
+        self.options = dict(options or {})
+
+    @contextmanager
+    def holding(self, rows: DataFrame, row_count: int | None = None) -> Iterator[StoredRows]:
+        """Make ``rows`` the whole table, and yield what the database then holds, fetched once."""
+        replace_database_table(rows, self.url, self.table, self.options)
+        with stored(self.read(), row_count) as batch:
+            yield batch
+
+    def read(self) -> DataFrame:
+        """The batch that is staged now, fetched side by side in ranges of the math score."""
+        settings = {"fetchsize": "10000", **self.options}
+        return self.spark.read.jdbc(
+            self.url, self.table, "math_score", 0, 100, CONNECTIONS, properties=settings
+        )
+
+
+Staging = StagingTable | DatabaseStaging
+
+
 def replace_database_table(
     rows: DataFrame,
     url: str,
     table: str,
     options: Mapping[str, str] | None = None,
-    connections: int = 8,
+    connections: int = CONNECTIONS,
 ) -> None:
     """Replace a table in an external database over JDBC, with at most ``connections`` writers.
 

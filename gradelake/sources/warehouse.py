@@ -16,7 +16,7 @@ import logging
 import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass, field, replace
-from typing import Any, TypeVar
+from typing import Any, ClassVar, TypeVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,10 +37,14 @@ Result = TypeVar("Result")
 
 @dataclass(frozen=True)
 class TableFiles:
-    """The folders of one table, and its highest primary key if that has been measured."""
+    """The folders of one table, and its highest primary key if that has been measured.
+
+    ``unique`` declares that no two members of a dimension have the same natural key.
+    """
 
     folders: list[str] = field(default_factory=list)
     highest_id: int | None = 0
+    unique: bool = False
 
     @classmethod
     def adopted(cls, location: SharedPath) -> TableFiles:
@@ -96,6 +100,14 @@ class Snapshot:
             return known
         return max(self.read(table).agg(F.max(table.primary_key)).first()[0] or 0, 0)
 
+    def has_files(self, table: Table) -> bool:
+        """Whether anything has been stored in the table."""
+        return bool(self._files(table).folders)
+
+    def is_declared_unique(self, dimension: Table) -> bool:
+        """Whether the dimension began empty or has passed a migration; loads keep it so."""
+        return self._files(dimension).unique
+
     def _files(self, table: Table) -> TableFiles:
         return self.manifest.tables[table.name]
 
@@ -130,6 +142,10 @@ class Draft(Snapshot):
         self.changes[table.name] = TableFiles()
         return self._write(table, rows, TableFiles(), measures)
 
+    def declare_unique(self, dimension: Table) -> None:
+        """Record that the dimension's natural key has been found to be unique."""
+        self.changes[dimension.name] = replace(self._files(dimension), unique=True)
+
     def is_outdated_by(self, latest: Manifest) -> bool:
         """Whether a table that this draft read or wrote has changed since it was begun."""
         involved = self._consulted | set(self.changes)
@@ -153,13 +169,16 @@ class Draft(Snapshot):
         aggregates = {"rows": F.count("*"), "highest_id": F.max(table.primary_key), **measures}
         _, written = materialize_measured(typed, aggregates, self._locate(folder))
         if written["rows"]:
-            self.changes[table.name] = TableFiles([*kept.folders, folder], written["highest_id"])
+            folders = [*kept.folders, folder]
+            self.changes[table.name] = TableFiles(folders, written["highest_id"], kept.unique)
         return written
 
 
 class Warehouse:
     """The gold tables below one root folder."""
 
+    _shared_listeners: ClassVar[set[Callable[[Snapshot], None]]] = set()
+
     def __init__(self, root: SharedPath):
         self.root = root
         self._versions = root / "versions"
@@ -172,7 +191,7 @@ class Warehouse:
 
         A warehouse that is already there raises ``FileExistsError``.
         """
-        tables = {table.name: TableFiles() for table in GOLD_TABLES}
+        tables = {table.name: TableFiles(unique=table in DIMENSIONS) for table in GOLD_TABLES}
         for table, path in (adopted or {}).items():
             tables[table.name] = TableFiles.adopted(SharedPath(root.spark, path))
         warehouse = cls(root)
@@ -197,6 +216,11 @@ class Warehouse:
         """Call ``listener`` with every version that is published through this object."""
         self._listeners.append(listener)
 
+    @classmethod
+    def on_any_publish(cls, listener: Callable[[Snapshot], None]) -> None:
+        """Call ``listener`` once with every version that this process publishes, at any root."""
+        cls._shared_listeners.add(listener)
+
     def change(self, description: str, build: Callable[[Draft], Result]) -> Result:
         """Run ``build`` on a draft, publish all that it wrote in one step, and return its result.
 
@@ -225,7 +249,7 @@ class Warehouse:
                 progress={**latest.progress, **draft.progress},
             )
             if self._claim(manifest):
-                for listener in self._listeners:
+                for listener in (*self._listeners, *self._shared_listeners):
                     listener(Snapshot(self.root, manifest))
                 return True
         destination.move_if_absent(draft.folder)

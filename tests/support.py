@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Iterable, Sequence
 from datetime import datetime
 from pathlib import Path
@@ -10,7 +11,10 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gradelake.ml.forest import ForestSettings
@@ -75,6 +79,11 @@ def history_frame(spark: SparkSession, rows: int = 600) -> DataFrame:
     return frame(spark, f"record_id bigint, {RECORD_SCHEMA}", records)
 
 
+def batch_uuid(name: str) -> str:
+    """A valid batch id for a short name; such ids sort like their names."""
+    return str(uuid.UUID(bytes=name.encode().ljust(16, b"\0")))
+
+
 def delivery(
     spark: SparkSession, file: Path, content: str | bytes | list[str], day: int = 1
 ) -> Delivery:
@@ -85,6 +94,15 @@ def delivery(
     return Delivery(SharedPath(spark, file), file.stem, datetime(2026, 6, day, 23, 30), file.name)
 
 
+def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
+    """A folder of all tables: the given rows, completed as in ``frame``, and the others empty."""
+    for name, ddl in TABLE_SCHEMAS.items():
+        rows = [{**STUDENT, **row} for row in tables.get(name, [])]
+        table = pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(ddl)))
+        pq.write_table(table, table_path(str(folder), name))
+    return str(folder)
+
+
 def tuples(result: DataFrame, *columns: str) -> list[tuple]:
     """The result's rows, or some columns of them, in a fixed order with nulls last."""
     return _ordered((result.select(*columns) if columns else result).collect())

@@ -14,7 +14,8 @@ from gradelake.plans.continuous import INPUT_TABLES
 from gradelake.queries import all_queries
 from gradelake.schema import AT_RISK_LOG, FACTS
 from gradelake.sources.dataset import table_path
-from tests.support import LINE, delivery, tuples
+from gradelake.sources.staging import URL_VARIABLE
+from tests.support import LINE, batch_uuid, delivery, staged, tuples
 
 
 @pytest.fixture
@@ -91,6 +92,38 @@ def test_an_adopted_warehouse_fails_verification_until_it_is_migrated(run, data_
     assert [run(command, root) for command in ("verify", "migrate", "verify")] == [1, 0, 0]
 
 
+def test_a_migration_told_not_to_merge_fails_until_the_merge(run, data_dirs, tmp_path, caplog):
+    root, members = tmp_path / "lake", table_path(data_dirs["sample"], "legacy_demographics")
+    assert run("init", root, "--dim-demographics", members) == 0
+    assert run("migrate", root, "--no-merge") == 1
+    assert "keys with several members" in caplog.text
+    assert [run("merge", root), run("migrate", root, "--no-merge")] == [0, 0]
+
+
+def test_a_scored_batch_is_loaded_under_the_callers_lineage(spark, run, tmp_path, caplog):
+    root, scored, batch_id = tmp_path / "lake", tmp_path / "scored", batch_uuid("j").upper()
+    staged(spark, {}, {}).write.parquet(str(scored))
+    assert run("init", root) == 0
+    assert run("load", root, scored, "--batch-id", "resit-02") == 1
+    assert "'resit-02' is no UUID" in caplog.text
+    assert run("load", root, scored) == 0
+    lineage = ["--batch-id", batch_id, "--source-file", "test.csv", "--model-version", "v1"]
+    assert run("load", root, scored, *lineage) == 0
+    facts = Lake(spark, root).warehouse.snapshot().read(FACTS)
+    stamps = tuples(facts, "batch_id", "source_file", "model_version")
+    assert stamps == [(batch_id, "test.csv", "v1")] * 2
+
+
+def test_a_run_stages_in_the_database_that_the_environment_names(
+    spark, run, good, model_store, tmp_path, monkeypatch
+):
+    root, database = tmp_path / "lake", "jdbc:derby:memory:environment;create=true"
+    monkeypatch.setenv(URL_VARIABLE, database)
+    shutil.copytree(urlparse(str(model_store.root)).path, root / "models")
+    assert [run("init", root), run("run", root, good, "--staging-table", "arrivals")] == [0, 0]
+    assert spark.read.jdbc(database, "arrivals").count() == 40
+
+
 @pytest.mark.parametrize(("job", "table"), INPUT_TABLES.items())
 def test_a_stream_takes_each_file_once(spark, run, model_store, data_dirs, tmp_path, job, table):
     root, tables = tmp_path / "lake", data_dirs["rough"]

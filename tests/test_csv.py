@@ -131,6 +131,24 @@ def test_the_archive_returns_every_line_unchanged(spark, tmp_path, folder, start
     assert stored.first().archive_name == "2026-06-01_01234567_0123456789.csv"
 
 
+def test_the_archive_hides_the_first_line_of_a_later_part_only_if_it_is_the_header(
+    spark, tmp_path, folder
+):
+    (tmp_path / "parts").mkdir()
+    for number, text in enumerate(["head\none\n", "head\ntwo\n", "other head\nthree\n"]):
+        (tmp_path / f"parts/{number}.csv").write_text(text)
+    archive = BronzeArchive(folder / "archive")
+    archive.store([Delivery.received_now(folder / "parts")])
+    lines = ["head", "one", "two", "other head", "three"]
+    assert tuples(archive.read(), "line_number", "line_text") == list(enumerate(lines, start=1))
+
+
+def test_ingested_records_no_longer_need_their_file(spark, tmp_path):
+    ingested = ingest(spark, [delivery(spark, tmp_path / "a.csv", [LINE])])
+    (tmp_path / "a.csv").write_text("")
+    assert tuples(ingested.records, "gender", "math_score") == [("female", 80)]
+
+
 def test_the_archive_keeps_bytes_that_are_not_utf8(spark, tmp_path, folder):
     archive = BronzeArchive(folder / "archive")
     archive.store([delivery(spark, tmp_path / "a.csv", b"caf\xe9\n")])

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from gradelake.queries import end_to_end, modelling, sql_definitions, streams
+from gradelake.queries import end_to_end, modelling, provenance, sql_definitions, streams
 from gradelake.schema import CATEGORIES, DATA_COLUMNS
 from tests.support import (
     AS_FACT,
@@ -188,6 +188,50 @@ def test_medallion_run(spark, data_dir, tables):
     assert {run[1] for run in expected} == {"unreadable", "empty", "load_failed", "loaded"}
 
 
+def test_run_with_database_staging(spark, data_dir, tables):
+    lengths = ", ".join(f"length({name})" for name in CATEGORIES)
+    runs = tables.sql(
+        f"""SELECT batch_id, outcome, kept, count(DISTINCT [{", ".join(CATEGORIES)}]),
+            max(greatest({lengths})), sum(math_score), sum(trunc(math_score))::BIGINT
+        FROM runs LEFT JOIN (FROM records WHERE {HAS_SCORES}) USING (batch_id)
+        GROUP BY batch_id, outcome, kept, received_at ORDER BY received_at, batch_id"""
+    )
+    expected, staging, gold = [], (0, 0, 0, 0.0), (0, 0)
+    for batch_id, outcome, *staged, whole_total in runs.fetchall():
+        staging = staged if outcome in ("loaded", "load_failed") else staging
+        gold = (staged[0], whole_total) if outcome == "loaded" else gold
+        expected.append((batch_id, outcome, *staging, *gold))
+    assert_same_rows(end_to_end.run_with_database_staging(spark, data_dir).collect(), expected)
+
+
+def test_run_summary(spark, data_dir, tables):
+    summary = provenance.run_summary(spark, data_dir)
+    expected = tables.sql(
+        f"""SELECT batch_id, count(*), count(*) FILTER (NOT ({HAS_SCORES})),
+        count(*) FILTER ({HAS_SCORES}) FROM exam_results GROUP BY batch_id"""
+    )
+    assert_same_rows([row[:4] for row in summary.collect()], expected.fetchall())
+    total = summary.toPandas().sum(numeric_only=True)
+    assert total.rows_dropped > 0 and 0.01 < total.predicted_at_risk / total.rows_kept < 0.60
+
+
+def test_early_warning_backtest(spark, data_dir, tables, lowest_auc):
+    quarters = sorted(modelling.early_warning_backtest(spark, data_dir).collect())
+    expected = tables.sql(
+        """SELECT date_trunc('quarter', received_at)::DATE AS quarter,
+            (sum(count(*)) OVER (ORDER BY quarter) - count(*))::BIGINT, count(*),
+            count(*) FILTER (math_score < 50 OR reading_score < 50)
+        FROM exam_results JOIN deliveries USING (batch_id) GROUP BY quarter"""
+    )
+    assert_same_rows([quarter[:4] for quarter in quarters], expected.fetchall())
+    assert quarters[0][4:] == (None, None, None)
+    large = [each for each in quarters if min(each.students, each.training_rows) >= 1000]
+    assert large
+    for quarter in large:
+        assert 0.01 < quarter.flagged / quarter.students < 0.60 and quarter.roc_auc >= lowest_auc
+        assert quarter.caught / quarter.flagged > quarter.at_risk / quarter.students
+
+
 def test_medallion_run_restart(spark, data_dir, tables):
     facts = end_to_end.medallion_run_restart(spark, data_dir)
     expected = tables.sql(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from operator import attrgetter
 
 import pytest
@@ -12,7 +13,14 @@ from gradelake.ml.store import ModelStore
 from gradelake.plans.medallion import bronze_to_silver, run_medallion
 from gradelake.schema import DEMOGRAPHICS, FACTS, LINEAGE_COLUMNS
 from gradelake.sources.csv_files import Delivery
-from tests.support import LINE, delivery, staged, tuples
+from gradelake.sources.scratch import scratch_root
+from gradelake.sources.staging import DatabaseStaging
+from tests import support
+from tests.support import LINE, batch_uuid, staged, tuples
+
+
+def delivery(spark, file, lines, day=1):
+    return replace(support.delivery(spark, file, lines, day), batch_id=batch_uuid(file.stem))
 
 
 def facts(lake, *columns):
@@ -31,7 +39,10 @@ def test_every_delivery_is_reported_and_failures_stop_no_other(spark, lake, mode
         delivery(spark, tmp_path / f"{name}.csv", lines, day)
         for day, (name, lines) in enumerate(contents.items(), start=1)
     ]
+    scratch_before = set(scratch_root(spark).names())
     reports = run_medallion(lake, deliveries[::-1])
+    [left_over] = set(scratch_root(spark).names()) - scratch_before
+    assert left_over.startswith("staging-")
     counts = attrgetter("outcome", "rows_ingested", "rows_dropped", "silver_rows")
     assert [counts(run) for run in reports] == [
         ("loaded", 1, 0, 1),
@@ -43,7 +54,7 @@ def test_every_delivery_is_reported_and_failures_stop_no_other(spark, lake, mode
     assert reports[2].predicted_at_risk == 1
     assert reports[4].reason == "null_category in gender: 1 rows"
 
-    lineage = ("last_good", deliveries[2].received_at, "last_good.csv", model.version)
+    lineage = (batch_uuid("last_good"), deliveries[2].received_at, "last_good.csv", model.version)
     assert facts(lake, *LINEAGE_COLUMNS) == [lineage] * 2
     assert lake.warehouse.snapshot().read(DEMOGRAPHICS).count() == 3
     assert lake.silver.read().count() == 5
@@ -64,16 +75,17 @@ def test_a_stopped_job_resumes_from_stored_state(spark, lake, tmp_path, given_ag
     deliveries = [delivery(spark, tmp_path / f"{day}.csv", [LINE] * day, day) for day in (1, 2)]
 
     def stop_at_the_second(run):
-        if run.batch_id == "2":
+        if run.batch_id == batch_uuid("2"):
             raise SystemExit
 
     with pytest.raises(SystemExit):
         run_medallion(lake, deliveries, before_load=stop_at_the_second)
-    assert facts(lake, "batch_id") == [("1",)]
+    assert facts(lake, "batch_id") == [(batch_uuid("1"),)]
 
     reopened = Lake(spark, str(lake.root))
     assert run_medallion(reopened, deliveries if given_again else [])[-1].outcome == "loaded"
-    assert facts(reopened, "batch_id", "load_date") == [("2", deliveries[1].received_at)] * 2
+    second = (batch_uuid("2"), deliveries[1].received_at)
+    assert facts(reopened, "batch_id", "load_date") == [second] * 2
     assert reopened.warehouse.versions() == [0, 1, 2]
     assert (reopened.archive.read().count(), reopened.silver.read().count()) == (5, 3)
 
@@ -81,7 +93,7 @@ def test_a_stopped_job_resumes_from_stored_state(spark, lake, tmp_path, given_ag
 def test_a_run_whose_silver_was_tampered_with_is_not_loaded(spark, lake, tmp_path):
     file = delivery(spark, tmp_path / "a.csv", [LINE] * 3)
     bronze_to_silver(lake, [file])
-    run = {"dt": F.lit(file.run_date), "batch_id": F.lit("a")}
+    run = {"dt": F.lit(file.run_date), "batch_id": F.lit(file.batch_id)}
     lake.silver.write(staged(spark, {}).withColumns(run))
     assert [run.outcome for run in run_medallion(lake)] == ["load_failed"]
 
@@ -96,3 +108,17 @@ def test_a_missing_file_model_or_warehouse_is_an_error(spark, lake, folder, tmp_
     with pytest.raises(FileNotFoundError, match="No warehouse"):
         run_medallion(Lake(spark, tmp_path / "bare"), [present])
     assert not list(tmp_path.rglob("*.parquet"))
+
+
+def test_a_failed_load_leaves_gold_but_not_the_database_staging_as_it_was(spark, lake, tmp_path):
+    lake.staging = DatabaseStaging(spark, "jdbc:derby:memory:runs;create=true", "staged")
+    good = delivery(spark, tmp_path / "a.csv", [" Male ,b,c,d,e,49.9,1,1"] * 2)
+    bad = delivery(spark, tmp_path / "b.csv", ["NA,b,c,d,e,-5,1,1", "x,b,c,d,e,500,1,1"], day=2)
+    seen = []
+
+    def look(run):
+        seen.append((run.outcome, tuples(lake.staging.read(), "gender", "math_score")))
+
+    run_medallion(lake, [good, bad], after_run=look)
+    assert seen == [("loaded", [(" Male ", 49.9)] * 2), ("load_failed", [("x", 500), (None, -5)])]
+    assert facts(lake, "math_score", "batch_id") == [(49, good.batch_id)] * 2

@@ -8,6 +8,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from gradelake.errors import DuplicateMembers
 from gradelake.plans.migration import MigrationResult, merge_duplicate_members, migrate
 from gradelake.schema import DEMOGRAPHICS, FACTS, INTERVENTIONS, LINEAGE_COLUMNS
 from gradelake.sources.dataset import TABLE_SCHEMAS
@@ -68,6 +69,26 @@ def test_merging_alone_leaves_the_lineage_for_a_later_migration(spark, folder):
     assert migrate(warehouse) == MigrationResult({"dim_interventions": 1}, list(LINEAGE_COLUMNS))
 
 
+def test_without_merging_duplicates_stop_the_migration_but_its_lineage_stays(spark, folder):
+    warehouse = old_warehouse(spark, folder)
+    with pytest.raises(DuplicateMembers) as stop:
+        migrate(warehouse, MIGRATED_AT, merge=[INTERVENTIONS])
+    assert stop.value.key_counts == {"dim_demographics": 1}
+    assert stop.value.examples == {"dim_demographics": {("male", "group b", "college"): 2}}
+    stopped = warehouse.snapshot()
+    assert stopped.read(DEMOGRAPHICS).count() == 3
+    assert stopped.is_declared_unique(INTERVENTIONS)
+    assert not stopped.is_declared_unique(DEMOGRAPHICS)
+    columns = ("student_id", "batch_id", "load_date")
+    lineage = tuples(stopped.read(FACTS), *columns)
+    assert {load_date for *_, load_date in lineage} == {MIGRATED_AT}
+
+    merge_duplicate_members(warehouse)
+    assert migrate(warehouse, merge=()) == MigrationResult({}, [])
+    assert warehouse.snapshot().is_declared_unique(DEMOGRAPHICS)
+    assert tuples(warehouse.snapshot().read(FACTS), *columns) == lineage
+
+
 def test_adopting_missing_files_creates_no_warehouse(folder):
     with pytest.raises(FileNotFoundError):
         Warehouse.create(folder / "gold", {FACTS: str(folder / "absent")})

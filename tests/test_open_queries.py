@@ -124,7 +124,10 @@ def test_upserts(spark, data_dir, sql, query, dimension):
 def test_dimension_keys(spark, data_dir, sql):
     ids = [row[0] for row in tuples(dimensions.dimension_keys(spark, data_dir))]
     [(highest,)] = sql("SELECT coalesce(max(demographic_id), 0) FROM dim_demographics")
-    assert ids == list(range(highest + 1, highest + 1 + len(ids))) and bool(ids) == bool(highest)
+    rollback = sql_definitions()["load_rollback"]
+    [(after_load,)] = sql(f"SELECT demographic_members FROM ({rollback}) WHERE attempt = 1")
+    inserted = after_load - len(sql("FROM dim_demographics"))
+    assert ids == list(range(highest + 1, highest + 1 + inserted))
 
 
 def test_at_risk_log_append(spark, data_dir, sql):
@@ -153,7 +156,7 @@ def test_migrations(spark, data_dir, sql):
     for query, statement in expectations.items():
         facts = query(spark, data_dir)
         expected = [(*row, dimensions.MIGRATED_AT, None, None) for row in sql(statement)]
-        assert_same_rows(facts.drop("batch_id").collect(), expected)
+        assert_same_rows(facts.drop("batch_id", "outcome", "duplicate_keys").collect(), expected)
         batch_ids = {uuid.UUID(batch_id) for (batch_id,) in tuples(facts, "batch_id")}
         assert len(batch_ids) == len(expected)
 

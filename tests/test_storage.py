@@ -90,11 +90,21 @@ def test_rewriting_a_silver_run_keeps_the_other_runs_of_its_day(spark, folder):
 
 def test_staging_is_replaced_with_its_schema_while_a_load_keeps_its_batch(spark):
     staging = StagingTable(spark, "staging_under_test")
-    first = staging.replace(spark.range(3))
     second = staged(spark, {"gender": ""}, {"gender": None})
-    staging.replace(second)
-    assert tuples(spark.table("staging_under_test")) == tuples(second)
-    assert first.rows.count() == 3
+    with staging.holding(spark.range(3)) as first:
+        staging.replace(second)
+        assert tuples(spark.table("staging_under_test")) == tuples(second)
+        assert first.rows.count() == 3
+
+
+def test_only_the_current_staging_batch_stays_on_disk(spark):
+    before = set(scratch_root(spark).names())
+    staging = StagingTable(spark, "staging_under_test")
+    staging.replace(spark.range(1))
+    with staging.holding(spark.range(2)):
+        staging.replace(spark.range(3))
+    assert len(set(scratch_root(spark).names()) - before) == 1
+    assert staging.read().count() == 3
 
 
 def test_staging_in_an_external_database(spark):

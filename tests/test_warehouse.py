@@ -9,7 +9,8 @@ from functools import partial
 import pytest
 
 from gradelake.concurrency import run_together
-from gradelake.errors import LoadRefused, WriteConflict
+from gradelake.errors import BadBatchId, LoadRefused, WriteConflict
+from gradelake.operators import members
 from gradelake.operators.lineage import Lineage
 from gradelake.operators.members import find_member
 from gradelake.plans import catalog
@@ -35,8 +36,9 @@ from gradelake.schema import (
     RECORD_SCHEMA,
 )
 from gradelake.sources.dataset import TABLE_SCHEMAS
+from gradelake.sources.paths import SharedPath
 from gradelake.sources.warehouse import Warehouse
-from tests.support import frame, staged, tuples
+from tests.support import batch_uuid, frame, staged, tuples
 
 MORNING = datetime(2026, 7, 1, 6)
 
@@ -118,6 +120,22 @@ def test_a_refused_load_names_its_cause_and_leaves_no_trace(
     assert warehouse.versions() == [0] and not list(tmp_path.rglob("*.parquet"))
 
 
+@pytest.mark.parametrize("batch_id", ["resit-02", "", f"{batch_uuid('a')}\n", "0" * 32])
+def test_a_batch_id_that_is_no_uuid_is_refused_before_the_rows_are(spark, warehouse, batch_id):
+    with pytest.raises(BadBatchId, match="is no UUID"):
+        load_star_schema(warehouse, staged(spark, {"gender": None}), Lineage(batch_id))
+    assert warehouse.versions() == [0]
+
+
+@pytest.mark.parametrize("few_members", [3, members.FEW_MEMBERS])
+def test_new_member_ids_follow_the_texts_in_any_partitioning(spark, monkeypatch, few_members):
+    monkeypatch.setattr(members, "FEW_MEMBERS", few_members)
+    genders = [f"{'Gg'[number % 2]}{number:02}" for number in range(40)]
+    new = staged(spark, *({"gender": gender} for gender in reversed(genders))).repartition(8)
+    numbered = members.with_new_ids(new, DEMOGRAPHICS, highest_id=7)
+    assert tuples(numbered, "demographic_id", "gender") == list(enumerate(genders, start=8))
+
+
 def test_keys_are_enforced_on_new_rows(spark, warehouse):
     rows = staged(spark, {}, {"gender": "FEMALE"})
     with checked_batch(rows) as batch:
@@ -200,6 +218,21 @@ def test_the_view_follows_each_load(spark, warehouse):
     assert tuples(spark.sql(f"SELECT * FROM {catalog.EDUCATION_VIEW}")) == [("college", 3, 75.17)]
 
 
+def test_the_view_follows_loads_through_another_object_and_no_other_root(spark, warehouse, folder):
+    catalog.serve_views(warehouse)
+    load_star_schema(Warehouse(warehouse.root), staged(spark, {}, {}))
+    load_star_schema(Warehouse.create(folder / "other"), staged(spark, {}))
+    assert tuples(spark.table(catalog.EDUCATION_VIEW)) == [("college", 2, 80.0)]
+    assert spark.table("gold_fact_scores").count() == 2
+
+
+def test_a_reader_in_another_session_can_ask_for_the_current_report(spark, warehouse):
+    reader = spark.newSession()
+    catalog.serve_views(Warehouse(SharedPath(reader, warehouse.root)))
+    load_star_schema(warehouse, staged(spark, {}))
+    assert tuples(catalog.query_current(reader)) == [("college", 1, 80.0)]
+
+
 def test_the_log_uses_actual_scores_repeats_itself_and_carries_its_ids_on(spark, warehouse):
     rows = [
         {"math_score": 49},
@@ -207,9 +240,14 @@ def test_the_log_uses_actual_scores_repeats_itself_and_carries_its_ids_on(spark,
         {"math_score": 50, "writing_score": 10, "predicted_risk": 1},
     ]
     load_star_schema(warehouse, staged(spark, *rows))
-    assert [log_at_risk_students(warehouse, MORNING) for _ in range(2)] == [2, 2]
-    assert stored(warehouse, AT_RISK_LOG, "log_id", "log_date", "intervention_needed") == [
-        (number, MORNING, "Math/Reading Support Required") for number in range(1, 5)
+    first, second = MORNING, MORNING.replace(hour=23)
+    assert [log_at_risk_students(warehouse, time) for time in (first, second)] == [2, 2]
+    log = stored(warehouse, AT_RISK_LOG, "log_id", "log_date", "math_score", "intervention_needed")
+    assert len({entry[0] for entry in log}) == 4
+    assert [entry[1:] for entry in log] == [
+        (time, score, "Math/Reading Support Required")
+        for time in (first, second)
+        for score in (49, None)
     ]
 
 
@@ -223,32 +261,36 @@ def test_quarantined_rows_are_kept_unchanged_and_add_no_member(spark, warehouse,
     assert stored(warehouse, FACTS, "predicted_risk") == [(None,)]
 
 
+A, B, C = map(batch_uuid, "abc")
+
+
 @pytest.fixture
 def silver(spark):
-    rows = [("a", "one"), ("a", "ONE"), ("b", "two"), ("b", "one"), ("c", "three"), ("c", None)]
+    rows = [(A, "one"), (A, "ONE"), (B, "two"), (B, "one"), (C, "three"), (C, None), ("d", "four")]
     records = [{"batch_id": batch_id, "gender": gender} for batch_id, gender in rows]
     return frame(spark, TABLE_SCHEMAS["silver_scores"], records)
 
 
 def test_a_replay_ends_like_loading_one_batch_after_another(spark, warehouse, silver):
     runs = [
-        {"batch_id": batch, "received_at": MORNING, "source_file": f"{batch}.csv"}
-        for batch in "abc"
+        {"batch_id": batch_uuid(name), "received_at": MORNING, "source_file": f"{name}.csv"}
+        for name in "abc"
     ]
     report = replay_silver(warehouse, silver, frame(spark, TABLE_SCHEMAS["deliveries"], runs))
     assert tuples(report) == [
-        ("a", 1, "loaded", 2, 1, 1, 2),
-        ("b", 2, "loaded", 2, 1, 0, 2),
-        ("c", 3, "rolled_back", 2, 0, 0, 2),
+        (A, 1, "loaded", 2, 1, 1, 2),
+        (B, 2, "loaded", 2, 1, 0, 2),
+        (C, 3, "rolled_back", 2, 0, 0, 2),
     ]
     assert stored(warehouse, DEMOGRAPHICS, "gender") == [("ONE",), ("two",)]
-    assert stored(warehouse, FACTS, *LINEAGE_COLUMNS) == [("b", MORNING, "b.csv", None)] * 2
+    assert stored(warehouse, FACTS, *LINEAGE_COLUMNS) == [(B, MORNING, "b.csv", None)] * 2
 
 
 def test_appending_skips_present_batches_and_reports_refused_ones(spark, warehouse, silver):
-    load_star_schema(warehouse, staged(spark, {}), Lineage("a"))
-    assert tuples(append_missing_batches(warehouse, silver)) == [("b", 2, 0), ("c", 2, 1)]
+    load_star_schema(warehouse, staged(spark, {}), Lineage(A))
+    refused = [(C, 2, 1, False), ("d", 1, 0, False)]
+    assert tuples(append_missing_batches(warehouse, silver)) == [(B, 2, 0, True), *refused]
     versions = warehouse.versions()
-    assert tuples(append_missing_batches(warehouse, silver)) == [("c", 2, 1)]
+    assert tuples(append_missing_batches(warehouse, silver)) == refused
     assert warehouse.versions() == versions
-    assert stored(warehouse, FACTS, "student_id", "batch_id") == [(1, "a"), (2, "b"), (3, "b")]
+    assert stored(warehouse, FACTS, "student_id", "batch_id") == [(1, A), (2, B), (3, B)]
