@@ -2,15 +2,24 @@
 
 Both steps are a minimum per node and a join, so a node with very many links is never gathered in
 one task. They keep the graph connected as it was, add no links, and end in a logarithmic number of
-passes with one star per component.
+passes with one star per component. Before them, each task turns the links that it holds into
+stars, a bounded block at a time, which leaves those steps little to do.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradelake.llm.corpus import Store
+from gradelake.llm.corpus import Store, join_summary
+
+LINK = "high bigint, low bigint"
+BLOCK_LINKS = 1 << 20
 
 
 def connected_components(links: DataFrame, store: Store) -> DataFrame:
@@ -19,30 +28,57 @@ def connected_components(links: DataFrame, store: Store) -> DataFrame:
     Every linked node but that least one appears once as ``high``.
     """
     links = store(links.select("high", "low"))
+    blocks = max(math.ceil(links.count() / BLOCK_LINKS), 1)
+    links = store(links.coalesce(blocks).mapInArrow(_contract_blocks, LINK))
     while not _are_stars(links):
         links = store(_small_star(store(_large_star(links))))
     return links
 
 
+def _contract_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    block, size = [], 0
+    for batch in batches:
+        block.append(batch)
+        size += len(batch)
+        if size >= BLOCK_LINKS:
+            yield _contract(block)
+            block, size = [], 0
+    if block:
+        yield _contract(block)
+
+
+def _contract(block: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """Hook roots onto smaller ones and shorten the paths, until both ends of each link agree."""
+    ends = np.concatenate([[batch["high"], batch["low"]] for batch in block], axis=1)
+    nodes, index = np.unique(ends, return_inverse=True)
+    roots, index = np.arange(len(nodes)), index.reshape(ends.shape)
+    while not np.array_equal(*(reached := roots[index])):
+        np.minimum.at(roots, reached.max(axis=0), reached.min(axis=0))
+        while not np.array_equal(roots, above := roots[roots]):
+            roots = above
+    moved = nodes[roots] != nodes
+    return pa.record_batch({"high": nodes[moved], "low": nodes[roots[moved]]})
+
+
 def _least_neighbours(links: DataFrame, name: str) -> DataFrame:
     return links.groupBy(F.col("high").alias(name)).agg(F.min("low").alias("least"))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the least node that it knows."""
-    known = links.join(_least_neighbours(links, "low"), "low", "left")
+    known = join_summary(links, _least_neighbours(links, "low"), "low", "left")
     return known.select("high", F.coalesce("least", "low").alias("low"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the least of them."""
     high = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    known = links.join(_least_neighbours(links, "high"), "high")
+    known = join_summary(links, _least_neighbours(links, "high"), "high")
     return known.select(high.alias("high"), F.col("least").alias("low")).distinct()
 
 
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node that has a smaller neighbour has no other link."""
     ends = links.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    degrees = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("links"))
-    return degrees.where((F.col("is_high") == 1) & (F.col("links") > 1)).isEmpty()
+    is_inner = (F.max("is_high") == 1) & (F.count("*") > 1)
+    return ends.groupBy("node").agg(is_inner.alias("is_inner")).where("is_inner").count() == 0

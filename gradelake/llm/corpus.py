@@ -44,6 +44,15 @@ def intermediate_tables(spark: SparkSession) -> Iterator[Store]:
         yield lambda rows: materialize(rows, folder / f"step-{next(numbers)}")
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows with an aggregate by ``key``, in a way that lets Spark split a hot key.
+
+    Adaptive execution splits only joins that read both sides straight from a shuffle. Passing the
+    key through a generator gives the aggregate's result a shuffle of its own.
+    """
+    return rows.join(summary.withColumn(key, F.explode(F.array(key))), key, how)
+
+
 def held_out(folds: int, fold: int) -> Column:
     """Whether the CRC-32 of ``doc_id`` as text falls into the fold. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)

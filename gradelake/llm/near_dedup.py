@@ -5,11 +5,11 @@ edit distance over the longer length, reaches a threshold. A *class* is a connec
 texts. Words are compared without case and ASCII punctuation.
 
 1. Every text is sketched, and texts with the same words are replaced by one of them.
-2. Texts that agree on a sketch share a *bucket*. Only those that share enough buckets are read again.
+2. Texts that agree on a sketch share a *bucket*. Only those that share enough are read again.
 3. Each of them is aligned with one central text of its buckets, which joins a group of near copies
    with as many alignments as it has members.
 4. Where a bucket still holds several classes, texts that provably cannot link to another class
-   leave it, and the pairs across classes that remain are aligned too.
+   leave it, and the classes that remain are compared in full.
 
 No bucket is capped or skipped, and none is gathered in one task.
 """
@@ -17,31 +17,30 @@ No bucket is capped or skipped, and none is gathered in one task.
 from __future__ import annotations
 
 import hashlib
-import math
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gradelake.functions.measures import total
 from gradelake.llm import order_minhash
-from gradelake.llm.alignment import banded_distance
-from gradelake.llm.components import connected_components
-from gradelake.llm.corpus import TEXT_KEY, Store, intermediate_tables, without_ids
+from gradelake.llm.components import LINK, connected_components
+from gradelake.llm.corpus import TEXT_KEY, Store, intermediate_tables, join_summary, without_ids
+from gradelake.llm.id_filter import IdFilter
 from gradelake.llm.packed_text import Words, bounds_of, lists, map_texts, structs
+from gradelake.llm.verification import verified_links
 from gradelake.llm.words import PUNCTUATION, text_version, whole_text
+from gradelake.sources.literals import literal_frame
 from gradelake.sources.scratch import materialize
 
 # The share of the pairs at exactly the threshold that the sketches may miss.
 MISS_RATE = 0.001
-# Step 3 is repeated with other central texts while step 4 would have more pairs than this per text
-# and bucket. Both settings decide how the work is done, never what it finds.
+# Step 3 is repeated with other central texts while step 4 would have more than this many pairs of
+# classes per member of a bucket. Both settings decide how the work is done, and drop none of it.
 MAX_STAR_PASSES = 6
-AFFORDABLE_PAIRS = 4
-BLOCK_SIZE = 1024
+AFFORDABLE_PAIRS = 16
 
 
 @dataclass(frozen=True)
@@ -57,10 +56,6 @@ class Similarity:
         if not 0 < self.threshold <= 1 or min(self.shingle_words, self.sketches, self.picks) < 1:
             raise ValueError("The threshold must lie in (0, 1], and all sizes must be positive")
 
-    def max_edits(self, length: int) -> int:
-        """The largest edit distance that links two texts, the longer of which has this length."""
-        return math.floor((1 - self.threshold) * length + 1e-9)
-
 
 NEAR_COPIES = Similarity()
 
@@ -86,16 +81,16 @@ def near_duplicate_classes(documents: DataFrame, similarity: Similarity = NEAR_C
             .agg(F.min(F.struct(*TEXT_KEY, "sketches")).alias("first"))
             .select("digest", "first.*")
         )
-        members = store(_bucket_members(originals, similarity, store))
-        candidates = store(originals.select(*TEXT_KEY).join(members, "doc_id", "left_semi"))
-        shingles = store(_shingle_documents(texts.join(candidates, TEXT_KEY), similarity))
-        links = _link(members, shingles, similarity, store)
+        members = store(_bucket_members(originals, similarity))
+        candidates = IdFilter(members).possible(texts).join(members, TEXT_KEY, "left_semi")
+        shingles = store(_shingle_documents(candidates, similarity.shingle_words))
+        links = _link(members.drop("version"), shingles, similarity.threshold, store)
 
         classes = _with_class(originals.select("digest", "doc_id"), links).drop("doc_id")
         assigned = store(sketched.select("digest", "doc_id").join(classes, "digest").drop("digest"))
         sizes = assigned.groupBy("class_id").agg(F.count("*").alias("class_size"))
         kept = (F.col("doc_id") == F.col("class_id")).alias("kept")
-        sized = assigned.join(store(sizes), "class_id")
+        sized = join_summary(assigned, sizes, "class_id")
         return materialize(sized.select("doc_id", "class_id", "class_size", kept))
 
 
@@ -106,7 +101,7 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = NEAR_COP
 
 
 def _sketch_documents(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """``(doc_id, version, digest, sketches)``, one row per id. The digest is of the text's words."""
+    """``(doc_id, version, digest, sketches)``, one row per id; the digest covers the words."""
 
     def sketch(texts: pa.Array) -> pa.Array:
         words = Words.of(texts, PUNCTUATION, fold_case=True)
@@ -129,20 +124,20 @@ def _sketch_documents(texts: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _shingle_documents(texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _shingle_documents(texts: DataFrame, length: int) -> DataFrame:
     """``(doc_id, shingles)``, one row per id."""
 
     def shingle(texts: pa.Array) -> pa.Array:
         words = Words.of(texts, PUNCTUATION, fold_case=True)
-        hashes, counts = order_minhash.shingles(words.hashes(), words.counts, similarity.shingle_words)
+        hashes, counts = order_minhash.shingles(words.hashes(), words.counts, length)
         return lists(counts, hashes.view(np.int64))
 
     shingles = map_texts(shingle, "array<bigint>", F.col("text"))
     return texts.dropDuplicates(TEXT_KEY).select("doc_id", shingles.alias("shingles"))
 
 
-def _bucket_members(originals: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
-    """``(bucket, doc_id, centrality, class_id)`` for the buckets in which links are looked for.
+def _bucket_members(originals: DataFrame, similarity: Similarity) -> DataFrame:
+    """``(bucket, doc_id, version, centrality)`` for the buckets in which links are looked for.
 
     Linked texts share ``sure`` buckets or more. So each text can do without its ``sure - 1`` most
     crowded ones and still meets every partner in the least crowded one that they share. A text that
@@ -151,42 +146,38 @@ def _bucket_members(originals: DataFrame, similarity: Similarity, store: Store)
     sure = order_minhash.sure_agreements(
         similarity.threshold, similarity.sketches, similarity.picks, MISS_RATE
     )
-    entries = originals.select("doc_id", F.explode("sketches").alias("bucket"))
-    shared = store(entries.groupBy("bucket").count().where(F.col("count") > 1))
+    entries = originals.select(*TEXT_KEY, F.explode("sketches").alias("bucket"))
+    shared = entries.groupBy("bucket").count().where(F.col("count") > 1)
     of_text = Window.partitionBy("doc_id")
     crowding = F.row_number().over(of_text.orderBy(F.desc("count"), "bucket"))
     return (
-        entries.join(shared, "bucket")
+        join_summary(entries, shared, "bucket")
         .withColumns({"crowding": crowding, "centrality": F.sum(F.log2("count")).over(of_text)})
         .where(F.col("crowding") >= sure)
-        .select("bucket", "doc_id", "centrality", F.col("doc_id").alias("class_id"))
+        .select("bucket", *TEXT_KEY, "centrality")
     )
 
 
-def _link(members: DataFrame, shingles: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
+def _link(members: DataFrame, shingles: DataFrame, threshold: float, store: Store) -> DataFrame:
     """The ``connected_components`` of all links between texts that share a bucket."""
-    aligned = members.sparkSession.createDataFrame([], "high bigint, low bigint, linked boolean")
-    aligned = aligned.limit(0)
 
-    def align(pairs: DataFrame) -> DataFrame:
-        new = store(pairs.distinct().join(aligned, ["high", "low"], "left_anti"))
-        return store(_align(new, shingles, similarity))
+    def extended(links: DataFrame, seats: DataFrame) -> DataFrame:
+        return connected_components(links.union(verified_links(seats, shingles, threshold)), store)
 
-    members = _contested(members, store)
+    links = literal_frame(members.sparkSession, [], LINK)
+    tried = literal_frame(members.sparkSession, [], "table bigint, doc_id bigint, is_host boolean")
+    members = members.withColumn("class_id", F.col("doc_id"))
     for _ in range(MAX_STAR_PASSES):
-        aligned = aligned.union(align(_star_pairs(members, aligned)))
-        links = connected_components(aligned.where("linked"), store)
-        members = _contested(store(_with_class(members, links)), store)
-        hopeful = store(_could_link(members, shingles, similarity, store))
-        members = _contested(store(members.join(hopeful, "doc_id", "left_semi")), store)
-        outsider = F.col("class_id") != F.col("centre.class_id")
-        pairs_each = members.agg(F.avg(F.when(outsider, F.col("size")).otherwise(0))).first()[0]
-        if pairs_each is None:
-            return links
-        if pairs_each <= AFFORDABLE_PAIRS:
+        seats = store(_seats_at_centres(members, tried))
+        links, tried = extended(links, seats), tried.union(seats)
+        members = store(_contested(_with_class(members, links)))
+        hopeful = store(_could_link(members, shingles, threshold))
+        members = members.join(hopeful, "doc_id", "left_semi")
+        classes = store(members.groupBy("bucket", "class_id").count())
+        pairs, size = _count_rivalries(classes)
+        if pairs <= AFFORDABLE_PAIRS * size:
             break
-    further = align(_remaining_pairs(members)).where("linked").select("high", "low")
-    return connected_components(links.union(further), store)
+    return extended(links, store(_seats_with_rivals(classes, hopeful))) if pairs else links
 
 
 def _with_class(rows: DataFrame, links: DataFrame) -> DataFrame:
@@ -195,38 +186,30 @@ def _with_class(rows: DataFrame, links: DataFrame) -> DataFrame:
     return joined.withColumn("class_id", F.coalesce("low", "doc_id")).drop("low")
 
 
-def _contested(members: DataFrame, store: Store) -> DataFrame:
-    """The members of buckets with several classes, with the bucket's ``size`` and ``centre``."""
-    members = members.select("bucket", "doc_id", "centrality", "class_id")
-    buckets = members.groupBy("bucket").agg(
-        F.count("*").alias("size"),
-        F.max(F.struct("centrality", "doc_id", "class_id")).alias("centre"),
-        (F.min("class_id") < F.max("class_id")).alias("contested"),
-    )
-    return store(members.join(store(buckets.where("contested").drop("contested")), "bucket"))
-
-
-def _pair(one: str, other: str) -> list[Column]:
-    return [F.greatest(one, other).alias("high"), F.least(one, other).alias("low")]
+def _contested(rows: DataFrame, key: str = "bucket") -> DataFrame:
+    """The rows whose key occurs in several classes."""
+    several = (F.min("class_id") < F.max("class_id")).alias("several")
+    return join_summary(rows, rows.groupBy(key).agg(several).where("several"), key, "left_semi")
 
 
-def _star_pairs(members: DataFrame, aligned: DataFrame) -> DataFrame:
-    """Each text with the untried centre of another class that it shares most buckets with."""
+def _seats_at_centres(members: DataFrame, tried: DataFrame) -> DataFrame:
+    """Each text as a guest of the untried foreign centre that leads most of its buckets."""
+    centre = F.max(F.struct("centrality", "doc_id", "class_id")).alias("centre")
     return (
-        members.where(F.col("class_id") != F.col("centre.class_id"))
-        .groupBy("doc_id", *_pair("doc_id", "centre.doc_id"))
-        .count()
-        .join(aligned, ["high", "low"], "left_anti")
+        join_summary(members, members.groupBy("bucket").agg(centre), "bucket")
+        .where(F.col("class_id") != F.col("centre.class_id"))
+        .select("doc_id", F.col("centre.doc_id").alias("table"))
+        .join(tried, ["doc_id", "table"], "left_anti")
         .groupBy("doc_id")
-        .agg(F.max(F.struct("count", "high", "low")).alias("best"))
-        .select("best.high", "best.low")
+        .agg(F.mode("table", deterministic=True).alias("table"))
+        .select("table", F.explode(F.array("doc_id", "table")).alias("doc_id"))
+        .distinct()
+        .withColumn("is_host", F.col("doc_id") == F.col("table"))
     )
 
 
-def _could_link(
-    members: DataFrame, shingles: DataFrame, similarity: Similarity, store: Store
-) -> DataFrame:
-    """The ids of the members that have enough shingles in common with members of other classes.
+def _could_link(members: DataFrame, shingles: DataFrame, threshold: float) -> DataFrame:
+    """``(doc_id, class_id)`` of the members that have enough shingles in common with other classes.
 
     Every shingle that no other class has costs an edit against any text of such a class.
     """
@@ -236,46 +219,32 @@ def _could_link(
         F.size("shingles").alias("length"),
         F.explode("shingles").alias("shingle"),
     )
-    widespread = (F.min("class_id") < F.max("class_id")).alias("widespread")
-    common = store(uses.groupBy("shingle").agg(widespread).where("widespread"))
     return (
-        uses.join(common, "shingle", "left_semi")
-        .groupBy("doc_id", "length")
+        _contested(uses, "shingle")
+        .groupBy("doc_id", "class_id", "length")
         .count()
-        .where(F.col("count") >= similarity.threshold * F.col("length") - 1e-6)
-        .select("doc_id")
-    )
-
-
-def _remaining_pairs(members: DataFrame) -> DataFrame:
-    """The texts outside the class of their bucket's centre, with its members of other classes."""
-    blocks = F.ceil(F.col("size") / BLOCK_SIZE)
-    everyone = members.withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks))
-    outsiders = members.where(F.col("class_id") != F.col("centre.class_id")).select(
-        "bucket",
-        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"),
-        F.col("doc_id").alias("outsider"),
-        F.col("class_id").alias("outsider_class"),
-    )
-    return (
-        everyone.join(outsiders, ["bucket", "block"])
-        .where(F.col("class_id") != F.col("outsider_class"))
-        .select(*_pair("doc_id", "outsider"))
+        .where(F.col("count") >= threshold * F.col("length") - 1e-6)
+        .select("doc_id", "class_id")
     )
 
 
-def _align(pairs: DataFrame, shingles: DataFrame, similarity: Similarity) -> DataFrame:
-    """``(high, low, linked)`` for each pair."""
-    for side in ("low", "high"):
-        pairs = pairs.join(shingles.toDF(side, f"{side}_shingles"), side)
-    return pairs.mapInArrow(partial(_verify, similarity), "high bigint, low bigint, linked boolean")
+def _count_rivalries(classes: DataFrame) -> tuple[float, int]:
+    """Over all buckets: the pairs of classes that meet in one, and the members."""
+    pairs = (F.count("*") * (F.count("*") - 1) / 2).alias("pairs")
+    buckets = classes.groupBy("bucket").agg(pairs, F.sum("count").alias("members"))
+    return tuple(buckets.agg(total("pairs"), total("members")).first())
 
 
-def _verify(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        linked = []
-        for pair in zip(batch["high_shingles"], batch["low_shingles"], strict=True):
-            one, other = (side.values.to_numpy() for side in pair)
-            limit = similarity.max_edits(max(len(one), len(other)))
-            linked.append(banded_distance(one, other, limit) is not None)
-        yield batch.select(["high", "low"]).append_column("linked", pa.array(linked))
+def _seats_with_rivals(classes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Of two classes in a bucket, the one with fewer members there visits the other."""
+    standing = F.struct("count", "class_id")
+    hosts, guests = (classes.select("bucket", standing.alias(role)) for role in ("host", "guest"))
+    both = F.explode(F.array("host.class_id", "guest.class_id")).alias("class_id")
+    return (
+        hosts.join(guests, "bucket")
+        .where(F.col("guest") < F.col("host"))
+        .select(F.col("host.class_id").alias("table"), both)
+        .distinct()
+        .join(texts, "class_id")
+        .select("table", "doc_id", (F.col("class_id") == F.col("table")).alias("is_host"))
+    )

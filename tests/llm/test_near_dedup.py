@@ -8,7 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from gradelake.llm import near_dedup
+from gradelake.llm import components, near_dedup, verification
 from gradelake.llm.components import connected_components
 from gradelake.llm.corpus import intermediate_tables
 from gradelake.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicate_classes
@@ -36,10 +36,11 @@ def classes_by_definition(texts: list[str]) -> list[int]:
     return classes
 
 
-@pytest.mark.parametrize("star_passes", [1, near_dedup.MAX_STAR_PASSES])
+@pytest.mark.parametrize("star_passes", [1, 3])
 def test_the_classes_are_those_of_aligning_all_pairs(spark, monkeypatch, star_passes):
     monkeypatch.setattr(near_dedup, "MAX_STAR_PASSES", star_passes)
-    monkeypatch.setattr(near_dedup, "BLOCK_SIZE", 4)
+    monkeypatch.setattr(near_dedup, "AFFORDABLE_PAIRS", 0)
+    monkeypatch.setattr(verification, "TILE_SIDE", 2)
     chance = random.Random(1)
     texts = [edited(prose(n % 12, 70), chance.randint(0, 5), chance) for n in range(120)]
     # A chain whose ends have nothing in common, and the same paragraphs in every order.
@@ -53,21 +54,21 @@ def test_the_classes_are_those_of_aligning_all_pairs(spark, monkeypatch, star_pa
     assert tuples(near_duplicate_classes(documents(spark, *texts))) == expected
 
 
-def test_large_groups_and_shared_passages_cost_about_one_alignment_a_text(spark, monkeypatch):
-    aligned, align = [], near_dedup._align
+def test_large_groups_and_shared_passages_are_verified_in_linear_work(spark, monkeypatch):
+    seated = []
 
-    def counting(pairs, *others):
-        aligned.append(pairs.count())
-        return align(pairs, *others)
+    def counting(seats, *others):
+        seated.append(seats.count())
+        return verification.verified_links(seats, *others)
 
-    monkeypatch.setattr(near_dedup, "_align", counting)
+    monkeypatch.setattr(near_dedup, "verified_links", counting)
     chance, passage = random.Random(1), prose("passage", 100)
     originals = [f"{passage} {prose(name, 60)}" for name in ("first", "second")]
     texts = [edited(original, 1, chance) for original in originals for _ in range(600)]
     texts += [f"{passage} {prose(seed, 60)}" for seed in range(600)]
     sizes = near_duplicate_classes(documents(spark, *texts)).where("kept").groupBy("class_size")
     assert tuples(sizes.agg(F.count("*"))) == [(1, 600), (600, 2)]
-    assert sum(aligned) < 3 * len(texts)
+    assert sum(seated) < 3 * len(texts)
 
 
 def test_odd_rows(spark):
@@ -78,7 +79,9 @@ def test_odd_rows(spark):
     assert tuples(drop_near_duplicates(rows)) == tuples(cluttered(with_ids(spark, kept)))
 
 
-def test_components_of_long_paths(spark):
+@pytest.mark.parametrize("block_links", [10, components.BLOCK_LINKS])
+def test_components_of_long_paths(spark, monkeypatch, block_links):
+    monkeypatch.setattr(components, "BLOCK_LINKS", block_links)
     nodes = random.Random(1).sample(range(100, 160), 60)
     links = [sorted(pair)[::-1] for path in (nodes, range(40)) for pair in itertools.pairwise(path)]
     with intermediate_tables(spark) as store:
