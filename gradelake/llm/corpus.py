@@ -97,11 +97,16 @@ def merged_spans(spans: DataFrame, *measures: Column) -> DataFrame:
 
 
 def with_spans(documents: DataFrame, findings: DataFrame) -> DataFrame:
-    """``(document, spans)``: each row as a struct, with its text's spans or null."""
-    found = findings.select(F.struct(*TEXT_KEY).alias("key"), "spans").where(F.size("spans") > 0)
+    """``(document, spans)``: each row as a struct, with its text's stored spans or null."""
+    listed, document = IdFilter(findings), F.struct("*").alias("document")
     key = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), text_version().alias("version"))
-    rows = documents.select(F.struct("*").alias("document"), key.alias("key"))
-    return rows.join(found, "key", "left").drop("key")
+    return (
+        listed.possible(documents)
+        .select(document, key.alias("key"))
+        .join(findings.select(F.struct(*TEXT_KEY).alias("key"), "spans"), "key", "left")
+        .drop("key")
+        .union(listed.others(documents).select(document, F.lit(None)))
+    )
 
 
 def cut_spans(documents: DataFrame, findings: DataFrame, separators: str) -> DataFrame:

@@ -27,15 +27,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradelake.llm.corpus import TEXT_KEY, Store, cut_spans, intermediate_tables, merged_spans
+from gradelake.llm.id_filter import IdFilter
 from gradelake.llm.packed_text import Words, bounds_of, in_portions
 from gradelake.llm.suffix_tree import SuffixTree, anchored_suffixes, earlier_repeats
 from gradelake.llm.words import WHITE_SPACE, text_version, whole_text
 from gradelake.sources.scratch import materialize
 
 MIN_WORDS = 50
-# The most suffixes below one prefix; a group holds about eight times as many, some ten megabytes.
+# The most suffixes below one prefix; a group holds about four times as many, a few megabytes.
 MAX_LEAVES = 1000
-SUBTREES_PER_GROUP = 8
+SUBTREES_PER_GROUP = 4
 
 # A piece is a text, or a stretch of it that begins at the word ``offset``.
 PIECE_KEY = [*TEXT_KEY, "offset"]
@@ -126,7 +127,8 @@ def _shared_suffixes(
 def _with_words(suffixes: DataFrame, pieces: DataFrame) -> DataFrame:
     """Give each suffix, as ``text``, the words from its ``start`` to its ``end``."""
     wanted = F.collect_set(F.struct("prefix", *POSITIONS, "crowded")).alias("suffixes")
-    joined = pieces.join(suffixes.groupBy(*PIECE_KEY).agg(wanted), PIECE_KEY)
+    concerned = IdFilter(suffixes).possible(pieces)
+    joined = concerned.join(suffixes.groupBy(*PIECE_KEY).agg(wanted), PIECE_KEY)
     return joined.mapInArrow(_cut_out, f"{SUFFIX}, crowded boolean, text binary")
 
 
@@ -139,7 +141,7 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lows = words.starts[suffixes["start"].to_numpy() + shift].tolist()
         highs = words.ends[suffixes["end"].to_numpy() + shift - 1].tolist()
         data = words.data.tobytes()
-        texts = pa.array([data[low:high] for low, high in zip(lows, highs, strict=True)], pa.binary())
+        texts = pa.array([data[low:high] for low, high in zip(lows, highs, strict=True)])
         columns = [*batch.select(PIECE_KEY).take(piece).columns, *suffixes.columns, texts]
         yield pa.record_batch(columns, [*PIECE_KEY, *suffixes.column_names, "text"])
 
