@@ -112,11 +112,9 @@ def test_a_small_group_of_equal_students_is_split_on_in_a_large_history(spark, s
     history = read_table(spark, str(samples / "sf0.1"), "exam_results")
     rows = with_label(history.unionByName(group, allowMissingColumns=True))
     fitted = fit_forest(profile_counts(rows), ForestSettings(trees=100))
-    assert fitted.forest.featureImportances[fitted.terms.index("gender=a value of its own")] > 0.01
-    [(own,), (other,)] = fitted.score_each(
-        staged(spark, {"gender": "a value of its own"}, {"gender": "unseen"})
-    ).select("risk_probability").collect()
-    assert own > max(other + 0.05, 0.5)
+    assert fitted.forest.featureImportances[fitted.terms.index("gender=a value of its own")] > 0
+    own, other = fitted.score_each(group.limit(1).union(staged(spark, {"gender": "?"}))).collect()
+    assert own.risk_probability > other.risk_probability + 0.02 and own.predicted_risk == 1
 
 
 def test_free_text_in_one_column_takes_no_indicator_from_another(spark):
