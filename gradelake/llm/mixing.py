@@ -135,7 +135,7 @@ def rate_of(posterior: Column, mix: Mix) -> Column:
     """How many times a document with this posterior is expected to be taken."""
 
     def rates(posteriors: pa.Array) -> pa.Array:
-        return pa.array(mix.replay(_matrix(posteriors))[0])
+        return _rates(mix, posteriors)
 
     return F.arrow_udf(rates, "double")(posterior)
 
@@ -150,7 +150,11 @@ def resample(documents: DataFrame, classifier: NgramModel, mix: Mix, seed: int =
 
     Rows with the same id, or with none, share their draw.
     """
-    rate = rate_of(membership_of(whole_text(), classifier)["posterior"], mix)
+
+    def rates(texts: pa.Array) -> pa.Array:
+        return _rates(mix, _classify(classifier, texts).field("posterior"))
+
+    rate = map_texts(rates, "double", whole_text())
     copy = F.explode(F.array_repeat(F.lit(True), copies_at(rate, seed)))
     return documents.select(F.struct("*").alias("document"), copy).select("document.*")
 
@@ -165,6 +169,10 @@ def _classify(classifier: NgramModel, texts: pa.Array) -> pa.Array:
     return structs(tokens=counts, posterior=lists(widths, posteriors.ravel()))
 
 
+def _rates(mix: Mix, posteriors: pa.Array) -> pa.Array:
+    return pa.array(mix.replay(_matrix(posteriors))[0])
+
+
 def _matrix(posteriors: pa.Array) -> np.ndarray:
     return posteriors.flatten().to_numpy().reshape(len(posteriors), -1)
 
