@@ -41,6 +41,9 @@ MISS_RATE = 0.001
 # classes per member of a bucket. Both settings decide how the work is done, and drop none of it.
 MAX_STAR_PASSES = 6
 AFFORDABLE_PAIRS = 16
+# A class with more places in buckets than this is large enough to fill tiles of its own.
+LARGE_CLASS = 1024
+HOME = "struct<large: boolean, size: bigint, key: bigint>"
 
 
 @dataclass(frozen=True)
@@ -165,11 +168,11 @@ def _link(members: DataFrame, shingles: DataFrame, threshold: float, store: Stor
         return connected_components(links.union(verified_links(seats, shingles, threshold)), store)
 
     links = literal_frame(members.sparkSession, [], LINK)
-    tried = literal_frame(members.sparkSession, [], "table bigint, doc_id bigint, is_host boolean")
+    tried = literal_frame(members.sparkSession, [], "table bigint, doc_id bigint")
     members = members.withColumn("class_id", F.col("doc_id"))
     for _ in range(MAX_STAR_PASSES):
         seats = store(_seats_at_centres(members, tried))
-        links, tried = extended(links, seats), tried.union(seats)
+        links, tried = extended(links, seats), tried.union(seats.select(tried.columns))
         members = store(_contested(_with_class(members, links)))
         hopeful = store(_could_link(members, shingles, threshold))
         members = members.join(hopeful, "doc_id", "left_semi")
@@ -177,7 +180,7 @@ def _link(members: DataFrame, shingles: DataFrame, threshold: float, store: Stor
         pairs, size = _count_rivalries(classes)
         if pairs <= AFFORDABLE_PAIRS * size:
             break
-    return extended(links, store(_seats_with_rivals(classes, hopeful))) if pairs else links
+    return extended(links, _seats_with_rivals(classes, hopeful, store)) if pairs else links
 
 
 def _with_class(rows: DataFrame, links: DataFrame) -> DataFrame:
@@ -204,7 +207,7 @@ def _seats_at_centres(members: DataFrame, tried: DataFrame) -> DataFrame:
         .agg(F.mode("table", deterministic=True).alias("table"))
         .select("table", F.explode(F.array("doc_id", "table")).alias("doc_id"))
         .distinct()
-        .withColumn("is_host", F.col("doc_id") == F.col("table"))
+        .withColumns({"class_id": F.col("doc_id"), "is_host": F.col("doc_id") == F.col("table")})
     )
 
 
@@ -235,16 +238,27 @@ def _count_rivalries(classes: DataFrame) -> tuple[float, int]:
     return tuple(buckets.agg(total("pairs"), total("members")).first())
 
 
-def _seats_with_rivals(classes: DataFrame, texts: DataFrame) -> DataFrame:
-    """Of two classes in a bucket, the one with fewer members there visits the other."""
-    standing = F.struct("count", "class_id")
-    hosts, guests = (classes.select("bucket", standing.alias(role)) for role in ("host", "guest"))
-    both = F.explode(F.array("host.class_id", "guest.class_id")).alias("class_id")
-    return (
-        hosts.join(guests, "bucket")
-        .where(F.col("guest") < F.col("host"))
-        .select(F.col("host.class_id").alias("table"), both)
+def _seats_with_rivals(classes: DataFrame, texts: DataFrame, store: Store) -> DataFrame:
+    """Seats at which any two classes that share a bucket meet, without listing them as pairs.
+
+    Every class is host at its *home*: a table of its own if it is large, and else that of its most
+    crowded bucket, which pools small classes of the same neighbourhood. Two classes meet at the
+    greater of their homes.
+    """
+    crowds = classes.groupBy("bucket").agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1)
+    own = F.struct(F.lit(True), F.sum("count"), "class_id").cast(HOME)
+    pooled = F.struct(F.lit(False), "crowd", "bucket").cast(HOME)
+    home = F.when(F.sum("count") > LARGE_CLASS, own).otherwise(F.max(pooled)).alias("home")
+    homes = store(join_summary(classes, crowds, "bucket").groupBy("class_id").agg(home))
+
+    placed = classes.join(homes, "class_id")
+    tables = placed.select("bucket", F.col("home").alias("table")).distinct()
+    shares_home = (F.col("table") == F.col("home")) & ~F.col("home.large")
+    guests = (
+        join_summary(placed, tables, "bucket")
+        .where((F.col("table") > F.col("home")) | shares_home)
+        .select("table", "class_id", F.lit(False).alias("is_host"))
         .distinct()
-        .join(texts, "class_id")
-        .select("table", "doc_id", (F.col("class_id") == F.col("table")).alias("is_host"))
     )
+    hosts = homes.select("home", "class_id", F.lit(True))
+    return store(guests.union(hosts).join(texts, "class_id"))

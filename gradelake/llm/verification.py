@@ -1,7 +1,7 @@
 """Aligning candidate texts in tiles, so that pairs are formed only inside a task.
 
-The input seats documents at *tables*. A table's *hosts* are one text, or texts that are connected
-already, so each *guest* needs at most one link to them.
+The input seats documents at *tables*, where each *guest* is compared with the *hosts* of all other
+classes. Classes that a tile has just connected are not compared there again.
 """
 
 from __future__ import annotations
@@ -20,9 +20,9 @@ TILE_SIDE = 128
 
 
 def verified_links(seats: DataFrame, shingles: DataFrame, threshold: float) -> DataFrame:
-    """A ``(high, low)`` link for each guest whose edit similarity to a host reaches the threshold.
+    """``(high, low)`` links that connect all guests and hosts whose similarity is high enough.
 
-    ``seats`` are ``(table, doc_id, is_host)`` and ``shingles`` are ``(doc_id, shingles)``.
+    ``seats`` are ``(table, doc_id, class_id, is_host)``, and ``shingles`` ``(doc_id, shingles)``.
     """
     is_host = F.col("is_host")
     grids = seats.groupBy("table").agg(
@@ -38,9 +38,9 @@ def verified_links(seats: DataFrame, shingles: DataFrame, threshold: float) -> D
         return _link_guests(texts, threshold)
 
     return (
-        join_summary(seats, grids, "table")
+        join_summary(seats, grids.where(F.least("rows", "columns") > 0), "table")
         .withColumn("other", F.explode(across))
-        .select("table", tile.alias("tile"), "doc_id", "is_host")
+        .select("table", tile.alias("tile"), "doc_id", "class_id", "is_host")
         .join(shingles, "doc_id")
         .groupBy("table", "tile")
         .applyInArrow(verify_tile, "high bigint, low bigint")
@@ -54,7 +54,7 @@ def _link_guests(tile: pa.Table, threshold: float) -> pa.Table:
     symbols, bounds = coded.indices.to_numpy(), bounds_of(lengths)
     texts, hosts = np.split(symbols, bounds[1:-1]), np.count_nonzero(tile["is_host"])
 
-    links = []
+    classes, links, aligned = tile["class_id"].to_numpy().copy(), [], set()
     for guest in range(hosts, len(tile)):
         longer = np.maximum(lengths[:hosts], lengths[guest])
         limits = np.floor((1 - threshold) * longer + 1e-9).astype(int)
@@ -63,8 +63,12 @@ def _link_guests(tile: pa.Table, threshold: float) -> pa.Table:
         in_guest[texts[guest]] = 1
         room = limits - longer + run_sums(in_guest[symbols[: bounds[hosts]]], lengths[:hosts])
         for host in np.argsort(-room, kind="stable")[: np.count_nonzero(room >= 0)]:
+            pair = tuple(sorted((doc_ids[guest], doc_ids[host])))
+            if classes[guest] == classes[host] or pair in aligned:
+                continue
+            aligned.add(pair)
             if banded_distance(texts[guest], texts[host], int(limits[host])) is not None:
-                links.append(sorted(doc_ids[[guest, host]]))
-                break
+                links.append(pair)
+                classes[classes == classes[guest]] = classes[host]
     low, high = np.array(links, np.int64).reshape(-1, 2).T
     return pa.table({"high": high, "low": low})

@@ -40,6 +40,7 @@ def classes_by_definition(texts: list[str]) -> list[int]:
 def test_the_classes_are_those_of_aligning_all_pairs(spark, monkeypatch, star_passes):
     monkeypatch.setattr(near_dedup, "MAX_STAR_PASSES", star_passes)
     monkeypatch.setattr(near_dedup, "AFFORDABLE_PAIRS", 0)
+    monkeypatch.setattr(near_dedup, "LARGE_CLASS", 60)
     monkeypatch.setattr(verification, "TILE_SIDE", 2)
     chance = random.Random(1)
     texts = [edited(prose(n % 12, 70), chance.randint(0, 5), chance) for n in range(120)]
