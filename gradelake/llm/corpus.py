@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gradelake.llm.id_filter import IdFilter
+from gradelake.llm.packed_text import bound_arrow_batches
 from gradelake.llm.words import text_version, whole_text, without_spans
 from gradelake.session import session_settings
 from gradelake.sources.scratch import materialize, temporary_workspace
@@ -27,8 +28,6 @@ STEP_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.compression.codec": "zstd",
-    # Batches for Python are bounded by size, since a count of documents says little about that.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 
@@ -39,6 +38,7 @@ def intermediate_tables(spark: SparkSession) -> Iterator[Store]:
     A lost executor then costs only the running step. The tables are removed at the end, so a
     job's result must be written with ``materialize`` before that.
     """
+    bound_arrow_batches(spark)
     numbers = itertools.count()
     with session_settings(spark, STEP_SETTINGS), temporary_workspace(spark) as folder:
         yield lambda rows: materialize(rows, folder / f"step-{next(numbers)}")

@@ -12,7 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradelake.errors import InvalidSource
-from gradelake.llm.packed_text import GOLDEN, Words, enumerate_runs, in_portions, run_sums
+from gradelake.llm.packed_text import (
+    GOLDEN,
+    Words,
+    bound_arrow_batches,
+    enumerate_runs,
+    in_portions,
+    run_sums,
+)
 from gradelake.llm.words import WHITE_SPACE, whole_text
 
 ORDERS = (2, 3, 4, 5)
@@ -86,6 +93,7 @@ def fit_ngram_model(
         cells = np.flatnonzero(table)
         yield pa.record_batch({"cell": cells.astype(np.int32), "ngrams": table.flat[cells]})
 
+    bound_arrow_batches(examples.sparkSession)
     totals = (
         labelled.mapInArrow(count_ngrams, "cell int, ngrams double")
         .groupBy("cell")

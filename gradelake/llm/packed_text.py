@@ -14,10 +14,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 PORTION_BYTES = 1 << 20
+BATCH_BYTES = 4 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -140,6 +142,16 @@ class Words:
         return (positions - origins - skipped).astype(np.int32)
 
 
+def bound_arrow_batches(spark: SparkSession) -> None:
+    """Make Spark hand Python ``BATCH_BYTES`` at a time, unless the session has its own bound.
+
+    By default a batch of documents can take 64 MB, which a reused worker seldom gives back. The
+    setting stays, since a returned DataFrame runs later. It changes no result.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def portions(texts: pa.Array, size: int = PORTION_BYTES) -> list[slice]:
     """Consecutive runs of whole texts, of about ``size`` bytes each."""
     starts = bounds_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
@@ -154,6 +166,7 @@ def in_portions(
     for batch in batches:
         for portion in portions(batch["text"], size):
             yield batch[portion]
+        pa.default_memory_pool().release_unused()
 
 
 def map_texts(compute: Callable[[pa.Array], pa.Array], returns: str, text: Column) -> Column:
@@ -162,4 +175,5 @@ def map_texts(compute: Callable[[pa.Array], pa.Array], returns: str, text: Colum
     def by_portion(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[portion]) for portion in portions(texts)])
 
+    bound_arrow_batches(SparkSession.active())
     return F.arrow_udf(by_portion, returns)(F.make_valid_utf8(text))

@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradelake.llm.corpus import STEP_SETTINGS
-from gradelake.llm.packed_text import in_portions, pack
+from gradelake.llm.packed_text import bound_arrow_batches, in_portions, pack
 from gradelake.llm.tokenizing import Encoder, TokenizerFile
 from gradelake.llm.words import whole_text
 from gradelake.session import session_settings
@@ -47,7 +47,7 @@ NO_ID = -(2**63)
 # Every core gets a shard, as far as that leaves shards with this much text.
 MIN_SHARD_BYTES = 1 << 20
 MAX_SHARD_BYTES = 256 << 20
-ENCODE_BYTES = 4 << 20
+ENCODE_BYTES = 2 << 20
 READ_TOKENS = 1 << 20
 
 
@@ -73,6 +73,7 @@ def write_token_files(
     order = [F.col("doc_id"), F.xxhash64("text")]
 
     folder.make_folder()
+    bound_arrow_batches(documents.sparkSession)
     written = (
         rows.repartitionByRange(max(math.ceil(size / max_shard_bytes), cores, 1), *order)
         .sortWithinPartitions(*order)

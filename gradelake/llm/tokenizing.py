@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass
-from os import PathLike
 from pathlib import Path
 
 import numpy as np
@@ -17,7 +17,7 @@ from gradelake.llm.words import WHITE_SPACE
 # A task forgets the words that it has encoded when they take more than this.
 MAX_REMEMBERED_BYTES = 64 << 20
 # The tokenizer gets this many texts or words at a time.
-CALL_SIZE = 4096
+CALL_SIZE = 1024
 # Shows whether a tokenizer treats a text as its separate words.
 PROBE = "It's  two\twords,\nor 3 .5 of them "
 
@@ -32,7 +32,7 @@ class TokenizerFile:
     dtype: str
 
 
-def load_tokenizer(path: str | PathLike, end_id: int, by_word: bool = False) -> TokenizerFile:
+def load_tokenizer(path: str | os.PathLike, end_id: int, by_word: bool = False) -> TokenizerFile:
     """Read a ``tokenizer.json``; only the machine that starts the job needs the file.
 
     ``by_word`` encodes each distinct word once per task, which is several times faster. It gives
@@ -78,10 +78,10 @@ class Encoder:
             self._forget()
         asked_as = pc.index_in(self.known_words, vocabulary)
         place = np.full(len(vocabulary), -1)
-        place[asked_as.drop_null().to_numpy()] = np.flatnonzero(asked_as.is_valid())
+        place[asked_as.drop_null().to_numpy()] = np.flatnonzero(asked_as.is_valid().to_numpy())
         new = np.flatnonzero(place < 0)
         place[new] = len(self.known_words) + np.arange(len(new))
-        self.known_words = pa.concat_arrays([self.known_words, vocabulary.take(new)])
+        self.known_words = pa.chunked_array([*self.known_words.chunks, vocabulary.take(new)])
         self.known_ids = pa.concat_arrays([self.known_ids, self._tokenize(vocabulary.take(new))])
         return self.known_ids.take(place)
 
@@ -92,11 +92,13 @@ class Encoder:
         return pa.chunked_array(ids, self.id_lists).combine_chunks()
 
     def _forget(self) -> None:
-        self.known_words = pa.array([], pa.large_binary())
+        self.known_words = pa.chunked_array([], pa.large_binary())
         self.known_ids = pa.array([], self.id_lists)
 
 
 def _build(definition: str) -> Tokenizer:
+    # A task has one core, and Spark keeps the others busy.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
