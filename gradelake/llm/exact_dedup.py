@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradelake.llm.corpus import intermediate_tables, without_ids
+from gradelake.llm.corpus import intermediate_tables, join_summary, without_ids
 from gradelake.llm.id_filter import IdFilter
 from gradelake.llm.words import whole_text
 from gradelake.sources.scratch import materialize
@@ -39,18 +39,18 @@ def exact_duplicates(
     result. A row without an id is a group of its own, and stays.
     """
     content = (normalise(whole_text()) if normalise else whole_text()).cast("binary")
-    rows = documents.select(
-        "doc_id",
-        F.struct("doc_id", *carry).alias("carried"),
-        content.alias("content"),
-        content_hash(content).alias("hash"),
-    )
+    described = [F.struct("doc_id", *carry).alias("carried"), content_hash(content).alias("hash")]
     keeper = F.max if keep_largest_id else F.min
     with intermediate_tables(documents.sparkSession) as store:
-        hashed = store(rows.drop("content"))
+        hashed = store(documents.select("doc_id", *described))
         repeated = hashed.groupBy("hash").count().where(F.col("count") > 1)
-        suspects = store(hashed.join(repeated, "hash", "left_semi").select("doc_id"))
-        copies = store(IdFilter(suspects).possible(rows).join(suspects, "doc_id", "left_semi"))
+        suspects = store(join_summary(hashed, repeated, "hash", "left_semi").select("doc_id"))
+        copies = store(
+            IdFilter(suspects)
+            .possible(documents)
+            .join(suspects, "doc_id", "left_semi")
+            .select("doc_id", *described, content.alias("content"))
+        )
         groups = copies.groupBy("hash", "content").agg(
             keeper("doc_id").alias("keep_id"), F.count("*").alias("group_size")
         )
@@ -60,7 +60,8 @@ def exact_duplicates(
         single = hashed.join(suspects, "doc_id", "left_anti").select("carried", "doc_id", F.lit(1))
         found = materialize(compared.union(single))
 
-    doc_id, *carried = (found["carried"][name].alias(name) for name in _names(found, "carried"))
+    names = found.schema["carried"].dataType.names
+    doc_id, *carried = (F.col("carried")[name].alias(name) for name in names)
     kept = F.col("carried.doc_id").eqNullSafe(F.col("keep_id")).alias("kept")
     return found.select(doc_id, "keep_id", "group_size", kept, *carried)
 
@@ -71,7 +72,3 @@ def drop_exact_duplicates(
     """The documents that ``exact_duplicates`` keeps, with one row for each id."""
     found = exact_duplicates(documents, normalise, keep_largest_id)
     return without_ids(documents, found.where(~F.col("kept")))
-
-
-def _names(rows: DataFrame, struct: str) -> list[str]:
-    return rows.schema[struct].dataType.names
