@@ -14,8 +14,7 @@ from gradelake.llm.corpus import intermediate_tables
 from gradelake.llm.queries import corpus_table, fit_corpus_mix, tokenize_corpus
 from gradelake.sources.scratch import materialize
 
-# The mix takes this share of the tokens, and no document twice: duplicates have just been removed.
-MIX_SIZE = 0.5
+# The mix takes no document twice: duplicates have just been removed.
 MIX_MAX_RATE = 1.0
 
 
@@ -35,9 +34,9 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out low-quality text and the larger languages until the target weights are met."""
+    """Thin out low-quality text and the larger languages, no further than their weights need."""
     labels = corpus_table(spark, sf_dir, "labels")
-    classifier, _, mix = fit_corpus_mix(docs, labels, MIX_SIZE, MIX_MAX_RATE)
+    classifier, _, mix = fit_corpus_mix(docs, labels, MIX_MAX_RATE)
     return mixing.resample(docs, classifier, mix)
 
 

@@ -93,6 +93,21 @@ def measure_memberships(documents: DataFrame, classifier: NgramModel) -> Members
     return Memberships(rows, dict(zip(classifier.classes, totals.tolist(), strict=True)))
 
 
+def largest_size(
+    memberships: Memberships, weights: Mapping[str, float], max_rate: float = 1.0
+) -> float:
+    """The ``size`` at which the scarcest weighted domain is used up at ``max_rate``.
+
+    No larger mix can have these weights. This one can, except as far as that domain's tokens lie
+    in documents that mostly belong to others. A corpus without tokens gives ``max_rate``.
+    """
+    shares, natural = _shares(memberships, weights), np.array(list(memberships.tokens.values()))
+    if not natural.any():
+        return max_rate
+    wanted = shares > 0
+    return max_rate * float((natural[wanted] / shares[wanted]).min() / natural.sum())
+
+
 def fit_mix(
     memberships: Memberships,
     weights: Mapping[str, float],
@@ -108,14 +123,11 @@ def fit_mix(
     ``max_rate`` can meet are approached as closely as possible, with a warning; each domain's
     squared error counts relative to its size in the corpus.
     """
-    if unknown := set(weights) - set(memberships.tokens):
-        raise ValueError(f"The classifier knows no such domains: {sorted(unknown)}")
-    shares = np.array([weights.get(domain, 0.0) for domain in memberships.tokens], float)
-    if size <= 0 or max_rate <= 0 or shares.min() < 0 or not shares.any():
-        raise ValueError("Size, maximum rate and some weight must be positive, and none negative")
+    if size <= 0 or max_rate <= 0:
+        raise ValueError("Size and maximum rate must be positive")
 
     natural = np.array(list(memberships.tokens.values()))
-    targets = shares / shares.sum() * size * natural.sum()
+    targets = _shares(memberships, weights) * size * natural.sum()
     allowed = tolerance * targets.sum()
     mix = Mix(start=min(size, max_rate), max_rate=max_rate)
     totals = ahead = natural * mix.start
@@ -159,6 +171,16 @@ def resample(documents: DataFrame, classifier: NgramModel, mix: Mix, seed: int =
     return documents.select(F.struct("*").alias("document"), copy).select("document.*")
 
 
+def _shares(memberships: Memberships, weights: Mapping[str, float]) -> np.ndarray:
+    """The weights in the order of the domains, scaled to a sum of 1."""
+    if unknown := set(weights) - set(memberships.tokens):
+        raise ValueError(f"The classifier knows no such domains: {sorted(unknown)}")
+    shares = np.array([weights.get(domain, 0.0) for domain in memberships.tokens], float)
+    if shares.min() < 0 or not shares.any():
+        raise ValueError("Some weight must be positive, and none negative")
+    return shares / shares.sum()
+
+
 def _classify(classifier: NgramModel, texts: pa.Array) -> pa.Array:
     log_likelihoods, counts = classifier.word_log_likelihoods(texts)
     weight = INDEPENDENT_WORDS / np.maximum(counts, INDEPENDENT_WORDS)

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import logging
 import os
+from collections.abc import Mapping
 from importlib import resources
 from pathlib import Path
 
@@ -51,6 +52,8 @@ LOW_QUALITY = "low quality"
 LOW_QUALITY_WEIGHT = 0.03
 # Languages are weighted by their size to this power, which lifts the smaller ones.
 LANGUAGE_EXPONENT = 0.5
+# A mix aims at this share of the corpus's tokens or more, however scarce one of its languages is.
+MIN_MIX_SIZE = 0.5
 
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -80,9 +83,9 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def domain_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's domains, rate and copies in a ``fit_corpus_mix`` of the corpus's size."""
+    """Each document's domains, rate and copies in a ``fit_corpus_mix`` of up to four copies."""
     documents, labels = (corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
-    classifier, memberships, mix = fit_corpus_mix(documents, labels, size=1.0, max_rate=4.0)
+    classifier, memberships, mix = fit_corpus_mix(documents, labels, max_rate=4.0)
     posteriors = F.map_from_arrays(F.lit(classifier.classes), "posterior")
     likeliest = F.array_position("posterior", F.array_max("posterior")).cast("int")
     return memberships.rows.select(
@@ -173,24 +176,35 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_corpus_mix(
-    documents: DataFrame, labels: DataFrame, size: float, max_rate: float
+    documents: DataFrame, labels: DataFrame, max_rate: float
 ) -> tuple[NgramModel, mixing.Memberships, mixing.Mix]:
     """A mix that lifts the smaller languages and leaves low-quality text a small share.
 
     A labelled document's domain is ``LOW_QUALITY`` if its quality is 0, and else its language.
+    Low-quality text gets ``LOW_QUALITY_WEIGHT``, or the share that it has now if that is less.
+
+    The mix is as large as ``max_rate`` allows, up to the corpus's own size. A language too scarce
+    for a mix of ``MIN_MIX_SIZE`` is taken in full and falls short of its weight, with a warning.
     """
     domain = F.when(F.col("quality") == 0, LOW_QUALITY).when(F.col("quality") == 1, F.col("lang"))
     domains = labels.select("doc_id", "quality").join(documents.select("doc_id", "lang"), "doc_id")
     classifier = mixing.fit_domain_classifier(documents, domains.withColumn("domain", domain))
     memberships = mixing.measure_memberships(documents, classifier)
 
-    sizes = {name: (1 + tokens) ** LANGUAGE_EXPONENT for name, tokens in memberships.tokens.items()}
-    weights = {LOW_QUALITY: LOW_QUALITY_WEIGHT} if sizes.pop(LOW_QUALITY, None) else {}
-    for name, part in sizes.items():
-        weights[name] = (1 - LOW_QUALITY_WEIGHT) * part / sum(sizes.values())
+    weights = corpus_weights(memberships.tokens)
+    size = min(max(mixing.largest_size(memberships, weights, max_rate), MIN_MIX_SIZE), 1.0)
     return classifier, memberships, mixing.fit_mix(memberships, weights, size, max_rate)
 
 
+def corpus_weights(tokens: Mapping[str, float]) -> dict[str, float]:
+    """The target weights of ``fit_corpus_mix`` for domains with these token totals."""
+    sizes = {name: 1 + count for name, count in tokens.items()}
+    low = min(sizes.get(LOW_QUALITY, 0) / sum(sizes.values()), LOW_QUALITY_WEIGHT)
+    parts = {name: size**LANGUAGE_EXPONENT for name, size in sizes.items() if name != LOW_QUALITY}
+    weights = {name: (1 - low) * part / sum(parts.values()) for name, part in parts.items()}
+    return weights | ({LOW_QUALITY: low} if low else {})
+
+
 def tokenize_corpus(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Write token files below ``spark.checkpoint.dir``, and describe each document from them.
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gradelake.llm import mixing
+from gradelake.llm.queries import LOW_QUALITY, corpus_weights, fit_corpus_mix
 from gradelake.sources.literals import literal_frame
 from tests.llm.support import cluttered, documents, prose, with_ids
 from tests.support import tuples
@@ -47,6 +48,55 @@ def test_the_resampled_sources_have_their_target_weights(corpus, classifier):
     assert tuples(mixing.resample(corpus.repartition(3), classifier, mix)) == tuples(mixed)
 
 
+def test_the_largest_mix_without_repeats_uses_up_the_scarcest_source(corpus, classifier):
+    memberships = mixing.measure_memberships(corpus, classifier)
+    weights = {"north": 2, "south": 1, "east": 1}
+    size = mixing.largest_size(memberships, weights)
+    mixed = mixing.resample(corpus, classifier, mixing.fit_mix(memberships, weights, size, 1.0))
+    kept = dict(tuples(mixed.groupBy("source").count()))
+    assert size == pytest.approx(0.4, abs=0.01) and kept["east"] == 200
+    assert kept == pytest.approx({"north": 400, "south": 200, "east": 200}, rel=0.1)
+
+
+@pytest.mark.parametrize(
+    ("tokens", "weights", "max_rate", "size"),
+    [
+        ({"a": 90, "b": 10}, {"a": 1, "b": 1}, 1, 0.2),
+        ({"a": 90, "b": 10}, {"a": 1, "b": 1}, 3, 0.6),
+        ({"a": 90, "b": 10}, {"a": 9, "b": 1}, 1, 1.0),
+        ({"a": 90, "b": 10}, {"a": 1}, 1, 0.9),
+        ({"a": 90, "b": 0}, {"a": 1, "b": 1}, 1, 0.0),
+        ({"a": 0, "b": 0}, {"a": 1, "b": 1}, 2, 2.0),
+    ],
+)
+def test_the_scarcest_weighted_domain_bounds_the_size(tokens, weights, max_rate, size):
+    memberships = mixing.Memberships(None, tokens)
+    assert mixing.largest_size(memberships, weights, max_rate) == pytest.approx(size)
+
+
+def test_low_quality_text_is_thinned_out_but_never_lifted():
+    plenty = corpus_weights({"a": 899, "b": 99, LOW_QUALITY: 999})
+    assert plenty == pytest.approx({"a": 0.97 * 0.75, "b": 0.97 * 0.25, LOW_QUALITY: 0.03})
+    little = corpus_weights({"a": 989, LOW_QUALITY: 9})
+    assert little == pytest.approx({"a": 0.99, LOW_QUALITY: 0.01})
+
+
+def test_a_corpus_that_has_its_weights_already_loses_no_document(corpus):
+    north = corpus.withColumnRenamed("source", "lang").where(F.col("lang") == "north")
+    labels = north.select("doc_id", F.lit(1).alias("quality"))
+    classifier, _, mix = fit_corpus_mix(north, labels, max_rate=1.0)
+    assert tuples(mixing.resample(north, classifier, mix)) == tuples(north)
+
+
+def test_a_very_scarce_language_falls_short_instead_of_shrinking_the_rest(corpus, caplog):
+    lopsided = corpus.withColumnRenamed("source", "lang").where(F.col("doc_id") < 1430)
+    labels = lopsided.select("doc_id", F.lit(1).alias("quality"))
+    classifier, _, mix = fit_corpus_mix(lopsided, labels, max_rate=1.0)
+    kept = dict(tuples(mixing.resample(lopsided, classifier, mix).groupBy("lang").count()))
+    assert kept["south"] == 30 and kept["north"] == pytest.approx(620, rel=0.1)
+    assert "misses a domain's target" in caplog.text
+
+
 def test_soft_memberships_meet_the_targets_within_the_bounds(spark):
     rows = [(100, [0.9, 0.1]), (200, [0.7, 0.3]), (50, [0.4, 0.6]), (50, [0.1, 0.9])]
     rates, totals = fitted(spark, rows, {"a": 0.3, "b": 0.7})
