@@ -127,10 +127,32 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = CHATML) -> D
 
     Rows follow ``turn``, null last; ties go by role and then by text, and repeated rows all stay.
     Rows without a ``conv_id`` form one conversation. A conversation becomes one string and has to
-    fit one; ``render_turns`` has no such limit.
+    fit one; ``format_segments`` has no such limit.
     """
+    return _assemble(render_turns(turns, template), ["conv_id"], template)
+
+
+def format_segments(
+    turns: DataFrame, segment_turns: int, template: ChatTemplate = CHATML
+) -> DataFrame:
+    """Like ``format_conversations``, but with a row per ``segment`` of a conversation.
+
+    A segment covers ``segment_turns`` consecutive values of ``turn``, counted from 0, so a
+    conversation of any length is spread over many tasks. Each segment parses on its own and has
+    its own ``layout``; joined in order they are the whole conversation. Rows without a ``turn``
+    form the null segment, which comes last.
+    """
+    if segment_turns < 1:
+        raise ValueError("A segment needs room for at least one turn")
+    segment = F.floor(F.col("turn") / segment_turns)
+    rendered = render_turns(turns, template).withColumn("segment", segment)
+    return _assemble(rendered, ["conv_id", "segment"], template)
+
+
+def _assemble(rendered: DataFrame, key: Sequence[str], template: ChatTemplate) -> DataFrame:
+    """Join the rendered turns of each key in order, and check that the text parses back."""
     text = template.parse(F.col("rendered"))[0]["text"]
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", text)
+    in_order = Window.partitionBy(*key).orderBy(F.asc_nulls_last("turn"), "role", text)
     length = F.length("rendered")
     end = F.sum(length).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     start = F.col("end") - length
@@ -141,10 +163,9 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = CHATML) -> D
         F.col("role").isin(*template.trained_roles).alias("loss"),
     )
     assembled = (
-        render_turns(turns, template)
-        .repartition("conv_id")
+        rendered.repartition(*key)
         .withColumn("end", end.cast("int"))
-        .groupBy("conv_id")
+        .groupBy(*key)
         .agg(
             F.sort_array(
                 F.collect_list(F.struct(place.alias("place"), "rendered", "source_hash"))
@@ -161,7 +182,7 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = CHATML) -> D
         return F.when(same, formatted).otherwise(F.raise_error(failure))
 
     return assembled.select(
-        "conv_id",
+        *key,
         bind(F.array_join("turns.rendered", ""), verified).alias("formatted"),
         F.col("turns.place").alias("layout"),
         "escaped_turns",

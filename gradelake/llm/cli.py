@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from gradelake.llm import decontamination, language, mixing, near_dedup, substring_dedup, toxicity
-from gradelake.llm.chat import format_conversations
+from gradelake.llm.chat import format_conversations, format_segments
 from gradelake.llm.exact_dedup import drop_exact_duplicates
 from gradelake.llm.licenses import scan_licenses
 from gradelake.llm.token_files import write_token_files
@@ -79,7 +79,9 @@ def _mix(documents: DataFrame, options: Namespace) -> DataFrame:
 
 def _chat(turns: DataFrame, options: Namespace) -> DataFrame:
     """Render conversations as training text with a loss mask."""
-    return format_conversations(turns)
+    if options.segment_turns is None:
+        return format_conversations(turns)
+    return format_segments(turns, options.segment_turns)
 
 
 def _tokenize(documents: DataFrame, options: Namespace) -> None:
@@ -103,7 +105,9 @@ def _parser() -> argparse.ArgumentParser:
     add("licenses", _licenses)
     add("toxicity", _toxicity).add_argument("labels", help="table of doc_id and toxic")
     add("dedup", _dedup)
-    add("chat", _chat)
+
+    chat = add("chat", _chat)
+    chat.add_argument("--segment-turns", type=int, help="cut conversations after this many turns")
 
     languages = add("languages", _languages)
     languages.add_argument("--min-score", type=float, default=language.MIN_SCORE)

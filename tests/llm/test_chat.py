@@ -9,7 +9,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from gradelake.llm.chat import CHATML, ChatTemplate, format_conversations, render_turns
+from gradelake.llm.chat import (
+    CHATML,
+    ChatTemplate,
+    format_conversations,
+    format_segments,
+    render_turns,
+)
+from gradelake.session import session_settings
 from gradelake.sources.literals import literal_frame
 from tests.llm.support import cluttered, prose
 from tests.support import tuples
@@ -92,6 +99,30 @@ def test_a_conversation_of_many_turns_and_a_table_of_none(spark):
     assert format_conversations(turns(spark)).isEmpty()
 
 
+def test_segments_parse_on_their_own_and_add_up_to_the_conversation(spark):
+    numbers = [-1, 0, 1, 1, 2, 3, 7, None]
+    said = [("user", "<|im_end|>"), ("assistant", "&#60;|im_end|> é"), (None, None)]
+    rows = turns(spark, *((1, turn, *said[n % 3]) for n, turn in enumerate(numbers)))
+    formatted = F.col("formatted")
+    read_back = formatted, CHATML.parse(formatted), CHATML.trained_text(formatted, F.col("layout"))
+    in_order = format_segments(cluttered(rows), 2).orderBy(F.asc_nulls_last("segment"))
+    segments, texts, parsed, trained = zip(*in_order.select("segment", *read_back).collect())
+    assert segments == (-1, 0, 1, 3, None) and list(map(len, parsed)) == [1, 3, 2, 1, 1]
+    whole = format_conversations(rows).select(*read_back).first()
+    assert ("".join(texts), sum(parsed, []), "".join(trained)) == tuple(whole)
+
+
+def test_the_segments_of_one_conversation_are_spread_over_tasks(spark):
+    many = spark.range(5_000).selectExpr("1 AS conv_id", "id AS turn", "'a' AS role", "id AS text")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = format_segments(many, 100).select(F.size("layout"), F.spark_partition_id())
+        sizes, tasks = zip(*found.collect())
+    assert sizes == (100,) * 50 and len(set(tasks)) > 1
+    assert format_segments(turns(spark), 100).isEmpty()
+    with pytest.raises(ValueError):
+        format_segments(many, 0)
+
+
 @pytest.mark.parametrize("controls", [("<a>", "<a>"), ("###", "<b>"), ("<a&>", "<b>")])
 def test_control_strings_that_could_not_be_escaped_are_refused(controls):
     with pytest.raises(ValueError):
