@@ -119,22 +119,27 @@ def cut_spans(documents: DataFrame, findings: DataFrame, separators: str) -> Dat
 def without_ids(documents: DataFrame, dropped: DataFrame) -> DataFrame:
     """One row for each ``doc_id`` that is not ``dropped``, and all rows without an id.
 
-    Of rows that share an id, the one with the least text stays.
+    Of rows that share an id, the one with the least text stays. Each task passes on at most one row
+    of an id and none without one, so neither can crowd a task of the shuffle.
     """
-    repeated = documents.groupBy("doc_id").count().where(F.col("count") > 1).dropna()
+    identified = documents.where(F.isnotnull("doc_id"))
+    repeated = identified.groupBy("doc_id").count().where(F.col("count") > 1)
     affected = materialize(
         dropped.select("doc_id", F.lit(True).alias("dropped")).union(
             repeated.select("doc_id", F.lit(False))
         )
     )
     listed = IdFilter(affected)
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("document.text"))
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
+    # The text travels as the sort key, and is left out of the struct so as not to be sent twice.
     return (
-        listed.possible(documents)
-        .select("doc_id", F.struct("*").alias("document"))
-        .join(affected.where("dropped"), "doc_id", "left_anti")
+        listed.possible(identified)
+        .select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("document"))
         .withColumn("place", place)
-        .where((F.col("place") == 1) | F.isnull("doc_id"))
+        .where(F.col("place") == 1)
+        .join(affected.where("dropped"), "doc_id", "left_anti")
+        .select(F.col("document").withField("text", F.col("text")).alias("document"))
         .select("document.*")
-        .union(listed.others(documents))
+        .union(listed.others(identified))
+        .union(documents.where(F.isnull("doc_id")))
     )
