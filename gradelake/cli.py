@@ -32,7 +32,7 @@ from gradelake.sources import csv_files
 from gradelake.sources.csv_files import Delivery
 from gradelake.sources.journal import Outcome
 from gradelake.sources.paths import SharedPath
-from gradelake.sources.staging import URL_VARIABLE, DatabaseStaging, replace_database_table
+from gradelake.sources.staging import URL_VARIABLE, replace_database_table, staging_in
 from gradelake.sources.stored_rows import StoredRows
 from gradelake.sources.warehouse import Warehouse
 from gradelake.streaming.replay import catch_up
@@ -91,7 +91,7 @@ def _inspect(spark: SparkSession, options: Namespace) -> bool:
 def _run(spark: SparkSession, options: Namespace) -> bool:
     """Take CSV files to the warehouse, one batch each; without files, resume a stopped run."""
     url = options.staging_url or os.environ.get(URL_VARIABLE)
-    staging = DatabaseStaging(spark, url, options.staging_table) if url else None
+    staging = staging_in(spark, url, options.staging_table) if url else None
     reports = run_medallion(Lake(spark, options.lake, staging), _deliveries(spark, options.files))
     return all(report.outcome == Outcome.LOADED for report in reports)
 
@@ -240,7 +240,7 @@ def _parser() -> argparse.ArgumentParser:
     add("inspect", _inspect, files)
     run = add("run", _run, lake)
     run.add_argument("files", nargs="*", help="CSV files or folders of parts")
-    run.add_argument("--staging-url", help=f"stage in this JDBC database; or set {URL_VARIABLE}")
+    run.add_argument("--staging-url", help=f"a JDBC URL or sqlite:FILE; or set {URL_VARIABLE}")
     run.add_argument("--staging-table", default="staging_scores", help="the table to replace there")
 
     load = add("load", _load, lake)

@@ -29,12 +29,12 @@ from gradelake.sources.dataset import read_table, read_tables
 from gradelake.sources.journal import Outcome, RunReport
 from gradelake.sources.literals import literal_frame
 from gradelake.sources.scratch import new_workspace
-from gradelake.sources.staging import URL_VARIABLE, DatabaseStaging, Staging, StagingTable
+from gradelake.sources.staging import SQLITE_PREFIX, URL_VARIABLE, Staging, StagingTable, staging_in
 from gradelake.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-EMBEDDED_DATABASE = "jdbc:derby:memory:gradelake;create=true"
+IN_MEMORY_DATABASE = "jdbc:derby:memory:gradelake;create=true"
 
 
 class _JobStopped(Exception):
@@ -59,10 +59,8 @@ def run_with_database_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The database is the one that ``GRADELAKE_STAGING_URL`` names, by default an embedded one.
     """
-    url = os.environ.get(URL_VARIABLE)
-    if not url and not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
-        raise InvalidSource(f"Set {URL_VARIABLE} to a database that all executors can reach")
-    staging = DatabaseStaging(spark, url or EMBEDDED_DATABASE, f"staging_{uuid.uuid4().hex[:12]}")
+    url = os.environ.get(URL_VARIABLE) or _embedded_database(spark)
+    staging = staging_in(spark, url, f"staging_{uuid.uuid4().hex[:12]}")
     lake, deliveries = _lake_and_deliveries(spark, data_dir, staging)
     states = []
 
@@ -136,6 +134,21 @@ def fresh_install_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(catalog.EDUCATION_VIEW).join(support, "parental_education")
 
 
+def _embedded_database(spark: SparkSession) -> str:
+    """The URL of a new SQLite file in the scratch space, which all executors share.
+
+    SQLite cannot open a store such as HDFS, and a database in memory serves a local session only.
+    """
+    folder = new_workspace(spark, "database")
+    scheme, _, path = str(folder).partition(":")
+    if scheme == "file":
+        folder.make_folder()
+        return f"{SQLITE_PREFIX}{path}/staging.db"
+    if re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        return IN_MEMORY_DATABASE
+    raise InvalidSource(f"Set {URL_VARIABLE} to a database that all executors can reach")
+
+
 def _staging_figures(staged: DataFrame) -> DataFrame:
     longest = F.max(F.greatest(*map(F.length, CATEGORIES)))
     profiles = F.count_distinct(F.struct(*CATEGORIES))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import threading
 import zlib
 from collections.abc import Iterator, Mapping
@@ -9,12 +10,15 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gradelake.schema import SCORED_SCHEMA
 from gradelake.sources.paths import OwnFolder, SharedPath
 from gradelake.sources.scratch import rows_per_file, scratch_root
+from gradelake.sources.sqlite_table import read_sqlite_table, replace_sqlite_table
 from gradelake.sources.stored_rows import StoredRows, stored
 
 # Names the database for staging, so that its credentials need not stand on a command line.
 URL_VARIABLE = "GRADELAKE_STAGING_URL"
+SQLITE_PREFIX = "sqlite:"
 CONNECTIONS = 8
 
 
@@ -69,7 +73,7 @@ class StagingTable:
 class DatabaseStaging:
     """A staging table of scored rows in an external SQL database, reached over JDBC.
 
-    Every executor must be able to connect, so an embedded database serves a local session only.
+    Every executor must be able to connect, so an embedded Derby serves a local session only.
     ``options`` go to Spark's JDBC source: credentials or column types, for instance.
     """
 
@@ -96,7 +100,34 @@ class DatabaseStaging:
         )
 
 
-Staging = StagingTable | DatabaseStaging
+class SqliteStaging:
+    """A staging table of scored rows in a SQLite file that all executors mount."""
+
+    def __init__(self, spark: SparkSession, file: str, table: str):
+        self.spark = spark
+        self.file = os.path.abspath(file)
+        self.table = table
+
+    @contextmanager
+    def holding(self, rows: DataFrame, row_count: int | None = None) -> Iterator[StoredRows]:
+        """Make ``rows`` the whole table, and yield what the database then holds, fetched once."""
+        replace_sqlite_table(rows, self.file, self.table)
+        with stored(self.read(), row_count) as batch:
+            yield batch
+
+    def read(self) -> DataFrame:
+        """The batch that is staged now."""
+        return read_sqlite_table(self.spark, self.file, self.table, SCORED_SCHEMA)
+
+
+Staging = StagingTable | DatabaseStaging | SqliteStaging
+
+
+def staging_in(spark: SparkSession, url: str, table: str) -> Staging:
+    """The staging table in the database that a JDBC URL or ``sqlite:/path/to/file`` names."""
+    if url.startswith(SQLITE_PREFIX):
+        return SqliteStaging(spark, url.removeprefix(SQLITE_PREFIX), table)
+    return DatabaseStaging(spark, url, table)
 
 
 def replace_database_table(

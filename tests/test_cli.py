@@ -14,7 +14,7 @@ from gradelake.plans.continuous import INPUT_TABLES
 from gradelake.queries import all_queries
 from gradelake.schema import AT_RISK_LOG, FACTS
 from gradelake.sources.dataset import table_path
-from gradelake.sources.staging import URL_VARIABLE
+from gradelake.sources.staging import URL_VARIABLE, staging_in
 from tests.support import LINE, batch_uuid, delivery, staged, tuples
 
 
@@ -124,6 +124,13 @@ def test_a_run_stages_in_the_database_that_the_environment_names(
     assert spark.read.jdbc(database, "arrivals").count() == 40
 
 
+def test_a_run_stages_in_the_sqlite_file_that_it_is_given(spark, run, good, model_store, tmp_path):
+    root, database = tmp_path / "lake", f"sqlite:{tmp_path}/staging.db"
+    shutil.copytree(urlparse(str(model_store.root)).path, root / "models")
+    assert [run("init", root), run("run", root, good, "--staging-url", database)] == [0, 0]
+    assert staging_in(spark, database, "staging_scores").read().count() == 40
+
+
 @pytest.mark.parametrize(("job", "table"), INPUT_TABLES.items())
 def test_a_stream_takes_each_file_once(spark, run, model_store, data_dirs, tmp_path, job, table):
     root, tables = tmp_path / "lake", data_dirs["rough"]

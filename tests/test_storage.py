@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
+import sqlite3
+from contextlib import closing
 from datetime import date
 from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from gradelake.concurrency import run_together
 from gradelake.operators.ordering import with_position
 from gradelake.session import session_settings
+from gradelake.sources import sqlite_table
 from gradelake.sources.literals import literal_frame
 from gradelake.sources.scratch import scratch_root
 from gradelake.sources.silver import SilverZone
-from gradelake.sources.staging import StagingTable, replace_database_table
+from gradelake.sources.sqlite_table import read_sqlite_table, replace_sqlite_table
+from gradelake.sources.staging import StagingTable, replace_database_table, staging_in
 from gradelake.sources.stored_rows import StoredRows
 from tests.support import staged, tuples
 
@@ -114,3 +119,42 @@ def test_staging_in_an_external_database(spark):
     replace_database_table(spark.range(3), url, "staged")
     replace_database_table(batch, url, "staged", connections=2)
     assert tuples(spark.read.jdbc(url, "staged")) == tuples(batch)
+
+
+def test_staging_in_sqlite_keeps_repeats_raw_texts_nulls_and_fractions(spark, tmp_path):
+    staging = staging_in(spark, f"sqlite:{tmp_path}/staging.db", 'the "staged" rows')
+    # Made up for the test: texts that a database might trim, cut short or take for numbers.
+    texts = [" Male\t", " Male\t", "", None, "007", "a\0b", "é😀" * 40_000]
+    rows = [{"gender": text, "math_score": 0.1 + 0.2} for text in texts]
+    extreme = {"math_score": -1e300, "writing_score": None, "predicted_risk": None}
+    for batch in (staged(spark, *rows), staged(spark, extreme), staged(spark)):
+        with staging.holding(batch) as held:
+            assert tuples(held.rows) == tuples(staging.read()) == tuples(batch)
+
+
+def test_tasks_share_a_sqlite_table_and_a_retry_adds_nothing(spark, tmp_path, monkeypatch):
+    file, add_part = str(tmp_path / "staging.db"), sqlite_table._add_part
+
+    def fail_once(*arguments):
+        result = add_part(*arguments)
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost after writing")
+        return result
+
+    monkeypatch.setattr(sqlite_table, "_add_part", fail_once)
+    monkeypatch.setattr(sqlite_table, "rows_per_file", lambda spark, row_count: 150)
+    replace_sqlite_table(spark.range(1000, numPartitions=8), file, "numbers")
+    numbers = read_sqlite_table(spark, file, "numbers", "id bigint")
+    assert numbers.select(F.spark_partition_id()).distinct().count() == 7
+    assert tuples(numbers) == [(n,) for n in range(1000)]
+
+
+def test_a_failed_write_leaves_the_sqlite_table_as_it_was(spark, tmp_path):
+    file = str(tmp_path / "staging.db")
+    replace_sqlite_table(spark.range(1), file, "numbers")
+    failing = spark.range(9).selectExpr("if(id < 8, id, raise_error('unreadable')) AS id")
+    with pytest.raises(Exception, match="unreadable"):
+        replace_sqlite_table(failing, file, "numbers")
+    with closing(sqlite3.connect(file)) as database:
+        assert database.execute("SELECT name FROM sqlite_master").fetchall() == [("numbers",)]
+        assert database.execute("SELECT * FROM numbers").fetchall() == [(0,)]

@@ -12,6 +12,7 @@ from gradelake.operators.runs import run_summary
 from gradelake.queries import all_queries
 from gradelake.schema import SCORES
 from gradelake.sources.dataset import TABLE_SCHEMAS
+from gradelake.sources.staging import URL_VARIABLE
 from tests.support import HEADER, LINE, assert_same_rows, batch_uuid, frame, tuples, write_tables
 
 MEMBERS = {
@@ -356,3 +357,26 @@ def test_a_backtest_waits_until_the_past_has_both_classes(query):
         (date(2026, 1, 1), 0, 2, 0, None, None, None),
         (date(2026, 4, 1), 2, 1, 1, None, None, None),
     ]
+
+
+def test_run_with_database_staging_needs_no_server_on_a_cluster(spark, query, monkeypatch):
+    monkeypatch.delenv(URL_VARIABLE, raising=False)
+    monkeypatch.setattr(spark.sparkContext, "master", "local-cluster[2,1,1024]")
+    files = {
+        "loaded": [" Male ,b,c,d,e,49.75,1,1"] * 2 + ["male,b,c,d,e,1,1,1"],
+        "load_failed": ["NA,b,c,d,e,-5.5,1,1"],
+        "empty": ["a,b,c,d,e,NA,1,1"],
+    }
+    deliveries = [(batch_uuid(name), june(day), name) for day, name in enumerate(files, start=1)]
+    lines = [(batch_uuid(name), line) for name in files for line in files[name]]
+    result = query(
+        "run_with_database_staging",
+        deliveries=table("batch_id received_at source_file", *deliveries, header_line=HEADER),
+        bronze_lines=table("line_id batch_id line_text", *((n, *x) for n, x in enumerate(lines))),
+        exam_results=table("record_id math_score", *((n, 5 * n) for n in range(20)), batch_id="a"),
+    )
+    assert tuples(result.drop("batch_id")) == [
+        ("empty", 1, 1, 1, -5.5, 3, 99),
+        ("load_failed", 1, 1, 1, -5.5, 3, 99),
+        ("loaded", 3, 2, 6, 100.5, 3, 99),
+    ]
