@@ -13,11 +13,13 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradelake.llm.packed_text import FIRST_BYTES, GOLDEN, Words, bounds_of, in_portions
 from gradelake.llm.words import PUNCTUATION, whole_text
+from gradelake.session import session_settings
+from gradelake.sources.scratch import checkpointed
 
 SPANS = "array<struct<start: int, end: int>>"
 
@@ -78,7 +80,7 @@ def inside_probabilities(weights: np.ndarray, words: Words) -> np.ndarray:
 
 
 def fit_crf(examples: DataFrame, epochs: int = 4) -> np.ndarray:
-    """Weights learned from ``(text, spans)`` rows, which are read once per epoch.
+    """Weights learned from ``(text, spans)`` rows, which are shuffled once for all epochs.
 
     Spans are character offsets from 0, without the end; a word is inside if it starts in one. Null
     spans mean none. The result depends on the rows alone, not on how they are partitioned.
@@ -86,10 +88,7 @@ def fit_crf(examples: DataFrame, epochs: int = 4) -> np.ndarray:
     rows = examples.select(
         F.make_valid_utf8(whole_text()).alias("text"), F.col("spans").cast(SPANS).alias("spans")
     )
-    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    draw = F.xxhash64("text", "spans")
-    shard = F.pmod(draw, F.lit(max(math.ceil(size / SHARD_BYTES), 1)))
-    shards = rows.withColumns({"draw": draw, "shard": shard}).groupBy("shard")
+    shards = _in_shards(rows).groupBy("shard")
 
     weights = np.zeros(TRANSITION + 1, np.float32)
     weights[BIAS] = PRIOR_LOG_ODDS
@@ -105,6 +104,31 @@ def fit_crf(examples: DataFrame, epochs: int = 4) -> np.ndarray:
     return weights
 
 
+def _in_shards(rows: DataFrame) -> DataFrame:
+    """The rows with a ``draw`` and a ``shard``, stored so that grouping by shard moves none."""
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shards = max(math.ceil(size / SHARD_BYTES), 1)
+    tasks = math.ceil(shards / _shards_per_task(rows.sparkSession, shards))
+    draw = F.xxhash64("text", "spans")
+    # Spark only remembers the partitioning and order of a checkpoint whose plan is not adaptive.
+    with session_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        return checkpointed(
+            rows.withColumns({"draw": draw, "shard": F.pmod(draw, F.lit(shards)).cast("int")})
+            .repartitionById(tasks, "shard")
+            .sortWithinPartitions("shard")
+        )
+
+
+def _shards_per_task(spark: SparkSession, shards: int) -> int:
+    """As many as leave every core a task, within the session's advised size of a partition.
+
+    The changes of shards that share a task are added up before they are shuffled.
+    """
+    advised = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    fitting = spark._jvm.org.apache.spark.util.Utils.byteStringAsBytes(advised) // SHARD_BYTES
+    return max(min(shards // spark.sparkContext.defaultParallelism, fitting), 1)
+
+
 def _filtered_odds(odds: np.ndarray, bonus: float, linked: np.ndarray) -> np.ndarray:
     """The odds of each word being inside, given the words up to it.
 

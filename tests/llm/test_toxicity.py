@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import random
+import re
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from gradelake.llm import crf
 from gradelake.llm.corpus import labelled_sample
 from gradelake.llm.crf import SPANS, TRANSITION, fit_crf
 from gradelake.llm.toxicity import fit_toxicity_model, score_toxicity
+from gradelake.session import session_settings
 from gradelake.sources.literals import literal_frame
 from tests.llm.support import cluttered, documents, prose, with_ids
 from tests.support import tuples
@@ -70,6 +73,48 @@ def test_marked_spans_teach_the_transition_in_any_partitioning(spark):
     assert [spans for *_, spans in found] == [[(5, 16)], []]
 
 
+def test_an_epoch_shuffles_weight_changes_but_no_text(spark, monkeypatch):
+    rows = [(prose(seed, 20), None) for seed in range(40)]
+    examples = literal_frame(spark, rows, f"text string, spans {SPANS}")
+    fetch, exchanges = type(examples).toArrow, []
+
+    def recording(frame):
+        plan = frame._jdf.queryExecution().executedPlan().toString()
+        exchanges.append(re.findall(r"Exchange \w+\((\w+)", plan))
+        return fetch(frame)
+
+    monkeypatch.setattr(crf, "SHARD_BYTES", 2000)
+    monkeypatch.setattr(type(examples), "toArrow", recording)
+    fit_crf(examples, epochs=2)
+    assert exchanges == [["slot"], ["slot"]]
+
+
+def test_shards_with_null_empty_and_repeated_rows_are_mixed_by_their_pull(spark, monkeypatch):
+    rows = [(None, None), ("", []), ("?!", None), *((prose(seed, 20), None) for seed in range(5))]
+    rows += [("zorblat ther", [{"start": 0, "end": 7}])] * 30
+    examples = literal_frame(spark, rows, f"text string, spans {SPANS}")
+    size = sum(len((text or "").encode()) for text, _ in rows)
+    # With a shard per byte most stay empty, and several share a task.
+    monkeypatch.setattr(crf, "SHARD_BYTES", 1)
+
+    start = fit_crf(examples.limit(0))
+    assert np.flatnonzero(start).tolist() == [crf.BIAS]
+    drawn = examples.fillna("").withColumn("draw", F.xxhash64("text", "spans")).toArrow()
+    shard = drawn["draw"].to_numpy() % size
+    moves = [crf._trainer(start)(drawn.filter(shard == number)) for number in set(shard)]
+    slot, change, pull = map(np.concatenate, zip(*(move.columns for move in moves)))
+    expected, moved = start.copy(), np.unique(slot)
+    expected[moved] += np.bincount(slot, change * pull)[moved] / np.bincount(slot, pull)[moved]
+    assert np.array_equal(fit_crf(examples, epochs=1), expected)
+
+
+def test_shards_share_a_task_only_beyond_the_cores_and_up_to_the_advised_size(spark):
+    cores = spark.sparkContext.defaultParallelism
+    with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m"}):
+        sizes = [crf._shards_per_task(spark, shards) for shards in (1, cores, 3 * cores, 10**6)]
+    assert sizes == [1, 1, 3, 4]
+
+
 def test_with_one_class_nothing_is_toxic(labelled):
     rows, labels = labelled
     model = fit_toxicity_model(rows, labels.withColumn("toxic", F.nullif("toxic", F.lit(0))))
