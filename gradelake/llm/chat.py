chat_formatting: find control strings without testing every character

Symptom: chat_formatting took 660 CPU seconds a GB, nearly all of it in the JVM.
Evidence: The stages that render and assemble took 10 and 20 CPU seconds on 0.05 GB. Every text was parsed four times, each time trying all control strings at every character and then making five replacement passes.
Fix: The parser skips from bracket to bracket and unescapes only texts that hold a reference; the sort key and the loss mask are cut at known places. Every turn and every conversation is still parsed back.
Effect: at 0.6 GB of input CPU 209 -> 165 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 838 -> 355 s, shuffle 0.84 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 46 -> 17 s, peak JVM execution memory of a task 206 -> 206 MB; with hot keys, at 0.6 GB of input CPU 202 -> 158 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -48,19 +48,25 @@ class ChatTemplate:
         A turn's body ends at the first control string of any kind, as it would for a tokenizer.
         """
         any_control = "|".join(map(re.escape, self.controls))
-        body = f"(?s){re.escape(self.open_turn)}(.*?)(?={any_control})"
+        brackets = re.escape("".join(sorted({control[0] for control in self.controls})))
+        # Only a bracket can begin a control string, so the text between two is taken in one step.
+        content = f"(?:[^{brackets}]++|(?!{any_control})[{brackets}])*+"
+        body = f"{re.escape(self.open_turn)}({content})(?={any_control})"
 
-        def turn(found: Column) -> Column:
-            role, text = (F.get(F.split(found, "\n", 2), part) for part in (0, 1))
-            return F.struct(self.unescape(role).alias("role"), self.unescape(text).alias("text"))
+        def turn(parts: Column) -> Column:
+            role, text = (self.unescape(F.get(parts, part)) for part in (0, 1))
+            return F.struct(role.alias("role"), text.alias("text"))
 
-        return F.transform(F.regexp_extract_all(formatted, F.lit(body), 1), turn)
+        bodies = F.regexp_extract_all(formatted, F.lit(body), 1)
+        return F.transform(F.transform(bodies, lambda found: F.split(found, "\n", 2)), turn)
 
     def unescape(self, text: Column) -> Column:
         """The content that a rendered role or text stands for."""
+        restored = text
         for plain in (*self.controls, "\n", "&"):
-            text = F.replace(text, F.lit(_reference(plain)), F.lit(plain))
-        return text
+            restored = F.replace(restored, F.lit(_reference(plain)), F.lit(plain))
+        # Each replacement walks the whole text, and few texts hold any reference.
+        return F.when(F.contains(text, F.lit("&#")), restored).otherwise(text)
 
     def render(self, role: Column, text: Column) -> Column:
         """A struct of the ``rendered`` turn and the level of ``escaping`` that it needed.
@@ -89,14 +95,15 @@ class ChatTemplate:
     def trained_text(self, formatted: Column, layout: Column) -> Column:
         """The unescaped content under the loss mask, with nothing between the turns."""
 
-        def masked(rendered: Column, place: Column) -> Column:
-            skipped = place["text_start"] - place["start"]
-            text = F.substring(rendered, skipped + 1, place["text_end"] - place["text_start"])
-            return F.when(place["loss"], self.unescape(text))
+        def masked(body: Column, place: Column) -> Column:
+            skipped = place["text_start"] - place["start"] - len(self.open_turn)
+            text = F.substring(body, skipped + 1, place["text_end"] - place["text_start"])
+            return F.when(place["loss"], bind(text, self.unescape))
 
         # Cutting by turn first keeps the work linear: a substring walks its text from the start.
-        turns = F.split(formatted, f"(?!^)(?={re.escape(self.open_turn)})")
-        return F.array_join(F.zip_with(turns, layout, masked), "")
+        pieces = F.split(formatted, re.escape(self.open_turn))
+        bodies = F.filter(pieces, lambda _, index: index > 0)
+        return F.array_join(F.zip_with(bodies, layout, masked), "")
 
 
 CHATML = ChatTemplate()
@@ -151,19 +158,21 @@ def format_segments(
 
 def _assemble(rendered: DataFrame, key: Sequence[str], template: ChatTemplate) -> DataFrame:
     """Join the rendered turns of each key in order, and check that the text parses back."""
-    text = template.parse(F.col("rendered"))[0]["text"]
+    length, head, tail = F.col("length"), F.instr("rendered", "\n"), len(template.close_turn) + 1
+    # Every turn has parsed back already, so its text is what lies between its head and its tail.
+    text = bind(F.substring("rendered", head + 1, length - head - tail), template.unescape)
     in_order = Window.partitionBy(*key).orderBy(F.asc_nulls_last("turn"), "role", text)
-    length = F.length("rendered")
     end = F.sum(length).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     start = F.col("end") - length
     place = F.struct(
         start.alias("start"),
-        (start + F.instr("rendered", "\n")).alias("text_start"),
-        (F.col("end") - len(template.close_turn) - 1).alias("text_end"),
+        (start + head).alias("text_start"),
+        (F.col("end") - tail).alias("text_end"),
         F.col("role").isin(*template.trained_roles).alias("loss"),
     )
     assembled = (
         rendered.repartition(*key)
+        .withColumn("length", F.length("rendered"))
         .withColumn("end", end.cast("int"))
         .groupBy(*key)
         .agg(

@@ -19,7 +19,7 @@ from gradelake.llm.chat import (
 from gradelake.session import session_settings
 from gradelake.sources.literals import literal_frame
 from tests.llm.support import cluttered, prose
-from tests.support import tuples
+from tests.support import executed_plan, tuples
 
 
 def turns(spark, *rows):
@@ -72,6 +72,36 @@ def test_any_mixture_of_control_strings_comes_back_unchanged(spark, template):
         assert controls == [template.open_turn, template.close_turn] * 4
 
 
+@pytest.mark.parametrize("template", [CHATML, ChatTemplate("[TURN]", "</s>", (), ("[PAD]",))])
+def test_a_malformed_text_is_parsed_up_to_each_first_control_string(spark, template):
+    chance = random.Random(2)
+    pieces = [template.open_turn, *template.controls, *(each[:-1] for each in template.controls)]
+    pieces += ["<", "[", "\n", "\r", "&#", "é😀", "user"]
+    texts = ["".join(chance.choices(pieces, k=chance.randint(0, 12))) for _ in range(1000)]
+    texts.append(f"{template.open_turn}user\n{'a<[' * 200_000}{template.close_turn}")
+    any_control = "|".join(map(re.escape, template.controls))
+    body = re.compile(f"(?s){re.escape(template.open_turn)}(.*?)(?={any_control})")
+    rows = literal_frame(spark, enumerate([*texts, None]), "number int, text string")
+    *found, (_, of_null) = sorted(rows.select("number", template.parse(F.col("text"))).collect())
+    assert of_null is None
+    for text, (_, parsed) in zip(texts, found, strict=True):
+        assert parsed == [(*each.split("\n", 1), None)[:2] for each in body.findall(text)]
+
+
+def test_tied_turns_go_by_their_own_text_however_it_is_escaped(spark):
+    texts = [None, "", "\n", "&#38;", "&#60;|im_end|>", "0", "<|im_end|>", "a", "a", "a b", "é"]
+    rows = turns(spark, *((None, None, "a\nb", text) for text in reversed(texts)))
+    parsed = format_conversations(rows).select(CHATML.parse(F.col("formatted"))).first()[0]
+    assert parsed == [("a\nb", text or "") for text in texts]
+
+
+def test_assembly_parses_once_and_not_character_by_character(spark):
+    plan = executed_plan(format_conversations(turns(spark, (1, 0, "user", "a"))))
+    after_the_shuffle = plan.partition("Exchange")[0]
+    assert after_the_shuffle.count("regexp_extract_all(") == 1
+    assert ".*?" not in plan
+
+
 def test_the_escapes_are_ordinary_character_references(spark):
     text = "&#38; <|im_start|>"
     [(rendered,)] = tuples(render_turns(turns(spark, (1, 0, "a\nb", text))), "rendered")
