@@ -6,20 +6,24 @@ import math
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from gradelake.functions.columns import any_of
+from gradelake.functions.columns import any_of, named
 from gradelake.ml.labels import LABEL
 from gradelake.operators.ordering import with_position
+from gradelake.sources.scratch import materialize, temporary_workspace
 
 SEED = 42
 TEST_SHARE = Fraction(1, 5)
 
-# Each pass over the rows settles this many bits of a cut-off, and collects at most two to the
-# power of it counts per class. A trillion rows take four passes.
+# Each histogram settles this many bits of a cut-off, and collects about two to the power of it
+# counts per class at most.
 BITS_PER_PASS = 12
 HASH_BITS = 63
+# Hashes spread evenly, so a class of 25,000 keys or more nearly always has its cut-off in the
+# sixty-fourth of their range that lies around the test share.
+NEAR_BITS = HASH_BITS - 6
 
 Histogram = list[tuple[int, int]]
 
@@ -57,9 +61,13 @@ def with_split(
     The cut-off hashes are found from histograms, so the rows are never sorted or shuffled, and
     their order and partitioning do not matter. The sizes are exact if ``key`` is unique; rows that
     share a key stay on one side.
+
+    The rows are read once to find the cut-offs. Only a class that is small or repeats its keys a
+    lot may need further passes.
     """
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 64 - HASH_BITS)
-    negative, positive = _find_cutoffs(labelled, draw, test_share)
+    hashes = labelled.select(LABEL, draw.alias("draw"))
+    negative, positive = _find_cutoffs(hashes, F.col("draw"), test_share)
     cutoff = F.when(F.col(LABEL) == 1, positive.below).otherwise(negative.below)
     return labelled.withColumn("split", F.when(draw < cutoff, "test").otherwise("train"))
 
@@ -71,23 +79,45 @@ def with_folds(labelled: DataFrame, key: str, folds: int) -> DataFrame:
 
 
 def _find_cutoffs(labelled: DataFrame, draw: Column, test_share: Fraction) -> list[_Cutoff]:
-    shift = HASH_BITS - BITS_PER_PASS
-    histograms = _histograms(labelled, draw, shift)
-    class_rows = [sum(rows for _, rows in histogram) for histogram in histograms]
-    cutoffs = [_Cutoff(wanted) for wanted in held_out_sizes(*class_rows, test_share)]
-    while True:
-        for cutoff, histogram in zip(cutoffs, histograms):
+    """Store the hashes near the test share while counting all rows, and search among those."""
+    low = int(test_share * 2**HASH_BITS) - 2 ** (NEAR_BITS - 1)
+    is_near = draw.between(low, min(low + 2**NEAR_BITS, 2**HASH_BITS) - 1)
+    places = {"all": F.lit(True), "lower": draw < low, "near": is_near}
+    measures = {
+        f"{place}_{label}": F.count_if((F.col(LABEL) == label) & is_there)
+        for place, is_there in places.items()
+        for label in (0, 1)
+    }
+    observation = Observation()
+    counted = labelled.observe(observation, *named(measures))
+    with temporary_workspace(labelled.sparkSession) as folder:
+        near = materialize(counted.where(is_near), folder)
+        rows = observation.get
+        inside, outside = {}, {}
+        for label, wanted in enumerate(held_out_sizes(rows["all_0"], rows["all_1"], test_share)):
+            if 0 <= (rest := wanted - rows[f"lower_{label}"]) < rows[f"near_{label}"]:
+                inside[label] = _Cutoff(rest, below=low)
+            else:
+                outside[label] = _Cutoff(wanted)
+        _settle(inside, near, draw, NEAR_BITS)
+    _settle(outside, labelled, draw, HASH_BITS)
+    return [(inside | outside)[label] for label in (0, 1)]
+
+
+def _settle(cutoffs: dict[int, _Cutoff], labelled: DataFrame, draw: Column, shift: int) -> None:
+    """Advance each label's cut-off through rows whose hashes span ``shift`` bits."""
+    straddling = [F.col(LABEL) == label for label, cutoff in cutoffs.items() if cutoff.wanted]
+    while straddling and shift:
+        shift = max(shift - BITS_PER_PASS, 0)
+        histograms = _histograms(labelled.where(any_of(straddling)), draw, shift)
+        for label, cutoff in cutoffs.items():
             if cutoff.wanted:
-                cutoff.advance(histogram, shift)
+                cutoff.advance(histograms[label], shift)
         straddling = [
             (F.col(LABEL) == label) & (F.shiftright(draw, shift) == cutoff.below >> shift)
-            for label, cutoff in enumerate(cutoffs)
+            for label, cutoff in cutoffs.items()
             if cutoff.wanted
         ]
-        if not straddling or shift == 0:
-            return cutoffs
-        shift = max(shift - BITS_PER_PASS, 0)
-        histograms = _histograms(labelled.where(any_of(straddling)), draw, shift)
 
 
 def _histograms(labelled: DataFrame, draw: Column, shift: int) -> list[Histogram]:

@@ -6,6 +6,7 @@ import json
 import re
 import shutil
 from dataclasses import replace
+from fractions import Fraction
 from urllib.parse import urlparse
 
 import pytest
@@ -76,6 +77,43 @@ def test_the_split_depends_on_the_seed_and_on_nothing_else(spark, monkeypatch):
     assert tuples(split.with_split(rows.repartition(5), "id")) == expected
 
 
+def test_the_split_of_large_classes_reads_the_rows_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = labelled_ids(spark, 200_000, 50_000)
+    split.with_split(rows.mapInArrow(counting, rows.schema), "id")
+    assert read.value == 200_000
+
+
+@pytest.mark.parametrize(
+    ("key", "at_risk", "share"),
+    [
+        ("id", 30_000, "1/5"),
+        ("id", 20, "1/5"),
+        ("id div 7", 30_000, "1/5"),
+        ("if(id % 1000 = 0, NULL, id)", 30_000, "1/2"),
+        ("if(id % 5 = 0, NULL, id)", 30_000, "1/5"),
+        ("1", 30_000, "1/5"),
+        ("id", 0, "1/1000"),
+        ("id", 30_000, "0"),
+        ("id", 30_000, "1"),
+    ],
+)
+def test_the_split_holds_out_the_lowest_hashes_that_fit_whole(spark, key, at_risk, share):
+    rows = labelled_ids(spark, 80_000, at_risk).withColumn("key", F.expr(key))
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(split.SEED), "key"), 1)
+    found = split.with_split(rows, "key", Fraction(share)).withColumn("draw", draw)
+    sizes = split.held_out_sizes(80_000 - at_risk, at_risk, Fraction(share))
+    for label, of_class in found.toArrow().to_pandas().groupby(LABEL):
+        fits = of_class.draw.rank(method="max") <= sizes[label]
+        assert (fits == (of_class.split == "test")).all()
+
+
 def test_folds_are_dealt_in_key_order_within_each_class(spark):
     dealt = tuples(split.with_folds(labelled_ids(spark, 200, 100), "id", 3), "id", "fold")
     assert dealt == [(number, number % 100 % 3) for number in range(200)]
