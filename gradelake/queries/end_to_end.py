@@ -6,9 +6,9 @@ import logging
 import os
 import re
 import uuid
-from functools import partial
+from functools import cache, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from gradelake.concurrency import run_together
@@ -64,11 +64,17 @@ def run_with_database_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     lake, deliveries = _lake_and_deliveries(spark, data_dir, staging)
     states = []
 
+    # A version of the warehouse never changes, and a failed load publishes none.
+    @cache
+    def fact_figures(version: int) -> Row:
+        facts = lake.warehouse.snapshot(version).read(FACTS)
+        return facts.agg(F.count("*"), total("math_score")).first()
+
     def describe(run: RunReport) -> None:
         stored = states[-1][2:] if states else (0, 0, 0, 0.0, 0, 0)
         if run.outcome in (Outcome.LOADED, Outcome.LOAD_FAILED):
-            facts = lake.warehouse.snapshot().read(FACTS).agg(F.count("*"), total("math_score"))
-            steps = [_staging_figures(staging.read()).first, facts.first]
+            version = lake.warehouse.snapshot().manifest.version
+            steps = [_staging_figures(staging.read()).first, partial(fact_figures, version)]
             staged, gold = run_together(spark, steps)
             stored = (*staged, *gold)
         states.append((run.batch_id, run.outcome, *stored))

@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from gradelake.lake import Lake
 from gradelake.ml.store import ModelStore
 from gradelake.plans.medallion import bronze_to_silver, run_medallion
+from gradelake.queries import end_to_end
 from gradelake.schema import DEMOGRAPHICS, FACTS, LINEAGE_COLUMNS
 from gradelake.sources.csv_files import Delivery
 from gradelake.sources.scratch import scratch_root
 from gradelake.sources.staging import DatabaseStaging
+from gradelake.sources.warehouse import Snapshot
 from tests import support
 from tests.support import LINE, batch_uuid, staged, tuples
 
@@ -122,3 +124,34 @@ def test_a_failed_load_leaves_gold_but_not_the_database_staging_as_it_was(spark,
     run_medallion(lake, [good, bad], after_run=look)
     assert seen == [("loaded", [(" Male ", 49.9)] * 2), ("load_failed", [("x", 500), (None, -5)])]
     assert facts(lake, "math_score", "batch_id") == [(49, good.batch_id)] * 2
+
+
+def test_the_facts_are_not_read_again_after_a_failed_load(spark, lake, tmp_path, monkeypatch):
+    no_gender = "NA,b,c,d,e,-5.5,1,1"
+    contents = [[no_gender], [LINE] * 2, [no_gender] * 2, [], [LINE]]
+    files = [
+        delivery(spark, tmp_path / f"{day}.csv", lines, day)
+        for day, lines in enumerate(contents, start=1)
+    ]
+    read, versions = Snapshot.read, []
+
+    def prepared(_spark, _data_dir, staging):
+        lake.staging = staging
+        return lake, files
+
+    def recording(snapshot, table):
+        if table is FACTS:
+            versions.append(snapshot.manifest.version)
+        return read(snapshot, table)
+
+    monkeypatch.setattr(end_to_end, "_lake_and_deliveries", prepared)
+    monkeypatch.setattr(Snapshot, "read", recording)
+    states = tuples(end_to_end.run_with_database_staging(spark, str(tmp_path)))
+    assert [state[1:] for state in states] == [
+        ("load_failed", 1, 1, 1, -5.5, 0, 0),
+        ("loaded", 2, 1, 8, 160, 2, 160),
+        ("load_failed", 2, 1, 1, -11, 2, 160),
+        ("empty", 2, 1, 1, -11, 2, 160),
+        ("loaded", 1, 1, 8, 80, 1, 80),
+    ]
+    assert versions == [0, 1, 2]
